@@ -46,7 +46,7 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("source", help="folder with the input tables")
-        command.add_argument("--output", help="new folder to write the returned rows to, as Parquet")
+        command.add_argument("--output", help="new folder for the returned rows, as Parquet")
         command.add_argument("--show", type=int, default=40, help="without --output, rows to print")
         for parameter in _options(job):
             _add_option(command, parameter)

@@ -9,6 +9,10 @@ class SchemaError(OrdermillError):
     """A table lacks a column, or holds it under the wrong type."""
 
 
+class MissingTableError(OrdermillError, KeyError):
+    """A job needs a table that its source or target does not have."""
+
+
 class AmbiguousMatchError(OrdermillError):
     """A search that has to name one row found several."""
 

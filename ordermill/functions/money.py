@@ -24,6 +24,22 @@ def line_amount() -> Column:
     return F.col("price") * F.col("quantity")
 
 
+def in_cents(price: Column) -> Column:
+    """A price as a whole number of cents."""
+    return (price * 100).cast("long")
+
+
+def sum_of_lines(cents: Column) -> Column:
+    """Aggregate: the exact amount of lines that have a price in cents and a `quantity`.
+
+    Spark adds long integers much faster than wide decimals. Summing the upper and the lower six
+    digits of the price apart leaves room for nine trillion units per group at any price.
+    """
+    upper, lower = int_div(cents, F.lit(10**6)), cents % 10**6
+    quantity = F.col("quantity")
+    return F.sum(upper * quantity) * exact(10**4) + F.sum(lower * quantity) * exact(CENT)
+
+
 def as_total(amount: Column | str) -> Column:
     """An amount rounded to cents, in the type that all reported totals share."""
     return F.round(amount, 2).cast(TOTAL)
@@ -40,8 +56,8 @@ def mean_amount(amount: Column | str) -> Column:
     `avg` would round to six places first, which can lift a mean onto a half. Cutting it off after
     three places cannot.
     """
-    thousandths = int_div(F.sum(amount) * 1000, F.nullif(F.count(amount), F.lit(0)))
-    return as_total(thousandths * exact("0.001"))
+    thousandths, values = F.sum(amount) * 1000, F.count(amount)
+    return as_total(F.try_divide(thousandths - F.try_mod(thousandths, values), values * 1000))
 
 
 def whole_units(amount: Column, rounding: Rounding = "nearest") -> Column:
@@ -54,7 +70,7 @@ def whole_units(amount: Column, rounding: Rounding = "nearest") -> Column:
 
 
 def leading_unit(price: Column) -> Column:
-    """The place value of a price's first digit (100 for 455, 0.1 for 0.50); null unless positive."""
+    """The place value of a positive price's first digit: 100 for 455, and 0.1 for 0.50."""
     return F.pow(F.lit(10), F.floor(F.log10(price))).cast(PRICE)
 
 

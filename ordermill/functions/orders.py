@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill import domain
 from ordermill.functions.money import exact
+from ordermill.functions.text import mentions
 
 
 def is_on_time() -> Column:
@@ -31,6 +32,11 @@ def has_state(state: str, ignore_case: bool = False) -> Column:
     return F.col("order_state") == state
 
 
+def state_mentions(state: str) -> Column:
+    """Whether the order's state contains the given one, ignoring case."""
+    return mentions("order_state", state)
+
+
 def delivery_status() -> Column:
     """The printed status. A delivery without a deadline cannot be late, so it is on time."""
     return (

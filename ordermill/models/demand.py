@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import midnight
 from ordermill.functions.money import or_zero
 from ordermill.plans import model
+from ordermill.sources import Source, open_tables
 from ordermill.sources.scratch import materialize
-from ordermill.sources.tables import Source, open_tables
 
 FORECAST_START = date(2024, 10, 21)
 
@@ -72,21 +72,26 @@ def _forecast_per_weight(history: DataFrame, days: int) -> list[float]:
     def placed(test: Column) -> Column:
         return or_zero(F.sum(F.when(test, F.col("orders"))))
 
+    def period_from(first_day: int) -> Column:
+        return placed(day.between(first_day, first_day + LEVEL_DAYS - 1))
+
     anniversaries = [-year * YEAR_DAYS for year in range(1, SEASON_YEARS + 1)]
     totals = history.agg(
         F.min(day).alias("first_day"),
         _recency_weighted_orders().alias("weight"),
-        placed(day >= -LEVEL_DAYS).alias("recent"),
+        period_from(-LEVEL_DAYS).alias("recent"),
+        F.array(*[period_from(then - LEVEL_DAYS) for then in anniversaries]).alias("before"),
+        F.array(*[period_from(then) for then in anniversaries]).alias("after"),
         F.array(*[placed(F.pmod(day, 7) == weekday) for weekday in range(7)]).alias("weekdays"),
-        F.array(*[placed(day.between(a - LEVEL_DAYS, a - 1)) for a in anniversaries]).alias("before"),
-        F.array(*[placed(day.between(a, a + LEVEL_DAYS - 1)) for a in anniversaries]).alias("after"),
     ).first()
     if totals.first_day is None:
         return [0.0] * days
 
     level = totals.recent / min(LEVEL_DAYS, -totals.first_day)
-    years = sum(totals.first_day <= anniversary - LEVEL_DAYS for anniversary in anniversaries)
-    season = (sum(totals.after[:years]) + PRIOR_ORDERS) / (sum(totals.before[:years]) + PRIOR_ORDERS)
+    # The step that business took at this time of year, in the years that the history covers.
+    years = sum(totals.first_day <= then - LEVEL_DAYS for then in anniversaries)
+    before, after = sum(totals.before[:years]), sum(totals.after[:years])
+    season = (after + PRIOR_ORDERS) / (before + PRIOR_ORDERS)
     average_weekday = sum(totals.weekdays) / 7
     pattern = [(n + PRIOR_ORDERS) / (average_weekday + PRIOR_ORDERS) for n in totals.weekdays]
     return [level * season * pattern[n % 7] / totals.weight for n in range(days)]

@@ -5,33 +5,40 @@ weekday, and the past lateness of its area and its courier. The model is stored
 and applied as a column expression, so scoring needs neither training nor Python workers.
 """
 
-from datetime import date
-from functools import reduce
+from datetime import date, timedelta
 from math import log
-from operator import add
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import midnight, seconds_between
+from ordermill.functions.dates import midnight
 from ordermill.functions.money import or_zero
 from ordermill.functions.orders import is_late
 from ordermill.operators.joins import lookup
 from ordermill.plans import model
+from ordermill.sources import Source, Tables, Target, open_store, open_tables
 from ordermill.sources.scratch import materialize_measured
-from ordermill.sources.store import TableStore, Target, open_store
-from ordermill.sources.tables import Source, Tables, open_tables
+from ordermill.sources.store import TableStore
 
 TRAINING_END = date(2024, 7, 1)
 
+# The stored tables: the weights, and the track records with the column that each is kept by.
 WEIGHTS = "lateness_weights"
-TRACK_RECORDS = {"area": "lateness_by_area", "emp_id": "lateness_by_courier"}
+RECORDS = {"lateness_by_area": "area", "lateness_by_courier": "emp_id"}
 
 # The risk may step at each of these numbers of minutes between order and deadline.
 ALLOWANCE_STEPS = (0, 30, 45, 55, 75, 120, 240, 1440)
 
+# The terms of the regression, as SQL expressions.
+TERMS = (
+    *(f"double(allowance >= {minutes})" for minutes in ALLOWANCE_STEPS),
+    *(f"double(hour = {hour})" for hour in range(24)),
+    *(f"double(weekday = {weekday})" for weekday in range(7)),
+    *RECORDS,
+)
+
 # A track record is pulled towards the overall rate as if by this many average orders.
 PRIOR_ORDERS = 30
 
@@ -41,7 +48,7 @@ REGULARIZATION = 1e-3
 def predict_late_delivery(
     spark: SparkSession, source: Source, target: Target = None, *, cutoff: date = TRAINING_END
 ) -> DataFrame:
-    """Learn from the deliveries ordered before `cutoff`, store the model and score all later orders.
+    """Learn from the deliveries ordered before `cutoff`, store the model and score later orders.
 
     `is_late` is returned for comparison only and plays no part in `late_probability`.
     """
@@ -57,11 +64,10 @@ def score_late_delivery(
     db, store = open_tables(spark, source), open_store(spark, target)
     weights = dict(store[WEIGHTS].collect())
     orders = _described(db, F.col("order_date") >= midnight(since))
-    features = _features(weights["late_share"], leave_out_own=False)
-    log_odds = reduce(add, [value * weights[name] for name, value in features.items()])
-    probability = 1 / (1 + F.exp(-(log_odds + weights["intercept"])))
-    scored = _with_track_records(db, orders, store)
-    return scored.select("order_id", "is_late", probability.alias("late_probability"))
+    log_odds = sum((F.expr(term) * weights[term] for term in TERMS), F.lit(weights["intercept"]))
+    return _with_track_records(db, orders, store, weights["late_share"]).select(
+        "order_id", "is_late", (1 / (1 + F.exp(-log_odds))).alias("late_probability")
+    )
 
 
 def train_lateness_model(db: Tables, store: TableStore, cutoff: date) -> None:
@@ -73,71 +79,66 @@ def train_lateness_model(db: Tables, store: TableStore, cutoff: date) -> None:
         late=F.count_if("is_late"),
     )
     late_share = (seen["late"] + 1) / (seen["orders"] + 2)
-    staged = store.stage_all(
-        {
-            table: history.dropna(subset=key)
-            .groupBy(key)
-            .agg(F.count("*").alias(f"{key}_orders"), F.count_if("is_late").alias(f"{key}_late"))
-            for key, table in TRACK_RECORDS.items()
-        }
-    )
+    counts = F.count("*").alias("orders"), F.count_if("is_late").alias("late")
+    groups = {name: history.dropna(subset=key).groupBy(key) for name, key in RECORDS.items()}
+    staged = store.stage_all({name: group.agg(*counts) for name, group in groups.items()})
 
-    features = _features(late_share, leave_out_own=True)
     # Unless both outcomes occur there is nothing to fit, and every order gets the overall share.
-    intercept, coefficients = log(late_share / (1 - late_share)), [0.0] * len(features)
+    intercept, coefficients = log(late_share / (1 - late_share)), [0.0] * len(TERMS)
     if 0 < seen["late"] < seen["orders"]:
-        records = {table: store.read(stored) for table, stored in staged.items()}
-        examples = _with_track_records(db, history, records).select(
-            array_to_vector(F.array(*features.values())).alias("features"),
-            F.col("is_late").cast("double").alias("label"),
-        )
-        fitted = LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(examples)
+        records = {name: store.read(table) for name, table in staged.items()}
+        fitted = _fit(_with_track_records(db, history, records, late_share, leave_out_own=True))
         intercept, coefficients = fitted.intercept, fitted.coefficients
 
     # Rounding hides the order in which tasks happened to add up their floating-point sums.
-    weights = {**dict(zip(features, coefficients)), "intercept": intercept}
-    weights = {name: round(float(value), 6) for name, value in weights.items()}
-    weights["late_share"] = late_share
-    by_name = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-    table = store.spark.range(1, numPartitions=1).select(F.explode(by_name).alias("term", "weight"))
-    store.commit({**staged, WEIGHTS: store.stage(WEIGHTS, table)})
+    weights = [round(float(value), 6) for value in (intercept, *coefficients)]
+    by_term = F.map_from_arrays(
+        F.lit(["late_share", "intercept", *TERMS]), F.lit([late_share, *weights])
+    )
+    table = store.spark.range(0, 1, numPartitions=1).select(F.explode(by_term))
+    store.commit({**staged, WEIGHTS: store.stage(WEIGHTS, table.toDF("term", "weight"))})
+
+
+def _fit(orders: DataFrame) -> LogisticRegressionModel:
+    """Orders with equal inputs become one weighted example, so the passes do not grow with them."""
+    examples = orders.groupBy("allowance", "hour", "weekday", *RECORDS, "is_late").count()
+    examples = examples.select(
+        array_to_vector(F.expr(f"array({', '.join(TERMS)})")).alias("features"),
+        F.col("is_late").cast("double").alias("label"),
+        "count",
+    )
+    return LogisticRegression(regParam=REGULARIZATION, tol=1e-4, weightCol="count").fit(examples)
 
 
 def _described(db: Tables, period: Column) -> DataFrame:
-    """A period's orders with a deadline, reduced to the model's inputs and the outcome."""
+    """A period's orders with a deadline, reduced to what the model uses and the outcome."""
     orders = db["delivery_orders"].where(period).dropna(subset="delivery_date")
+    allowed = F.col("delivery_date") - F.col("order_date")
+    steps = [F.when(allowed >= timedelta(minutes=step), step) for step in ALLOWANCE_STEPS]
     return model.with_area(db, orders, "left").select(
         "order_id",
-        *TRACK_RECORDS,
-        (seconds_between("order_date", "delivery_date").cast("double") / 60).alias("allowance"),
+        *RECORDS.values(),
+        F.greatest(F.lit(-1), *steps).alias("allowance"),
         F.hour("order_date").alias("hour"),
         F.weekday("order_date").alias("weekday"),
         is_late().alias("is_late"),
     )
 
 
-def _with_track_records(db: Tables, orders: DataFrame, records: Tables) -> DataFrame:
-    by_area, places = records[TRACK_RECORDS["area"]], model.named_locations(db)
-    orders = lookup(orders, by_area, "area", "left", skew_from=places)
-    return model.with_courier(db, orders, records[TRACK_RECORDS["emp_id"]], "left")
-
-
-def _features(late_share: float, leave_out_own: bool) -> dict[str, Column]:
-    """The model's terms by name.
+def _with_track_records(
+    db: Tables, orders: DataFrame, records: Tables, late_share: float, leave_out_own: bool = False
+) -> DataFrame:
+    """Add the smoothed log-odds of lateness for the order's area and courier, in steps of 0.1.
 
-    A training order is taken out of its own track records, or they would give its outcome away.
+    A training order is taken out of its own records, or they would give its outcome away.
     """
-    indicators = [
-        *(f"allowance >= {minutes}" for minutes in ALLOWANCE_STEPS),
-        *(f"hour = {hour}" for hour in range(24)),
-        *(f"weekday = {weekday}" for weekday in range(7)),
-    ]
-    features = {test: F.expr(f"double({test})") for test in indicators}
-    for key, table in TRACK_RECORDS.items():
-        orders, late = or_zero(f"{key}_orders"), or_zero(f"{key}_late")
+    key_sources = {"area": model.named_locations(db), "emp_id": db["delivery_orders"]}
+    for name, key in RECORDS.items():
+        total, late = F.col("orders"), F.col("late")
         if leave_out_own:
-            own = F.col(key).isNotNull()
-            orders, late = orders - own.cast("int"), late - (own & F.col("is_late")).cast("int")
-        rate = (late + PRIOR_ORDERS * late_share) / (orders + PRIOR_ORDERS)
-        features[table] = F.log(rate / (1 - rate))
-    return features
+            total, late = total - 1, late - F.col("is_late").cast("int")
+        rate = (or_zero(late) + PRIOR_ORDERS * late_share) / (or_zero(total) + PRIOR_ORDERS)
+        joined = lookup(orders, records[name], key, "left", skew_from=key_sources[key])
+        log_odds = F.rint(10 * F.log(rate / (1 - rate))) / 10
+        orders = joined.select(*orders.columns, log_odds.alias(name))
+    return orders

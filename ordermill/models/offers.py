@@ -15,8 +15,8 @@ from ordermill.functions.dates import midnight
 from ordermill.operators.joins import lookup
 from ordermill.operators.numbering import number_rows
 from ordermill.plans import model
+from ordermill.sources import Source, Tables, open_tables
 from ordermill.sources.scratch import materialize
-from ordermill.sources.tables import Source, Tables, open_tables
 
 TRAINING_END = date(2024, 7, 1)
 
@@ -62,8 +62,7 @@ def _purchases(db: Tables, cutoff: date) -> DataFrame:
     """The different pairs of a known customer and a known product ordered before the cutoff."""
     earlier = db["delivery_orders"].where(F.col("order_date") < midnight(cutoff))
     orders = model.of_known_customers(db, earlier).select("order_id", "cust_id")
-    lines = model.with_products(db, db["order_details"], db["products"].select("product_id"), "semi")
-    bought = lookup(lines, orders, "order_id", skew_from=db["order_details"])
+    bought = lookup(model.lines_of_known_products(db), orders, "order_id", skew_from=db["order_details"])
     return bought.select("cust_id", "product_id").distinct()
 
 
@@ -122,7 +121,9 @@ def _candidates(members: DataFrame, rankings: DataFrame, offers: int) -> DataFra
     Someone who tried n products finds these among the first n + `offers` of a ranking. That
     stretch is cut into pieces before it is listed, as the guest account has tried nearly all.
     """
-    spans = rankings.groupBy("community").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+    spans = rankings.groupBy("community").agg(
+        F.min("rank").alias("first"), F.max("rank").alias("last")
+    )
     span = F.struct("first", "last")
     overall = spans.where(F.isnull("community")).select(span).scalar()
     communities = (

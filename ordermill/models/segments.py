@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ordermill import domain
 from ordermill.plans import model
+from ordermill.sources import Source, Tables, open_tables
 from ordermill.sources.scratch import materialize
-from ordermill.sources.tables import Source, Tables, open_tables
 
 CATEGORY_SHARES = {
     "pizza_share": domain.PIZZA_ID,

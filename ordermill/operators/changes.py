@@ -11,7 +11,7 @@ from ordermill.operators.constraints import ForeignKey
 from ordermill.operators.joins import lookup, lookup_value
 from ordermill.operators.numbering import number_rows
 from ordermill.operators.ranking import latest_per_key
-from ordermill.sources.tables import Tables
+from ordermill.sources import Tables
 
 
 class Update(NamedTuple):
@@ -32,7 +32,7 @@ def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, C
     """Assign where the condition is true. All expressions see old values, and types stay."""
     require_columns(rows, assignments)
     typed = {name: value.cast(rows.schema[name].dataType) for name, value in assignments.items()}
-    guarded = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in typed.items()}
+    guarded = {name: F.when(condition, new).otherwise(F.col(name)) for name, new in typed.items()}
     return Update(rows.withColumns(guarded), rows.where(condition).withColumns(typed))
 
 
@@ -99,7 +99,7 @@ def rows_to_insert(table: DataFrame, rows: DataFrame, serial: str | None = None)
 
 
 def merge_log(table: DataFrame, log: DataFrame, key: str, version: str, deleted: str) -> Merge:
-    """Apply a change log of whole rows. Only each key's newest entry counts, so it is idempotent."""
+    """Apply a change log of whole rows. Only a key's newest entry counts, so it is idempotent."""
     latest = latest_per_key(log.select(version, deleted, *table.columns), [key], version)
     untouched = table.join(latest.select(key), key, "anti").select(*table.columns)
     upserts = latest.where(~F.col(deleted)).select(*table.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.errors import IntegrityError
 from ordermill.operators.joins import flag_matches, lookup, stack
-from ordermill.sources.tables import Tables
+from ordermill.sources import Tables
 
 # The column in which `judge_rows` lists what a row breaks: rule names joined by commas.
 BROKEN_RULES = "broken_rules"
@@ -197,6 +197,9 @@ def require_valid(db: Tables, rules: Iterable[Rule]) -> None:
 
 
 def _report(rows: DataFrame, table: str, counts: dict[str, Column]) -> DataFrame:
-    entries = [F.struct(F.lit(name).alias("rule"), n.alias("violations")) for name, n in counts.items()]
+    entries = [
+        F.struct(F.lit(rule).alias("rule"), count.alias("violations"))
+        for rule, count in counts.items()
+    ]
     totals = rows.agg(F.array(*entries).alias("entries"))
     return totals.select(F.lit(table).alias("table_name"), F.inline("entries"))

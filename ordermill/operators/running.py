@@ -8,8 +8,16 @@ from pyspark.sql.types import ArrayType
 
 from ordermill.operators.skew import sample_of, shuffle_tasks
 
-MAX_SLICES = 4096
-SAMPLED_ROWS_PER_SLICE = 32
+# Slices reach tasks by hash, so it takes several per task to load them evenly.
+SLICES_PER_TASK = 8
+MAX_SLICES = 8192
+SAMPLED_ROWS_PER_SLICE = 16
+
+# JSON keeps only milliseconds by default, which would leave the rows of one instant uncut.
+WITH_MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def with_running_figures(
@@ -18,24 +26,23 @@ def with_running_figures(
     order_by: Sequence[str],
     *,
     total_of: str,
-    previous_of: str,
     skew_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add `position`, `running_total` and `previous` along each key's rows.
 
     `position` counts from 1, `running_total` sums `total_of` up to and including the row, and
-    `previous` is the preceding row's `previous_of`. The key and `total_of` must not be null, and
-    `order_by` must tell a key's rows apart.
+    `previous` is the preceding row's value in the first `order_by` column. The key and `total_of`
+    must not be null, and `order_by` must tell a key's rows apart.
 
-    A window over the key alone would sort a hot key in one task. Here the sort order is cut into
-    slices of about equal size and the window runs within key and slice. A key that spans slices
-    then has the count, sum and last value of its earlier slices carried in.
+    A window over the key alone would sort a hot key in one task. Here a hot key's rows are cut
+    into slices smaller than one task's share, the window runs within key and slice, and each
+    slice then has the count, sum and last value of the slices before it carried in.
 
     The cuts are sampled from `rows`, or from `skew_from` if that is cheaper to read.
     """
-    sort_key = [key, *order_by]
-    cuts, cut_count = _cut_points((rows if skew_from is None else skew_from).select(*sort_key))
-    sliced = _with_slice(rows, F.struct(*sort_key), cuts, cut_count)
+    sort_keys = (rows if skew_from is None else skew_from).select(key, *order_by)
+    is_hot, slice_number = _slicing(sort_keys)
+    sliced = rows.withColumn("_slice", F.when(is_hot, slice_number).otherwise(0))
 
     along = Window.partitionBy(key, "_slice").orderBy(*order_by)
     so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -43,22 +50,20 @@ def with_running_figures(
         {
             "_position": F.count("*").over(so_far),
             "_total": F.sum(total_of).over(so_far),
-            "_previous": F.lag(previous_of).over(along),
+            "_previous": F.lag(order_by[0]).over(along),
         }
     )
 
-    # Only a key that a cut falls into goes on in a later slice: at most two rows per slice.
-    own_key, at = F.col(key), F.col("_slice")
-    on_edge = (own_key == F.get(cuts, at)[key]) | (own_key == F.get(cuts, at - 1)[key])
+    # Fewer than 2 * MAX_SLICES rows, whatever the size of the table.
     across = Window.partitionBy(key).orderBy("_slice")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.where(on_edge)
+        sliced.where(is_hot)
         .groupBy(key, "_slice")
         .agg(
             F.count("*").alias("_rows"),
             F.sum(total_of).alias("_sum"),
-            F.max_by(previous_of, F.struct(*order_by)).alias("_last"),
+            F.max(order_by[0]).alias("_last"),
         )
         .select(
             key,
@@ -78,25 +83,25 @@ def with_running_figures(
     )
 
 
-def _cut_points(sort_keys: DataFrame) -> tuple[Column, int]:
-    """A constant, sorted array of fewer than `MAX_SLICES` evenly spaced rows, and its length.
+def _slicing(sort_keys: DataFrame) -> tuple[Column, Column]:
+    """A test for the keys that fill more than a slice, and the slice that a row falls into.
 
-    The rows travel as JSON, which turns them into one literal whatever their types.
+    The cuts are evenly spaced rows of a sorted sample. They travel as JSON, which makes them one
+    constant whatever their types, and a row finds its place among them by binary search.
     """
-    slices = min(shuffle_tasks(sort_keys.sparkSession), MAX_SLICES)
+    key, sort_key = sort_keys.columns[0], F.struct(*sort_keys.columns)
+    slices = min(shuffle_tasks(sort_keys.sparkSession) * SLICES_PER_TASK, MAX_SLICES)
     sample, _ = sample_of(sort_keys, slices * SAMPLED_ROWS_PER_SLICE)
-    as_json = F.to_json(F.struct(*sort_keys.columns))
-    ordered = sample.orderBy(*sort_keys.columns).limit(2 * slices * SAMPLED_ROWS_PER_SLICE)
-    points = [point for (point,) in ordered.select(as_json).collect()]
-    cuts = [points[len(points) * i // slices] for i in range(1, slices)] if points else []
-    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sort_keys.schema)), len(cuts)
-
-
-def _with_slice(rows: DataFrame, value: Column, cuts: Column, cut_count: int) -> DataFrame:
-    """Add `_slice`, the number of cuts at or below the value, by an unrolled binary search."""
-    rows = rows.withColumn("_slice", F.lit(0))
-    for bit in reversed(range(cut_count.bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        passed = F.get(cuts, further - 1) <= value
-        rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-    return rows
+    ordered = sample.repartition(1).sortWithinPartitions(*sort_keys.columns)
+    points = ordered.select(key, F.to_json(sort_key, WITH_MICROSECONDS)).collect()
+    marks = [points[(len(points) - 1) * n // slices] for n in range(slices + 1)] if points else []
+
+    hot = {one for (one, _), (following, _) in zip(marks, marks[1:]) if one == following}
+    own_marks = [text for owner, text in marks if owner in hot]
+    cuts = F.from_json(F.lit(f"[{','.join(own_marks)}]"), ArrayType(sort_keys.schema))
+    strides = [1 << bit for bit in range(len(own_marks).bit_length(), -1, -1)]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return passed + F.when(F.get(cuts, passed + stride - 1) <= sort_key, stride).otherwise(0)
+
+    return F.col(key).isin(hot), F.aggregate(F.lit(strides), F.lit(0), advance)

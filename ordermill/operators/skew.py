@@ -4,6 +4,8 @@ Samples only decide how work is divided. Every row still takes part in the job,
 depends on what a sample holds.
 """
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ SAMPLE_SEED = 7
 SAMPLED_ROWS_PER_TASK = 200
 MAX_HOT_KEYS = 1000
 
+_sampled: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds."""
@@ -34,7 +38,18 @@ def sample_of(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The non-null keys that would each fill more than half of an evenly loaded shuffle task."""
+    """The non-null keys that would each fill more than half of an evenly loaded shuffle task.
+
+    A DataFrame is sampled once per key, however many joins ask. Beyond the `MAX_HOT_KEYS` hottest,
+    a key has under a thousandth of the rows and is left to Spark's adaptive skew join.
+    """
+    known = _sampled.setdefault(rows, {})
+    if key not in known:
+        known[key] = _sample_hot_keys(rows, key)
+    return known[key]
+
+
+def _sample_hot_keys(rows: DataFrame, key: str) -> list:
     tasks = shuffle_tasks(rows.sparkSession)
     sample, size = sample_of(rows.select(key), tasks * SAMPLED_ROWS_PER_TASK)
     counts = sample.dropna().groupBy(key).agg(F.count("*").alias("_rows"))

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from ordermill import domain
 from ordermill.functions.dates import in_month_of, in_months
-from ordermill.functions.money import as_total, line_amount, or_zero
+from ordermill.functions.money import as_total, in_cents, or_zero, sum_of_lines
 from ordermill.functions.orders import is_flagged, is_hot_or_vegan
 from ordermill.functions.text import mentions
 from ordermill.operators.itemsets import frequent_pairs, frequent_sets
 from ordermill.operators.joins import lookup
 from ordermill.plans import model
+from ordermill.sources import Source, Tables, open_tables
 from ordermill.sources.scratch import materialize
-from ordermill.sources.tables import Source, Tables, open_tables
 
 
 def copurchased_this_month(
@@ -121,7 +121,8 @@ def product_pair_affinity(spark: SparkSession, source: Source, *, min_orders: in
         "product_a", "product_b", "pair_orders", "orders_a", "orders_b"
     )
     together = F.col("pair_orders").cast("double") * basket_count
-    return pairs.withColumn("lift", together / (F.col("orders_a").cast("double") * F.col("orders_b")))
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.withColumn("lift", together / by_chance)
 
 
 def frequent_baskets(
@@ -162,6 +163,7 @@ def _addon_orders(db: Tables, anchor: str, addon: str, *more: Column) -> DataFra
     products = model.categorized_products(db, "left").select(
         "product_id",
         "price",
+        in_cents(F.col("price")).alias("cents"),
         (mentions("category_name", anchor) & is_flagged("hot")).alias("is_anchor"),
         mentions("category_name", addon).alias("is_addon"),
     )
@@ -170,7 +172,7 @@ def _addon_orders(db: Tables, anchor: str, addon: str, *more: Column) -> DataFra
         .groupBy("order_id")
         .agg(
             F.count_if("is_anchor").alias("anchor_lines"),
-            F.sum(F.when(F.col("is_addon"), line_amount())).alias("spend"),
+            sum_of_lines(F.when(F.col("is_addon"), F.col("cents"))).alias("spend"),
             *more,
         )
         .where(F.col("anchor_lines") > 0)
@@ -179,8 +181,7 @@ def _addon_orders(db: Tables, anchor: str, addon: str, *more: Column) -> DataFra
 
 def _basket_items(db: Tables) -> tuple[DataFrame, int]:
     """One stored row per `basket` and `item`, and the number of baskets."""
-    lines = db["order_details"].dropna(subset="order_id")
-    known = model.with_products(db, lines, db["products"].select("product_id"), "semi")
-    items = known.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
+    lines = model.lines_of_known_products(db).dropna(subset="order_id")
+    items = lines.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
     items = materialize(items.distinct(), "basket-items")
     return items, items.select("basket").distinct().count()

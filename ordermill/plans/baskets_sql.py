@@ -31,7 +31,8 @@ COPURCHASED_WITHOUT_ANCHORS = f"""
 """
 
 HOT_PIZZA_ORDERS = f"""(
-    SELECT order_id, count(*) FILTER (hot_pizza) AS hot_pizzas, sum(amount) FILTER (drink) AS drinks,
+    SELECT order_id, count(*) FILTER (hot_pizza) AS hot_pizzas,
+           sum(amount) FILTER (drink) AS drinks,
            first(drink ORDER BY product_id::VARCHAR DESC) AS ends_in_drink
     FROM (
         SELECT *, contains(lower(category_name), 'напит') AS drink,
@@ -71,7 +72,8 @@ FREQUENT_BASKETS = f"""
         SELECT order_id, list_append(members, product_id),
                count(*) OVER (PARTITION BY members, product_id)
         FROM grown JOIN items USING (order_id)
-        WHERE product_id > members[-1] AND order_count >= 10 AND order_count * 1000 >= (FROM baskets)
+        WHERE product_id > members[-1]
+          AND order_count >= 10 AND order_count * 1000 >= (FROM baskets)
     )
     SELECT DISTINCT array_to_string(members, ',') AS product_ids, len(members)::INT AS set_size,
            order_count

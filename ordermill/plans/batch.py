@@ -17,10 +17,10 @@ from ordermill.plans.migration import Migration, as_version_1
 from ordermill.plans.summaries import column_profile
 from ordermill.plans.views import define_views
 from ordermill.session import concurrently
-from ordermill.sources.catalog import Database
+from ordermill.sources import Source, Tables, Target, open_store, open_tables
 from ordermill.sources.schemas import VERSION_1, VERSION_2
-from ordermill.sources.store import TableStore, Target, open_store
-from ordermill.sources.tables import Source, Tables, conforming, open_tables
+from ordermill.sources.store import TableStore
+from ordermill.sources.tables import conforming
 
 Job = Callable[[SparkSession, Tables], DataFrame]
 
@@ -52,9 +52,8 @@ def load_source_tables(
     tables = conforming(open_tables(spark, source), VERSION_1)
     store = open_store(spark, target)
     store.create(VERSION_1)
+    catalog = store.name_tables(VERSION_1, database)
     store.publish(tables)
-    catalog = Database(store, database)
-    catalog.follow(tables)
     return stack(column_profile(table, catalog.table(table)) for table in tables)
 
 
@@ -131,9 +130,7 @@ def migrate_then_report(
         "copurchased_in_season": baskets.copurchased_in_season,
     }
     _publish_results(store, conforming(store, VERSION_2), reports)
-    catalog = Database(store, database)
-    catalog.follow(VERSION_2)
-    define_views(catalog)
+    define_views(store.name_tables(VERSION_2, database))
 
     def controls(name: str) -> DataFrame:
         total = F.sum(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None)

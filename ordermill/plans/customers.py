@@ -17,7 +17,7 @@ from ordermill.operators.changes import delete_where
 from ordermill.operators.joins import lookup
 from ordermill.operators.running import with_running_figures
 from ordermill.plans import model
-from ordermill.sources.tables import Source, open_tables
+from ordermill.sources import Source, open_tables
 
 
 def street_addresses(
@@ -87,12 +87,7 @@ def customer_order_history(spark: SparkSession, source: Source) -> DataFrame:
         .select("order_id", "cust_id", "order_date", or_zero("order_total").alias("order_total"))
     )
     history = with_running_figures(
-        orders,
-        "cust_id",
-        ["order_date", "order_id"],
-        total_of="order_total",
-        previous_of="order_date",
-        skew_from=placed,
+        orders, "cust_id", ["order_date", "order_id"], total_of="order_total", skew_from=placed
     )
     gap = F.datediff(F.col("order_date").cast("date"), F.col("previous").cast("date"))
     return history.select(

@@ -13,7 +13,7 @@ from ordermill.functions.text import full_name
 from ordermill.operators.joins import JoinType
 from ordermill.operators.ranking import top_with_ties
 from ordermill.plans import model
-from ordermill.sources.tables import Source, Tables, open_tables
+from ordermill.sources import Source, Tables, open_tables
 
 
 def delivery_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -57,11 +57,12 @@ def top_courier_by_area_month(spark: SparkSession, source: Source) -> DataFrame:
 def courier_scorecard(
     spark: SparkSession, source: Source, *, late_factor: Decimal = domain.LATE_FACTOR
 ) -> DataFrame:
-    """Orders, punctuality, mean delay and the discount that lateness cost, per courier and month."""
+    """Orders, punctuality, mean delay and the cost of late discounts, per courier and month."""
     db = open_tables(spark, source)
     orders = db["delivery_orders"].dropna(subset=["emp_id", "order_date"])
     discounted = model.lines_of(db, orders.where(is_late() & has_state(domain.FINISHED)))
     delay = F.when(is_late(), seconds_between("delivery_date", "exec_date"))
+    discount = or_zero(F.sum("order_total")) * (1 - exact(late_factor))
     return (
         orders.join(model.order_sums(db, discounted), "order_id", "left")
         .groupBy("emp_id", *year_and_month("order_date"))
@@ -71,7 +72,7 @@ def courier_scorecard(
             F.count_if(is_late()).alias("late"),
             F.count_if(~is_delivered()).alias("undelivered"),
             F.try_divide(F.sum(delay).cast("double"), F.count(delay)).alias("avg_delay_seconds"),
-            as_total(or_zero(F.sum("order_total")) * (1 - exact(late_factor))).alias("late_discount"),
+            as_total(discount).alias("late_discount"),
         )
         .join(db["employees"].select("emp_id"), "emp_id")
     )

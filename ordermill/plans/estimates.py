@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import period_label, seconds_between
 from ordermill.plans import model
-from ordermill.sources.tables import Source, open_tables
+from ordermill.sources import Source, open_tables
 
 # HyperLogLog with 2^14 registers has a standard error of about 0.8%.
 HLL_REGISTER_BITS = 14

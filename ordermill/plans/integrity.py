@@ -17,22 +17,33 @@ from ordermill.operators.constraints import (
 )
 from ordermill.operators.hierarchy import BROKEN, trace_to_top
 from ordermill.operators.joins import stack
-from ordermill.plans import rules as declared
+from ordermill.plans.rules import (
+    AREA_TEXT,
+    BUSINESS_RULES,
+    INPUT_LENGTHS,
+    LINE_PRODUCT,
+    LOCATION_AREA,
+    MANAGER,
+    PUBLISHING_RULES,
+    REQUIRED_TEXT,
+    SOURCE_REFERENCES,
+)
 from ordermill.plans.summaries import row_counts
 from ordermill.session import concurrently
+from ordermill.sources import Source, Tables, Target, open_store, open_tables
 from ordermill.sources.schemas import VERSION_1
-from ordermill.sources.store import StoredTable, Target, open_store
-from ordermill.sources.tables import Source, Tables, open_tables, overlay
+from ordermill.sources.store import StoredTable
+from ordermill.sources.tables import overlay
 
 
 def validate_line_products(spark: SparkSession, source: Source) -> DataFrame:
     """The order lines that name a product which does not exist."""
-    return declared.LINE_PRODUCT.violations(open_tables(spark, source))
+    return LINE_PRODUCT.violations(open_tables(spark, source))
 
 
 def validate_managers(spark: SparkSession, source: Source) -> DataFrame:
     """The employees whose direct manager does not exist. Loops pass; see `management_chain`."""
-    orphans = declared.MANAGER.violations(open_tables(spark, source))
+    orphans = MANAGER.violations(open_tables(spark, source))
     return orphans.select("emp_id", "name", "last_name", "patronymic", "manager_id")
 
 
@@ -40,7 +51,7 @@ def validate_required_text(
     spark: SparkSession,
     source: Source,
     *,
-    rules: Sequence[Rule] = declared.REQUIRED_TEXT + declared.AREA_TEXT,
+    rules: Sequence[Rule] = REQUIRED_TEXT + AREA_TEXT,
 ) -> DataFrame:
     """Per rule, the number of rows whose required name, street or house number is null or empty.
 
@@ -54,7 +65,7 @@ def validate_required_text(
 
 
 def validate_business_rules(
-    spark: SparkSession, source: Source, *, rules: Sequence[Rule] = declared.BUSINESS_RULES
+    spark: SparkSession, source: Source, *, rules: Sequence[Rule] = BUSINESS_RULES
 ) -> DataFrame:
     """Per rule, the number of rows with a bad flag, price, quantity or order of times."""
     return count_violations(open_tables(spark, source), rules)
@@ -81,7 +92,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
             F.col(reference.column).alias("missing_id"),
             "row_count",
         )
-        for reference in declared.SOURCE_REFERENCES
+        for reference in SOURCE_REFERENCES
     )
 
 
@@ -96,7 +107,7 @@ def check_max_length(spark: SparkSession, source: Source) -> DataFrame:
             rule.length().alias("text_length"),
             F.lit(rule.limit).alias("max_length"),
         )
-        for rule in declared.INPUT_LENGTHS
+        for rule in INPUT_LENGTHS
     )
 
 
@@ -106,7 +117,7 @@ def list_rule_violations(spark: SparkSession, source: Source, target: Target = N
     `<table>_violations` holds each such row whole, once per `rule`. Returns an index of them all.
     """
     db = open_tables(spark, source)
-    rules = by_table([*declared.REQUIRED_TEXT, declared.LOCATION_AREA, *declared.BUSINESS_RULES])
+    rules = by_table([*REQUIRED_TEXT, LOCATION_AREA, *BUSINESS_RULES])
     offenders = {
         f"{table}_violations": judge_rows(db[table], own, db)
         .where(~breaks_nothing())
@@ -130,7 +141,7 @@ def publish_valid_rows(spark: SparkSession, source: Source, target: Target = Non
     all. Returns the number of kept and quarantined rows per table.
     """
     db, store = open_tables(spark, source), open_store(spark, target)
-    rules = by_table(declared.PUBLISHING_RULES)
+    rules = by_table(PUBLISHING_RULES)
 
     def split(table: str, parents: Tables) -> tuple[StoredTable, StoredTable]:
         judged = judge_rows(db[table], rules[table], parents)
@@ -148,7 +159,7 @@ def publish_valid_rows(spark: SparkSession, source: Source, target: Target = Non
     staged["order_details"] = split("order_details", kept)
     kept["order_details"] = store.read(staged["order_details"][0])
 
-    require_valid(kept, declared.PUBLISHING_RULES)
+    require_valid(kept, PUBLISHING_RULES)
     store.commit(
         {table: valid for table, (valid, _) in staged.items()}
         | {f"{table}_quarantine": invalid for table, (_, invalid) in staged.items()}

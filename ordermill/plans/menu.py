@@ -14,8 +14,7 @@ from ordermill.functions.money import CENT, PRICE, exact, leading_unit, mean_amo
 from ordermill.functions.orders import is_flagged, is_hot_or_vegan
 from ordermill.functions.text import mentions
 from ordermill.plans import model
-from ordermill.sources.store import Target, open_store
-from ordermill.sources.tables import Source, open_tables
+from ordermill.sources import Source, Target, open_store, open_tables
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +55,7 @@ def flagged_products_mentioning(
     category_id: int = domain.PIZZA_ID,
     term: str = "базилик",
 ) -> DataFrame:
-    """The hot or vegan products of one category whose description mentions an ingredient (basil)."""
+    """One category's hot or vegan products whose description mentions an ingredient (basil)."""
     return (
         products_in_category(spark, source, category_id=category_id)
         .where(is_hot_or_vegan() & mentions("description", term))
@@ -79,10 +78,11 @@ def price_band_products(
     With `strict`, only the hot products of that category are listed, vegan or not.
     """
     in_category = F.col("category_id") == category_id
-    ordinary = in_category & (F.col("vegan") == domain.FLAG_CLEAR)
     price = F.col("price")
-    fits = (ordinary & (price <= exact(high))) | (is_flagged("vegan") & (price <= exact(vegan_high)))
-    products = open_tables(spark, source)["products"].where((price >= exact(low)) & fits)
+    ordinary = in_category & (F.col("vegan") == domain.FLAG_CLEAR) & (price <= exact(high))
+    vegan = is_flagged("vegan") & (price <= exact(vegan_high))
+    products = open_tables(spark, source)["products"]
+    products = products.where((price >= exact(low)) & (ordinary | vegan))
     if strict:
         products = products.where(in_category & is_flagged("hot"))
     return products.select("product_name", "price", "hot", "vegan")
@@ -184,4 +184,5 @@ def avg_price(spark: SparkSession, source: Source, *, category: str = domain.PIZ
 def avg_price_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """The mean price for each category name. Categories that share a name are merged."""
     products = model.categorized_products(open_tables(spark, source))
-    return products.groupBy("category_name").agg(mean_amount("price").cast(PRICE).alias("avg_price"))
+    mean = mean_amount("price").cast(PRICE)
+    return products.groupBy("category_name").agg(mean.alias("avg_price"))

@@ -1,7 +1,7 @@
 """The migration from schema version 1 to version 2: running, resuming and auditing it."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +13,13 @@ from ordermill.operators.joins import stack, with_child_count
 from ordermill.plans import model, rules
 from ordermill.plans.normalization import PHONES, held_posts, split_areas, split_phones, split_posts
 from ordermill.plans.summaries import row_counts
-from ordermill.plans.updates import backfill, purge, reprice
+from ordermill.plans.updates import Change, backfill, purge, reprice
 from ordermill.session import concurrently
+from ordermill.sources import Source, Tables, Target, open_store, open_tables
 from ordermill.sources.files import Folder, unique_name
 from ordermill.sources.schemas import VERSION_1, VERSION_2
-from ordermill.sources.store import TableStore, Target, open_store
-from ordermill.sources.tables import Source, Tables, conforming, open_tables, overlay
+from ordermill.sources.store import TableStore
+from ordermill.sources.tables import conforming, overlay
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +33,7 @@ def _carry_over(db: Tables) -> Tables:
 # Each step applies its changes in order and stores the outcome once. No step reads a table that
 # another changes, so they can run side by side. The backfill precedes the purge: a cancelled
 # order that was delivered after all survives as finished.
-STEPS: dict[str, tuple[Callable[[Tables], Tables], ...]] = {
+STEPS: dict[str, tuple[Change, ...]] = {
     "prices": (reprice,),
     "orders": (backfill, purge),
     "staff": (split_phones, split_posts),

@@ -16,9 +16,11 @@ def _size(rows: str) -> str:
 
 MIGRATE_SCHEMA = f"""
     FROM (VALUES
-        ('categories', 'category_id,category_name', {_size("categories")}, {_size("categories")}, 0),
+        ('categories', 'category_id,category_name',
+            {_size("categories")}, {_size("categories")}, 0),
         ('products', 'product_id,product_name,description,category_id,price,hot,vegan',
-            {_size("products")}, {_size("products")}, {_size(f"({REPRICE_CATEGORY}) WHERE updated")}),
+            {_size("products")}, {_size("products")},
+            {_size(f"({REPRICE_CATEGORY}) WHERE updated")}),
         ('customers', 'cust_id,name,last_name,patronymic',
             {_size("customers")}, {_size("customers")}, 0),
         ('employees', 'emp_id,name,last_name,patronymic,manager_id,birthday',

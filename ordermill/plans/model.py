@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import line_amount
+from ordermill.functions.money import in_cents, line_amount, sum_of_lines
 from ordermill.functions.text import full_name, mentions
 from ordermill.operators.joins import JoinType, lookup, single_value
-from ordermill.sources.tables import Tables
+from ordermill.operators.skew import fits_broadcast
+from ordermill.sources import Tables
 
 
 def in_one_category(db: Tables, matches: Column, description: str) -> Column:
@@ -40,13 +41,26 @@ def lines_of(db: Tables, orders: DataFrame) -> DataFrame:
 def with_products(
     db: Tables, lines: DataFrame, products: DataFrame, how: JoinType = "inner"
 ) -> DataFrame:
-    """Join lines to rows that are keyed by product."""
+    """Join lines to a table that has at most one row per product.
+
+    Spark sizes products that were joined to their categories as a cross product, so it is the
+    stored products that are held against the broadcast threshold.
+    """
+    stored = db["products"].select(*(set(products.columns) & set(db["products"].columns)))
+    if fits_broadcast(stored):
+        return lines.join(F.broadcast(products), "product_id", how)
     return lookup(lines, products, "product_id", how, skew_from=db["order_details"])
 
 
-def priced(db: Tables, lines: DataFrame, *product_columns: str, how: JoinType = "inner") -> DataFrame:
-    """Lines with their product's `price` and their `amount`. Inner joins drop unknown products."""
-    products = db["products"].select("product_id", "price", *product_columns)
+def lines_of_known_products(db: Tables) -> DataFrame:
+    """The lines whose product exists."""
+    return with_products(db, db["order_details"], db["products"].select("product_id"), "semi")
+
+
+def priced(db: Tables, lines: DataFrame, *columns: str, how: JoinType = "inner") -> DataFrame:
+    """Lines with their `amount` and their product's `price`, also in `cents`, and other columns."""
+    cents = in_cents(F.col("price")).alias("cents")
+    products = db["products"].select("product_id", "price", cents, *columns)
     return with_products(db, lines, products, how).withColumn("amount", line_amount())
 
 
@@ -60,7 +74,7 @@ def order_sums(db: Tables, lines: DataFrame | None = None, how: JoinType = "inne
     return (
         priced(db, lines, how=how)
         .groupBy("order_id")
-        .agg(F.count("*").alias("line_count"), F.sum("amount").alias("order_total"))
+        .agg(F.count("*").alias("line_count"), sum_of_lines(F.col("cents")).alias("order_total"))
     )
 
 

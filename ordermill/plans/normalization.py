@@ -12,9 +12,9 @@ from ordermill.operators.constraints import breaks_nothing, judge_rows
 from ordermill.operators.joins import lookup
 from ordermill.operators.normalize import to_child_table, to_link_table, to_lookup_table
 from ordermill.plans import rules
+from ordermill.sources import Source, Tables, Target, open_store, open_tables
 from ordermill.sources.schemas import VERSION_2
-from ordermill.sources.store import Target, open_store
-from ordermill.sources.tables import Source, Tables, open_tables, overlay
+from ordermill.sources.tables import overlay
 
 PHONES = "employee_phone_number"
 
@@ -56,6 +56,13 @@ def held_posts(db: Tables) -> DataFrame:
     return links.select("id", "post_id", F.col("employee_id").alias("emp_id"), "post")
 
 
+def holders_of(db: Tables, post: str) -> DataFrame:
+    """The employees who hold a post, in either schema version."""
+    if "employee_post" not in db:
+        return db["employees"].where(F.col("post") == post)
+    return db["employees"].join(held_posts(db).where(F.col("post") == post), "emp_id", "semi")
+
+
 def extract_child_table(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Move the employees' phones to a child table, store both, and return the child table."""
     return open_store(spark, target).publish(split_phones(open_tables(spark, source)))[PHONES]
@@ -76,7 +83,7 @@ def extract_lookup(
 ) -> DataFrame:
     """Move area names to a lookup table, store it with the locations, and return the two joined.
 
-    `locations.area_id` keeps the text type of the column that it replaces, unless `id_type` differs.
+    By default `locations.area_id` keeps the text type of the column that it replaces.
     """
     store = open_store(spark, target).publish(split_areas(open_tables(spark, source), id_type))
     locations = store["locations"]

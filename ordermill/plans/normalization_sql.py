@@ -25,8 +25,9 @@ EXTRACT_LOOKUP = """
 APPEND_PHONE_NUMBERS = f"""
     SELECT *, false AS appended FROM ({EXTRACT_CHILD_TABLE})
     UNION ALL
-    SELECT (SELECT count(*) FROM employees)
-               + row_number() OVER (ORDER BY emp_id NULLS LAST, phone NULLS LAST, details NULLS LAST),
+    SELECT (SELECT count(*) FROM employees) + row_number() OVER (
+               ORDER BY emp_id NULLS LAST, phone NULLS LAST, details NULLS LAST
+           ),
            phone, details, emp_id, true
     FROM new_phones
     WHERE (emp_id IS NULL OR emp_id IN (SELECT emp_id FROM employees))

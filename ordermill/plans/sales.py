@@ -5,21 +5,28 @@ Lines carry no price of their own, so every figure here uses the products' curre
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill import domain
 from ordermill.functions.dates import in_months, month_name, year_and_month
-from ordermill.functions.money import as_total, exact, or_zero, whole_percent
-from ordermill.functions.orders import earned, has_state, is_late, is_on_time
-from ordermill.functions.text import mentions
+from ordermill.functions.money import (
+    as_total,
+    exact,
+    in_cents,
+    or_zero,
+    sum_of_lines,
+    whole_percent,
+)
+from ordermill.functions.orders import earned, has_state, is_late, state_mentions
 from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import top_places, top_with_ties
 from ordermill.plans import model
 from ordermill.plans.updates import price_rise
-from ordermill.sources.tables import Source, Tables, open_tables
+from ordermill.sources import Source, Tables, open_tables
 
 
 def order_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,31 +57,29 @@ def monthly_summary(
     - Revenue is null unless a month has both on-time and late sales (`missing_as_zero`).
     """
     db = open_tables(spark, source)
-    weight = {"lines": F.col("line_count"), "orders": F.lit(1)}[count]
-    finished, cancelled = (
-        has_state(state, ignore_case=True) if exact_states else mentions("order_state", state)
-        for state in (domain.FINISHED, domain.CANCELLED)
-    )
-    finished_share, cancelled_share = (
-        F.concat(whole_percent(or_zero(F.sum(F.when(test, weight))), F.sum(weight)), F.lit("%"))
-        for test in (finished, cancelled)
+    states = {"finished": domain.FINISHED, "cancelled": domain.CANCELLED}
+    in_state = partial(has_state, ignore_case=True) if exact_states else state_mentions
+    orders = db["delivery_orders"].select(
+        "order_id",
+        *year_and_month("order_date"),
+        *[in_state(state).alias(name) for name, state in states.items()],
+        is_late().alias("late"),
     )
+
+    weight = {"lines": F.col("line_count"), "orders": F.lit(1)}[count]
+    figures = {"total_orders": F.sum(weight)}
+    for name in states:
+        share = whole_percent(F.sum(F.when(F.col(name), weight).otherwise(0)), F.sum(weight))
+        figures[f"{name}_orders"] = F.concat(share, F.lit("%"))
+
     on_time, late = (
-        F.sum(F.when(finished & test, F.col("order_total"))) for test in (is_on_time(), is_late())
+        F.sum(F.when(F.col("finished") & test, F.col("order_total")))
+        for test in (~F.col("late"), F.col("late"))
     )
     if missing_as_zero:
         on_time, late = or_zero(on_time), or_zero(late)
-
-    year, month = year_and_month("order_date")
-    figures = {
-        "total_orders": F.sum(weight),
-        "finished_orders": finished_share,
-        "cancelled_orders": cancelled_share,
-        "revenue": as_total(on_time + late * exact(late_factor)),
-    }
-    orders = db["delivery_orders"].join(model.order_sums(db), "order_id")
-    months = orders.groupBy(year, month) if by_year else orders.groupBy(month)
-    return _labelled_months(months, "order_date", figures)
+    figures["revenue"] = as_total(on_time + late * exact(late_factor))
+    return _by_month(orders.join(model.order_sums(db), "order_id"), figures, by_year)
 
 
 def monthly_summary_by_year(
@@ -112,10 +117,9 @@ def summarize_orders(periods: GroupedData, late_factor: Decimal = domain.LATE_FA
 def monthly_max_order(spark: SparkSession, source: Source, *, by_year: bool = False) -> DataFrame:
     """The total of the dearest order due in each month, merged over years unless `by_year`."""
     db = open_tables(spark, source)
-    orders = db["delivery_orders"].join(model.order_sums(db), "order_id")
-    year, month = year_and_month("delivery_date")
-    months = orders.groupBy(year, month) if by_year else orders.groupBy(month)
-    return _labelled_months(months, "delivery_date", {"max_total": as_total(F.max("order_total"))})
+    orders = db["delivery_orders"].select("order_id", *year_and_month("delivery_date"))
+    figures = {"max_total": as_total(F.max("order_total"))}
+    return _by_month(orders.join(model.order_sums(db), "order_id"), figures, by_year)
 
 
 def monthly_top_orders(spark: SparkSession, source: Source) -> DataFrame:
@@ -203,12 +207,13 @@ def area_category_revenue(
     the subtotals add up the cells, where distinct counts would copy every line once per level.
     """
     db = open_tables(spark, source)
-    products = model.categorized_products(db, "left").select("product_id", "price", "category_name")
+    products = model.categorized_products(db, "left").dropna(subset="price")
+    prices = products.select("product_id", "category_name", in_cents(F.col("price")).alias("cents"))
     by_name = Window.partitionBy("order_id").orderBy("category_name")
     parts = (
-        model.with_products(db, db["order_details"].dropna(), products.dropna(subset="price"))
+        model.with_products(db, db["order_details"].dropna(), prices)
         .groupBy("order_id", "category_name")
-        .agg(F.sum(F.col("price") * F.col("quantity")).alias("amount"))
+        .agg(sum_of_lines(F.col("cents")).alias("amount"))
         .withColumn("is_first", F.row_number().over(by_name) == 1)
     )
     finished = db["delivery_orders"].where(has_state(domain.FINISHED) & is_late().isNotNull())
@@ -222,7 +227,7 @@ def area_category_revenue(
             F.sum(earned(F.col("amount"), F.col("late"), late_factor)).alias("earned"),
         )
     )
-    level = F.get(F.lit(["area_category", "area", "category", "total"]), F.grouping_id().cast("int"))
+    level = F.lit(["area_category", "area", "category", "total"])[F.grouping_id()]
     all_categories = F.grouping("category_name") == 1
     return (
         cells.cube("area", "category_name")
@@ -245,15 +250,14 @@ def reprice_revenue_impact(
     """How a category's price rise would rewrite past monthly sales, and how many orders it hits."""
     db = open_tables(spark, source)
     affected, raised = price_rise(db, category, factor)
-    new_price = F.when(affected, raised).otherwise(F.col("price")).alias("new_price")
-    prices = db["products"].dropna(subset="price").select("product_id", "price", new_price)
+    old = F.col("price")
+    cents = {"before": in_cents(old), "after": in_cents(F.when(affected, raised).otherwise(old))}
+    prices = db["products"].dropna(subset="price").withColumns(cents)
+    prices = prices.select("product_id", "price", *cents)
     sums = (
         model.with_products(db, db["order_details"].dropna(subset="quantity"), prices)
         .groupBy("order_id")
-        .agg(
-            F.sum(F.col("price") * F.col("quantity")).alias("before"),
-            F.sum(F.col("new_price") * F.col("quantity")).alias("after"),
-        )
+        .agg(*[sum_of_lines(F.col(version)).alias(version) for version in cents])
     )
     finished = db["delivery_orders"].where(has_state(domain.FINISHED)).dropna(subset="order_date")
     return (
@@ -267,10 +271,11 @@ def reprice_revenue_impact(
     )
 
 
-def _labelled_months(months: GroupedData, time: str, figures: dict) -> DataFrame:
-    """Aggregate groups that have a `month`, labelled with their latest year and the month's name."""
-    latest_year = F.max(F.year(time)).alias("latest_year")
-    totals = months.agg(latest_year, *[figure.alias(name) for name, figure in figures.items()])
+def _by_month(orders: DataFrame, figures: dict[str, Column], by_year: bool) -> DataFrame:
+    """Aggregate per `month`, labelled with the group's latest `year` and the month's name."""
+    totals = orders.groupBy(["year", "month"] if by_year else ["month"]).agg(
+        F.max("year").alias("latest_year"), *[value.alias(name) for name, value in figures.items()]
+    )
     year = F.col("latest_year").cast("string").alias("year")
     return totals.select(year, month_name("month").alias("month_name"), *figures)
 
@@ -282,7 +287,7 @@ def _large_orders(db: Tables, months: Sequence[int], threshold: Decimal, time: s
         model.priced(db, lines, "category_id")
         .groupBy("order_id")
         .agg(
-            as_total(F.sum("amount")).alias("order_total"),
+            as_total(sum_of_lines(F.col("cents"))).alias("order_total"),
             F.count_distinct("product_id").alias("distinct_products"),
             F.count_distinct("category_id").alias("distinct_categories"),
             F.sum("quantity").alias("total_quantity"),

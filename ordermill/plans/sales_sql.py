@@ -98,7 +98,8 @@ TOP_PRODUCTS_BY_CATEGORY = f"""
 """
 
 AREA_CATEGORY_REVENUE = f"""
-    SELECT ['area_category', 'area', 'category', 'total'][1 + grouping(area, category_name)] AS level,
+    SELECT ['area_category', 'area', 'category', 'total'][1 + grouping(area, category_name)]
+               AS level,
            area, category_name, count(DISTINCT order_id) AS order_count,
            round(sum(amount * {EARNED_SHARE}), 2) AS revenue
     FROM {FINISHED_LINES}

@@ -12,8 +12,8 @@ from ordermill.functions.text import begins_with, full_name, letter_count
 from ordermill.operators.hierarchy import subtree_totals, trace_to_top
 from ordermill.operators.joins import lookup, single_value
 from ordermill.plans import model
-from ordermill.plans.normalization import held_posts, with_post_tables
-from ordermill.sources.tables import Source, open_tables
+from ordermill.plans.normalization import held_posts, holders_of, with_post_tables
+from ordermill.sources import Source, open_tables
 
 
 def staff_by_name_pattern(
@@ -25,18 +25,18 @@ def staff_by_name_pattern(
     suffix: str = "ва",
     last_name_first: bool = False,
 ) -> DataFrame:
-    """Staff of one post whose last name has a suffix and one of whose names has a letter once or twice.
+    """Find the holders of a post by the letters in their names, and mark the heads among them.
 
-    Case matters, and the defaults are Cyrillic. Those without a manager are marked as heads.
+    The last name has to end in `suffix`, and one of the three names has to hold `letter` once or
+    twice. Case matters, and the defaults are Cyrillic.
     """
     first, last, patronymic = (
         letter_count(part, letter).between(1, 2) for part in ("name", "last_name", "patronymic")
     )
     mark = F.when(F.col("manager_id").isNull(), domain.HEAD_MARK).otherwise("")
-    employees = open_tables(spark, source)["employees"]
     return (
-        employees.where((F.col("post") == post) & F.col("last_name").endswith(suffix))
-        .where(first | last | patronymic)
+        holders_of(open_tables(spark, source), post)
+        .where(F.col("last_name").endswith(suffix) & (first | last | patronymic))
         .select(F.concat(full_name(last_name_first), mark).alias("display_name"))
     )
 
@@ -64,7 +64,7 @@ def team_orders(
     candidates = db["employees"].where(begins_with("last_name", leader))
     description = f"employee whose last name starts with {leader!r}"
     leader_id = F.lit(single_value(candidates, "emp_id", description))
-    team = db["employees"].where((F.col("emp_id") == leader_id) | (F.col("manager_id") == leader_id))
+    team = db["employees"].where(leader_id.isin(F.col("emp_id"), F.col("manager_id")))
 
     orders = db["delivery_orders"]
     if delivered_only:
@@ -110,11 +110,9 @@ def management_chain(spark: SparkSession, source: Source) -> DataFrame:
 def team_totals_all_levels(spark: SparkSession, source: Source) -> DataFrame:
     """The staff, orders and on-time orders under each employee, through all levels."""
     db = open_tables(spark, source)
-    workload = (
-        db["delivery_orders"]
-        .groupBy("emp_id")
-        .agg(F.count("*").alias("assigned_orders"), F.count_if(is_on_time()).alias("on_time_orders"))
-    )
+    assigned = F.count("*").alias("assigned_orders")
+    on_time = F.count_if(is_on_time()).alias("on_time_orders")
+    workload = db["delivery_orders"].groupBy("emp_id").agg(assigned, on_time)
     staff = (
         db["employees"]
         .select("emp_id", "manager_id", F.lit(1).cast("long").alias("team_size"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import or_zero
 from ordermill.operators.joins import stack
-from ordermill.sources.tables import Tables
+from ordermill.sources import Tables
 
 
 def row_counts(**versions: Tables) -> DataFrame:

@@ -4,6 +4,7 @@ Each change is a function from tables to the tables that replace them, plus side
 record what happened. The jobs publish these together in `target` and never touch the source.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,9 @@ from ordermill.operators.changes import delete_cascade, merge_log, update_where
 from ordermill.operators.joins import flag_matches, lookup, with_child_count
 from ordermill.operators.numbering import number_rows
 from ordermill.plans import model, rules
-from ordermill.sources.store import Target, open_store
-from ordermill.sources.tables import Source, Tables, open_tables
+from ordermill.sources import Source, Tables, Target, open_store, open_tables
+
+Change = Callable[[Tables], Tables]
 
 
 def price_rise(
@@ -46,13 +48,13 @@ def backfill(db: Tables, state: str = domain.FINISHED) -> Tables:
     """Give every delivered order the finished state. `backfilled_orders` lists the changes."""
     unmarked = is_delivered() & ~F.col("order_state").eqNullSafe(state)
     orders, returned = update_where(db["delivery_orders"], unmarked, {"order_state": F.lit(state)})
-    return {"delivery_orders": orders, "backfilled_orders": returned.select("order_id", "order_state")}
+    new_states = returned.select("order_id", "order_state")
+    return {"delivery_orders": orders, "backfilled_orders": new_states}
 
 
 def purge(db: Tables, state: str = domain.CANCELLED) -> Tables:
-    """Delete the orders in one state with their lines. `orphan_lines` never had an order."""
-    remaining = delete_cascade(db, "delivery_orders", has_state(state), [rules.LINE_ORDER])
-    return {"orphan_lines": rules.LINE_ORDER.violations(db), **remaining}
+    """Delete the orders in one state together with their lines."""
+    return delete_cascade(db, "delivery_orders", has_state(state), [rules.LINE_ORDER])
 
 
 def reprice_category(
@@ -92,10 +94,12 @@ def purge_cancelled_orders(
 ) -> DataFrame:
     """Delete the cancelled orders together with their lines, and store both tables.
 
-    Lines that name no order are reported in `orphan_lines` and stay. Returns, per order id in
-    either stored table, whether it has an order and what its lines hold.
+    Lines that name no order are first reported in `orphan_lines`, and stay. Returns, per order id
+    in either stored table, whether it has an order and what its lines hold.
     """
-    store = open_store(spark, target).publish(purge(open_tables(spark, source), state))
+    db, store = open_tables(spark, source), open_store(spark, target)
+    store.publish({"orphan_lines": rules.LINE_ORDER.violations(db)})
+    store.publish(purge(db, state))
     lines = (
         store["order_details"]
         .groupBy("order_id")
@@ -141,7 +145,9 @@ def merge_order_updates(spark: SparkSession, source: Source, target: Target = No
     )
     lines = lookup(db["order_details"], deleted, "order_id", "anti")
     store = open_store(spark, target).publish({"delivery_orders": orders, "order_details": lines})
-    return with_child_count(store["delivery_orders"], store["order_details"], "order_id", "line_count")
+    return with_child_count(
+        store["delivery_orders"], store["order_details"], "order_id", "line_count"
+    )
 
 
 def number_order_lines(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -3,19 +3,23 @@
 A view made from a DataFrame keeps reading the files that it was planned on. These are stored as
 SQL over table names instead, so they follow every change that is published under those names.
 Each returns the same rows as the job of the same name with its default options.
+
+A view cannot sample for hot keys. Each sums the lines before they meet their orders, and keeps its
+other joins in the shape that Spark's adaptive skew join can split.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import domain
 from ordermill.functions.dates import MONTH_NAME_WIDTH
-from ordermill.plans.updates import backfill, purge, reprice
+from ordermill.plans.updates import Change, backfill, purge, reprice
+from ordermill.sources import Target, open_store
 from ordermill.sources.catalog import Database
-from ordermill.sources.store import Target, open_store
-from ordermill.sources.tables import SourceFolder, Tables
+from ordermill.sources.store import TableStore
+from ordermill.sources.tables import SourceFolder
 
 MONTHLY_SUMMARY_VIEW = Template(f"""
     WITH sums AS (
@@ -48,17 +52,20 @@ MONTHLY_SUMMARY_VIEW = Template(f"""
 """)
 
 LARGE_ORDERS_VIEW = Template(f"""
-    WITH due AS (
-        SELECT order_id FROM $delivery_orders
-        WHERE month(delivery_date) IN ({", ".join(map(str, domain.LATE_SUMMER))})
+    WITH units AS (
+        SELECT order_id, product_id, sum(quantity) AS units
+        FROM $order_details
+        GROUP BY order_id, product_id
     ), figures AS (
-        SELECT cast(sum(price * quantity) AS decimal(38, 2)) AS order_total,
-               count(DISTINCT product_id) AS distinct_products,
-               sum(quantity) AS total_quantity_of_products
-        FROM $order_details LEFT SEMI JOIN due USING (order_id) JOIN $products USING (product_id)
+        SELECT order_id, cast(sum(price * units) AS decimal(38, 2)) AS order_total,
+               count(*) AS distinct_products, sum(units) AS total_quantity_of_products
+        FROM units JOIN $products USING (product_id)
         GROUP BY order_id
     )
-    SELECT * FROM figures WHERE order_total > {domain.LARGE_ORDER}
+    SELECT order_total, distinct_products, total_quantity_of_products
+    FROM figures JOIN $delivery_orders USING (order_id)
+    WHERE order_total > {domain.LARGE_ORDER}
+      AND month(delivery_date) IN ({", ".join(map(str, domain.LATE_SUMMER))})
 """)
 
 BIG_LINE_CUSTOMERS_VIEW = Template(f"""
@@ -93,35 +100,33 @@ def view_monthly_summary(
     spark: SparkSession, source: str, target: Target = None, *, database: str | None = None
 ) -> DataFrame:
     """Define the monthly summary as a view, backfill the order states, and read the view."""
-    catalog = Database(open_store(spark, target), database)
-    return _read_after_change(catalog, source, "monthly_summary", backfill)
+    store = open_store(spark, target)
+    return _read_after_change(source, store, database, "monthly_summary", backfill)
 
 
 def view_large_orders(
     spark: SparkSession, source: str, target: Target = None, *, database: str | None = None
 ) -> DataFrame:
     """Define the large-order report as a view, reprice the desserts, and read the view."""
-    catalog = Database(open_store(spark, target), database)
-    return _read_after_change(catalog, source, "large_orders", reprice)
+    store = open_store(spark, target)
+    return _read_after_change(source, store, database, "large_orders", reprice)
 
 
 def view_big_line_customers(
     spark: SparkSession, source: str, target: Target = None, *, database: str | None = None
 ) -> DataFrame:
     """Define the big-line report as a view, purge the cancelled orders, and read the view."""
-    catalog = Database(open_store(spark, target), database)
-    return _read_after_change(catalog, source, "big_line_customers", purge)
+    store = open_store(spark, target)
+    return _read_after_change(source, store, database, "big_line_customers", purge)
 
 
 def _read_after_change(
-    database: Database, source: str, view: str, change: Callable[[Tables], Tables]
+    source: str, store: TableStore, database: str | None, view: str, change: Change
 ) -> DataFrame:
-    folder = SourceFolder(database.spark, source)
-    tables = VIEWS[view].get_identifiers()
-    database.borrow(folder, tables)
-    define_views(database, [view])
-
-    changed = change(folder)
-    database.store.publish(changed)
-    database.follow(table for table in tables if table in changed)
-    return database.table(view)
+    """Define a view over named copies of the source tables, publish a change, and read the view."""
+    folder, tables = SourceFolder(store.spark, source), VIEWS[view].get_identifiers()
+    store.borrow(folder, tables)
+    catalog = store.name_tables(tables, database)
+    define_views(catalog, [view])
+    store.publish(change(folder))
+    return catalog.table(view)

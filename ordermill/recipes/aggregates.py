@@ -8,7 +8,7 @@ from ordermill.functions.money import as_total, mean_amount
 from ordermill.functions.orders import has_state, is_late, is_on_time
 from ordermill.operators.ranking import top_with_ties
 from ordermill.plans import model
-from ordermill.sources.tables import Source, open_tables
+from ordermill.sources import Source, open_tables
 
 
 def sales_overview(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,9 +63,10 @@ def price_range_by_category(spark: SparkSession, source: Source) -> DataFrame:
 
 def address_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """Per area, how many locations there are and how many have each part of an address."""
-    parts = [F.count(part).alias(f"with_{part}") for part in ("street", "house_number", "apartment")]
+    parts = ("street", "house_number", "apartment")
+    filled = [F.count(part).alias(f"with_{part}") for part in parts]
     locations = model.named_locations(open_tables(spark, source))
-    return locations.groupBy("area").agg(F.count("*").alias("locations"), *parts)
+    return locations.groupBy("area").agg(F.count("*").alias("locations"), *filled)
 
 
 def customers_per_courier(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,7 +77,7 @@ def customers_per_courier(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def punctuality_by_area(spark: SparkSession, source: Source) -> DataFrame:
-    """On-time and late orders per area. Without late ones, their count is 0 and their value null."""
+    """On-time and late orders per area. Without late ones, the count is 0 and the sum null."""
     db = open_tables(spark, source)
     orders = db["delivery_orders"].join(model.order_sums(db), "order_id", "left")
     return (
@@ -102,7 +103,8 @@ def cancellation_rate_by_area(spark: SparkSession, source: Source) -> DataFrame:
     db = open_tables(spark, source)
     cancelled = F.count_if(has_state(domain.CANCELLED))
     rate = F.try_divide(cancelled, cancelled + F.count_if(has_state(domain.FINISHED)))
-    return model.with_area(db, db["delivery_orders"]).groupBy("area").agg(rate.alias("cancelled_share"))
+    orders = model.with_area(db, db["delivery_orders"])
+    return orders.groupBy("area").agg(rate.alias("cancelled_share"))
 
 
 def dearest_products(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill import domain
 from ordermill.operators.constraints import in_order, not_empty, not_null, one_of
 from ordermill.plans import rules
-from ordermill.sources.tables import Source, open_tables
+from ordermill.sources import Source, open_tables
 
 
 def lines_without_order(spark: SparkSession, source: Source) -> DataFrame:

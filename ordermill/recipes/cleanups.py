@@ -7,15 +7,17 @@ from ordermill.operators import changes
 from ordermill.operators.numbering import number_rows
 from ordermill.plans import rules
 from ordermill.plans.summaries import row_counts
-from ordermill.sources.store import Target, open_store
-from ordermill.sources.tables import Source, open_tables
+from ordermill.sources import Source, Target, open_store, open_tables
 
 
-def standardize_order_states(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def standardize_order_states(
+    spark: SparkSession, source: Source, target: Target = None
+) -> DataFrame:
     """Write states such as 'end' and 'END ' in capitals and without blanks."""
     standard = F.upper(F.trim("order_state"))
     orders = open_tables(spark, source)["delivery_orders"]
-    update = changes.update_where(orders, F.col("order_state") != standard, {"order_state": standard})
+    misspelt = F.col("order_state") != standard
+    update = changes.update_where(orders, misspelt, {"order_state": standard})
     return _stored(spark, target, "delivery_orders", update.table)
 
 
@@ -41,11 +43,14 @@ def clear_impossible_deliveries(
 
 def drop_empty_lines(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Delete the lines with a quantity of zero or less. An unknown quantity keeps its line."""
-    lines = changes.delete_where(open_tables(spark, source)["order_details"], F.col("quantity") <= 0)
+    db = open_tables(spark, source)
+    lines = changes.delete_where(db["order_details"], F.col("quantity") <= 0)
     return _stored(spark, target, "order_details", lines)
 
 
-def erase_nameless_customers(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def erase_nameless_customers(
+    spark: SparkSession, source: Source, target: Target = None
+) -> DataFrame:
     """Delete the customers without a first name, their orders and those orders' lines."""
     db = open_tables(spark, source)
     nameless = F.coalesce("name", F.lit("")) == ""

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from ordermill import domain
 from ordermill.functions.orders import delivery_status, has_state, is_delivered, is_flagged, is_late
-from ordermill.sources.tables import Source, open_tables
+from ordermill.sources import Source, open_tables
 
 
 def price_list(spark: SparkSession, source: Source) -> DataFrame:
     """Every product's name and price, with its flags as booleans."""
     flags = [is_flagged(flag).alias(f"is_{flag}") for flag in ("hot", "vegan")]
-    return open_tables(spark, source)["products"].select("product_id", "product_name", "price", *flags)
+    products = open_tables(spark, source)["products"]
+    return products.select("product_id", "product_name", "price", *flags)
 
 
 def late_orders(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,7 +48,9 @@ def unformatted_phones(spark: SparkSession, source: Source) -> DataFrame:
     return employees.where(phone.like("+7%") & ~phone.like("+7 (___) ___-__-__"))
 
 
-def locations_by_street(spark: SparkSession, source: Source, *, like: str = "%проспект%") -> DataFrame:
+def locations_by_street(
+    spark: SparkSession, source: Source, *, like: str = "%проспект%"
+) -> DataFrame:
     """The locations whose street matches a pattern (avenues), ignoring case."""
     return open_tables(spark, source)["locations"].where(F.col("street").ilike(like))
 

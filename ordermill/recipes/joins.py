@@ -10,13 +10,13 @@ from ordermill.functions.text import full_name
 from ordermill.operators.joins import flag_matches, lookup, lookup_value, with_child_count
 from ordermill.plans import menu, model
 from ordermill.plans.normalization import held_posts, with_post_tables
-from ordermill.sources.tables import Source, open_tables
+from ordermill.sources import Source, open_tables
 
 
 def order_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """Where each order goes. Orders with a null or unknown location drop out."""
     db = open_tables(spark, source)
-    orders = lookup(db["delivery_orders"].select("order_id", "location_id"), db["locations"], "location_id")
+    orders = lookup(db["delivery_orders"], db["locations"], "location_id")
     return orders.select("order_id", "street", "house_number", "apartment")
 
 
@@ -77,7 +77,8 @@ def products_ever_sold(spark: SparkSession, source: Source) -> DataFrame:
     """Every product, and whether any line names it."""
     db = open_tables(spark, source)
     sold = db["order_details"].select("product_id").distinct()
-    return flag_matches(db["products"].select("product_id", "product_name"), sold, "product_id", "sold")
+    products = db["products"].select("product_id", "product_name")
+    return flag_matches(products, sold, "product_id", "sold")
 
 
 def customers_served_late(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,10 +9,9 @@ from ordermill.functions.money import as_total, mean_amount
 from ordermill.functions.orders import has_state
 from ordermill.operators.changes import rows_to_insert
 from ordermill.plans import model
-from ordermill.sources.catalog import Database
+from ordermill.sources import Source, Target, open_store, open_tables
 from ordermill.sources.schemas import VERSION_1
-from ordermill.sources.store import Target, open_store
-from ordermill.sources.tables import Source, SourceFolder, open_tables
+from ordermill.sources.tables import SourceFolder
 
 CONTACT_COLUMNS = "contact_id bigint, emp_id bigint, cust_id bigint, last_name string, phone string"
 
@@ -22,13 +21,15 @@ def table_rows(spark: SparkSession, source: Source, *, table: str = "delivery_or
     return open_tables(spark, source)[table]
 
 
-def archive_cancelled_orders(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def archive_cancelled_orders(
+    spark: SparkSession, source: Source, target: Target = None
+) -> DataFrame:
     """Create the typed table `cancelled_orders`, name it in the catalog, fill it and read it."""
     store, archive = open_store(spark, target), "cancelled_orders"
     store.create({archive: VERSION_1["delivery_orders"]})
+    database = store.name_tables([archive])
     orders = open_tables(spark, source)["delivery_orders"]
-    database = Database(store.publish({archive: orders.where(has_state(domain.CANCELLED))}))
-    database.follow([archive])
+    store.publish({archive: orders.where(has_state(domain.CANCELLED))})
     return database.table(archive)
 
 
@@ -49,8 +50,9 @@ def collect_contacts(spark: SparkSession, source: Source, target: Target = None)
 
 def view_open_orders(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Define and read a view of the orders that are neither delivered nor cancelled."""
-    database = Database(open_store(spark, target))
-    database.borrow(SourceFolder(spark, source), ["delivery_orders"])
+    store = open_store(spark, target)
+    store.borrow(SourceFolder(spark, source), ["delivery_orders"])
+    database = store.name_tables(["delivery_orders"])
     database.define_view(
         "open_orders",
         f"""SELECT order_id, emp_id, delivery_date FROM {database.qualified("delivery_orders")}

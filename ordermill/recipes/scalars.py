@@ -1,4 +1,4 @@
-"""Text, number and date expressions, above all those that Spark reads differently from SQL habit."""
+"""Text, number and date expressions, above all those where Spark differs from SQL habit."""
 
 from datetime import date
 
@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from ordermill import domain
 from ordermill.functions.dates import midnight, month_name, year_and_month
-from ordermill.functions.money import PRICE, as_total, exact, leading_unit, whole_percent, whole_units
+from ordermill.functions.money import (
+    PRICE,
+    as_total,
+    exact,
+    leading_unit,
+    whole_percent,
+    whole_units,
+)
 from ordermill.functions.orders import is_delivered, is_on_time
 from ordermill.functions.text import full_name
 from ordermill.plans import model
-from ordermill.sources.tables import Source, open_tables
+from ordermill.sources import Source, open_tables
 
 
 def customer_names(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,7 +51,7 @@ def line_discounts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def courier_on_time_percent(spark: SparkSession, source: Source) -> DataFrame:
-    """The whole percentage of each courier's deliveries that was on time. `/` would give a double."""
+    """Each courier's on-time deliveries as a whole percentage. `/` would give a double."""
     orders = open_tables(spark, source)["delivery_orders"].dropna(subset=["emp_id", "exec_date"])
     percent = whole_percent(F.count_if(is_on_time()), F.count("*"))
     return orders.groupBy("emp_id").agg(percent.alias("on_time_pct"))
@@ -66,7 +73,8 @@ def price_place_values(spark: SparkSession, source: Source) -> DataFrame:
 def products_by_price_magnitude(spark: SparkSession, source: Source) -> DataFrame:
     """How many prices are in the tens (1), hundreds (2) and so on. Spark's `log` is natural."""
     magnitude = F.floor(F.log10("price")).cast("int").alias("magnitude")
-    return open_tables(spark, source)["products"].groupBy(magnitude).agg(F.count("*").alias("products"))
+    products = open_tables(spark, source)["products"]
+    return products.groupBy(magnitude).agg(F.count("*").alias("products"))
 
 
 def price_histogram(spark: SparkSession, source: Source, *, width: int = 100) -> DataFrame:
@@ -111,8 +119,8 @@ def overdue_orders(
     """
     waiting = F.col("order_state").isin(*domain.IN_PROGRESS) & ~is_delivered()
     days = F.datediff(F.lit(today), F.col("delivery_date").cast("date")).alias("days_overdue")
-    orders = open_tables(spark, source)["delivery_orders"]
-    return orders.where(waiting & (F.col("delivery_date") < midnight(today))).select("order_id", days)
+    orders = open_tables(spark, source)["delivery_orders"].where(waiting)
+    return orders.where(F.col("delivery_date") < midnight(today)).select("order_id", days)
 
 
 def new_customers_by_month(spark: SparkSession, source: Source) -> DataFrame:
@@ -126,4 +134,5 @@ def new_customers_by_month(spark: SparkSession, source: Source) -> DataFrame:
 def birthdays_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """The number of staff birthdays per month, by its full name. `monthname` would abbreviate."""
     month = month_name(F.month("birthday")).alias("month_name")
-    return open_tables(spark, source)["employees"].groupBy(month).agg(F.count("*").alias("employees"))
+    employees = open_tables(spark, source)["employees"]
+    return employees.groupBy(month).agg(F.count("*").alias("employees"))

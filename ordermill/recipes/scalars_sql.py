@@ -38,7 +38,8 @@ PRODUCTS_BY_PRICE_MAGNITUDE = f"""
 """
 
 PRICE_HISTOGRAM = """
-    SELECT floor(price * 0.01)::BIGINT * 100 AS band, count(*) AS products FROM products GROUP BY ALL
+    SELECT floor(price * 0.01)::BIGINT * 100 AS band, count(*) AS products
+    FROM products GROUP BY ALL
 """
 
 LATE_DELIVERY_PRICES = """

@@ -23,7 +23,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session with the recommended settings. No result depends on them."""
     conf = SparkConf().setAppName("ordermill")
     conf.setAll(list((RECOMMENDED_SETTINGS | (settings or {})).items()))

@@ -1 +1,29 @@
 """Reading tables with declared schemas, publishing results and naming them in the catalog."""
+
+from collections.abc import Mapping
+from os import PathLike
+
+from pyspark.sql import SparkSession
+
+from ordermill.sources.store import RELEASE_LOG, TableStore
+from ordermill.sources.tables import SourceFolder, Tables
+
+# Where a job finds its input: a folder of `<table>.parquet` entries, the target of an earlier
+# job, or DataFrames by table name.
+Source = str | PathLike | Tables
+
+# Where a job stores its tables: a folder, an open store, or None for a new scratch folder.
+Target = str | PathLike | TableStore | None
+
+
+def open_tables(spark: SparkSession, source: Source) -> Tables:
+    """The tables of a source, whichever way it was given."""
+    if isinstance(source, Mapping):
+        return source
+    tables = SourceFolder(spark, source)
+    return TableStore(spark, source) if tables.folder.exists(RELEASE_LOG) else tables
+
+
+def open_store(spark: SparkSession, target: Target) -> TableStore:
+    """The store of a target, whichever way it was given."""
+    return target if isinstance(target, TableStore) else TableStore(spark, target)

@@ -1,33 +1,26 @@
 """Names for stored tables, and views over those names, in Spark's catalog."""
 
-import hashlib
 import re
-from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill.errors import ConfigurationError
-from ordermill.sources.files import Folder, unique_name
-from ordermill.sources.store import TableStore
-from ordermill.sources.tables import SourceFolder, entry_name
 
 
 class Database:
-    """A catalog database that names the tables of a store.
+    """A catalog database in which one store, the `owner`, names its tables.
 
-    Its tables are external: the catalog only points at folders and never removes one. Without a
-    `name`, the database is named after the store's path.
+    The tables are external, so the catalog only points at files and never removes any. They carry
+    the owner's path as their comment, and a table without it is never touched.
     """
 
-    def __init__(self, store: TableStore, name: str | None = None):
-        self.store = store
-        self.spark = store.spark
-        self.name = name or f"ordermill_{hashlib.sha256(store.folder.path.encode()).hexdigest()[:12]}"
-        if not re.fullmatch(r"\w+", self.name, re.ASCII):
-            raise ConfigurationError(f"{self.name!r} is not a valid database name")
-        location = _quoted(store.folder.child("_database"))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {location}")
+    def __init__(self, spark: SparkSession, name: str, owner: str):
+        if not re.fullmatch(r"\w+", name, re.ASCII):
+            raise ConfigurationError(f"{name!r} is not a valid database name")
+        self.spark, self.name, self.owner = spark, name, owner
+        location = _quoted(f"{owner}/_database")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {location}")
 
     def qualified(self, name: str) -> str:
         """The name under which SQL finds a table or view."""
@@ -37,38 +30,25 @@ class Database:
         """Read a table or view as it is now."""
         return self.spark.table(self.qualified(name))
 
-    def follow(self, tables: Iterable[str]) -> None:
-        """Point the names at the store's published tables. Views see the change at once."""
-        for name in tables:
-            stored = self.store.stored[name]
-            if len(stored.folders) > 1:
-                raise ConfigurationError(f"publish {name} as one folder before naming it")
-            folder = stored.folders[0] if stored.folders else f"{name}/{unique_name()}"
-            self._point(name, self.store.folder.child(folder), stored.struct)
-
-    def borrow(self, source: SourceFolder, tables: Iterable[str]) -> None:
-        """Name copy-on-write copies of source tables.
-
-        A copy shares the source's files until a changed version is published and followed.
-        """
-        folder = Folder(self.spark, source.folder)
-        for name in tables:
-            self._point(name, folder.child(entry_name(name)), source[name].schema)
+    def point(self, name: str, path: str, schema: StructType) -> None:
+        """Let a table name stand for the Parquet files at a path. Views follow at once."""
+        table = self.qualified(name)
+        if self.spark.catalog.tableExists(table):
+            if self.spark.catalog.getTable(table).description != self.owner:
+                raise ConfigurationError(f"{table} exists and does not belong to {self.owner}")
+            if self.table(name).schema.simpleString() == schema.simpleString():
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(path)}")
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.sql(
+            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
+            f"LOCATION {_quoted(path)} COMMENT {_quoted(self.owner)}"
+        )
 
     def define_view(self, name: str, query: str) -> None:
         """Store a query under a name. It holds no rows and is evaluated on every read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
-    def _point(self, name: str, path: str, schema: StructType) -> None:
-        table, location = self.qualified(name), _quoted(path)
-        if not self.spark.catalog.tableExists(table):
-            columns = schema.toNullable().toDDL()
-            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {location}")
-        elif self.table(name).schema.simpleString() == schema.simpleString():
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
-        else:
-            raise ConfigurationError(f"{table} exists with other columns; choose another database")
-
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

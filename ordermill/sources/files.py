@@ -14,15 +14,14 @@ class Folder:
     """A folder addressed through Hadoop, so a local path, HDFS and an object store work alike."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(str(path))
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._fs.makeQualified(root).toString()
 
     def child(self, name: str) -> str:
-        """The full path of an entry."""
-        return f"{self.path}/{name}"
+        """The full path of an entry. A name that is a full URI already stays as it is."""
+        return name if ":/" in name else f"{self.path}/{name}"
 
     def exists(self, name: str) -> bool:
         """Whether the folder has the entry."""
@@ -32,6 +31,11 @@ class Folder:
         """Whether the entry is a single file rather than a folder."""
         return self._fs.getFileStatus(self._entry(name)).isFile()
 
+    def version(self, name: str) -> tuple[int, int]:
+        """The entry's modification time and size, which change when it is written again."""
+        status = self._fs.getFileStatus(self._entry(name))
+        return status.getModificationTime(), status.getLen()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._entry(name))

@@ -5,8 +5,9 @@ visible when a small release file, `_releases/<number>.json`, names them. A job
 that leaves the previous release in place, and running it again replaces instead of doubling.
 """
 
+import hashlib
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from os import PathLike
 from threading import Lock
@@ -14,17 +15,20 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ordermill.errors import ConcurrentWriteError
+from ordermill.errors import ConcurrentWriteError, MissingTableError
 from ordermill.operators.ranking import latest_per_key
 from ordermill.session import concurrently
+from ordermill.sources.catalog import Database
 from ordermill.sources.files import Folder, unique_name
 from ordermill.sources.scratch import scratch_path
-from ordermill.sources.tables import Tables
+from ordermill.sources.tables import SourceFolder, Tables
+
+RELEASE_LOG = "_releases"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie, relative to the store.
+    """Where a table's rows lie. Folders are relative to the store, unless they are borrowed.
 
     In a table with a `key`, several folders may hold the same key; the row with the greatest
     value in the `version` column is the current one.
@@ -42,7 +46,7 @@ class StoredTable:
 
     def plus(self, more: "StoredTable") -> "StoredTable":
         """This table with further rows appended."""
-        return replace(self, folders=self.folders + more.folders)
+        return replace(more, folders=self.folders + more.folders)
 
 
 class TableStore(Tables):
@@ -53,7 +57,7 @@ class TableStore(Tables):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str | PathLike | None = None, log: str = "_releases"
+        self, spark: SparkSession, root: str | PathLike | None = None, log: str = RELEASE_LOG
     ):
         self.spark = spark
         self.folder = Folder(spark, root or scratch_path(spark, "tables"))
@@ -68,6 +72,8 @@ class TableStore(Tables):
             self.notes = content["notes"]
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.stored:
+            raise MissingTableError(f"{self.folder.path} has no table {name}")
         return self.read(self.stored[name])
 
     def __contains__(self, name: object) -> bool:
@@ -122,6 +128,9 @@ class TableStore(Tables):
             if not self.folder.create_text(self._release_file(release), json.dumps(content)):
                 raise ConcurrentWriteError(f"{self.folder.path} changed after it was opened")
             self.release, self.stored, self.notes = release, stored, notes
+            named = [name for name in staged if name in notes.get("named_tables", ())]
+            if named:
+                self._point(notes["database"], named)
 
     def create(self, schemas: Mapping[str, StructType]) -> None:
         """Publish empty typed tables under those names that the store does not have yet."""
@@ -134,6 +143,35 @@ class TableStore(Tables):
         self.commit(self.stage_all(tables), **notes)
         return self
 
+    def borrow(self, source: SourceFolder, tables: Iterable[str]) -> None:
+        """Publish copy-on-write copies: each shares the source's files until it is changed."""
+        self.commit(
+            {
+                name: StoredTable(source[name].schema.jsonValue(), [source.path(name)])
+                for name in tables
+            }
+        )
+
+    def name_tables(self, tables: Iterable[str], database: str | None = None) -> Database:
+        """Give tables names in Spark's catalog, which every later commit keeps up to date.
+
+        By default the database is the one used before, or one named after the store's path.
+        """
+        digest = hashlib.sha256(self.folder.path.encode()).hexdigest()[:12]
+        database = database or self.notes.get("database") or f"ordermill_{digest}"
+        named = sorted({*tables, *self.notes.get("named_tables", ())})
+        catalog = self._point(database, named)
+        self.commit({}, database=database, named_tables=named)
+        return catalog
+
+    def _point(self, database: str, tables: Iterable[str]) -> Database:
+        catalog = Database(self.spark, database, owner=self.folder.path)
+        for name in tables:
+            folders = self.stored[name].folders or [f"{name}/{unique_name()}"]
+            pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+            catalog.point(name, self.folder.child(pattern), self.stored[name].struct)
+        return catalog
+
     def _release_file(self, release: int) -> str:
         return f"{self._log}/{release:010d}.json"
 
@@ -146,12 +184,3 @@ class TableStore(Tables):
             else:
                 stride //= 2
         return newest
-
-
-# Where a job stores its tables: a folder, an open store, or None for a new scratch folder.
-Target = str | PathLike | TableStore | None
-
-
-def open_store(spark: SparkSession, target: Target) -> TableStore:
-    """The store of a target, whichever way it was given."""
-    return target if isinstance(target, TableStore) else TableStore(spark, target)

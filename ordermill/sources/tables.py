@@ -3,58 +3,70 @@
 from collections import ChainMap
 from collections.abc import Iterator, Mapping
 from os import PathLike
+from typing import ClassVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ordermill.errors import MissingTableError
+from ordermill.sources.files import Folder
 from ordermill.sources.schemas import INPUTS, require_schema
 
 Tables = Mapping[str, DataFrame]
 
-# Where a job finds its input: a folder of `<table>.parquet` entries, or tables by name.
-Source = str | PathLike | Tables
-
 
 def entry_name(table: str) -> str:
     """The file or folder that holds a table inside a source folder."""
     return f"{table}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str | PathLike, table: str) -> DataFrame:
-    """Read one input table with its declared schema.
+class SourceFolder(Tables):
+    """The input tables in a folder. Each is opened on first use, so unused ones may be absent.
 
-    The stored schema is checked first, since Spark would read a missing column as all null.
+    A table is read with its declared schema. The stored one is checked against it first, since
+    Spark would read a missing column as all null.
     """
-    path = f"{folder}/{entry_name(table)}"
-    require_schema(table, spark.read.parquet(path).schema, INPUTS[table])
-    return spark.read.schema(INPUTS[table]).parquet(path)
-
 
-class SourceFolder(Tables):
-    """The input tables in a folder. Each is opened on first use, so unused ones may be absent."""
+    # Looking at a stored schema takes a Spark job, so it is not repeated for an unchanged table.
+    _checked: ClassVar[dict[str, tuple[int, int]]] = {}
 
-    def __init__(self, spark: SparkSession, folder: str | PathLike):
-        self._spark = spark
-        self.folder = folder
+    def __init__(self, spark: SparkSession, path: str | PathLike):
+        self.spark = spark
+        self.folder = Folder(spark, path)
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in INPUTS:
-            raise KeyError(table)
         if table not in self._opened:
-            self._opened[table] = read_table(self._spark, self.folder, table)
+            self._opened[table] = self._open(table)
         return self._opened[table]
 
+    def __contains__(self, table: object) -> bool:
+        return table in INPUTS
+
     def __iter__(self) -> Iterator[str]:
         return iter(INPUTS)
 
     def __len__(self) -> int:
         return len(INPUTS)
 
-
-def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables of a source, whichever way it was given."""
-    return source if isinstance(source, Mapping) else SourceFolder(spark, source)
+    def path(self, table: str) -> str:
+        """Where the table lies."""
+        return self.folder.child(entry_name(table))
+
+    def _open(self, table: str) -> DataFrame:
+        if table not in INPUTS or not self.folder.exists(entry_name(table)):
+            raise MissingTableError(f"{self.folder.path} has no table {table}")
+        path, version = self.path(table), self.folder.version(entry_name(table))
+        if self._checked.get(path) != version:
+            try:
+                require_schema(table, self.spark.read.parquet(path).schema, INPUTS[table])
+                self._checked[path] = version
+            except AnalysisException as error:
+                # A folder in which no file has arrived yet is an empty table.
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+        return self.spark.read.schema(INPUTS[table]).parquet(path)
 
 
 def conforming(db: Tables, schemas: Mapping[str, StructType]) -> dict[str, DataFrame]:

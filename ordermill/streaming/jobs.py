@@ -16,14 +16,14 @@ from ordermill.functions.money import as_total, exact
 from ordermill.functions.orders import has_state, is_delivered, is_late
 from ordermill.operators.changes import delete_where
 from ordermill.operators.constraints import BROKEN_RULES, judge_rows
-from ordermill.operators.ranking import latest_per_key
 from ordermill.plans import model, rules
 from ordermill.plans.sales import summarize_orders
+from ordermill.sources import Target, open_store
 from ordermill.sources.scratch import materialize
-from ordermill.sources.store import StoredTable, Target, open_store
+from ordermill.sources.store import StoredTable
 from ordermill.sources.tables import SourceFolder
 from ordermill.streaming.runner import Pace, read_stream, run_stream
-from ordermill.streaming.sinks import BATCH_COLUMN, append_sink, extended, upsert_sink
+from ordermill.streaming.sinks import append_rows, extended, upsert_aggregates, upsert_versions
 
 CATCH_UP = Pace()
 
@@ -34,11 +34,10 @@ def stream_order_totals(
     spark: SparkSession, source: str, target: Target = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep `order_totals` current while lines arrive. Only changed totals are written."""
-    db, store, table = SourceFolder(spark, source), open_store(spark, target), "order_totals"
-    sums = model.order_sums(db, read_stream(spark, db, "order_details", pace))
+    db, store = SourceFolder(spark, source), open_store(spark, target)
+    sums = model.order_sums(db, read_stream(db, "order_details", pace))
     totals = sums.withColumn("order_total", as_total("order_total"))
-    run_stream(table, totals, store, upsert_sink(store, table, ["order_id"]), pace, "update")
-    return store[table].drop(BATCH_COLUMN)
+    return upsert_aggregates(totals, store, "order_totals", ["order_id"], pace)
 
 
 def stream_daily_summary(
@@ -48,20 +47,19 @@ def stream_daily_summary(
 
     The lines are summed once per start, so that a batch only has to look its orders up.
     """
-    db, store, table = SourceFolder(spark, source), open_store(spark, target), "daily_summary"
+    db, store = SourceFolder(spark, source), open_store(spark, target)
     totals = materialize(model.order_sums(db).drop("line_count"), "order-totals")
-    orders = read_stream(spark, db, "delivery_orders", pace).join(totals, "order_id", "left")
+    orders = read_stream(db, "delivery_orders", pace).join(totals, "order_id", "left")
     days = summarize_orders(orders.groupBy(F.col("order_date").cast("date").alias("order_day")))
-    run_stream(table, days, store, upsert_sink(store, table, ["order_day"]), pace, "update")
-    return store[table].drop(BATCH_COLUMN)
+    return upsert_aggregates(days, store, "daily_summary", ["order_day"], pace)
 
 
 def stream_late_deliveries(
     spark: SparkSession, source: str, target: Target = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep `hourly_deliveries` current, and return the hours and areas that missed a deadline."""
-    db, store, table = SourceFolder(spark, source), open_store(spark, target), "hourly_deliveries"
-    orders = read_stream(spark, db, "delivery_orders", pace).dropna(subset="delivery_date")
+    db, store = SourceFolder(spark, source), open_store(spark, target)
+    orders = read_stream(db, "delivery_orders", pace).dropna(subset="delivery_date")
     hours = (
         model.with_area(db, delete_where(orders, has_state(domain.CANCELLED)), "left")
         .groupBy(hour_start("delivery_date").alias("hour_start"), "area")
@@ -71,9 +69,8 @@ def stream_late_deliveries(
             F.count_if(~is_delivered()).alias("undelivered_orders"),
         )
     )
-    run_stream(table, hours, store, upsert_sink(store, table, ["hour_start", "area"]), pace, "update")
-    missed = (F.col("late_orders") > 0) | (F.col("undelivered_orders") > 0)
-    return store[table].where(missed).drop(BATCH_COLUMN)
+    stored = upsert_aggregates(hours, store, "hourly_deliveries", ["hour_start", "area"], pace)
+    return stored.where((F.col("late_orders") > 0) | (F.col("undelivered_orders") > 0))
 
 
 def stream_order_updates(
@@ -84,14 +81,10 @@ def stream_order_updates(
     The greatest `update_id` wins, so the job needs no state beyond the table. A deleted order
     keeps its row, or a delayed older version would bring it back.
     """
-    db, store, table = SourceFolder(spark, source), open_store(spark, target), "latest_orders"
-    upsert = upsert_sink(store, table, ["order_id"], version="update_id")
-
-    def sink(batch: DataFrame, batch_id: int) -> dict[str, StoredTable]:
-        return upsert(latest_per_key(batch, ["order_id"], "update_id"), batch_id)
-
-    run_stream(table, read_stream(spark, db, "order_updates", pace), store, sink, pace, "append")
-    return store[table].select(
+    db, store = SourceFolder(spark, source), open_store(spark, target)
+    log = read_stream(db, "order_updates", pace)
+    latest = upsert_versions(log, store, "latest_orders", ["order_id"], "update_id", pace)
+    return latest.select(
         "order_id", "update_id", "is_deleted", "emp_id", "exec_date", "order_state"
     )
 
@@ -105,14 +98,16 @@ def stream_line_validation(
     and quantity of the stored lines per verdict.
     """
     db, store = SourceFolder(spark, source), open_store(spark, target)
+    lines = read_stream(db, "order_details", pace)
+    with_verdict = lines.withColumn("verdict", F.lit(""))
+    schemas = {"accepted_lines": lines.schema, "quarantined_lines": with_verdict.schema}
 
     def sink(batch: DataFrame, batch_id: int) -> dict[str, StoredTable]:
         judged = judge_rows(batch, LINE_RULES, db).withColumnRenamed(BROKEN_RULES, "verdict")
         sides = store.stage_split("judged_lines", judged, F.col("verdict") == "", batch.columns)
-        names = ("accepted_lines", "quarantined_lines")
-        return {name: extended(store, name, side, batch_id) for name, side in zip(names, sides)}
+        return {name: extended(store, name, side, batch_id) for name, side in zip(schemas, sides)}
 
-    lines = read_stream(spark, db, "order_details", pace)
+    store.create(schemas)
     run_stream("line_validation", lines, store, sink, pace, "append")
     return (
         store["accepted_lines"]
@@ -136,13 +131,12 @@ def stream_big_line_alerts(
     Either may come first, by any length of time, so the join remembers both sides. To keep that
     small, lines are filtered before it, orders are cut to two ids, and names are added after it.
     """
-    db, store, table = SourceFolder(spark, source), open_store(spark, target), "big_line_alerts"
+    db, store = SourceFolder(spark, source), open_store(spark, target)
     big_lines = (
-        model.priced(db, read_stream(spark, db, "order_details", pace))
+        model.priced(db, read_stream(db, "order_details", pace))
         .where(F.col("amount") >= exact(threshold))
         .select("order_id", "product_id", "quantity", as_total("amount").alias("amount"))
     )
-    orders = read_stream(spark, db, "delivery_orders", pace).select("order_id", "cust_id").dropna()
-    alerts = model.with_customer(db, big_lines.join(orders, "order_id"), "full_name").drop("cust_id")
-    run_stream(table, alerts, store, append_sink(store, table), pace, "append")
-    return store[table]
+    orders = read_stream(db, "delivery_orders", pace).select("order_id", "cust_id").dropna()
+    alerts = model.with_customer(db, big_lines.join(orders, "order_id"), "full_name")
+    return append_rows(alerts.drop("cust_id"), store, "big_line_alerts", pace)

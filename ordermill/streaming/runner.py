@@ -7,17 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.errors import ConfigurationError
-from ordermill.sources.files import Folder
 from ordermill.sources.store import StoredTable, TableStore
 from ordermill.sources.tables import SourceFolder, entry_name
 
 # Rows count however late they come, so no watermark ever frees state. It therefore lives on disk
-# rather than on the heap, and a batch uploads only what it changed. A session's own settings win.
+# rather than on the heap, a batch uploads only what it changed, and no read precedes a write just
+# to count rows. A session's own settings win.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Stages a numbered micro-batch and returns the tables as they are to be published.
@@ -36,15 +37,15 @@ class Pace:
     interval: str | None = None
 
 
-def read_stream(spark: SparkSession, source: SourceFolder, table: str, pace: Pace) -> DataFrame:
+def read_stream(source: SourceFolder, table: str, pace: Pace) -> DataFrame:
     """A source table as a stream of arriving files, with its declared and checked schema."""
     schema = source[table].schema
-    folder, entry = Folder(spark, source.folder), entry_name(table)
+    folder, entry = source.folder, entry_name(table)
     # A stream has to watch a folder or a pattern, so a single file is named by a pattern.
     path = folder.child(f"{{{entry}}}" if folder.is_file(entry) else entry)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
-    # By default Spark skips files whose time stamp is a week behind the newest one.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    # Without a long `maxFileAge`, Spark skips files whose time stamp is a week behind the newest.
+    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
+    return source.spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def run_stream(

@@ -1,13 +1,14 @@
-"""Adding a micro-batch to a stored table at a cost that follows the batch, not the table."""
+"""Adding micro-batches to stored tables at a cost that follows the batch, not the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.ranking import latest_per_key
 from ordermill.sources.store import StoredTable, TableStore
-from ordermill.streaming.runner import Sink
+from ordermill.streaming.runner import Pace, run_stream
 
 BATCH_COLUMN = "batch_id"
 
@@ -15,28 +16,36 @@ BATCH_COLUMN = "batch_id"
 FOLD = 8
 
 
-def append_sink(store: TableStore, name: str) -> Sink:
-    """Append each batch to a table."""
+def append_rows(rows: DataFrame, store: TableStore, table: str, pace: Pace) -> DataFrame:
+    """Run a stream, appending its rows to a table, and return that table."""
+    return _fill(rows, store, table, lambda batch, _: store.stage(table, batch), pace, "append")
 
-    def sink(batch: DataFrame, batch_id: int) -> dict[str, StoredTable]:
-        return {name: extended(store, name, store.stage(name, batch), batch_id)}
 
-    return sink
+def upsert_aggregates(
+    groups: DataFrame, store: TableStore, table: str, key: Sequence[str], pace: Pace
+) -> DataFrame:
+    """Run a streaming aggregate, keeping a table with one row per group, and return that table.
 
+    A batch writes only the groups that it changed, together with its number as `batch_id`.
+    """
 
-def upsert_sink(store: TableStore, name: str, key: Sequence[str], version: str | None = None) -> Sink:
-    """Let each batch's rows, one per key, replace the stored rows that have a lower `version`.
+    def stage(batch: DataFrame, batch_id: int) -> StoredTable:
+        numbered = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        return replace(store.stage(table, numbered), key=list(key), version=BATCH_COLUMN)
 
-    Without a version column, the later batch wins, and its number is stored as `batch_id`.
-    """
+    return _fill(groups, store, table, stage, pace, "update").drop(BATCH_COLUMN)
 
-    def sink(batch: DataFrame, batch_id: int) -> dict[str, StoredTable]:
-        if version is None:
-            batch = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        changes = replace(store.stage(name, batch), key=list(key), version=version or BATCH_COLUMN)
-        return {name: extended(store, name, changes, batch_id)}
 
-    return sink
+def upsert_versions(
+    rows: DataFrame, store: TableStore, table: str, key: Sequence[str], version: str, pace: Pace
+) -> DataFrame:
+    """Run a stream of row versions, keeping each key's newest in a table, and return that table."""
+
+    def stage(batch: DataFrame, batch_id: int) -> StoredTable:
+        latest = latest_per_key(batch, key, version)
+        return replace(store.stage(table, latest), key=list(key), version=version)
+
+    return _fill(rows, store, table, stage, pace, "append")
 
 
 def extended(store: TableStore, name: str, added: StoredTable, batch_id: int) -> StoredTable:
@@ -46,11 +55,27 @@ def extended(store: TableStore, name: str, added: StoredTable, batch_id: int) ->
     on. Both the number of folders and the rewrites of a row grow with the logarithm of the number
     of batches, and replaced rows disappear on the way.
     """
-    table = store.stored[name].plus(added) if name in store else added
+    table = store.stored[name].plus(added)
     newest, batches = 1, batch_id + 1
     while batches % FOLD == 0:
         newest, batches = newest + FOLD - 1, batches // FOLD
     if newest == 1:
         return table
-    recent = store.read(replace(table, folders=table.folders[-newest:]))
-    return replace(table, folders=table.folders[:-newest]).plus(store.stage(name, recent))
+    recent = store.stage(name, store.read(replace(table, folders=table.folders[-newest:])))
+    return replace(table, folders=table.folders[:-newest] + recent.folders)
+
+
+def _fill(
+    rows: DataFrame,
+    store: TableStore,
+    table: str,
+    stage: Callable[[DataFrame, int], StoredTable],
+    pace: Pace,
+    output_mode: str,
+) -> DataFrame:
+    def sink(batch: DataFrame, batch_id: int) -> dict[str, StoredTable]:
+        return {table: extended(store, table, stage(batch, batch_id), batch_id)}
+
+    store.create({table: rows.schema})
+    run_stream(table, rows, store, sink, pace, output_mode)
+    return store[table]
