@@ -107,7 +107,7 @@ def _fit(orders: DataFrame) -> LogisticRegressionModel:
         F.col("is_late").cast("double").alias("label"),
         "count",
     )
-    return LogisticRegression(regParam=REGULARIZATION, tol=1e-4, weightCol="count").fit(examples)
+    return LogisticRegression(regParam=REGULARIZATION, tol=1e-3, weightCol="count").fit(examples)
 
 
 def _described(db: Tables, period: Column) -> DataFrame:

@@ -43,9 +43,8 @@ def recommend_products(
     customers = purchases.select("cust_id").distinct().count()
     shares = purchases.groupBy("product_id").agg((F.count("*") / max(customers, 1)).alias("share"))
     shares = materialize(shares, "buyer-shares")
-    purchases = lookup(purchases, shares, "product_id")
 
-    members = _communities(purchases)
+    members = _communities(purchases, shares)
     best_first = Window.partitionBy("cust_id").orderBy(F.desc("score"), "product_id")
     return (
         _candidates(members, _rankings(purchases, members, shares), offers)
@@ -62,11 +61,12 @@ def _purchases(db: Tables, cutoff: date) -> DataFrame:
     """The different pairs of a known customer and a known product ordered before the cutoff."""
     earlier = db["delivery_orders"].where(F.col("order_date") < midnight(cutoff))
     orders = model.of_known_customers(db, earlier).select("order_id", "cust_id")
-    bought = lookup(model.lines_of_known_products(db), orders, "order_id", skew_from=db["order_details"])
+    lines = model.lines_of_known_products(db)
+    bought = lookup(lines, orders, "order_id", skew_from=db["order_details"])
     return bought.select("cust_id", "product_id").distinct()
 
 
-def _communities(purchases: DataFrame) -> DataFrame:
+def _communities(purchases: DataFrame, shares: DataFrame) -> DataFrame:
     """Each customer's `community` and number of `tried` products.
 
     Customers start in a community named after their rarest product. In each pass a product joins
@@ -74,16 +74,18 @@ def _communities(purchases: DataFrame) -> DataFrame:
     product's vote grows with its rarity and with the share of its buyers who agree.
     """
     rarest = F.min_by("product_id", F.struct("share", "product_id")).alias("community")
-    members = purchases.groupBy("cust_id").agg(rarest)
+    members = lookup(purchases, shares, "product_id").groupBy("cust_id").agg(rarest)
+    vote = F.ceil(-F.log("share") * F.col("agreement") * VOTE_PARTS).alias("vote")
     for _ in range(PROPAGATION_PASSES):
-        agreement = F.max("buyers") / F.sum("buyers")
         votes = (
             _buyers_by_community(purchases, members)
             .groupBy("product_id")
             .agg(
                 F.max_by("community", F.struct("buyers", "community")).alias("community"),
-                F.ceil(-F.log(F.max("share")) * agreement * VOTE_PARTS).alias("vote"),
+                (F.max("buyers") / F.sum("buyers")).alias("agreement"),
             )
+            .join(shares, "product_id")
+            .select("product_id", "community", vote)
         )
         members = materialize(
             lookup(purchases, votes, "product_id")
@@ -101,7 +103,7 @@ def _communities(purchases: DataFrame) -> DataFrame:
 
 def _buyers_by_community(purchases: DataFrame, members: DataFrame) -> DataFrame:
     joined = lookup(purchases, members.select("cust_id", "community"), "cust_id")
-    return joined.groupBy("community", "product_id", "share").agg(F.count("*").alias("buyers"))
+    return joined.groupBy("community", "product_id").agg(F.count("*").alias("buyers"))
 
 
 def _rankings(purchases: DataFrame, members: DataFrame, shares: DataFrame) -> DataFrame:
@@ -110,7 +112,9 @@ def _rankings(purchases: DataFrame, members: DataFrame, shares: DataFrame) -> Da
     The null community ranks all products by the weight that they have where nobody bought them.
     """
     weight = F.coalesce("buyers", F.lit(0)) + PRIOR_CUSTOMERS * F.col("share")
-    entries = _buyers_by_community(purchases, members).unionByName(shares, allowMissingColumns=True)
+    bought = _buyers_by_community(purchases, members)
+    entries = lookup(bought, shares, "product_id", skew_from=purchases)
+    entries = entries.unionByName(shares, allowMissingColumns=True)
     entries = entries.select("community", "product_id", (-weight).alias("cost"))
     return number_rows(entries, "rank", ["community", "cost", "product_id"])
 

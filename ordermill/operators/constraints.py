@@ -17,9 +17,8 @@ from ordermill.sources import Tables
 BROKEN_RULES = "broken_rules"
 
 
-@dataclass(frozen=True)
-class Check:
-    """A condition, in Spark SQL, that every row of a table has to meet."""
+class RowRule:
+    """A `condition`, in Spark SQL, that each row of a table has to meet on its own."""
 
     table: str
     name: str
@@ -27,7 +26,7 @@ class Check:
 
     def broken(self) -> Column:
         """True for a row that breaks the rule."""
-        return ~F.expr(self.condition)
+        return F.expr(f"NOT ({self.condition})")
 
     def violations(self, db: Tables) -> DataFrame:
         """The rows that break the rule."""
@@ -35,7 +34,16 @@ class Check:
 
 
 @dataclass(frozen=True)
-class MaxLength:
+class Check(RowRule):
+    """A named condition."""
+
+    table: str
+    name: str
+    condition: str
+
+
+@dataclass(frozen=True)
+class MaxLength(RowRule):
     """A text column has to fit a number of characters, not counting trailing spaces."""
 
     table: str
@@ -47,17 +55,15 @@ class MaxLength:
         """The rule's name in reports."""
         return f"{self.column}_max_length"
 
-    def length(self) -> Column:
-        """The length that is held against the limit."""
-        return F.char_length(F.rtrim(self.column))
-
-    def broken(self) -> Column:
-        """True for a row that breaks the rule."""
-        return self.length() > self.limit
+    @property
+    def length(self) -> str:
+        """The length that is held against the limit, in Spark SQL."""
+        return f"char_length(rtrim({self.column}))"
 
-    def violations(self, db: Tables) -> DataFrame:
-        """The rows that break the rule."""
-        return db[self.table].where(self.broken())
+    @property
+    def condition(self) -> str:
+        """What a row has to meet."""
+        return f"{self.length} <= {self.limit}"
 
 
 @dataclass(frozen=True)
@@ -103,7 +109,6 @@ class ForeignKey:
         return counts.join(self.parent_keys(db), self.column, "anti")
 
 
-RowRule = Check | MaxLength
 Rule = RowRule | PrimaryKey | ForeignKey
 
 
@@ -174,18 +179,31 @@ def breaks_nothing() -> Column:
 def count_violations(db: Tables, rules: Iterable[Rule]) -> DataFrame:
     """One row per rule: `table_name`, `rule` and the number of rows in `violations`.
 
-    All row rules of a table share one scan.
+    All row rules of a table share one scan, and one final aggregate serves all rules.
     """
-    parts = []
-    for table, own in by_table(rules).items():
-        counts = {rule.name: F.count_if(rule.broken()) for rule in own if isinstance(rule, RowRule)}
-        if counts:
-            parts.append(_report(db[table], table, counts))
-        for rule in own:
-            if not isinstance(rule, RowRule):
-                total = F.coalesce(F.sum("row_count"), F.lit(0))
-                parts.append(_report(rule.offending_keys(db), table, {rule.name: total}))
-    return stack(parts)
+    rules, findings = list(rules), []
+    for table, own in by_table(rule for rule in rules if isinstance(rule, RowRule)).items():
+        faulty = db[table].where(" OR ".join(f"NOT ({rule.condition})" for rule in own))
+        numbers = F.array(*[F.when(rule.broken(), rules.index(rule)) for rule in own])
+        findings.append(faulty.select(F.explode(numbers), F.lit(1)))
+    for number, rule in enumerate(rules):
+        if not isinstance(rule, RowRule):
+            findings.append(rule.offending_keys(db).select(F.lit(number), "row_count"))
+    every_rule = findings[0].sparkSession.range(0, len(rules), numPartitions=1)
+    findings.append(every_rule.select("id", F.lit(0)))
+
+    number = F.col("number")
+    return (
+        stack(found.toDF("number", "rows") for found in findings)
+        .dropna()
+        .groupBy("number")
+        .agg(F.sum("rows").alias("violations"))
+        .select(
+            F.lit([rule.table for rule in rules])[number].alias("table_name"),
+            F.lit([rule.name for rule in rules])[number].alias("rule"),
+            "violations",
+        )
+    )
 
 
 def require_valid(db: Tables, rules: Iterable[Rule]) -> None:
@@ -194,12 +212,3 @@ def require_valid(db: Tables, rules: Iterable[Rule]) -> None:
     if broken:
         details = sorted(f"{table}.{rule} ({count} rows)" for table, rule, count in broken)
         raise IntegrityError(f"the tables break their rules: {', '.join(details)}")
-
-
-def _report(rows: DataFrame, table: str, counts: dict[str, Column]) -> DataFrame:
-    entries = [
-        F.struct(F.lit(rule).alias("rule"), count.alias("violations"))
-        for rule, count in counts.items()
-    ]
-    totals = rows.agg(F.array(*entries).alias("entries"))
-    return totals.select(F.lit(table).alias("table_name"), F.inline("entries"))

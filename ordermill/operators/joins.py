@@ -1,7 +1,6 @@
 """Joins that stay balanced when a few keys hold much of a table."""
 
 from collections.abc import Iterable
-from functools import reduce
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame
@@ -23,23 +22,28 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to their parents, with the same result as `rows.join(parents, key, how)`.
 
-    If either side is under the broadcast threshold, Spark is left to it. Otherwise both sides are
-    shuffled, and the rows of each hot key are salted over all tasks, each of which gets a copy of
-    that key's parent. Rows with a null key are spread too, and need no copies.
-
-    The salt is the number of the input partition. It splits even identical rows, and unlike a
-    random number it is the same when a lost task runs again.
-
-    Hot keys are sampled from `rows`. Where those are costly to compute or a stream, name a table
-    with the same keys in `skew_from`.
+    If either side is under the broadcast threshold, Spark is left to it. Otherwise both sides have
+    to be shuffled, and the hot keys are salted. They are sampled from `rows`; where those are
+    costly to compute or a stream, name a table with the same keys in `skew_from`.
     """
     if fits_broadcast(parents) or fits_broadcast(rows):
         return rows.join(parents, key, how)
+    hot = hot_keys(rows if skew_from is None else skew_from, key)
+    return salted_join(rows, parents, key, how, hot=hot, salts=shuffle_tasks(rows.sparkSession))
+
+
+def salted_join(
+    rows: DataFrame, parents: DataFrame, key: str, how: JoinType, *, hot: list, salts: int
+) -> DataFrame:
+    """Join with the rows of each hot key split `salts` ways, and its parent copied to each part.
 
-    hot = F.col(key).isin(hot_keys(rows if skew_from is None else skew_from, key))
-    salts = shuffle_tasks(rows.sparkSession)
-    row_salt = F.when(hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
-    parent_salts = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
+    Rows with a null key are split too, and need no copies. The salt comes from the number of the
+    input partition. That parts even identical rows, and unlike a random number it is the same
+    when a lost task runs again.
+    """
+    is_hot = F.col(key).isin(hot)
+    row_salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
+    parent_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
         rows.withColumn("_salt", row_salt)
         .join(parents.withColumn("_salt", F.explode(parent_salts)), [key, "_salt"], how)
@@ -94,5 +98,12 @@ def single_value(matches: DataFrame, column: str, description: str) -> Any:
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several tables with the same columns."""
-    return reduce(DataFrame.unionByName, parts)
+    """All rows of several tables with the same columns.
+
+    Each union analyses its whole plan again, so halves are united rather than one part at a time.
+    """
+    parts = list(parts)
+    if len(parts) < 2:
+        return parts[0]
+    half = len(parts) // 2
+    return stack(parts[:half]).unionByName(stack(parts[half:]))

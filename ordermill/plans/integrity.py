@@ -104,7 +104,7 @@ def check_max_length(spark: SparkSession, source: Source) -> DataFrame:
             F.lit(rule.table).alias("table_name"),
             F.lit(rule.column).alias("column_name"),
             F.col(db[rule.table].columns[0]).alias("row_id"),
-            rule.length().alias("text_length"),
+            F.expr(rule.length).alias("text_length"),
             F.lit(rule.limit).alias("max_length"),
         )
         for rule in INPUT_LENGTHS

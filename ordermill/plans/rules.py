@@ -55,6 +55,7 @@ def _refers(table: str, column: str, parent: str, name: str | None = None) -> Fo
 
 LINE_ORDER = _refers("order_details", "order_id", "delivery_orders")
 LINE_PRODUCT = _refers("order_details", "product_id", "products")
+ORDER_LOCATION = _refers("delivery_orders", "location_id", "locations")
 MANAGER = _refers("employees", "manager_id", "employees", name="manager_is_an_employee")
 
 SOURCE_REFERENCES = (
@@ -62,7 +63,7 @@ SOURCE_REFERENCES = (
     MANAGER,
     _refers("delivery_orders", "cust_id", "customers"),
     _refers("delivery_orders", "emp_id", "employees"),
-    _refers("delivery_orders", "location_id", "locations"),
+    ORDER_LOCATION,
     LINE_ORDER,
     LINE_PRODUCT,
 )

@@ -16,6 +16,8 @@ from ordermill.functions.money import as_total, exact
 from ordermill.functions.orders import has_state, is_delivered, is_late
 from ordermill.operators.changes import delete_where
 from ordermill.operators.constraints import BROKEN_RULES, judge_rows
+from ordermill.operators.joins import salted_join
+from ordermill.operators.skew import hot_keys, shuffle_tasks
 from ordermill.plans import model, rules
 from ordermill.plans.sales import summarize_orders
 from ordermill.sources import Target, open_store
@@ -138,5 +140,10 @@ def stream_big_line_alerts(
         .select("order_id", "product_id", "quantity", as_total("amount").alias("amount"))
     )
     orders = read_stream(db, "delivery_orders", pace).select("order_id", "cust_id").dropna()
-    alerts = model.with_customer(db, big_lines.join(orders, "order_id"), "full_name")
+    # The salt is part of the remembered key, so the first start settles it for all later ones.
+    if "salting" not in store.notes:
+        hot = hot_keys(db["order_details"], "order_id")
+        store.commit({}, salting={"hot": hot, "salts": shuffle_tasks(spark)})
+    matched = salted_join(big_lines, orders, "order_id", "inner", **store.notes["salting"])
+    alerts = model.with_customer(db, matched, "full_name")
     return append_rows(alerts.drop("cust_id"), store, "big_line_alerts", pace)

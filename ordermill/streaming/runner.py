@@ -10,15 +10,18 @@ from ordermill.errors import ConfigurationError
 from ordermill.sources.store import StoredTable, TableStore
 from ordermill.sources.tables import SourceFolder, entry_name
 
-# Rows count however late they come, so no watermark ever frees state. It therefore lives on disk
-# rather than on the heap, a batch uploads only what it changed, and no read precedes a write just
-# to count rows. A session's own settings win.
+STATE_STORE = "spark.sql.streaming.stateStore"
+
+# Rows count however late they come, so no watermark ever frees state. Unless the session picks a
+# state store itself, state therefore lives on disk rather than on the heap, a batch uploads only
+# what it changed, rows are not read just to be counted, and a join's sides share one store.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
+    f"{STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # Stages a numbered micro-batch and returns the tables as they are to be published.
@@ -69,7 +72,7 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
-    with _defaults(store.spark, STATE_SETTINGS):
+    with _state_on_disk(store.spark):
         query = writer.option("checkpointLocation", store.folder.child(checkpoint)).start()
     try:
         query.awaitTermination()
@@ -78,11 +81,13 @@ def run_stream(
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A stream keeps those that it starts with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings for a moment. A stream keeps those that it starts with."""
+    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    if f"{STATE_STORE}.providerClass" not in unset:
+        unset = []
     for key in unset:
-        spark.conf.set(key, settings[key])
+        spark.conf.set(key, STATE_SETTINGS[key])
     try:
         yield
     finally:

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from ordermill.plans import baskets, customers, deliveries, menu, sales, updates
+from ordermill.plans import baskets, customers, deliveries, menu, sales, updates, views
+from ordermill.sources import open_store, open_tables
 from tests.support import physical_plan
 
 
@@ -44,3 +46,22 @@ def test_nothing_is_broadcast_beyond_the_threshold(cluster, small_source, job):
 )
 def test_ordered_results_do_not_pass_through_one_task(cluster, small_source, job):
     assert "SinglePartition" not in physical_plan(job(cluster, small_source))
+
+
+def test_spark_can_split_the_hot_product_in_every_view(spark, small_source):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    db = open_tables(session, small_source)
+    tables = {name: db[name] for name in ("products", "customers", "delivery_orders")}
+    hot_and_other = F.explode(F.array(F.lit(1), F.col("order_id") % 97)).alias("product_id")
+    orders = db["delivery_orders"].repartition(4)
+    tables["order_details"] = orders.select("order_id", hot_and_other, F.lit(20).alias("quantity"))
+    database = open_store(session, None).publish(tables).name_tables(tables)
+    views.define_views(database)
+    for name in views.VIEWS:
+        view = database.table(name)
+        view.collect()
+        assert re.search(r"Join\(skew=true\) \[product_id", physical_plan(view)), name

@@ -8,7 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.errors import AmbiguousMatchError, IntegrityError, SchemaError
-from ordermill.plans import batch, customers, integrity, normalization, sales, updates, views
+from ordermill.plans import (
+    batch,
+    customers,
+    duplicates,
+    integrity,
+    normalization,
+    sales,
+    updates,
+    views,
+)
 from ordermill.sources import open_store, open_tables
 from ordermill.sources.schemas import VERSION_1
 from tests.support import CATEGORIES, bag, line, order, person, product, values, write_source
@@ -174,3 +183,16 @@ def test_offending_rows_are_stored_whole_once_per_rule(spark, tmp_path, target):
     row = (1, "product 1", None, 1, 0, "Y", "0")
     stored = open_tables(spark, target)["products_violations"]
     assert bag(stored) == bag([(*row, "hot_bool"), (*row, "price_range")])
+
+
+def test_merging_duplicates_changes_no_total_and_no_address(spark, odd_source, target):
+    def addresses(source):
+        db = open_tables(spark, source)
+        orders = db["delivery_orders"].join(db["locations"], "location_id", "left")
+        return bag(orders.drop("location_id"))
+
+    for job in (duplicates.merge_duplicate_products, duplicates.merge_duplicate_locations):
+        assert not job(spark, odd_source, target).isEmpty()
+        assert job(spark, target, target).isEmpty()
+    assert bag(sales.order_totals(spark, target)) == bag(sales.order_totals(spark, odd_source))
+    assert addresses(target) == addresses(odd_source)

@@ -38,10 +38,10 @@ class Landing:
             else:
                 write_table(folder / f"{table}.parquet", table, rows)
 
-    def deliver(self, number: int, modified: int | None = None) -> None:
-        for table, rows in self.rows.items():
+    def deliver(self, number: int, tables=None, modified: int | None = None) -> None:
+        for table in tables or self.rows:
             path = self.folder / f"{table}.parquet" / f"{number}.parquet"
-            write_table(path, table, rows[number :: self.files])
+            write_table(path, table, self.rows[table][number :: self.files])
             if modified:
                 os.utime(path, (modified, modified))
 
@@ -97,3 +97,18 @@ def test_a_table_without_its_checkpoint_is_not_continued(spark, odd_source, tmp_
     open_store(spark, tmp_path).commit({}, **{"latest_orders.last_batch": 3})
     with pytest.raises(ConfigurationError, match="not its checkpoint"):
         jobs.stream_order_updates(spark, odd_source, tmp_path)
+
+
+def test_lines_of_a_hot_order_wait_for_it_across_restarts(spark, tmp_path):
+    job, target = jobs.stream_big_line_alerts, tmp_path / "out"
+    landing = Landing(tmp_path / "in", STREAMED_TABLES[job], files=3)
+    for number in range(3):
+        landing.deliver(number, tables=["order_details"])
+    assert job(spark, landing.folder, target).isEmpty()
+    assert open_store(spark, target).notes["salting"]["hot"] == [2**32]
+
+    resized = spark.newSession()
+    resized.conf.set("spark.sql.shuffle.partitions", "1")
+    for number in range(3):
+        landing.deliver(number, tables=["delivery_orders"])
+    assert bag(job(resized, landing.folder, target)) == landing.expected(job)

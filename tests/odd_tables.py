@@ -110,6 +110,10 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         }
         for key in location_ids
     ]
+    # Some products and addresses are entered again under another id.
+    for rows, key in ((products, "product_id"), (locations, "location_id")):
+        for first, again in ((0, 8), (0, 9), (1, 10), (2, 11)):
+            rows[again] = rows[first] | {key: rows[again][key]}
     lines = [
         {"order_id": refer(order_ids), "product_id": refer(product_ids), "quantity": quantity}
         for quantity in (any_of(QUANTITIES) for _ in range(1200))
