@@ -53,12 +53,14 @@ def test_spark_can_split_the_hot_product_in_every_view(spark, small_source):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     db = open_tables(session, small_source)
     tables = {name: db[name] for name in ("products", "customers", "delivery_orders")}
-    hot_and_other = F.explode(F.array(F.lit(1), F.col("order_id") % 97)).alias("product_id")
-    orders = db["delivery_orders"].repartition(4)
-    tables["order_details"] = orders.select("order_id", hot_and_other, F.lit(20).alias("quantity"))
+    hot_lines = session.range(0, 50_000, numPartitions=4).select(
+        F.xxhash64("id").alias("order_id"), F.lit(1).alias("product_id"), F.lit(1).alias("quantity")
+    )
+    tables["order_details"] = db["order_details"].unionByName(hot_lines)
     database = open_store(session, None).publish(tables).name_tables(tables)
     views.define_views(database)
     for name in views.VIEWS:
