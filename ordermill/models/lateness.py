@@ -19,7 +19,7 @@ from ordermill.functions.orders import is_late
 from ordermill.operators.joins import lookup
 from ordermill.plans import model
 from ordermill.sources import Source, Tables, Target, open_store, open_tables
-from ordermill.sources.scratch import materialize_measured
+from ordermill.sources.scratch import materialize
 from ordermill.sources.store import TableStore
 
 TRAINING_END = date(2024, 7, 1)
@@ -72,20 +72,17 @@ def score_late_delivery(
 
 def train_lateness_model(db: Tables, store: TableStore, cutoff: date) -> None:
     """Fit the model to the delivered orders placed before `cutoff` and publish it."""
-    history, seen = materialize_measured(
-        _described(db, (F.col("order_date") < midnight(cutoff)) & is_late().isNotNull()),
-        "deliveries",
-        orders=F.count("*"),
-        late=F.count_if("is_late"),
-    )
-    late_share = (seen["late"] + 1) / (seen["orders"] + 2)
+    delivered = (F.col("order_date") < midnight(cutoff)) & is_late().isNotNull()
+    history = materialize(_described(db, delivered).drop("order_id"), "deliveries")
     counts = F.count("*").alias("orders"), F.count_if("is_late").alias("late")
+    seen = history.agg(*counts).first()
+    late_share = (seen.late + 1) / (seen.orders + 2)
     groups = {name: history.dropna(subset=key).groupBy(key) for name, key in RECORDS.items()}
     staged = store.stage_all({name: group.agg(*counts) for name, group in groups.items()})
 
     # Unless both outcomes occur there is nothing to fit, and every order gets the overall share.
     intercept, coefficients = log(late_share / (1 - late_share)), [0.0] * len(TERMS)
-    if 0 < seen["late"] < seen["orders"]:
+    if 0 < seen.late < seen.orders:
         records = {name: store.read(table) for name, table in staged.items()}
         fitted = _fit(_with_track_records(db, history, records, late_share, leave_out_own=True))
         intercept, coefficients = fitted.intercept, fitted.coefficients

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
-from ordermill.sources.scratch import materialize, materialize_measured
+from ordermill.sources.scratch import materialize
 
 HEADED = "headed"
 BROKEN = "broken"
@@ -76,13 +76,11 @@ def _walk(nodes: DataFrame, key: str, parent: str, measures: Sequence[str]) -> D
     stride = 1
     while True:
         jumped = _jump(state, stride)
-        state, counts = materialize_measured(
-            _add_far_descendants(jumped, state, measures) if measures else jumped,
-            "hierarchy",
-            moved=F.count_if("moved"),
-            unfinished=F.count("ahead"),
-        )
-        if not counts["moved"] or not counts["unfinished"]:
+        if measures:
+            jumped = _add_far_descendants(jumped, state, measures)
+        state = materialize(jumped, "hierarchy")
+        moved, unfinished = state.agg(F.count_if("moved"), F.count("ahead")).first()
+        if not moved or not unfinished:
             return state
         stride *= 2
 

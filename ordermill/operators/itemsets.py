@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ordermill.operators.joins import lookup, stack
-from ordermill.sources.scratch import materialize, materialize_measured
+from ordermill.sources.scratch import materialize
 
 # About the most items of one basket that are paired inside one row.
 BLOCK_SIZE = 256
@@ -33,16 +33,14 @@ def frequent_pairs(items: DataFrame, min_baskets: int, block_size: int = BLOCK_S
     frequent = frequent_items(items, min_baskets)
     usable = lookup(items, frequent.select("item"), "item", "semi")
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    large, found = materialize_measured(
-        sizes.where(F.col("size") > block_size), "large-baskets", baskets=F.count("*")
-    )
+    large = materialize(sizes.where(F.col("size") > block_size), "large-baskets")
     in_small = lookup(usable, large.select("basket"), "basket", "anti", skew_from=items)
     proposed = _pairs_inside(in_small.groupBy("basket").agg(F.collect_list("item").alias("items")))
-    if found["baskets"]:
+    if large.isEmpty():
+        counted = _summed(proposed)
+    else:
         in_large = lookup(usable, large, "basket", skew_from=items)
         counted = _count_with_large_baskets(proposed, in_large, min_baskets, block_size)
-    else:
-        counted = _summed(proposed)
 
     pairs = materialize(counted.where(F.col("support") >= min_baskets), "frequent-pairs")
     result = pairs
@@ -73,10 +71,8 @@ def frequent_sets(items: DataFrame, min_baskets: int) -> DataFrame:
     levels = []
     while True:
         merged = working.where(F.size("rest") > 1).groupBy("prefix", "rest")
-        stored, left = materialize_measured(
-            merged.agg(F.sum("support").alias("support")), "basket-rests", rows=F.count("*")
-        )
-        if levels and not left["rows"]:
+        stored = materialize(merged.agg(F.sum("support").alias("support")), "basket-rests")
+        if levels and stored.isEmpty():
             break
         grown = stored.select("*", F.posexplode("rest").alias("at", "item")).select(
             F.concat_ws(",", "prefix", "item").alias("prefix"),

@@ -51,6 +51,30 @@ def salted_join(
     )
 
 
+def split_join(rows: DataFrame, parents: DataFrame, key: str, how: JoinType) -> DataFrame:
+    """Join the rows of hot keys where they lie, and shuffle only the others.
+
+    Both sides are read twice, so this beats salting where they are stored tables and hot keys hold
+    many of the rows. The parents' keys must be unique, which bounds the broadcast to one row for
+    each of at most `MAX_HOT_KEYS` keys.
+    """
+    is_hot = F.col(key).isin(hot_keys(rows, key)) | F.col(key).isNull()
+    hot_parents = F.broadcast(parents.where(is_hot & F.col(key).isNotNull()))
+    in_place = rows.where(is_hot).join(hot_parents, key, how)
+    return in_place.unionByName(rows.where(~is_hot).join(parents, key, how))
+
+
+def narrowed_to(parents: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Cut a large table down to the parents of a few rows, so that a join need not shuffle it all.
+
+    It is returned whole if it is small itself, or if the rows' keys are too many to broadcast.
+    """
+    keys = rows.select(key)
+    if fits_broadcast(parents.select(key)) or not fits_broadcast(keys):
+        return parents
+    return parents.join(keys, key, "semi")
+
+
 def lookup_value(
     rows: DataFrame, column: str, table: DataFrame, key: str, value: str, name: str
 ) -> DataFrame:

@@ -38,8 +38,8 @@ def copurchased_this_month(
     """
     db = open_tables(spark, source)
     is_anchor = model.in_category_mentioning(db, category) & is_hot_or_vegan()
-    this_month = in_month_of(F.col("order_date"), today)
-    products = _products_beside(db, is_anchor, this_month, include_anchors)
+    orders = db["delivery_orders"].where(in_month_of(F.col("order_date"), today))
+    products = _products_beside(db, is_anchor, model.lines_of_period(db, orders), include_anchors)
     return products.select("product_name", "category_name")
 
 
@@ -58,7 +58,8 @@ def copurchased_in_season(
     """
     db = open_tables(spark, source)
     is_anchor = mentions("category_name", category) & is_hot_or_vegan()
-    products = _products_beside(db, is_anchor, in_months(date_column, months), include_anchors)
+    lines = model.lines_of(db, db["delivery_orders"].where(in_months(date_column, months)))
+    products = _products_beside(db, is_anchor, lines, include_anchors)
     return products.select("category_name", "product_name").distinct()
 
 
@@ -72,8 +73,9 @@ def copurchased_without_anchors(
     """In how many of a season's orders each other product went with a hot or vegan pizza."""
     db = open_tables(spark, source)
     is_anchor = mentions("category_name", category) & is_hot_or_vegan()
+    lines = model.lines_of(db, db["delivery_orders"].where(in_months("order_date", months)))
     counts = (
-        _lines_beside(db, is_anchor, in_months("order_date", months))
+        _lines_beside(db, is_anchor, lines)
         .groupBy("product_id")
         .agg(F.count_distinct("order_id").alias("order_count"))
     )
@@ -144,16 +146,17 @@ def frequent_baskets(
     )
 
 
-def _lines_beside(db: Tables, is_anchor: Column, period: Column) -> DataFrame:
-    """The lines of the period's orders that hold an anchor. Semi-joins keep this linear."""
-    lines = model.lines_of(db, db["delivery_orders"].where(period)).select("order_id", "product_id")
+def _lines_beside(db: Tables, is_anchor: Column, lines: DataFrame) -> DataFrame:
+    """Those of the lines whose order holds an anchor. Semi-joins keep this linear."""
     anchors = model.categorized_products(db).where(is_anchor).select("product_id")
     anchored = model.with_products(db, lines, anchors, "semi").select("order_id").distinct()
     return lookup(lines, anchored, "order_id", "semi", skew_from=db["order_details"])
 
 
-def _products_beside(db: Tables, is_anchor: Column, period: Column, anchors_too: bool) -> DataFrame:
-    bought = _lines_beside(db, is_anchor, period).select("product_id").distinct()
+def _products_beside(
+    db: Tables, is_anchor: Column, lines: DataFrame, anchors_too: bool
+) -> DataFrame:
+    bought = _lines_beside(db, is_anchor, lines).select("product_id").distinct()
     products = model.categorized_products(db).join(bought, "product_id")
     return products if anchors_too else products.where(~is_anchor.eqNullSafe(True))
 
@@ -168,7 +171,8 @@ def _addon_orders(db: Tables, anchor: str, addon: str, *more: Column) -> DataFra
         mentions("category_name", addon).alias("is_addon"),
     )
     return (
-        model.with_products(db, db["order_details"].dropna(subset="order_id"), products)
+        model.with_products(db, db["order_details"], products)
+        .dropna(subset="order_id")
         .groupBy("order_id")
         .agg(
             F.count_if("is_anchor").alias("anchor_lines"),

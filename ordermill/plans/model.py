@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.money import in_cents, line_amount, sum_of_lines
 from ordermill.functions.text import full_name, mentions
-from ordermill.operators.joins import JoinType, lookup, single_value
+from ordermill.operators.joins import JoinType, lookup, single_value, split_join
 from ordermill.operators.skew import fits_broadcast
 from ordermill.sources import Tables
 
@@ -38,17 +38,30 @@ def lines_of(db: Tables, orders: DataFrame) -> DataFrame:
     return lookup(db["order_details"], orders.select("order_id"), "order_id", "semi")
 
 
+def lines_of_period(db: Tables, orders: DataFrame) -> DataFrame:
+    """The lines of orders from one stretch of time.
+
+    Ids rise roughly with time, so a filter on their range lets the scan skip most of the history.
+    """
+    lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
+    in_range = db["order_details"].where(F.col("order_id").between(F.lit(lowest), F.lit(highest)))
+    return lookup(in_range, orders.select("order_id"), "order_id", "semi")
+
+
 def with_products(
     db: Tables, lines: DataFrame, products: DataFrame, how: JoinType = "inner"
 ) -> DataFrame:
     """Join lines to a table that has at most one row per product.
 
     Spark sizes products that were joined to their categories as a cross product, so it is the
-    stored products that are held against the broadcast threshold.
+    stored products that are held against the broadcast threshold. Beyond it, the few products of
+    the common menu are on about half of all lines, and those lines are spared the shuffle.
     """
     stored = db["products"].select(*(set(products.columns) & set(db["products"].columns)))
     if fits_broadcast(stored):
         return lines.join(F.broadcast(products), "product_id", how)
+    if lines is db["order_details"]:
+        return split_join(lines, products, "product_id", how)
     return lookup(lines, products, "product_id", how, skew_from=db["order_details"])
 
 

@@ -91,18 +91,21 @@ def extract_lookup(
     return lookup(locations, areas, "area_id", "left").select(*locations.columns, "area_name")
 
 
-def append_phone_numbers(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def append_phone_numbers(
+    spark: SparkSession, source: Source, target: Target = None, *, feed: str | None = None
+) -> DataFrame:
     """Append the waiting phone numbers to the phone table, continuing its ids.
 
-    A target without that table first gets it from the employees. Stored rows are not rewritten,
-    and every call appends its input again. Numbers that name no employee or are too long go to
-    `rejected_phones` with their reasons. Returns the whole table, with the new rows marked.
+    The numbers are read from the source, or from the folder `feed`, and every call appends them
+    again. A target without the phone table first gets it from the source. Stored rows are not
+    rewritten. Numbers that name no employee or are too long go to `rejected_phones` with their
+    reasons. Returns the whole table, with the new rows marked.
     """
     db, store = open_tables(spark, source), open_store(spark, target)
     if PHONES not in store:
-        store.publish(split_phones(db))
+        store.publish({PHONES: db[PHONES]} if PHONES in db else split_phones(db))
 
-    waiting = db["new_phones"]
+    waiting = open_tables(spark, feed or db)["new_phones"]
     judged = judge_rows(waiting, [rules.PHONE_OWNER, rules.PHONE_LENGTH, rules.COMMENT_LENGTH], db)
     accepted, rejected = store.stage_split("new_phones", judged, breaks_nothing(), waiting.columns)
 

@@ -211,7 +211,8 @@ def area_category_revenue(
     prices = products.select("product_id", "category_name", in_cents(F.col("price")).alias("cents"))
     by_name = Window.partitionBy("order_id").orderBy("category_name")
     parts = (
-        model.with_products(db, db["order_details"].dropna(), prices)
+        model.with_products(db, db["order_details"], prices)
+        .dropna(subset="quantity")
         .groupBy("order_id", "category_name")
         .agg(sum_of_lines(F.col("cents")).alias("amount"))
         .withColumn("is_first", F.row_number().over(by_name) == 1)
@@ -255,7 +256,8 @@ def reprice_revenue_impact(
     prices = db["products"].dropna(subset="price").withColumns(cents)
     prices = prices.select("product_id", "price", *cents)
     sums = (
-        model.with_products(db, db["order_details"].dropna(subset="quantity"), prices)
+        model.with_products(db, db["order_details"], prices)
+        .dropna(subset="quantity")
         .groupBy("order_id")
         .agg(*[sum_of_lines(F.col(version)).alias(version) for version in cents])
     )

@@ -133,16 +133,18 @@ def delete_unreferenced_products(
     return store["withdrawals"]
 
 
-def merge_order_updates(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+def merge_order_updates(
+    spark: SparkSession, source: Source, target: Target = None, *, feed: str | None = None
+) -> DataFrame:
     """Bring the orders up to date from their change log, and store them with the remaining lines.
 
     Each order's newest log entry inserts, replaces or deletes it; a deletion takes the lines
-    along. Merging the same log again changes nothing. Returns the orders with their line counts.
+    along. Merging the same log again changes nothing. The log is read from the source, or from the
+    folder `feed`. Returns the orders with their line counts.
     """
     db = open_tables(spark, source)
-    orders, deleted = merge_log(
-        db["delivery_orders"], db["order_updates"], "order_id", "update_id", "is_deleted"
-    )
+    log = open_tables(spark, feed or db)["order_updates"]
+    orders, deleted = merge_log(db["delivery_orders"], log, "order_id", "update_id", "is_deleted")
     lines = lookup(db["order_details"], deleted, "order_id", "anti")
     store = open_store(spark, target).publish({"delivery_orders": orders, "order_details": lines})
     return with_child_count(

@@ -20,6 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code compiles faster without a class loader per session, and loops reuse it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

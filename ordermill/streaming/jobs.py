@@ -16,7 +16,7 @@ from ordermill.functions.money import as_total, exact
 from ordermill.functions.orders import has_state, is_delivered, is_late
 from ordermill.operators.changes import delete_where
 from ordermill.operators.constraints import BROKEN_RULES, judge_rows
-from ordermill.operators.joins import salted_join
+from ordermill.operators.joins import narrowed_to, salted_join
 from ordermill.operators.skew import hot_keys, shuffle_tasks
 from ordermill.plans import model, rules
 from ordermill.plans.sales import summarize_orders
@@ -29,7 +29,8 @@ from ordermill.streaming.sinks import append_rows, extended, upsert_aggregates,
 
 CATCH_UP = Pace()
 
-LINE_RULES = (rules.LINE_ORDER, rules.LINE_PRODUCT, rules.QUANTITY_RANGE)
+LINE_PARENTS = (rules.LINE_ORDER, rules.LINE_PRODUCT)
+LINE_RULES = (*LINE_PARENTS, rules.QUANTITY_RANGE)
 
 
 def stream_order_totals(
@@ -105,7 +106,10 @@ def stream_line_validation(
     schemas = {"accepted_lines": lines.schema, "quarantined_lines": with_verdict.schema}
 
     def sink(batch: DataFrame, batch_id: int) -> dict[str, StoredTable]:
-        judged = judge_rows(batch, LINE_RULES, db).withColumnRenamed(BROKEN_RULES, "verdict")
+        parents = {
+            rule.parent: narrowed_to(db[rule.parent], batch, rule.column) for rule in LINE_PARENTS
+        }
+        judged = judge_rows(batch, LINE_RULES, parents).withColumnRenamed(BROKEN_RULES, "verdict")
         sides = store.stage_split("judged_lines", judged, F.col("verdict") == "", batch.columns)
         return {name: extended(store, name, side, batch_id) for name, side in zip(schemas, sides)}
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.operators.skew import hot_keys
 from ordermill.plans import baskets, customers, deliveries, menu, sales, updates, views
 from ordermill.sources import open_store, open_tables
 from tests.support import physical_plan
@@ -37,8 +38,15 @@ def test_lines_are_summed_before_they_meet_their_orders(cluster, small_source):
         sales.top_products_by_category,
     ],
 )
-def test_nothing_is_broadcast_beyond_the_threshold(cluster, small_source, job):
-    assert "Broadcast" not in physical_plan(job(cluster, small_source))
+def test_beyond_the_threshold_only_hot_products_are_broadcast(cluster, small_source, job, capsys):
+    db = open_tables(cluster, small_source)
+    result = job(cluster, db)
+    result.collect()
+    result.explain("formatted")
+    plan = capsys.readouterr().out
+    sizes = [int(rows) for rows in re.findall(r"BroadcastQueryStage.*rowCount=(\S+)\)", plan)]
+    assert bool(sizes) == ("Broadcast" in plan)
+    assert max(sizes, default=0) <= len(hot_keys(db["order_details"], "product_id")) < 10
 
 
 @pytest.mark.parametrize(

@@ -111,8 +111,7 @@ def test_only_unreferenced_products_are_withdrawn(spark, tmp_path, target):
 def test_merging_the_same_log_again_changes_nothing(spark, odd_source, target):
     db = open_tables(spark, odd_source)
     first = updates.merge_order_updates(spark, db, target)
-    merged = dict(open_tables(spark, target), order_updates=db["order_updates"])
-    again = updates.merge_order_updates(spark, merged, target)
+    again = updates.merge_order_updates(spark, target, target, feed=odd_source)
     assert bag(again) == bag(first)
 
     newest = {row.order_id: row for row in db["order_updates"].orderBy("update_id").collect()}
@@ -148,7 +147,7 @@ def test_appending_continues_the_ids_and_explains_rejections(spark, tmp_path, ta
     ]
     source = write_source(tmp_path / "in", employees=[person(emp_id=1)], new_phones=waiting)
     first = normalization.append_phone_numbers(spark, source, target)
-    second = normalization.append_phone_numbers(spark, source, target)
+    second = normalization.append_phone_numbers(spark, target, target, feed=source)
 
     assert bag(second.where("NOT appended").drop("appended")) == bag(first.drop("appended"))
     assert values(second, "phone_id") == [1, 2, 3, 4, 5]

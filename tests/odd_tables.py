@@ -69,7 +69,7 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         }
 
     category_ids = list(range(1, len(CATEGORY_NAMES) + 1))
-    product_ids = [*range(1, 40), -3, 0, 100, 2**40]
+    product_ids, never_sold = [*range(1, 40), -3, 0, 100, 2**40], range(1000, 1400)
     customer_ids, employee_ids, location_ids = (list(range(1, size)) for size in (20, 30, 16))
     order_ids = [*range(2**32, 2**32 + 200), -1, 0, 2**63 - 1]
 
@@ -83,7 +83,7 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
             "hot": any_of(FLAGS),
             "vegan": any_of(FLAGS),
         }
-        for key in product_ids
+        for key in [*product_ids, *never_sold]
     ]
     employees = [
         {

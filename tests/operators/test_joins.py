@@ -8,7 +8,9 @@ from ordermill.operators.joins import (
     flag_matches,
     lookup,
     lookup_value,
+    narrowed_to,
     single_value,
+    split_join,
     with_child_count,
 )
 from ordermill.operators.skew import hot_keys
@@ -28,12 +30,12 @@ def parents(session):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize("hot", [7, 999, None], ids=["known", "unknown", "null"])
-def test_salting_changes_no_row(spread, how, hot):
+def test_neither_salting_nor_splitting_changes_a_row(spread, how, hot):
     rows, table = skewed(spread, hot), parents(spread)
     salted, plain = lookup(rows, table, "key", how), rows.join(table, "key", how)
     assert "_salt" in physical_plan(salted)
     assert salted.columns == plain.columns
-    assert bag(salted) == bag(plain)
+    assert bag(salted) == bag(plain) == bag(split_join(rows, table, "key", how))
 
 
 @pytest.mark.parametrize("hot", [7, None])
@@ -41,6 +43,7 @@ def test_a_hot_key_is_spread(spread, hot):
     rows, table = skewed(spread, hot), parents(spread)
     assert largest_task_share(rows.join(table, "key", "left")) > 0.5
     assert largest_task_share(lookup(rows, table, "key", "left")) < 0.3
+    assert largest_task_share(split_join(rows, table, "key", "left")) < 0.15
 
 
 def test_a_small_side_is_broadcast_without_salt(spark):
@@ -48,6 +51,14 @@ def test_a_small_side_is_broadcast_without_salt(spark):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+def test_a_few_rows_narrow_a_large_table_without_shuffling_it(spark):
+    large = spark.range(10_000_000)
+    narrowed = narrowed_to(large, spark.range(-1, 2), "id")
+    assert "hashpartitioning" not in physical_plan(narrowed)
+    assert bag(narrowed) == bag([(0,), (1,)])
+    assert narrowed_to(large, large, "id") is large
+
+
 def test_only_hot_keys_are_reported(spread):
     assert hot_keys(skewed(spread), "key") == [7]
     assert hot_keys(parents(spread), "key") == []

@@ -14,7 +14,7 @@ from ordermill.errors import (
     SchemaError,
 )
 from ordermill.sources import open_tables
-from ordermill.sources.scratch import materialize, materialize_measured, shared_folder
+from ordermill.sources.scratch import materialize, shared_folder
 from ordermill.sources.store import TableStore
 from tests.support import CATEGORIES, bag, values, write_source
 
@@ -134,8 +134,6 @@ def test_someone_elses_catalog_table_is_left_alone(spark, tmp_path):
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "t").inputFiles()
     assert files and all(shared_folder(spark) in file for file in files)
-    rows, measures = materialize_measured(spark.range(4), "t", total=F.sum("id"))
-    assert (values(rows, "id"), measures) == ([0, 1, 2, 3], {"total": 6})
 
 
 def test_only_a_local_session_may_do_without_a_shared_folder():
