@@ -1,7 +1,6 @@
 """Customer segments by the mix of categories that they order."""
 
 from functools import reduce
-from itertools import count
 from operator import add
 
 from pyspark.ml.clustering import KMeans
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import domain
+from ordermill.errors import ConfigurationError
 from ordermill.plans import model
 from ordermill.sources import Source, Tables, open_tables
 from ordermill.sources.scratch import materialize
@@ -22,6 +22,8 @@ CATEGORY_SHARES = {
 }
 SHARES = (*CATEGORY_SHARES, "other_share")
 
+MAX_STARTS = 20
+
 
 def segment_customers(spark: SparkSession, source: Source, *, segments: int = 5) -> DataFrame:
     """Each customer's shares of pizza, dessert, drink, roll and other lines, and their segment.
@@ -62,10 +64,11 @@ def _fit_centres(mixes: DataFrame, segments: int) -> list[list[float]]:
     points = mixes.select(array_to_vector(F.array(*SHARES)).alias("features"), "customers")
     kmeans = KMeans(k=segments, weightCol="customers", maxIter=50, tol=2e-3)
     # k-means can leave a centre without members. A start from random, different mixes rarely does.
-    for seed in count():
+    for seed in range(MAX_STARTS):
         fitted = kmeans.setSeed(seed).setInitMode("random" if seed else "k-means||").fit(points)
         if all(fitted.summary.clusterSizes):
             return [centre.tolist() for centre in fitted.clusterCenters()]
+    raise ConfigurationError(f"the customers' mixes are too alike for {segments} segments")
 
 
 def _nearest(centres: list[list[float]]) -> Column:

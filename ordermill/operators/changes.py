@@ -56,9 +56,9 @@ def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
 def delete_cascade(
     db: Tables, table: str, condition: Column, references: Iterable[ForeignKey]
 ) -> dict[str, DataFrame]:
-    """Delete rows and, through the references, everything below them. Returns the changed tables.
+    """Delete rows and, along foreign keys, everything below them. Returns the changed tables.
 
-    A child that had no parent beforehand is not touched. The references must not form a cycle.
+    A child that had no parent beforehand is not touched. The keys must not form a cycle.
     """
     references = list(references)
     changed = {table: delete_where(db[table], condition)}

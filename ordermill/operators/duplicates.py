@@ -26,6 +26,6 @@ def find_repeats(rows: DataFrame, key: str, identity: Sequence[str]) -> DataFram
 
 
 def redirect(children: DataFrame, column: str, repeats: DataFrame) -> DataFrame:
-    """Make the references to repeated rows name the first rows instead."""
+    """Let the children of repeated rows name the first rows instead."""
     joined = lookup(children, repeats.toDF(column, "_first"), column, "left")
     return joined.withColumn(column, F.coalesce("_first", column)).select(*children.columns)

@@ -17,8 +17,9 @@ _sampled: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle feeds."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks that a shuffle feeds before Spark merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

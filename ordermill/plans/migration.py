@@ -79,19 +79,24 @@ class Migration:
         Broken rules are listed in `rule_report` and remove no rows. With `strict`, they keep the
         tables from being published.
         """
+        if self.store.notes.get("migration") == self.run_id:
+            return self.store
         self.run_steps()
+        broken = ", ".join(self._broken_rules())
+        if broken and strict:
+            raise IntegrityError(f"version 2 breaks its rules: {broken}")
+        if broken:
+            log.warning("version 2 breaks some rules, see %s: %s", RULE_REPORT, broken)
+        self.store.commit(self.progress.stored, migration=self.run_id)
+        return self.store
+
+    def _broken_rules(self) -> list[str]:
         if not self.is_done(RULE_REPORT):
             counts = count_violations(conforming(self.progress, VERSION_2), rules.VERSION_2_RULES)
             report = counts.withColumn("accepted", F.col("violations") == 0).coalesce(1)
             self._record(RULE_REPORT, {RULE_REPORT: report})
-        if strict:
-            broken = self.progress[RULE_REPORT].where(~F.col("accepted")).collect()
-            if broken:
-                names = ", ".join(sorted(f"{row.table_name}.{row.rule}" for row in broken))
-                raise IntegrityError(f"version 2 breaks its rules: {names}")
-        if self.store.notes.get("migration") != self.run_id:
-            self.store.commit(self.progress.stored, migration=self.run_id)
-        return self.store
+        refused = self.progress[RULE_REPORT].where(~F.col("accepted")).collect()
+        return sorted(f"{row.table_name}.{row.rule}" for row in refused)
 
     def _run_step(self, step: str) -> None:
         changed: dict[str, DataFrame] = {}

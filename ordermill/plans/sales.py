@@ -59,6 +59,7 @@ def monthly_summary(
     db = open_tables(spark, source)
     states = {"finished": domain.FINISHED, "cancelled": domain.CANCELLED}
     in_state = partial(has_state, ignore_case=True) if exact_states else state_mentions
+    # Orders are cut down to a few flags before the join shuffles them.
     orders = db["delivery_orders"].select(
         "order_id",
         *year_and_month("order_date"),

@@ -66,6 +66,7 @@ class TableStore(Tables):
         self.release = self._newest_release()
         self.stored: dict[str, StoredTable] = {}
         self.notes: dict = {}
+        self._opened: dict[str, DataFrame] = {}
         if self.release:
             content = json.loads(self.folder.read_text(self._release_file(self.release)))
             self.stored = {name: StoredTable(**table) for name, table in content["tables"].items()}
@@ -74,7 +75,10 @@ class TableStore(Tables):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.stored:
             raise MissingTableError(f"{self.folder.path} has no table {name}")
-        return self.read(self.stored[name])
+        with self._lock:
+            if name not in self._opened:
+                self._opened[name] = self.read(self.stored[name])
+            return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
         return name in self.stored
@@ -128,6 +132,7 @@ class TableStore(Tables):
             if not self.folder.create_text(self._release_file(release), json.dumps(content)):
                 raise ConcurrentWriteError(f"{self.folder.path} changed after it was opened")
             self.release, self.stored, self.notes = release, stored, notes
+            self._opened = {name: rows for name, rows in self._opened.items() if name not in staged}
             named = [name for name in staged if name in notes.get("named_tables", ())]
             if named:
                 self._point(notes["database"], named)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.errors import ConfigurationError, IntegrityError
+from ordermill.errors import ConfigurationError, IntegrityError, SchemaError
 from ordermill.plans import batch, deliveries, migration, staff
 from ordermill.plans.migration import Migration
 from ordermill.sources import open_store, open_tables
@@ -106,7 +106,7 @@ def test_a_strict_migration_publishes_nothing_that_breaks_a_rule(spark, source,
 
 
 def test_version_2_cannot_be_migrated_again(spark, migrated, tmp_path):
-    with pytest.raises(Exception, match="post is missing"):
+    with pytest.raises(SchemaError, match="post is missing"):
         migration.migrate_schema(spark, migrated, tmp_path)
 
 

@@ -1,6 +1,7 @@
 """The models beat plain baselines on held-out orders, never see the future, and bear odd input."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -74,6 +75,19 @@ def test_lateness_falls_back_to_the_overall_share_without_late_examples(spark, t
     assert tuple(row) == (9, None, pytest.approx(0.1))
 
 
+def test_a_slow_couriers_new_orders_are_judged_riskier(spark, tmp_path):
+    def delivered(number, courier):
+        late = (number % 10 != 0) if courier == 1 else (number % 10 == 0)
+        arrival = "2024-01-03" if late else "2024-01-02"
+        return order(courier * 1000 + number, "2024-01-01", "2024-01-02", arrival, emp_id=courier)
+
+    history = [delivered(number, courier) for courier in (1, 2) for number in range(200)]
+    new = [order(courier, "2024-07-01", "2024-07-02", emp_id=courier) for courier in (1, 2, 3)]
+    source = write_source(tmp_path, delivery_orders=history + new)
+    risk = dict(lateness.predict_late_delivery(spark, source).drop("is_late").collect())
+    assert risk == pytest.approx({1: 0.9, 2: 0.1, 3: 0.5}, abs=0.05)
+
+
 def test_offers_hit_more_often_than_best_sellers(spark, medium_source):
     earlier, later = purchases(medium_source)
     rows = offers.recommend_products(spark, medium_source).collect()
@@ -129,6 +143,23 @@ def test_the_forecast_covers_every_area_and_ignores_later_orders(request, spark,
         assert sum((row.actual_orders - row.forecast_orders) ** 2 for row in rows) < 0.95 * flat
 
 
+def test_a_steady_weekly_pattern_is_carried_forward(spark, tmp_path):
+    days = [demand.FORECAST_START + timedelta(offset) for offset in range(-140, 28)]
+    placed = [
+        (day, location)
+        for day in days
+        for location in (1, 1, None) * (5 if day.weekday() >= 5 else 2)
+    ]
+    source = write_source(
+        tmp_path,
+        locations=[{"location_id": 1, "area": "Центр"}],
+        delivery_orders=[order(n, str(day), location_id=to) for n, (day, to) in enumerate(placed)],
+    )
+    rows = demand.forecast_daily_orders(spark, source).collect()
+    assert len(rows) == 56
+    assert all(row.forecast_orders == pytest.approx(row.actual_orders, rel=0.06) for row in rows)
+
+
 @pytest.mark.parametrize("source", ["medium_source", "odd_source"])
 def test_segments_are_compact_and_customers_sit_in_the_nearest(request, spark, source):
     folder = request.getfixturevalue(source)
