@@ -82,11 +82,11 @@ class Migration:
         if self.store.notes.get("migration") == self.run_id:
             return self.store
         self.run_steps()
-        broken = ", ".join(self._broken_rules())
+        broken = self._broken_rules()
         if broken and strict:
-            raise IntegrityError(f"version 2 breaks its rules: {broken}")
+            raise IntegrityError(f"version 2 breaks its rules: {', '.join(broken)}")
         if broken:
-            log.warning("version 2 breaks some rules, see %s: %s", RULE_REPORT, broken)
+            log.warning("version 2 breaks %d of its rules; see %s", len(broken), RULE_REPORT)
         self.store.commit(self.progress.stored, migration=self.run_id)
         return self.store
 

@@ -10,6 +10,11 @@ def unique_name() -> str:
     return uuid4().hex[:16]
 
 
+def is_uri(name: str) -> bool:
+    """Whether a name is a full location, such as 'hdfs://host/data', rather than a relative one."""
+    return ":/" in name
+
+
 class Folder:
     """A folder addressed through Hadoop, so a local path, HDFS and an object store work alike."""
 
@@ -21,7 +26,7 @@ class Folder:
 
     def child(self, name: str) -> str:
         """The full path of an entry. A name that is a full URI already stays as it is."""
-        return name if ":/" in name else f"{self.path}/{name}"
+        return name if is_uri(name) else f"{self.path}/{name}"
 
     def exists(self, name: str) -> bool:
         """Whether the folder has the entry."""

@@ -19,7 +19,7 @@ from ordermill.errors import ConcurrentWriteError, MissingTableError
 from ordermill.operators.ranking import latest_per_key
 from ordermill.session import concurrently
 from ordermill.sources.catalog import Database
-from ordermill.sources.files import Folder, unique_name
+from ordermill.sources.files import Folder, is_uri, unique_name
 from ordermill.sources.scratch import scratch_path
 from ordermill.sources.tables import SourceFolder, Tables
 
@@ -28,7 +28,7 @@ RELEASE_LOG = "_releases"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows lie. Folders are relative to the store, unless they are borrowed.
+    """Where a table's rows lie. Folders are relative to the store; borrowed ones are URIs.
 
     In a table with a `key`, several folders may hold the same key; the row with the greatest
     value in the `version` column is the current one.
@@ -64,13 +64,8 @@ class TableStore(Tables):
         self._log = log
         self._lock = Lock()
         self.release = self._newest_release()
-        self.stored: dict[str, StoredTable] = {}
-        self.notes: dict = {}
+        self.stored, self.notes = self._read_release(self.release) if self.release else ({}, {})
         self._opened: dict[str, DataFrame] = {}
-        if self.release:
-            content = json.loads(self.folder.read_text(self._release_file(self.release)))
-            self.stored = {name: StoredTable(**table) for name, table in content["tables"].items()}
-            self.notes = content["notes"]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.stored:
@@ -169,6 +164,15 @@ class TableStore(Tables):
         self.commit({}, database=database, named_tables=named)
         return catalog
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier releases name, and that the store's owner may expire."""
+        earlier = set()
+        for release in range(1, self.release):
+            tables, _ = self._read_release(release)
+            earlier.update(*[table.folders for table in tables.values()])
+        unused = earlier.difference(*[table.folders for table in self.stored.values()])
+        return sorted(self.folder.child(folder) for folder in unused if not is_uri(folder))
+
     def _point(self, database: str, tables: Iterable[str]) -> Database:
         catalog = Database(self.spark, database, owner=self.folder.path)
         for name in tables:
@@ -180,6 +184,11 @@ class TableStore(Tables):
     def _release_file(self, release: int) -> str:
         return f"{self._log}/{release:010d}.json"
 
+    def _read_release(self, release: int) -> tuple[dict[str, StoredTable], dict]:
+        content = json.loads(self.folder.read_text(self._release_file(release)))
+        tables = {name: StoredTable(**table) for name, table in content["tables"].items()}
+        return tables, content["notes"]
+
     def _newest_release(self) -> int:
         """Releases are numbered without gaps, so a galloping search replaces a long listing."""
         newest, stride = 0, 1

@@ -67,6 +67,15 @@ def test_publishing_replaces_a_table_and_keeps_the_others(spark, tmp_path):
     assert values(reader["a"], "id") == [0, 1, 2]
 
 
+def test_replaced_folders_may_expire_but_borrowed_ones_never(spark, odd_source, tmp_path):
+    store = TableStore(spark, tmp_path).publish({"other": spark.range(1)})
+    store.borrow(open_tables(spark, odd_source), ["products"])
+    (replaced,) = store.publish({"products": spark.range(1)}).stored["products"].folders
+    assert store.superseded_folders() == []
+    store.publish({"products": spark.range(2)})
+    assert store.superseded_folders() == [store.folder.child(replaced)]
+
+
 def test_a_failed_write_publishes_none_of_its_tables(spark, tmp_path):
     store = TableStore(spark, tmp_path).publish({"a": spark.range(1), "b": spark.range(1)})
     with pytest.raises(Exception, match="is not true"):
