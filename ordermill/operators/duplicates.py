@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
+from ordermill.sources.scratch import materialize
 
 
 def find_repeats(rows: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
@@ -15,7 +16,8 @@ def find_repeats(rows: DataFrame, key: str, identity: Sequence[str]) -> DataFram
     digest of those is shuffled, and a group of copies is reduced to its first key, never paired.
     """
     content = F.to_json(F.array(*[F.col(column).cast("string") for column in identity]))
-    digests = rows.select(key, F.sha2(content, 256).alias("_digest"))
+    digest = F.unhex(F.sha2(content, 256)).alias("_digest")
+    digests = materialize(rows.select(key, digest), "digests")
     firsts = (
         digests.groupBy("_digest")
         .agg(F.min(key).alias("first_id"), F.count("*").alias("_copies"))

@@ -148,6 +148,8 @@ def frequent_baskets(
 
 def _lines_beside(db: Tables, is_anchor: Column, lines: DataFrame) -> DataFrame:
     """Those of the lines whose order holds an anchor. Semi-joins keep this linear."""
+    # Spark would infer this filter for one use only. With it, both uses share one shuffle.
+    lines = lines.where(F.col("product_id").isNotNull())
     anchors = model.categorized_products(db).where(is_anchor).select("product_id")
     anchored = model.with_products(db, lines, anchors, "semi").select("order_id").distinct()
     return lookup(lines, anchored, "order_id", "semi", skew_from=db["order_details"])

@@ -56,6 +56,13 @@ def test_ordered_results_do_not_pass_through_one_task(cluster, small_source, job
     assert "SinglePartition" not in physical_plan(job(cluster, small_source))
 
 
+def test_lines_that_are_used_twice_are_shuffled_once(cluster, small_source):
+    result = baskets.copurchased_in_season(cluster, small_source)
+    result.collect()
+    final_plan = physical_plan(result).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[order_id#\d+L,product_id", final_plan)) == 1
+
+
 def test_spark_can_split_the_hot_product_in_every_view(spark, small_source):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -1,4 +1,4 @@
-"""Updates, deletes, inserts, merges, normalisation and comparison."""
+"""Updates, deletes, inserts, merges, normalisation, duplicates and comparison."""
 
 from decimal import Decimal
 
@@ -11,7 +11,8 @@ from ordermill.errors import SchemaError
 from ordermill.operators import changes, normalize
 from ordermill.operators.compare import differences
 from ordermill.operators.constraints import ForeignKey
-from tests.support import bag, values
+from ordermill.operators.duplicates import find_repeats
+from tests.support import bag, largest_task_share, values
 
 
 def test_an_update_sees_old_values_and_returns_matched_rows_even_if_unchanged(spark):
@@ -115,6 +116,15 @@ def test_normalising_and_joining_back_restores_the_table(spark, texts):
     assert {key: name_of.get(code) for key, code in coded.collect()} == original
 
 
+def test_a_large_group_of_copies_is_traced_to_its_first_row_by_many_tasks(spread):
+    number = F.col("id")
+    text = F.when(number >= 3000, number.cast("string"))
+    rows = spread.range(0, 4000, numPartitions=16).select("id", text.alias("text"))
+    repeats = find_repeats(rows, "id", ["text"])
+    assert bag(repeats) == bag((key, 0) for key in range(1, 3000))
+    assert largest_task_share(repeats) < 0.6
+
+
 def test_differences_name_rows_and_cells(spark):
     schema = "id int, a string, b int"
     old = spark.createDataFrame([(1, None, None), (2, "x", 1), (3, None, None)], schema)
