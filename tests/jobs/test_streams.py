@@ -1,6 +1,7 @@
 """Streams reach the batch answer whatever the order of arrival, the batching and the stops."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 from random import Random
 
@@ -41,7 +42,9 @@ class Landing:
     def deliver(self, number: int, tables=None, modified: int | None = None) -> None:
         for table in tables or self.rows:
             path = self.folder / f"{table}.parquet" / f"{number}.parquet"
-            write_table(path, table, self.rows[table][number :: self.files])
+            hidden = path.with_name(f".{path.name}")
+            write_table(hidden, table, self.rows[table][number :: self.files])
+            hidden.rename(path)
             if modified:
                 os.utime(path, (modified, modified))
 
@@ -112,3 +115,22 @@ def test_lines_of_a_hot_order_wait_for_it_across_restarts(spark, tmp_path):
     for number in range(3):
         landing.deliver(number, tables=["delivery_orders"])
     assert bag(job(resized, landing.folder, target)) == landing.expected(job)
+
+
+def test_a_watching_stream_takes_up_files_until_it_is_stopped(spark, tmp_path):
+    job, session, target = jobs.stream_order_updates, spark.newSession(), tmp_path / "out"
+    landing = Landing(tmp_path / "in", STREAMED_TABLES[job], files=2)
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(job, session, landing.folder, target, pace=Pace(interval="1 second"))
+        while not (session.streams.active or watching.done()):
+            wait([watching], timeout=0.1)
+        (query,) = session.streams.active
+        try:
+            for number in range(2):
+                landing.deliver(number)
+                # A trigger that was already under way may have listed the folder too early.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert bag(watching.result()) == landing.expected(job)
