@@ -7,12 +7,17 @@ which shifts it around daylight-saving changes. The expressions here never do.
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MONTH_NAME_WIDTH = len("September")
 
 
+def current_day(spark: SparkSession) -> date:
+    """Today in the session's time zone, read once so that all steps of a job agree on it."""
+    return spark.sql("VALUES (current_date())").collect()[0][0]
+
+
 def midnight(day: date) -> Column:
     """The start of a day as a wall-clock literal."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")

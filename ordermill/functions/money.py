@@ -3,7 +3,7 @@
 from decimal import Decimal
 from typing import Literal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -24,20 +24,9 @@ def line_amount() -> Column:
     return F.col("price") * F.col("quantity")
 
 
-def in_cents(price: Column) -> Column:
-    """A price as a whole number of cents."""
-    return (price * 100).cast("long")
-
-
-def sum_of_lines(cents: Column) -> Column:
-    """Aggregate: the exact amount of lines that have a price in cents and a `quantity`.
-
-    Spark adds long integers much faster than wide decimals. Summing the upper and the lower six
-    digits of the price apart leaves room for nine trillion units per group at any price.
-    """
-    upper, lower = int_div(cents, F.lit(10**6)), cents % 10**6
-    quantity = F.col("quantity")
-    return F.sum(upper * quantity) * exact(10**4) + F.sum(lower * quantity) * exact(CENT)
+def sum_of_lines(price: Column | str = "price") -> Column:
+    """Aggregate: the exact amount of lines that have a price and a `quantity`."""
+    return F.sum(F.col("quantity") * (F.col(price) if isinstance(price, str) else price))
 
 
 def as_total(amount: Column | str) -> Column:
@@ -60,6 +49,14 @@ def mean_amount(amount: Column | str) -> Column:
     return as_total(F.try_divide(thousandths - F.try_mod(thousandths, values), values * 1000))
 
 
+def above_mean(amount: str, among: DataFrame) -> Column:
+    """Whether an amount is above its mean over some rows. Nothing is divided or rounded."""
+    both = F.struct(F.sum(amount).alias("sum"), F.count(amount).alias("count"))
+    figures = among.agg(both).scalar()
+    cents = (F.col(amount) * 100).cast("decimal(38,0)")
+    return cents * figures["count"] > (figures["sum"] * 100).cast("decimal(38,0)")
+
+
 def whole_units(amount: Column, rounding: Rounding = "nearest") -> Column:
     """An amount without cents: rounded, or with the fraction dropped."""
     if rounding == "nearest":

@@ -25,3 +25,10 @@ def full_name(last_name_first: bool = False) -> Column:
     """A person's three names joined by spaces; null if any is missing, never a partial name."""
     first, second = ("last_name", "name") if last_name_first else ("name", "last_name")
     return F.concat(first, F.lit(" "), second, F.lit(" "), "patronymic")
+
+
+def text_order(number: Column) -> Column:
+    """A decimal that sorts as a 64-bit number's text does. Unlike text, it has a fixed width."""
+    digits = F.ltrim(number.cast("string"), F.lit("-"))
+    sign, length = F.when(number < 0, "0").otherwise("1"), F.length(digits).cast("string")
+    return F.concat(sign, F.rpad(digits, 19, "0"), F.lpad(length, 2, "0")).cast("decimal(22,0)")

@@ -3,14 +3,17 @@
 from collections.abc import Iterable
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.errors import AmbiguousMatchError
-from ordermill.operators.skew import fits_broadcast, hot_keys, shuffle_tasks
+from ordermill.operators.skew import fits_broadcast, hot_keys, is_null_hot, shuffle_tasks
 
 JoinType = Literal["inner", "left", "semi", "anti"]
 
+# Salts reach tasks by hash, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 4
+
 
 def lookup(
     rows: DataFrame,
@@ -19,30 +22,36 @@ def lookup(
     how: JoinType = "inner",
     *,
     skew_from: DataFrame | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join many rows to their parents, with the same result as `rows.join(parents, key, how)`.
 
-    If either side is under the broadcast threshold, Spark is left to it. Otherwise both sides have
-    to be shuffled, and the hot keys are salted. They are sampled from `rows`; where those are
-    costly to compute or a stream, name a table with the same keys in `skew_from`.
+    It is just that join, with all that Spark's optimiser does for one, unless both sides are over
+    the broadcast threshold and a key is hot. Hot keys are sampled from `rows`; where those are
+    costly to compute, name a table with the same keys in `skew_from`. If the rows have a column
+    that hardly repeats, name it in `spread_by`, and later filters reach the scans even then.
     """
     if fits_broadcast(parents) or fits_broadcast(rows):
         return rows.join(parents, key, how)
-    hot = hot_keys(rows if skew_from is None else skew_from, key)
-    return salted_join(rows, parents, key, how, hot=hot, salts=shuffle_tasks(rows.sparkSession))
+    sampled = rows if skew_from is None else skew_from
+    hot = hot_keys(sampled, key)
+    if hot or (how in ("left", "anti") and is_null_hot(sampled, key)):
+        return _salted_join(rows, parents, key, how, hot, spread_by)
+    return rows.join(parents, key, how)
 
 
-def salted_join(
-    rows: DataFrame, parents: DataFrame, key: str, how: JoinType, *, hot: list, salts: int
+def _salted_join(
+    rows: DataFrame, parents: DataFrame, key: str, how: JoinType, hot: list, spread_by: str | None
 ) -> DataFrame:
-    """Join with the rows of each hot key split `salts` ways, and its parent copied to each part.
+    """Join with the rows of each hot key split over all tasks, and its parent copied to each.
 
-    Rows with a null key are split too, and need no copies. The salt comes from the number of the
-    input partition. That parts even identical rows, and unlike a random number it is the same
-    when a lost task runs again.
+    Rows with a null key are split too, and need no copies. Without `spread_by`, the salt comes from
+    the number of the input partition. That parts even identical rows, and unlike a random number it
+    is the same when a lost task runs again; but Spark moves no filter past it.
     """
-    is_hot = F.col(key).isin(hot)
-    row_salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
+    is_hot, salts = F.col(key).isin(hot), SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
+    spread = F.hash(spread_by) if spread_by else F.spark_partition_id()
+    row_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(spread, F.lit(salts))).otherwise(0)
     parent_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return (
         rows.withColumn("_salt", row_salt)
@@ -67,12 +76,32 @@ def split_join(rows: DataFrame, parents: DataFrame, key: str, how: JoinType) ->
 def narrowed_to(parents: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Cut a large table down to the parents of a few rows, so that a join need not shuffle it all.
 
-    It is returned whole if it is small itself, or if the rows' keys are too many to broadcast.
+    The range of the rows' keys lets the scan skip files, and the keys themselves sift the rest
+    unless they are too many to broadcast. A table that is small itself is returned whole.
     """
-    keys = rows.select(key)
-    if fits_broadcast(parents.select(key)) or not fits_broadcast(keys):
+    if fits_broadcast(parents):
         return parents
-    return parents.join(keys, key, "semi")
+    keys, in_range = rows.select(key), parents.where(in_range_of(rows, key))
+    return in_range.join(keys, key, "semi") if fits_broadcast(keys) else in_range
+
+
+def in_range_of(rows: DataFrame, key: str) -> Column:
+    """A test, made of constants that a scan can use, for lying between the rows' extreme keys."""
+    ends = rows.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    return F.col(key).between(*[F.lit(end).cast(rows.schema[key].dataType) for end in ends])
+
+
+def groups_holding(rows: DataFrame, key: str, wanted: Column, skew_from: DataFrame) -> DataFrame:
+    """All rows of those non-null keys that have a wanted row.
+
+    A window does that in the partitions that an earlier join on the key left. As it would bring a
+    hot key's rows into one task, a table with such a key gets a join instead.
+    """
+    rows = rows.where(F.col(key).isNotNull())
+    if fits_broadcast(skew_from) or not hot_keys(skew_from, key):
+        holds = F.bool_or(wanted).over(Window.partitionBy(key))
+        return rows.withColumn("_holds", holds).where("_holds").drop("_holds")
+    return lookup(rows, rows.where(wanted).select(key).distinct(), key, "semi", skew_from=skew_from)
 
 
 def lookup_value(

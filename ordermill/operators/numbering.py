@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.skew import fits_broadcast
 from ordermill.sources.scratch import materialize
 
 # `monotonically_increasing_id` keeps the position within a partition in its lower 33 bits.
@@ -21,13 +22,16 @@ def number_rows(
     The rows are sorted into ranges and counted off within each; a row's id is its position plus
     the sizes of the ranges before. Only those sizes, one per shuffle task, are collected. The
     sorted rows are written once, which fixes the sampled range boundaries for both uses and
-    against the loss of executors.
+    against the loss of executors. A table within the broadcast threshold is one range.
 
     Ties are broken by input partition, so a large group of copies spans several ranges. If
     `order_by` decides between all rows that differ, every run gives the same result.
     """
     ordering = [F.asc_nulls_last(column) for column in order_by]
     position = F.monotonically_increasing_id().bitwiseAND((1 << POSITION_BITS) - 1)
+    if fits_broadcast(rows):
+        in_one_range = rows.coalesce(1).sortWithinPartitions(*ordering)
+        return materialize(in_one_range.select((position + start).alias(id_column), "*"), "numbers")
     ranged = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
         .orderBy(*ordering, "_origin")

@@ -13,6 +13,7 @@ SAMPLE_SEED = 7
 SAMPLED_ROWS_PER_TASK = 200
 MAX_HOT_KEYS = 1000
 
+_counted: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _sampled: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
 
 
@@ -24,15 +25,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    if rows.isStreaming:
-        return False
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def sample_of(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
     """A uniform sample of about `size` rows, and the number of rows to expect in it."""
-    total = rows.count()
+    if rows not in _counted:
+        _counted[rows] = rows.count()
+    total = _counted[rows]
     if total <= size:
         return rows, total
     return rows.sample(size / total, SAMPLE_SEED), size
@@ -44,6 +45,15 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     A DataFrame is sampled once per key, however many joins ask. Beyond the `MAX_HOT_KEYS` hottest,
     a key has under a thousandth of the rows and is left to Spark's adaptive skew join.
     """
+    return [value for value in _hot_values(rows, key) if value is not None]
+
+
+def is_null_hot(rows: DataFrame, key: str) -> bool:
+    """Whether null is as frequent as a hot key."""
+    return None in _hot_values(rows, key)
+
+
+def _hot_values(rows: DataFrame, key: str) -> list:
     known = _sampled.setdefault(rows, {})
     if key not in known:
         known[key] = _sample_hot_keys(rows, key)
@@ -53,6 +63,6 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 def _sample_hot_keys(rows: DataFrame, key: str) -> list:
     tasks = shuffle_tasks(rows.sparkSession)
     sample, size = sample_of(rows.select(key), tasks * SAMPLED_ROWS_PER_TASK)
-    counts = sample.dropna().groupBy(key).agg(F.count("*").alias("_rows"))
+    counts = sample.groupBy(key).agg(F.count("*").alias("_rows"))
     hot = counts.where(F.col("_rows") > max(1, size / tasks / 2))
     return [row[key] for row in hot.orderBy(F.desc("_rows"), key).take(MAX_HOT_KEYS)]

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import domain
-from ordermill.functions.dates import in_month_of, in_months
-from ordermill.functions.money import as_total, in_cents, or_zero, sum_of_lines
+from ordermill.functions.dates import current_day, in_month_of, in_months
+from ordermill.functions.money import as_total, or_zero, sum_of_lines
 from ordermill.functions.orders import is_flagged, is_hot_or_vegan
-from ordermill.functions.text import mentions
+from ordermill.functions.text import mentions, text_order
 from ordermill.operators.itemsets import frequent_pairs, frequent_sets
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import groups_holding
 from ordermill.plans import model
 from ordermill.sources import Source, Tables, open_tables
 from ordermill.sources.scratch import materialize
@@ -28,7 +28,7 @@ def copurchased_this_month(
     spark: SparkSession,
     source: Source,
     *,
-    today: date = domain.SNAPSHOT_DATE,
+    today: date | None = None,
     category: str = domain.PIZZA,
     include_anchors: bool = True,
 ) -> DataFrame:
@@ -38,9 +38,10 @@ def copurchased_this_month(
     """
     db = open_tables(spark, source)
     is_anchor = model.in_category_mentioning(db, category) & is_hot_or_vegan()
-    orders = db["delivery_orders"].where(in_month_of(F.col("order_date"), today))
-    products = _products_beside(db, is_anchor, model.lines_of_period(db, orders), include_anchors)
-    return products.select("product_name", "category_name")
+    this_month = in_month_of(F.col("order_date"), today or current_day(spark))
+    orders = db["delivery_orders"].where(this_month)
+    lines = _lines_beside(db, is_anchor, model.lines_around(db, orders), orders, include_anchors)
+    return _products_on(db, lines).select("product_name", "category_name")
 
 
 def copurchased_in_season(
@@ -58,9 +59,9 @@ def copurchased_in_season(
     """
     db = open_tables(spark, source)
     is_anchor = mentions("category_name", category) & is_hot_or_vegan()
-    lines = model.lines_of(db, db["delivery_orders"].where(in_months(date_column, months)))
-    products = _products_beside(db, is_anchor, lines, include_anchors)
-    return products.select("category_name", "product_name").distinct()
+    orders = db["delivery_orders"].where(in_months(date_column, months))
+    lines = _lines_beside(db, is_anchor, db["order_details"], orders, include_anchors)
+    return _products_on(db, lines).select("category_name", "product_name").distinct()
 
 
 def copurchased_without_anchors(
@@ -73,14 +74,15 @@ def copurchased_without_anchors(
     """In how many of a season's orders each other product went with a hot or vegan pizza."""
     db = open_tables(spark, source)
     is_anchor = mentions("category_name", category) & is_hot_or_vegan()
-    lines = model.lines_of(db, db["delivery_orders"].where(in_months("order_date", months)))
+    orders = db["delivery_orders"].where(in_months("order_date", months))
     counts = (
-        _lines_beside(db, is_anchor, lines)
+        _lines_beside(db, is_anchor, db["order_details"], orders, anchors_too=False)
+        .distinct()
         .groupBy("product_id")
-        .agg(F.count_distinct("order_id").alias("order_count"))
+        .agg(F.count("*").alias("order_count"))
     )
-    others = model.categorized_products(db).where(~is_anchor.eqNullSafe(True))
-    return others.select("product_id", "product_name", "category_name").join(counts, "product_id")
+    products = model.categorized_products(db)
+    return products.select("product_id", "product_name", "category_name").join(counts, "product_id")
 
 
 def addon_spend(
@@ -95,7 +97,7 @@ def addon_spend(
     That rule gives 0 unless the order's greatest product id, compared as text, is a drink, and
     otherwise counts the drinks once per hot-pizza line. `addon_spend_exact` gives the real spend.
     """
-    ends_in_addon = F.max_by("is_addon", F.col("product_id").cast("string"))
+    ends_in_addon = F.max_by("is_addon", "text_order")
     orders = _addon_orders(open_tables(spark, source), anchor, addon, ends_in_addon.alias("counts"))
     cost = F.when(F.col("counts"), F.col("spend") * F.col("anchor_lines")).otherwise(0)
     return orders.select(as_total(cost).alias("drinks_cost"))
@@ -146,21 +148,22 @@ def frequent_baskets(
     )
 
 
-def _lines_beside(db: Tables, is_anchor: Column, lines: DataFrame) -> DataFrame:
-    """Those of the lines whose order holds an anchor. Semi-joins keep this linear."""
-    # Spark would infer this filter for one use only. With it, both uses share one shuffle.
-    lines = lines.where(F.col("product_id").isNotNull())
-    anchors = model.categorized_products(db).where(is_anchor).select("product_id")
-    anchored = model.with_products(db, lines, anchors, "semi").select("order_id").distinct()
-    return lookup(lines, anchored, "order_id", "semi", skew_from=db["order_details"])
+def _lines_beside(
+    db: Tables, is_anchor: Column, lines: DataFrame, orders: DataFrame, anchors_too: bool
+) -> DataFrame:
+    """Order and product of the lines of those orders that hold an anchor.
+
+    Anchors are marked first, so that one shuffle by order serves both the join and the test.
+    """
+    anchors = model.categorized_products(db).where(is_anchor)
+    marks = anchors.select("product_id", F.lit(True).alias("is_anchor"))
+    marked = model.lines_of(db, orders, model.with_products(db, lines, marks, "left"))
+    beside = groups_holding(marked, "order_id", F.col("is_anchor"), db["order_details"])
+    return beside.where(F.lit(anchors_too) | F.isnull("is_anchor")).select("order_id", "product_id")
 
 
-def _products_beside(
-    db: Tables, is_anchor: Column, lines: DataFrame, anchors_too: bool
-) -> DataFrame:
-    bought = _lines_beside(db, is_anchor, lines).select("product_id").distinct()
-    products = model.categorized_products(db).join(bought, "product_id")
-    return products if anchors_too else products.where(~is_anchor.eqNullSafe(True))
+def _products_on(db: Tables, lines: DataFrame) -> DataFrame:
+    return model.categorized_products(db).join(lines.select("product_id").distinct(), "product_id")
 
 
 def _addon_orders(db: Tables, anchor: str, addon: str, *more: Column) -> DataFrame:
@@ -168,7 +171,7 @@ def _addon_orders(db: Tables, anchor: str, addon: str, *more: Column) -> DataFra
     products = model.categorized_products(db, "left").select(
         "product_id",
         "price",
-        in_cents(F.col("price")).alias("cents"),
+        text_order(F.col("product_id")).alias("text_order"),
         (mentions("category_name", anchor) & is_flagged("hot")).alias("is_anchor"),
         mentions("category_name", addon).alias("is_addon"),
     )
@@ -178,7 +181,7 @@ def _addon_orders(db: Tables, anchor: str, addon: str, *more: Column) -> DataFra
         .groupBy("order_id")
         .agg(
             F.count_if("is_anchor").alias("anchor_lines"),
-            sum_of_lines(F.when(F.col("is_addon"), F.col("cents"))).alias("spend"),
+            sum_of_lines(F.when(F.col("is_addon"), F.col("price"))).alias("spend"),
             *more,
         )
         .where(F.col("anchor_lines") > 0)

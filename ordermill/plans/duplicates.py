@@ -10,6 +10,7 @@ from ordermill.operators.duplicates import find_repeats, redirect
 from ordermill.operators.joins import with_child_count
 from ordermill.plans import model, rules
 from ordermill.sources import Source, Tables, Target, open_store, open_tables
+from ordermill.sources.scratch import materialize
 from ordermill.sources.store import TableStore
 
 
@@ -44,7 +45,9 @@ def find_double_orders(spark: SparkSession, source: Source) -> DataFrame:
     """
     db, identity = open_tables(spark, source), ["cust_id", "location_id", "order_date"]
     doubles = find_repeats(db["delivery_orders"].dropna(subset=identity), "order_id", identity)
-    return doubles.join(model.order_sums(db, how="left"), "order_id", "left").select(
+    doubles = materialize(doubles, "double-orders")
+    sums = model.order_sums(db, model.lines_of(db, doubles), how="left")
+    return doubles.join(sums, "order_id", "left").select(
         "order_id",
         "first_id",
         or_zero("line_count").alias("line_count"),

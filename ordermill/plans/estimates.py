@@ -1,6 +1,6 @@
 """Estimates from sketches of a fixed size, where exact answers would shuffle or sort every row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import period_label, seconds_between
@@ -64,5 +64,6 @@ def approx_best_sellers(spark: SparkSession, source: Source, *, percent: int = 1
         F.count("*").alias("approx_lines")
     )
     best = F.col("approx_lines") * 100 >= F.col("total_lines") * percent
-    total = counts.agg(F.sum("approx_lines")).scalar()
+    # This window holds the candidates and one row for all other products.
+    total = F.sum("approx_lines").over(Window.partitionBy())
     return counts.withColumn("total_lines", total).where(best & product.isNotNull())

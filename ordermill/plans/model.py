@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
-from ordermill.functions.money import in_cents, line_amount, sum_of_lines
+from ordermill.functions.money import line_amount, sum_of_lines
 from ordermill.functions.text import full_name, mentions
-from ordermill.operators.joins import JoinType, lookup, single_value, split_join
+from ordermill.operators.joins import JoinType, in_range_of, lookup, single_value, split_join
 from ordermill.operators.skew import fits_broadcast
 from ordermill.sources import Tables
 
@@ -30,22 +31,31 @@ def products_of_categories(db: Tables, term: str) -> DataFrame:
 
 def categorized_products(db: Tables, how: JoinType = "inner") -> DataFrame:
     """Products with their `category_name`."""
-    return lookup(db["products"], db["categories"], "category_id", how)
+    return with_category(db, db["products"], how)
 
 
-def lines_of(db: Tables, orders: DataFrame) -> DataFrame:
-    """The lines of some orders."""
-    return lookup(db["order_details"], orders.select("order_id"), "order_id", "semi")
+def with_category(db: Tables, rows: DataFrame, how: JoinType = "inner") -> DataFrame:
+    """Rows that have a product's `category_id`, with the `category_name`."""
+    return lookup(rows, db["categories"], "category_id", how, skew_from=db["products"])
 
 
-def lines_of_period(db: Tables, orders: DataFrame) -> DataFrame:
-    """The lines of orders from one stretch of time.
+def lines_of(db: Tables, orders: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Of all or some lines, those of some orders.
 
-    Ids rise roughly with time, so a filter on their range lets the scan skip most of the history.
+    Done last, this leaves the lines partitioned for an aggregate by order. Where the orders are
+    few, Spark also sends a filter of their ids ahead to the scan.
     """
-    lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
-    in_range = db["order_details"].where(F.col("order_id").between(F.lit(lowest), F.lit(highest)))
-    return lookup(in_range, orders.select("order_id"), "order_id", "semi")
+    stored = db["order_details"]
+    lines = stored if lines is None else lines
+    return lookup(lines, orders.select("order_id"), "order_id", "semi", skew_from=stored)
+
+
+def lines_around(db: Tables, orders: DataFrame) -> DataFrame:
+    """The lines in the id range of some orders.
+
+    Ids rise roughly with time, so for one stretch of it the scan skips most of the history.
+    """
+    return db["order_details"].where(in_range_of(orders, "order_id"))
 
 
 def with_products(
@@ -53,12 +63,10 @@ def with_products(
 ) -> DataFrame:
     """Join lines to a table that has at most one row per product.
 
-    Spark sizes products that were joined to their categories as a cross product, so it is the
-    stored products that are held against the broadcast threshold. Beyond it, the few products of
-    the common menu are on about half of all lines, and those lines are spared the shuffle.
+    Beyond the broadcast threshold, the few products of the common menu are on about half of all
+    lines, and those lines are spared the shuffle.
     """
-    stored = db["products"].select(*(set(products.columns) & set(db["products"].columns)))
-    if fits_broadcast(stored):
+    if fits_broadcast(products) or _fits_as_stored(products, db["products"]):
         return lines.join(F.broadcast(products), "product_id", how)
     if lines is db["order_details"]:
         return split_join(lines, products, "product_id", how)
@@ -71,9 +79,8 @@ def lines_of_known_products(db: Tables) -> DataFrame:
 
 
 def priced(db: Tables, lines: DataFrame, *columns: str, how: JoinType = "inner") -> DataFrame:
-    """Lines with their `amount` and their product's `price`, also in `cents`, and other columns."""
-    cents = in_cents(F.col("price")).alias("cents")
-    products = db["products"].select("product_id", "price", cents, *columns)
+    """Lines with their `amount`, their product's `price` and other columns of it."""
+    products = db["products"].select("product_id", "price", *columns)
     return with_products(db, lines, products, how).withColumn("amount", line_amount())
 
 
@@ -87,7 +94,7 @@ def order_sums(db: Tables, lines: DataFrame | None = None, how: JoinType = "inne
     return (
         priced(db, lines, how=how)
         .groupBy("order_id")
-        .agg(F.count("*").alias("line_count"), sum_of_lines(F.col("cents")).alias("order_total"))
+        .agg(F.count("*").alias("line_count"), sum_of_lines().alias("order_total"))
     )
 
 
@@ -104,23 +111,43 @@ def named_locations(db: Tables) -> DataFrame:
 def with_area(db: Tables, orders: DataFrame, how: JoinType = "inner") -> DataFrame:
     """Orders with the `area` that they go to."""
     areas = named_locations(db).select("location_id", "area")
-    return lookup(orders, areas, "location_id", how, skew_from=db["delivery_orders"])
+    return _join_orders(db, orders, areas, "location_id", how)
 
 
 def with_customer(db: Tables, orders: DataFrame, name: str, how: JoinType = "inner") -> DataFrame:
     """Orders with their customer's full name."""
     customers = db["customers"].select("cust_id", full_name().alias(name))
-    return lookup(orders, customers, "cust_id", how, skew_from=db["delivery_orders"])
+    return _join_orders(db, orders, customers, "cust_id", how)
 
 
 def of_known_customers(db: Tables, orders: DataFrame) -> DataFrame:
     """The orders whose customer exists."""
     customers = db["customers"].select("cust_id")
-    return lookup(orders, customers, "cust_id", "semi", skew_from=db["delivery_orders"])
+    return _join_orders(db, orders, customers, "cust_id", "semi")
 
 
 def with_courier(
     db: Tables, orders: DataFrame, staff: DataFrame, how: JoinType = "inner"
 ) -> DataFrame:
     """Join orders to rows that are keyed by employee."""
-    return lookup(orders, staff, "emp_id", how, skew_from=db["delivery_orders"])
+    return _join_orders(db, orders, staff, "emp_id", how)
+
+
+def _join_orders(
+    db: Tables, orders: DataFrame, parents: DataFrame, key: str, how: JoinType
+) -> DataFrame:
+    spread_by = "order_id" if "order_id" in orders.columns else None
+    return lookup(orders, parents, key, how, skew_from=db["delivery_orders"], spread_by=spread_by)
+
+
+def _fits_as_stored(products: DataFrame, stored: DataFrame) -> bool:
+    """Whether derived products fit a broadcast at the stored ones' number of rows.
+
+    Spark sizes products that were joined to their categories as a cross product. Added numbers and
+    flags have a known width and can be measured this way instead; added text cannot.
+    """
+    added = [field for field in products.schema if field.name not in stored.columns]
+    if not all(isinstance(field.dataType, NumericType | BooleanType) for field in added):
+        return False
+    stand_ins = {field.name: F.lit(None).cast(field.dataType) for field in added}
+    return fits_broadcast(stored.withColumns(stand_ins).select(*products.columns))

@@ -13,14 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill import domain
 from ordermill.functions.dates import in_months, month_name, year_and_month
-from ordermill.functions.money import (
-    as_total,
-    exact,
-    in_cents,
-    or_zero,
-    sum_of_lines,
-    whole_percent,
-)
+from ordermill.functions.money import as_total, exact, or_zero, sum_of_lines, whole_percent
 from ordermill.functions.orders import earned, has_state, is_late, state_mentions
 from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import top_places, top_with_ties
@@ -99,19 +92,19 @@ def monthly_summary_by_year(
         "total_orders",
         whole_percent(F.col("finished_orders"), total).alias("finished_pct"),
         whole_percent(F.col("cancelled_orders"), total).alias("cancelled_pct"),
-        "revenue",
+        as_total("exact_revenue").alias("revenue"),
     )
 
 
 def summarize_orders(periods: GroupedData, late_factor: Decimal = domain.LATE_FACTOR) -> DataFrame:
-    """Counts and revenue of grouped orders that carry an `order_total`, in a batch or a stream."""
+    """Counts and unrounded revenue of grouped orders that carry an `order_total`."""
     finished = has_state(domain.FINISHED, ignore_case=True)
     income = F.when(finished, earned(F.col("order_total"), is_late(), late_factor))
     return periods.agg(
         F.count("*").alias("total_orders"),
         F.count_if(finished).alias("finished_orders"),
         F.count_if(has_state(domain.CANCELLED, ignore_case=True)).alias("cancelled_orders"),
-        as_total(or_zero(F.sum(income))).alias("revenue"),
+        or_zero(F.sum(income)).alias("exact_revenue"),
     )
 
 
@@ -208,14 +201,12 @@ def area_category_revenue(
     the subtotals add up the cells, where distinct counts would copy every line once per level.
     """
     db = open_tables(spark, source)
-    products = model.categorized_products(db, "left").dropna(subset="price")
-    prices = products.select("product_id", "category_name", in_cents(F.col("price")).alias("cents"))
+    sold = model.priced(db, db["order_details"], "category_id").dropna(subset=["price", "quantity"])
     by_name = Window.partitionBy("order_id").orderBy("category_name")
     parts = (
-        model.with_products(db, db["order_details"], prices)
-        .dropna(subset="quantity")
+        model.with_category(db, sold, "left")
         .groupBy("order_id", "category_name")
-        .agg(sum_of_lines(F.col("cents")).alias("amount"))
+        .agg(sum_of_lines().alias("amount"))
         .withColumn("is_first", F.row_number().over(by_name) == 1)
     )
     finished = db["delivery_orders"].where(has_state(domain.FINISHED) & is_late().isNotNull())
@@ -253,14 +244,14 @@ def reprice_revenue_impact(
     db = open_tables(spark, source)
     affected, raised = price_rise(db, category, factor)
     old = F.col("price")
-    cents = {"before": in_cents(old), "after": in_cents(F.when(affected, raised).otherwise(old))}
-    prices = db["products"].dropna(subset="price").withColumns(cents)
-    prices = prices.select("product_id", "price", *cents)
+    versions = {"before": old, "after": F.when(affected, raised).otherwise(old)}
+    prices = db["products"].dropna(subset="price").withColumns(versions)
+    prices = prices.select("product_id", *versions)
     sums = (
         model.with_products(db, db["order_details"], prices)
         .dropna(subset="quantity")
         .groupBy("order_id")
-        .agg(*[sum_of_lines(F.col(version)).alias(version) for version in cents])
+        .agg(*[sum_of_lines(version).alias(version) for version in versions])
     )
     finished = db["delivery_orders"].where(has_state(domain.FINISHED)).dropna(subset="order_date")
     return (
@@ -284,16 +275,21 @@ def _by_month(orders: DataFrame, figures: dict[str, Column], by_year: bool) -> D
 
 
 def _large_orders(db: Tables, months: Sequence[int], threshold: Decimal, time: str) -> DataFrame:
-    """All figures of a season's large orders. Spark skips those that the caller leaves unused."""
-    lines = model.lines_of(db, db["delivery_orders"].where(in_months(time, months)))
+    """All figures of a season's large orders. Spark skips those that the caller leaves unused.
+
+    The join with the orders comes last, so that its one shuffle by order serves all aggregates.
+    """
+    orders = db["delivery_orders"].where(in_months(time, months))
     return (
-        model.priced(db, lines, "category_id")
+        model.lines_of(db, orders, model.priced(db, db["order_details"], "category_id"))
+        .groupBy("order_id", "product_id", "category_id")
+        .agg(sum_of_lines().alias("amount"), F.sum("quantity").alias("units"))
         .groupBy("order_id")
         .agg(
-            as_total(sum_of_lines(F.col("cents"))).alias("order_total"),
-            F.count_distinct("product_id").alias("distinct_products"),
+            as_total(F.sum("amount")).alias("order_total"),
+            F.count("*").alias("distinct_products"),
             F.count_distinct("category_id").alias("distinct_categories"),
-            F.sum("quantity").alias("total_quantity"),
+            F.sum("units").alias("total_quantity"),
         )
         .where(F.col("order_total") > exact(threshold))
     )

@@ -1,12 +1,25 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill import snapshot
 from ordermill.operators.skew import hot_keys
-from ordermill.plans import baskets, customers, deliveries, menu, sales, updates, views
+from ordermill.plans import (
+    baskets,
+    customers,
+    deliveries,
+    duplicates,
+    estimates,
+    menu,
+    model,
+    sales,
+    updates,
+    views,
+)
 from ordermill.sources import open_store, open_tables
 from tests.support import physical_plan
 
@@ -56,11 +69,70 @@ def test_ordered_results_do_not_pass_through_one_task(cluster, small_source, job
     assert "SinglePartition" not in physical_plan(job(cluster, small_source))
 
 
-def test_lines_that_are_used_twice_are_shuffled_once(cluster, small_source):
-    result = baskets.copurchased_in_season(cluster, small_source)
-    result.collect()
-    final_plan = physical_plan(result).partition("== Initial Plan ==")[0]
-    assert len(re.findall(r"FileScan parquet \[order_id#\d+L,product_id", final_plan)) == 1
+def line_shuffles(plan: str) -> list[str]:
+    """The keys of the shuffles that have order lines below them and no aggregate."""
+    keys, rows = [], plan.splitlines()
+    for number, row in enumerate(rows):
+        if shuffle := re.search(r"Exchange hashpartitioning\((\w+)", row):
+            inside = takewhile(lambda text: "-" not in text[: shuffle.start()], rows[number + 1 :])
+            subtree = "\n".join(inside)
+            if re.search(r"FileScan parquet \[order_id#\d+L,product_id", subtree):
+                keys += [shuffle[1]] * ("Aggregate" not in subtree)
+    return keys
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        sales.large_orders,
+        sales.large_orders_by_category,
+        sales.large_orders_placed,
+        baskets.copurchased_in_season,
+        baskets.copurchased_without_anchors,
+        snapshot.copurchased_this_month,
+    ],
+)
+def test_lines_are_shuffled_once_by_product_and_once_by_order(cluster, small_source, job):
+    plan = physical_plan(job(cluster, small_source))
+    assert line_shuffles(plan) == ["order_id", "product_id"]
+    assert len(re.findall(r"hashpartitioning\(order_id", plan)) == 2 and "Expand" not in plan
+
+
+def test_a_later_filter_reaches_the_scans_despite_a_hot_customer(cluster, small_source):
+    plan = physical_plan(deliveries.delivery_report(cluster, small_source).where("order_id = 77"))
+    scans = re.findall(r"FileScan parquet \[order_id.*", plan)
+    assert "_salt" in plan and all(re.search(r"order_id#\d+L = 77", scan) for scan in scans)
+
+
+def test_without_a_hot_key_a_runtime_filter_prunes_the_lines(cluster, small_source):
+    session = cluster.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", 0)
+    db = open_tables(session, small_source)
+    cancelled = model.lines_of(db, db["delivery_orders"].where("order_state = 'CANCEL'"))
+    assert "_salt" not in physical_plan(cancelled)
+    for rows in (cancelled, customers.customers_by_area_season(session, db)):
+        assert re.search(r"might_contain\(.*xxhash64\(order_id", physical_plan(rows))
+
+
+def test_the_large_order_view_filters_before_it_sums(cluster, small_source):
+    plan = physical_plan(views.view_large_orders(cluster, small_source))
+    assert plan.rindex("HashAggregate") < plan.index("LeftSemi") < plan.index("month(")
+
+
+def test_needless_sorts_sums_and_scans_are_avoided(cluster, small_source):
+    assert "SortAggregate" not in physical_plan(baskets.addon_spend(cluster, small_source))
+    doubles = physical_plan(duplicates.find_double_orders(cluster, small_source))
+    assert doubles.rindex("HashAggregate") < doubles.index("LeftSemi")
+    assert physical_plan(estimates.approx_best_sellers(cluster, small_source)).count("Scan") == 1
+
+
+def test_products_are_not_broadcast_with_text_of_unknown_size(spark, small_source):
+    db = open_tables(spark, small_source)
+    long_names = spark.range(10**7).select(F.col("id").alias("category_id"), F.hex("id").alias("x"))
+    named = db["products"].join(long_names, "category_id")
+    joined = model.with_products(db, db["order_details"], named)
+    assert "ResolvedHint" not in joined._jdf.queryExecution().analyzed().toString()
 
 
 def test_spark_can_split_the_hot_product_in_every_view(spark, small_source):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.errors import AmbiguousMatchError
 from ordermill.operators.joins import (
     flag_matches,
+    groups_holding,
     lookup,
     lookup_value,
     narrowed_to,
@@ -33,7 +34,8 @@ def parents(session):
 def test_neither_salting_nor_splitting_changes_a_row(spread, how, hot):
     rows, table = skewed(spread, hot), parents(spread)
     salted, plain = lookup(rows, table, "key", how), rows.join(table, "key", how)
-    assert "_salt" in physical_plan(salted)
+    drops_nulls = how in ("inner", "semi")
+    assert ("_salt" in physical_plan(salted)) == (hot is not None or not drops_nulls)
     assert salted.columns == plain.columns
     assert bag(salted) == bag(plain) == bag(split_join(rows, table, "key", how))
 
@@ -56,7 +58,23 @@ def test_a_few_rows_narrow_a_large_table_without_shuffling_it(spark):
     narrowed = narrowed_to(large, spark.range(-1, 2), "id")
     assert "hashpartitioning" not in physical_plan(narrowed)
     assert bag(narrowed) == bag([(0,), (1,)])
-    assert narrowed_to(large, large, "id") is large
+    assert "Join" not in physical_plan(narrowed_to(large, large, "id"))
+
+
+def test_a_hot_key_can_be_spread_by_a_column(spread):
+    rows = spread.range(0, 8000, numPartitions=1).withColumn("key", F.expr("id % 2 * id"))
+    joined = lookup(rows, parents(spread), "key", "left", spread_by="id")
+    assert bag(joined) == bag(rows.join(parents(spread), "key", "left"))
+    assert largest_task_share(joined) < 0.2
+
+
+@pytest.mark.parametrize("hot", [7, None], ids=["by join", "by window"])
+def test_groups_are_kept_whole_if_one_row_is_wanted(spread, hot):
+    rows = skewed(spread, hot).withColumn("part", F.spark_partition_id())
+    wanted = (F.col("part") == 3) & ~(F.col("key") > 100).eqNullSafe(True)
+    kept = groups_holding(rows, "key", wanted, rows)
+    assert ("Window" in physical_plan(kept)) == (hot is None)
+    assert bag(kept) == bag(row for row in rows.collect() if row.key and row.key <= 100)
 
 
 def test_only_hot_keys_are_reported(spread):

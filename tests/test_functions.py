@@ -59,10 +59,10 @@ def test_mean_is_rounded_only_once(spark):
 
 
 def test_line_sums_are_exact_beyond_the_range_of_a_long(spark):
-    lines = [(D("9999999999.99"), 2**31 - 1)] * 50 + [(D("-1234567.89"), 7)]
+    lines = [(D("9999999999.99"), 2**31 - 1)] * 5000 + [(D("-1234567.89"), 7)]
     incomplete = [(None, 1), (D(1), None)]
     rows = spark.createDataFrame(lines + incomplete, "price decimal(12,2), quantity int")
-    total = rows.agg(money.sum_of_lines(money.in_cents(F.col("price")))).first()[0]
+    total = rows.agg(money.sum_of_lines()).first()[0]
     assert total == sum(amount * quantity for amount, quantity in lines)
 
 
@@ -89,3 +89,10 @@ def test_age_before_and_on_a_birthday(evaluate):
     born, days = F.lit(date(1980, 6, 16)), [date(2000, 6, 15), date(2000, 6, 16)]
     ages = [dates.age(born, day, exact) for exact in (False, True) for day in days]
     assert evaluate(*ages) == [20, 20, 19, 20]
+
+
+def test_numbers_can_be_ordered_as_their_text(spark):
+    numbers = [0, 1, 9, 10, 100, 19, 2, -1, -10, -2, 2**63 - 1, -(2**63), 9 * 10**18]
+    rows = spark.createDataFrame([(number,) for number in numbers], "id long")
+    ordered = rows.orderBy(text.text_order(F.col("id"))).collect()
+    assert [row.id for row in ordered] == sorted(numbers, key=str)
