@@ -12,6 +12,9 @@ from ordermill.sources.tables import SourceFolder, Tables
 # job, or DataFrames by table name.
 Source = str | PathLike | Tables
 
+# A source whose tables lie in files, as views and streams need it.
+StoredSource = str | PathLike | SourceFolder | TableStore
+
 # Where a job stores its tables: a folder, an open store, or None for a new scratch folder.
 Target = str | PathLike | TableStore | None
 

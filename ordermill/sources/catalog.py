@@ -1,6 +1,7 @@
 """Names for stored tables, and views over those names, in Spark's catalog."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -32,23 +33,44 @@ class Database:
 
     def point(self, name: str, path: str, schema: StructType) -> None:
         """Let a table name stand for the Parquet files at a path. Views follow at once."""
-        table = self.qualified(name)
-        if self.spark.catalog.tableExists(table):
-            if self.spark.catalog.getTable(table).description != self.owner:
-                raise ConfigurationError(f"{table} exists and does not belong to {self.owner}")
-            if self.table(name).schema.simpleString() == schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(path)}")
-                return
-            self.spark.sql(f"DROP TABLE {table}")
+        table, kind = self.qualified(name), self._own_kind(name)
+        if kind == "TABLE" and self.table(name).schema.simpleString() == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(path)}")
+            return
+        if kind:
+            self.spark.sql(f"DROP {kind} {table}")
         self.spark.sql(
             f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
             f"LOCATION {_quoted(path)} COMMENT {_quoted(self.owner)}"
         )
 
+    def point_at_latest(
+        self, name: str, path: str, schema: StructType, key: Sequence[str], version: str
+    ) -> None:
+        """Let a name stand for each key's newest row. `<name>_versions` has all the rows."""
+        self.point(f"{name}_versions", path, schema)
+        if self._own_kind(name) == "TABLE":
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} COMMENT {_quoted(self.owner)} AS "
+            f"SELECT latest.* FROM (SELECT max_by(struct(*), `{version}`) AS latest "
+            f"FROM {self.qualified(f'{name}_versions')} GROUP BY `{'`, `'.join(key)}`)"
+        )
+
     def define_view(self, name: str, query: str) -> None:
         """Store a query under a name. It holds no rows and is evaluated on every read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
+    def _own_kind(self, name: str) -> str | None:
+        """Whether the name is a TABLE, a VIEW or free. One that someone else made is refused."""
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            return None
+        entry = self.spark.catalog.getTable(self.qualified(name))
+        if entry.description != self.owner:
+            message = f"{self.qualified(name)} exists and does not belong to {self.owner}"
+            raise ConfigurationError(message)
+        return "VIEW" if entry.tableType == "VIEW" else "TABLE"
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,5 +1,7 @@
 """Small metadata files and folders on any file system that Spark can reach."""
 
+import re
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,6 +17,11 @@ def is_uri(name: str) -> bool:
     return ":/" in name
 
 
+def plain_path(uri: str) -> str:
+    """The path under which Spark's readers find exactly the file that it has listed by a URI."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri))
+
+
 class Folder:
     """A folder addressed through Hadoop, so a local path, HDFS and an object store work alike."""
 

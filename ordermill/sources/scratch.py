@@ -1,8 +1,5 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-from functools import cache
-from tempfile import TemporaryDirectory
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.errors import ConfigurationError
@@ -11,19 +8,17 @@ from ordermill.sources.files import unique_name
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-@cache
-def _local_fallback() -> TemporaryDirectory:
-    return TemporaryDirectory(prefix="ordermill-", ignore_cleanup_errors=True)
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a session that runs on one machine may leave it unset, and then works in its warehouse.
+    """
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _local_fallback().name
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

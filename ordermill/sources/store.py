@@ -10,12 +10,14 @@ import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from os import PathLike
+from os.path import commonprefix
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.errors import ConcurrentWriteError, MissingTableError
+from ordermill.errors import ConcurrentWriteError, ConfigurationError, MissingTableError
 from ordermill.operators.ranking import latest_per_key
 from ordermill.session import concurrently
 from ordermill.sources.catalog import Database
@@ -31,13 +33,14 @@ class StoredTable:
     """Where a table's rows lie. Folders are relative to the store; borrowed ones are URIs.
 
     In a table with a `key`, several folders may hold the same key; the row with the greatest
-    value in the `version` column is the current one.
+    value in the `version` column is the current one. `rows` is the size, if a write counted it.
     """
 
     schema: dict
     folders: list[str]
     key: list[str] = field(default_factory=list)
     version: str | None = None
+    rows: int | None = None
 
     @property
     def struct(self) -> StructType:
@@ -46,7 +49,7 @@ class StoredTable:
 
     def plus(self, more: "StoredTable") -> "StoredTable":
         """This table with further rows appended."""
-        return replace(more, folders=self.folders + more.folders)
+        return replace(self, folders=self.folders + more.folders, rows=None)
 
 
 class TableStore(Tables):
@@ -92,11 +95,17 @@ class TableStore(Tables):
             return latest_per_key(rows, table.key, table.version)
         return rows
 
+    def size(self, name: str) -> int:
+        """A published table's number of rows, counted only if its write has not done so."""
+        rows = self.stored[name].rows
+        return self[name].count() if rows is None else rows
+
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StoredTable:
         """Write rows to a new folder that readers do not see until it is committed."""
-        folder = f"{name}/{unique_name()}"
-        rows.write.parquet(self.folder.child(folder), partitionBy=list(partition_by) or None)
-        return StoredTable(rows.schema.jsonValue(), [folder])
+        folder, written = f"{name}/{unique_name()}", Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(self.folder.child(folder), partitionBy=list(partition_by) or None)
+        return StoredTable(rows.schema.jsonValue(), [folder], rows=written.get["rows"])
 
     def stage_all(self, tables: Tables) -> dict[str, StoredTable]:
         """Stage several tables at the same time."""
@@ -143,14 +152,11 @@ class TableStore(Tables):
         self.commit(self.stage_all(tables), **notes)
         return self
 
-    def borrow(self, source: SourceFolder, tables: Iterable[str]) -> None:
+    def borrow(self, source: Tables, tables: Iterable[str]) -> None:
         """Publish copy-on-write copies: each shares the source's files until it is changed."""
-        self.commit(
-            {
-                name: StoredTable(source[name].schema.jsonValue(), [source.path(name)])
-                for name in tables
-            }
-        )
+        if isinstance(source, TableStore) and source.folder.path == self.folder.path:
+            return
+        self.commit({name: located(source, name) for name in tables})
 
     def name_tables(self, tables: Iterable[str], database: str | None = None) -> Database:
         """Give tables names in Spark's catalog, which every later commit keeps up to date.
@@ -176,9 +182,12 @@ class TableStore(Tables):
     def _point(self, database: str, tables: Iterable[str]) -> Database:
         catalog = Database(self.spark, database, owner=self.folder.path)
         for name in tables:
-            folders = self.stored[name].folders or [f"{name}/{unique_name()}"]
-            pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-            catalog.point(name, self.folder.child(pattern), self.stored[name].struct)
+            table = self.stored[name]
+            path = one_pattern(map(self.folder.child, table.folders or [f"{name}/{unique_name()}"]))
+            if table.key:
+                catalog.point_at_latest(name, path, table.struct, table.key, table.version)
+            else:
+                catalog.point(name, path, table.struct)
         return catalog
 
     def _release_file(self, release: int) -> str:
@@ -198,3 +207,24 @@ class TableStore(Tables):
             else:
                 stride //= 2
         return newest
+
+
+def located(source: Tables, name: str) -> StoredTable:
+    """A table of a source folder or a store, with the full paths of its files."""
+    if isinstance(source, SourceFolder):
+        return StoredTable(source[name].schema.jsonValue(), [source.path(name)])
+    if not isinstance(source, TableStore):
+        raise ConfigurationError(f"{name} has to lie in a folder for this job")
+    if name not in source:
+        raise MissingTableError(f"{source.folder.path} has no table {name}")
+    table = source.stored[name]
+    return replace(table, folders=[source.folder.child(folder) for folder in table.folders])
+
+
+def one_pattern(paths: Iterable[str]) -> str:
+    """A pattern that matches some paths of one file system."""
+    paths = list(paths)
+    if len(paths) == 1:
+        return paths[0]
+    parent = commonprefix(paths).rpartition("/")[0]
+    return parent + "/{" + ",".join(path[len(parent) + 1 :] for path in paths) + "}"

@@ -5,12 +5,12 @@ from collections.abc import Iterator, Mapping
 from os import PathLike
 from typing import ClassVar
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill.errors import MissingTableError
 from ordermill.sources.files import Folder
+from ordermill.sources.footers import require_files_fit
 from ordermill.sources.schemas import INPUTS, require_schema
 
 Tables = Mapping[str, DataFrame]
@@ -24,11 +24,11 @@ def entry_name(table: str) -> str:
 class SourceFolder(Tables):
     """The input tables in a folder. Each is opened on first use, so unused ones may be absent.
 
-    A table is read with its declared schema. The stored one is checked against it first, since
-    Spark would read a missing column as all null.
+    A table is read with its declared schema. Every one of its files is checked against that first,
+    since Spark would read a missing column as null. A folder without files is an empty table.
     """
 
-    # Looking at a stored schema takes a Spark job, so it is not repeated for an unchanged table.
+    # The time and size of tables of one file that passed. Those of a folder would say nothing.
     _checked: ClassVar[dict[str, tuple[int, int]]] = {}
 
     def __init__(self, spark: SparkSession, path: str | PathLike):
@@ -57,16 +57,14 @@ class SourceFolder(Tables):
     def _open(self, table: str) -> DataFrame:
         if table not in INPUTS or not self.folder.exists(entry_name(table)):
             raise MissingTableError(f"{self.folder.path} has no table {table}")
-        path, version = self.path(table), self.folder.version(entry_name(table))
-        if self._checked.get(path) != version:
-            try:
-                require_schema(table, self.spark.read.parquet(path).schema, INPUTS[table])
-                self._checked[path] = version
-            except AnalysisException as error:
-                # A folder in which no file has arrived yet is an empty table.
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
-        return self.spark.read.schema(INPUTS[table]).parquet(path)
+        path, entry, declared = self.path(table), entry_name(table), INPUTS[table]
+        rows = self.spark.read.schema(declared).parquet(path)
+        if not self.folder.is_file(entry):
+            require_files_fit(self.spark, table, rows.inputFiles(), declared)
+        elif self._checked.get(path) != (version := self.folder.version(entry)):
+            require_schema(table, self.spark.read.parquet(path).schema, declared)
+            self._checked[path] = version
+        return rows
 
 
 def conforming(db: Tables, schemas: Mapping[str, StructType]) -> dict[str, DataFrame]:

@@ -28,12 +28,15 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     return session
 
 
@@ -57,13 +60,28 @@ def spread(spark):
 
 
 @pytest.fixture(scope="session")
-def small_source():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def lenient(spark):
+    """A session in which overflows and bad casts raise no error by themselves."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    return session
+
+
+@pytest.fixture(scope="session")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_source(samples):
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_source():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def medium_source(samples):
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -16,7 +16,7 @@ from ordermill.errors import (
 from ordermill.sources import open_tables
 from ordermill.sources.scratch import materialize, shared_folder
 from ordermill.sources.store import TableStore
-from tests.support import CATEGORIES, bag, values, write_source
+from tests.support import CATEGORIES, bag, line, values, write_source, write_table
 
 
 def failing(rows):
@@ -25,7 +25,8 @@ def failing(rows):
 
 def session_like(master, checkpoint_dir):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf={"spark.checkpoint.dir": checkpoint_dir}, sparkContext=context)
+    conf = {"spark.checkpoint.dir": checkpoint_dir, "spark.sql.warehouse.dir": "file:/warehouse"}
+    return SimpleNamespace(conf=conf, sparkContext=context)
 
 
 @pytest.mark.parametrize(
@@ -43,6 +44,22 @@ def test_a_table_that_stops_fitting_its_schema_is_refused(spark, tmp_path, colum
         open_tables(spark, source)["categories"]
 
 
+@pytest.mark.parametrize("good_files", [1, 20])
+@pytest.mark.parametrize(
+    "quantity, complaint",
+    [({"qty": [500]}, "quantity is missing"), ({"quantity": ["5"]}, "quantity is string")],
+)
+def test_one_unfit_file_has_its_table_refused(spark, tmp_path, good_files, quantity, complaint):
+    folder = tmp_path / "a shop" / "order_details.parquet"
+    for number in range(good_files):
+        write_table(folder / f"{number} [a].parquet", "order_details", [line(number, 1)])
+    assert open_tables(spark, folder.parent)["order_details"].count() == good_files
+
+    pq.write_table(pa.table({"order_id": [1], "product_id": [1], **quantity}), folder / "5.parquet")
+    with pytest.raises(SchemaError, match=f"5.parquet.*{complaint}"):
+        open_tables(spark, folder.parent)["order_details"]
+
+
 def test_extra_columns_and_column_order_do_not_matter(spark, tmp_path):
     stored = pa.table({"note": ["n"], "category_name": ["x"], "category_id": [1]})
     pq.write_table(stored, tmp_path / "categories.parquet")
@@ -147,7 +164,7 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 
 def test_only_a_local_session_may_do_without_a_shared_folder():
     assert shared_folder(session_like("yarn", "hdfs:///shared/")) == "hdfs:///shared"
-    assert shared_folder(session_like("local[2]", None))
+    assert shared_folder(session_like("local[2]", None)) == "file:/warehouse"
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
             shared_folder(session_like(master, None))
