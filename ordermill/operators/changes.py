@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from ordermill.errors import SchemaError
 from ordermill.operators.constraints import ForeignKey
@@ -29,9 +30,12 @@ class Merge(NamedTuple):
 
 
 def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> Update:
-    """Assign where the condition is true. All expressions see old values, and types stay."""
+    """Assign where the condition is true. All expressions see old values, and types stay.
+
+    A value that does not fit its column fails the job, whether or not ANSI mode is on.
+    """
     require_columns(rows, assignments)
-    typed = {name: value.cast(rows.schema[name].dataType) for name, value in assignments.items()}
+    typed = {name: _fitted(value, rows.schema[name]) for name, value in assignments.items()}
     guarded = {name: F.when(condition, new).otherwise(F.col(name)) for name, new in typed.items()}
     return Update(rows.withColumns(guarded), rows.where(condition).withColumns(typed))
 
@@ -125,3 +129,10 @@ def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
     unknown = [column for column in columns if column not in rows.columns]
     if unknown:
         raise SchemaError(f"no column {', '.join(unknown)} among {', '.join(rows.columns)}")
+
+
+def _fitted(value: Column, field: StructField) -> Column:
+    fitted = value.try_cast(field.dataType)
+    complaint = F.lit(f" does not fit {field.name} {field.dataType.simpleString()}")
+    refusal = F.raise_error(F.concat(value.cast("string"), complaint))
+    return F.when(value.isNotNull() & fitted.isNull(), refusal).otherwise(fitted)

@@ -3,8 +3,11 @@
 As in SQL, a check fails only where its condition is false, and a null reference always passes.
 """
 
-from collections.abc import Iterable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Container, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +20,15 @@ from ordermill.sources import Tables
 BROKEN_RULES = "broken_rules"
 
 
-class RowRule:
-    """A `condition`, in Spark SQL, that each row of a table has to meet on its own."""
+class RowRule(ABC):
+    """A condition that each row of a table has to meet on its own."""
 
     table: str
     name: str
-    condition: str
 
+    @abstractmethod
     def broken(self) -> Column:
         """True for a row that breaks the rule."""
-        return F.expr(f"NOT ({self.condition})")
 
     def violations(self, db: Tables) -> DataFrame:
         """The rows that break the rule."""
@@ -35,12 +37,30 @@ class RowRule:
 
 @dataclass(frozen=True)
 class Check(RowRule):
-    """A named condition."""
+    """A named condition in Spark SQL."""
 
     table: str
     name: str
     condition: str
 
+    def broken(self) -> Column:
+        """True for a row that breaks the rule."""
+        return ~F.expr(self.condition)
+
+
+@dataclass(frozen=True)
+class OneOf(RowRule):
+    """A column has to hold one of a few values."""
+
+    table: str
+    name: str
+    column: str
+    values: tuple[str | int, ...]
+
+    def broken(self) -> Column:
+        """True for a row that breaks the rule."""
+        return F.col(self.column).isNotNull() & ~F.col(self.column).isin(*self.values)
+
 
 @dataclass(frozen=True)
 class MaxLength(RowRule):
@@ -53,17 +73,16 @@ class MaxLength(RowRule):
     @property
     def name(self) -> str:
         """The rule's name in reports."""
-        return f"{self.column}_max_length"
+        return f"{self.column}_length"
 
     @property
     def length(self) -> str:
         """The length that is held against the limit, in Spark SQL."""
         return f"char_length(rtrim({self.column}))"
 
-    @property
-    def condition(self) -> str:
-        """What a row has to meet."""
-        return f"{self.length} <= {self.limit}"
+    def broken(self) -> Column:
+        """True for a row that breaks the rule."""
+        return F.expr(self.length) > self.limit
 
 
 @dataclass(frozen=True)
@@ -81,6 +100,12 @@ class PrimaryKey:
         counts = db[self.table].groupBy(*self.columns).agg(F.count("*").alias("row_count"))
         return counts.withColumn("reason", reason).dropna(subset="reason")
 
+    def flag_offenders(self, rows: DataFrame, table: DataFrame, flag: str) -> DataFrame:
+        """Add to rows of the table whether their key breaks the rule."""
+        spelled = F.to_json(F.array(*[F.col(column).cast("string") for column in self.columns]))
+        offending = self.offending_keys({self.table: table}).select(spelled.alias("_key"))
+        return flag_matches(rows.withColumn("_key", spelled), offending, "_key", flag).drop("_key")
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -122,9 +147,9 @@ def not_empty(table: str, column: str, name: str | None = None) -> Check:
     return Check(table, name or f"{column}_is_not_empty", f"{column} != ''")
 
 
-def one_of(table: str, name: str, column: str, values: Iterable[str | int]) -> Check:
+def one_of(table: str, name: str, column: str, values: Iterable[str | int]) -> OneOf:
     """The column holds one of a few values."""
-    return Check(table, name, f"{column} IN ({', '.join(map(repr, values))})")
+    return OneOf(table, name, column, tuple(values))
 
 
 def within(table: str, name: str, column: str, low: int, high: int) -> Check:
@@ -152,7 +177,7 @@ def by_table(rules: Iterable[Rule]) -> dict[str, list[Rule]]:
 
 def judge_rows(
     rows: DataFrame,
-    rules: Sequence[RowRule | ForeignKey],
+    rules: Sequence[Rule],
     parents: Tables,
     *,
     skew_from: DataFrame | None = None,
@@ -165,6 +190,9 @@ def judge_rows(
             found, keys = f"_found_{number}", rule.parent_keys(parents)
             judged = flag_matches(judged, keys, rule.column, found, skew_from=skew_from)
             broken = F.col(rule.column).isNotNull() & ~F.col(found)
+        elif isinstance(rule, PrimaryKey):
+            judged = rule.flag_offenders(judged, rows, f"_offends_{number}")
+            broken = F.col(f"_offends_{number}")
         else:
             broken = rule.broken()
         verdicts.append(F.when(broken, rule.name))
@@ -176,6 +204,23 @@ def breaks_nothing() -> Column:
     return F.col(BROKEN_RULES) == ""
 
 
+def offending_rows(db: Tables, rules: Iterable[Rule]) -> dict[str, DataFrame]:
+    """Per table that has rules, each row that breaks any, once, with its `broken_rules`."""
+    return {
+        table: judge_rows(db[table], own, db).where(~breaks_nothing())
+        for table, own in by_table(rules).items()
+    }
+
+
+def concerning(rules: Iterable[Rule], tables: Container[str]) -> list[Rule]:
+    """The rules that a change to these tables could break."""
+    return [
+        rule
+        for rule in rules
+        if rule.table in tables or (isinstance(rule, ForeignKey) and rule.parent in tables)
+    ]
+
+
 def count_violations(db: Tables, rules: Iterable[Rule]) -> DataFrame:
     """One row per rule: `table_name`, `rule` and the number of rows in `violations`.
 
@@ -183,7 +228,7 @@ def count_violations(db: Tables, rules: Iterable[Rule]) -> DataFrame:
     """
     rules, findings = list(rules), []
     for table, own in by_table(rule for rule in rules if isinstance(rule, RowRule)).items():
-        faulty = db[table].where(" OR ".join(f"NOT ({rule.condition})" for rule in own))
+        faulty = db[table].where(reduce(or_, [rule.broken() for rule in own]))
         numbers = F.array(*[F.when(rule.broken(), rules.index(rule)) for rule in own])
         findings.append(faulty.select(F.explode(numbers), F.lit(1)))
     for number, rule in enumerate(rules):

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -83,6 +83,34 @@ def with_running_figures(
     )
 
 
+def with_earlier_maxima(
+    rows: DataFrame, key: str, order_by: Sequence[str], **measures: Column
+) -> DataFrame:
+    """Add, under each measure's name, its greatest value in the key's earlier rows; else null.
+
+    Keys and `order_by` are as in `with_running_figures`, and hot keys are sliced in the same way.
+    """
+    is_hot, slice_number = _slicing(rows.select(key, *order_by))
+    sliced = rows.withColumns({"_slice": F.when(is_hot, slice_number).otherwise(0), **measures})
+
+    def before(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return {name: F.max(name).over(earlier) for name in measures}
+
+    local = sliced.withColumns(before(Window.partitionBy(key, "_slice").orderBy(*order_by)))
+    # Fewer than 2 * MAX_SLICES rows, whatever the size of the table.
+    carried = (
+        sliced.where(is_hot)
+        .groupBy(key, "_slice")
+        .agg(*[F.max(name).alias(name) for name in measures])
+        .withColumns(before(Window.partitionBy(key).orderBy("_slice")))
+        .withColumnsRenamed({name: f"_carried_{name}" for name in measures})
+    )
+    return local.join(F.broadcast(carried), [key, "_slice"], "left").select(
+        *rows.columns, *[F.greatest(name, f"_carried_{name}").alias(name) for name in measures]
+    )
+
+
 def _slicing(sort_keys: DataFrame) -> tuple[Column, Column]:
     """A test for the keys that fill more than a slice, and the slice that a row falls into.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill import domain
@@ -98,3 +98,38 @@ def customer_order_history(spark: SparkSession, source: Source) -> DataFrame:
         as_total("order_total").alias("order_total"),
         as_total("running_total").alias("running_total"),
     )
+
+
+def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order in each month from then on.
+
+    Cancelled and undated orders are left out. Orders are reduced to one row per customer and month
+    before anything is done per customer, so the guest account weighs no more than any other.
+    """
+    db = open_tables(spark, source)
+    dated = db["delivery_orders"].dropna(subset=["cust_id", "order_date"])
+    active_months = (
+        delete_where(dated, has_state(domain.CANCELLED))
+        .join(model.order_sums(db), "order_id", "left")
+        .groupBy("cust_id", F.trunc(F.col("order_date").cast("date"), "month").alias("month"))
+        .agg(F.count("*").alias("orders"), F.sum("order_total").alias("amount"))
+        .join(db["customers"], "cust_id", "semi")
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("cust_id")))
+    )
+    months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    cells = active_months.groupBy("cohort_month", months_since).agg(
+        F.count("*").alias("active_customers"),
+        F.sum("orders").alias("order_count"),
+        as_total(or_zero(F.sum("amount"))).alias("spend"),
+    )
+    # Everyone orders in their first month, so no later month has more customers.
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_size", size).select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+        "order_count",
+        "spend",
+    )

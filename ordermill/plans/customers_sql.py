@@ -42,3 +42,20 @@ CUSTOMER_ORDER_HISTORY = f"""
            order_total, sum(order_total) OVER history AS running_total
     FROM placed WINDOW history AS (PARTITION BY cust_id ORDER BY order_date, order_id)
 """
+
+CUSTOMER_COHORT_RETENTION = f"""
+    WITH placed AS (
+        SELECT cust_id, order_date, order_total,
+               date_trunc('month', min(order_date) OVER (PARTITION BY cust_id))::DATE
+                   AS cohort_month
+        FROM delivery_orders JOIN customers USING (cust_id) LEFT JOIN {ORDER_SUMS} USING (order_id)
+        WHERE order_date IS NOT NULL AND order_state IS DISTINCT FROM 'CANCEL'
+    ), cohorts AS (
+        SELECT cohort_month, count(DISTINCT cust_id) AS cohort_size FROM placed GROUP BY ALL
+    )
+    SELECT cohort_month, date_diff('month', cohort_month, order_date)::INT AS months_since,
+           cohort_size, count(DISTINCT cust_id) AS active_customers,
+           active_customers / cohort_size AS retention, count(*) AS order_count,
+           coalesce(sum(order_total), 0) AS spend
+    FROM placed JOIN cohorts USING (cohort_month) GROUP BY cohort_month, months_since, cohort_size
+"""

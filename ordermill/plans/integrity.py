@@ -13,10 +13,12 @@ from ordermill.operators.constraints import (
     by_table,
     count_violations,
     judge_rows,
+    offending_rows,
     require_valid,
 )
 from ordermill.operators.hierarchy import BROKEN, trace_to_top
 from ordermill.operators.joins import stack
+from ordermill.plans.migration import Migration
 from ordermill.plans.rules import (
     AREA_TEXT,
     BUSINESS_RULES,
@@ -27,13 +29,22 @@ from ordermill.plans.rules import (
     PUBLISHING_RULES,
     REQUIRED_TEXT,
     SOURCE_REFERENCES,
+    VERSION_2_LENGTHS,
+    VERSION_2_RULES,
 )
 from ordermill.plans.summaries import row_counts
 from ordermill.session import concurrently
 from ordermill.sources import Source, Tables, Target, open_store, open_tables
-from ordermill.sources.schemas import VERSION_1
-from ordermill.sources.store import StoredTable
-from ordermill.sources.tables import overlay
+from ordermill.sources.schemas import VERSION_1, VERSION_2
+from ordermill.sources.store import StoredTable, TableStore
+from ordermill.sources.tables import conforming, overlay
+
+# The id and the text, as SQL, by which a reader knows a row of these tables.
+RECOGNISED_BY = {
+    "employee_phone_number": ("emp_id", "phone"),
+    "posts": ("NULL", "post"),
+    "areas": ("NULL", "area_name"),
+}
 
 
 def validate_line_products(spark: SparkSession, source: Source) -> DataFrame:
@@ -97,7 +108,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_max_length(spark: SparkSession, source: Source) -> DataFrame:
-    """The phones, comments, posts and areas that would not fit their version 2 columns."""
+    """The phones, comments, posts and areas that do not, or would not, fit version 2."""
     db = open_tables(spark, source)
     return stack(
         rule.violations(db).select(
@@ -107,7 +118,8 @@ def check_max_length(spark: SparkSession, source: Source) -> DataFrame:
             F.expr(rule.length).alias("text_length"),
             F.lit(rule.limit).alias("max_length"),
         )
-        for rule in INPUT_LENGTHS
+        for rule in INPUT_LENGTHS + VERSION_2_LENGTHS
+        if rule.table in db and rule.column in db[rule.table].columns
     )
 
 
@@ -117,22 +129,44 @@ def list_rule_violations(spark: SparkSession, source: Source, target: Target = N
     `<table>_violations` holds each such row whole, once per `rule`. Returns an index of them all.
     """
     db = open_tables(spark, source)
-    rules = by_table([*REQUIRED_TEXT, LOCATION_AREA, *BUSINESS_RULES])
-    offenders = {
-        f"{table}_violations": judge_rows(db[table], own, db)
-        .where(~breaks_nothing())
-        .select(*db[table].columns, F.explode(F.split(BROKEN_RULES, ",")).alias("rule"))
-        for table, own in rules.items()
-    }
-    store = open_store(spark, target).publish(offenders)
+    area_rules = AREA_TEXT if "areas" in db else (LOCATION_AREA,)
+    rules = (*REQUIRED_TEXT, *area_rules, *BUSINESS_RULES)
     return stack(
-        store[f"{table}_violations"].select(
-            F.lit(table).alias("table_name"), "rule", F.col(db[table].columns[0]).alias("row_id")
-        )
-        for table in rules
+        rows.select(F.lit(table).alias("table_name"), "rule", rows[0].alias("row_id"))
+        for table, rows in _store_violations(db, rules, open_store(spark, target)).items()
     )
 
 
+def validate_database(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """Check a version 2 database against all its keys, references, lengths and row rules.
+
+    Its tables are only read. In `target`, `<table>_violations` holds each offending row whole, once
+    per `rule`. Returns an index of them: the row's id and, for phones, posts and areas, whose ids
+    are generated and mean nothing to a reader, the text and the employee instead.
+    """
+    db = conforming(open_tables(spark, source), VERSION_2)
+
+    def index(table: str, rows: DataFrame) -> DataFrame:
+        row_id, text = RECOGNISED_BY.get(table, (rows.columns[0], "NULL"))
+        return rows.select(
+            F.lit(table).alias("table_name"),
+            "rule",
+            F.expr(row_id).cast("long").alias("row_id"),
+            F.expr(text).cast("string").alias("row_text"),
+        )
+
+    stored = _store_violations(db, VERSION_2_RULES, open_store(spark, target))
+    return stack(index(table, rows) for table, rows in stored.items())
+
+
+def validate_migrated_database(
+    spark: SparkSession, source: Source, target: Target = None, *, resume: bool = False
+) -> DataFrame:
+    """Migrate, then list what `validate_database` finds. With `resume`, reuse the migration."""
+    store = Migration(spark, source, target, resume).finish()
+    return validate_database(spark, store, store)
+
+
 def publish_valid_rows(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Publish the source rows that pass the rules, and the others as `<table>_quarantine`.
 
@@ -165,4 +199,15 @@ def publish_valid_rows(spark: SparkSession, source: Source, target: Target = Non
         | {f"{table}_quarantine": invalid for table, (_, invalid) in staged.items()}
     )
     quarantined = {table: store[f"{table}_quarantine"] for table in staged}
-    return row_counts(kept_rows=kept, quarantined_rows=quarantined)
+    return row_counts(kept, kept_rows=kept, quarantined_rows=quarantined)
+
+
+def _store_violations(db: Tables, rules: Sequence[Rule], store: TableStore) -> dict[str, DataFrame]:
+    """Publish each table's offending rows once per `rule`, and return them as stored."""
+    rule = F.explode(F.split(BROKEN_RULES, ",")).alias("rule")
+    offenders = {
+        name: rows.select(*db[name].columns, rule)
+        for name, rows in offending_rows(db, rules).items()
+    }
+    store.publish({f"{name}_violations": rows for name, rows in offenders.items()})
+    return {name: store[f"{name}_violations"] for name in offenders}

@@ -1,6 +1,6 @@
 """The results of `integrity` in DuckDB's SQL. Each rule is stated by what breaks it."""
 
-from ordermill.plans.model_sql import union_all
+from ordermill.plans.model_sql import MIGRATION, over_changed_tables, union_all
 from ordermill.plans.staff_sql import MANAGEMENT_CHAIN
 from ordermill.sources.schemas import INPUTS, VERSION_1
 
@@ -67,9 +67,18 @@ def _fault_counts(faults) -> str:
     )
 
 
+def any_fault(table: str) -> str:
+    """True for a row of the table that breaks a text or business rule."""
+    return " OR ".join(fault for owner, _, fault in TEXT_FAULTS + BUSINESS_FAULTS if owner == table)
+
+
+def dangles(column: str, parent: str, key: str | None = None) -> str:
+    """True for a row whose reference names no parent."""
+    return f"({column} IS NOT NULL AND {column} NOT IN (SELECT {key or column} FROM {parent}))"
+
+
 def _faultless(table: str) -> str:
-    faults = [fault for owner, _, fault in TEXT_FAULTS + BUSINESS_FAULTS if owner == table]
-    return f"FROM {table} WHERE ({' OR '.join(faults)}) IS NOT TRUE"
+    return f"FROM {table} WHERE ({any_fault(table)}) IS NOT TRUE"
 
 
 VALIDATE_LINE_PRODUCTS = """
@@ -123,8 +132,8 @@ _KEPT_COUNTS = union_all(
     for table in VERSION_1
 )
 
-PUBLISH_VALID_ROWS = f"""
-    WITH kept_categories AS ({_faultless("categories")}),
+KEPT_TABLES = f"""
+    kept_categories AS ({_faultless("categories")}),
     kept_products AS ({_faultless("products")}),
     kept_customers AS ({_faultless("customers")}),
     kept_locations AS ({_faultless("locations")}),
@@ -135,5 +144,37 @@ PUBLISH_VALID_ROWS = f"""
         AND (order_id IS NULL OR order_id IN (SELECT order_id FROM kept_delivery_orders))
         AND (product_id IS NULL OR product_id IN (SELECT product_id FROM kept_products))
     )
-    {_KEPT_COUNTS}
 """
+
+PUBLISH_VALID_ROWS = f"WITH {KEPT_TABLES} {_KEPT_COUNTS}"
+
+_MIGRATED_FAULTS = (
+    *TEXT_FAULTS,
+    *BUSINESS_FAULTS,
+    ("order_details", "fk_order_id", dangles("order_id", "delivery_orders")),
+    ("order_details", "fk_product_id", dangles("product_id", "products")),
+    ("employees", "manager_is_an_employee", dangles("manager_id", "employees", "emp_id")),
+)
+
+_EXTRACTED_FAULTS = (
+    """SELECT 'employee_phone_number', 'phone_length', emp_id, phone FROM employees
+       WHERE length(rtrim(phone, ' ')) > 100""",
+    """SELECT DISTINCT 'posts', 'post_length', NULL, post FROM employees
+       WHERE length(rtrim(post, ' ')) > 100""",
+    """SELECT DISTINCT 'areas', if(area = '', 'area_name_is_not_empty', 'area_name_length'),
+                       NULL, area
+       FROM locations WHERE area = '' OR length(rtrim(area, ' ')) > 100""",
+)
+
+VALIDATE_MIGRATED_DATABASE = over_changed_tables(
+    union_all(
+        [
+            f"""SELECT '{table}' AS table_name, '{rule}' AS rule, {_key(table)} AS row_id,
+                       NULL::TEXT AS row_text
+                FROM {table} WHERE {fault}"""
+            for table, rule, fault in _MIGRATED_FAULTS
+        ]
+        + list(_EXTRACTED_FAULTS)
+    ),
+    *MIGRATION,
+)

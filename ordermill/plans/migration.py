@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.errors import ConfigurationError, IntegrityError
@@ -11,7 +11,7 @@ from ordermill.operators.compare import differences
 from ordermill.operators.constraints import count_violations
 from ordermill.operators.joins import stack, with_child_count
 from ordermill.plans import model, rules
-from ordermill.plans.normalization import PHONES, held_posts, split_areas, split_phones, split_posts
+from ordermill.plans.normalization import flat_employees, split_areas, split_phones, split_posts
 from ordermill.plans.summaries import row_counts
 from ordermill.plans.updates import Change, backfill, purge, reprice
 from ordermill.session import concurrently
@@ -25,6 +25,13 @@ log = logging.getLogger(__name__)
 
 RULE_REPORT = "rule_report"
 
+# For each table that is updated, the stored table that has a row for each updated one.
+UPDATED_ROWS = {
+    "products": "repriced_products",
+    "delivery_orders": "backfilled_orders",
+    "locations": "locations",
+}
+
 
 def _carry_over(db: Tables) -> Tables:
     return {table: db[table] for table in ("categories", "customers")}
@@ -124,19 +131,18 @@ def migrate_schema(
     """
     migration = Migration(spark, source, target, resume)
     store = migration.finish(strict)
-    counts = row_counts(
-        rows_before=migration.source,
-        rows_after={table: store[table] for table in VERSION_2},
-        rows_updated={
-            "products": store["repriced_products"],
-            "delivery_orders": store["backfilled_orders"],
-            "locations": store["locations"],
-        },
-    )
-    stored_columns = [",".join(store.stored[table].struct.names) for table in VERSION_2]
-    columns = F.map_from_arrays(F.lit(list(VERSION_2)), F.lit(stored_columns))[F.col("table_name")]
-    return counts.select(
-        "table_name", columns.alias("column_names"), "rows_before", "rows_after", "rows_updated"
+
+    def per_table(values: list) -> Column:
+        return F.map_from_arrays(F.lit(list(VERSION_2)), F.lit(values))[F.col("table_name")]
+
+    columns = [",".join(store.stored[table].struct.names) for table in VERSION_2]
+    updated = [store.size(UPDATED_ROWS[t]) if t in UPDATED_ROWS else 0 for t in VERSION_2]
+    return row_counts(VERSION_2, rows_before=migration.source).select(
+        "table_name",
+        per_table(columns).alias("column_names"),
+        "rows_before",
+        per_table([store.size(table) for table in VERSION_2]).cast("long").alias("rows_after"),
+        per_table(updated).cast("long").alias("rows_updated"),
     )
 
 
@@ -176,8 +182,5 @@ def as_version_1(db: Tables) -> Tables:
 
     An employee with several posts or phones shows the first of each.
     """
-    posts = held_posts(db).groupBy("emp_id").agg(F.min_by("post", "id").alias("post"))
-    phones = db[PHONES].groupBy("emp_id").agg(F.min_by("phone", "phone_id").alias("phone"))
-    employees = db["employees"].join(posts, "emp_id", "left").join(phones, "emp_id", "left")
-    restored = {"employees": employees, "locations": model.named_locations(db)}
+    restored = {"employees": flat_employees(db), "locations": model.named_locations(db)}
     return conforming(overlay(db, restored), VERSION_1)

@@ -4,14 +4,24 @@ Values are copied exactly. Those too long for their version 2 column are neither
 but listed in an `overlong_*` side table.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.changes import rows_to_insert
-from ordermill.operators.constraints import breaks_nothing, judge_rows
+from ordermill.operators.constraints import Rule, breaks_nothing, judge_rows
+from ordermill.operators.guard import write_or_fail
 from ordermill.operators.joins import lookup
 from ordermill.operators.normalize import to_child_table, to_link_table, to_lookup_table
-from ordermill.plans import rules
+from ordermill.plans.rules import (
+    AREA_LENGTH,
+    COMMENT_LENGTH,
+    PHONE_LENGTH,
+    PHONE_OWNER,
+    POST_LENGTH,
+)
 from ordermill.sources import Source, Tables, Target, open_store, open_tables
 from ordermill.sources.schemas import VERSION_2
 from ordermill.sources.tables import overlay
@@ -24,7 +34,7 @@ def split_phones(db: Tables) -> Tables:
     employees, phones = to_child_table(db["employees"], "emp_id", "phone", "phone_id")
     phones = phones.withColumn("details", F.lit(None).cast("string"))
     tables = {"employees": employees, PHONES: phones.select(*VERSION_2[PHONES].names)}
-    return tables | {"overlong_phones": rules.PHONE_LENGTH.violations(tables)}
+    return tables | {"overlong_phones": PHONE_LENGTH.violations(tables)}
 
 
 def split_posts(db: Tables) -> Tables:
@@ -33,7 +43,7 @@ def split_posts(db: Tables) -> Tables:
         db["employees"], "emp_id", "post", value_id="post_id", link_id="id", owner_id="employee_id"
     )
     tables = {"employees": employees, "posts": posts, "employee_post": links}
-    return tables | {"overlong_posts": rules.POST_LENGTH.violations(tables)}
+    return tables | {"overlong_posts": POST_LENGTH.violations(tables)}
 
 
 def split_areas(db: Tables, id_type: str | None = None) -> Tables:
@@ -42,7 +52,7 @@ def split_areas(db: Tables, id_type: str | None = None) -> Tables:
         db["locations"], "area", value_id="area_id", value_name="area_name", id_type=id_type
     )
     tables = {"locations": locations, "areas": areas}
-    return tables | {"overlong_areas": rules.AREA_LENGTH.violations(tables)}
+    return tables | {"overlong_areas": AREA_LENGTH.violations(tables)}
 
 
 def with_post_tables(db: Tables) -> Tables:
@@ -56,6 +66,18 @@ def held_posts(db: Tables) -> DataFrame:
     return links.select("id", "post_id", F.col("employee_id").alias("emp_id"), "post")
 
 
+def flat_employees(db: Tables) -> DataFrame:
+    """The employees with a `post` and a `phone`, in either schema version: the first of several."""
+    employees = db["employees"]
+    if "post" not in employees.columns:
+        posts = held_posts(db).groupBy("emp_id").agg(F.min_by("post", "id").alias("post"))
+        employees = employees.join(posts, "emp_id", "left")
+    if "phone" not in employees.columns:
+        phones = db[PHONES].groupBy("emp_id").agg(F.min_by("phone", "phone_id").alias("phone"))
+        employees = employees.join(phones, "emp_id", "left")
+    return employees
+
+
 def holders_of(db: Tables, post: str) -> DataFrame:
     """The employees who hold a post, in either schema version."""
     if "employee_post" not in db:
@@ -92,25 +114,39 @@ def extract_lookup(
 
 
 def append_phone_numbers(
-    spark: SparkSession, source: Source, target: Target = None, *, feed: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    feed: str | None = None,
+    feed_id: str | None = None,
+    rules: Sequence[Rule] = (),
 ) -> DataFrame:
     """Append the waiting phone numbers to the phone table, continuing its ids.
 
-    The numbers are read from the source, or from the folder `feed`, and every call appends them
-    again. A target without the phone table first gets it from the source. Stored rows are not
-    rewritten. Numbers that name no employee or are too long go to `rejected_phones` with their
-    reasons. Returns the whole table, with the new rows marked.
+    The numbers are read from the source, or from the folder `feed`. Every call appends them again,
+    unless it names a `feed_id` that the target has taken already, which makes a retry safe.
+
+    A target without the phone table first gets it from the source. Stored rows are not rewritten.
+    Numbers that name no employee or are too long are appended to `rejected_phones` with their
+    reasons. If the table would break one of the `rules`, the job fails and appends nothing.
+    Returns the whole table, with the new rows marked.
     """
     db, store = open_tables(spark, source), open_store(spark, target)
     if PHONES not in store:
         store.publish({PHONES: db[PHONES]} if PHONES in db else split_phones(db))
+    old_rows, taken = store[PHONES].withColumn("appended", F.lit(False)), f"phone_feed.{feed_id}"
+    if feed_id and taken in store.notes:
+        return old_rows
 
     waiting = open_tables(spark, feed or db)["new_phones"]
-    judged = judge_rows(waiting, [rules.PHONE_OWNER, rules.PHONE_LENGTH, rules.COMMENT_LENGTH], db)
+    judged = judge_rows(waiting, [PHONE_OWNER, PHONE_LENGTH, COMMENT_LENGTH], db)
     accepted, rejected = store.stage_split("new_phones", judged, breaks_nothing(), waiting.columns)
-
-    before = store.stored[PHONES]
     added = store.stage(PHONES, rows_to_insert(store[PHONES], store.read(accepted), "phone_id"))
-    store.commit({PHONES: before.plus(added), "rejected_phones": rejected})
-    old_rows = store.read(before).withColumn("appended", F.lit(False))
+    rejected_before = store.stored.get("rejected_phones", replace(rejected, folders=[]))
+    staged = {
+        PHONES: store.stored[PHONES].plus(added),
+        "rejected_phones": rejected_before.plus(rejected),
+    }
+    write_or_fail(store, rules, "append", staged, db, **({taken: True} if feed_id else {}))
     return old_rows.unionByName(store.read(added).withColumn("appended", F.lit(True)))

@@ -73,6 +73,7 @@ PHONE_LENGTH = MaxLength("employee_phone_number", "phone", NAME_LIMIT)
 COMMENT_LENGTH = MaxLength("employee_phone_number", "details", COMMENT_LIMIT)
 POST_LENGTH = MaxLength("posts", "post", NAME_LIMIT)
 AREA_LENGTH = MaxLength("areas", "area_name", NAME_LIMIT)
+VERSION_2_LENGTHS = (PHONE_LENGTH, COMMENT_LENGTH, POST_LENGTH, AREA_LENGTH)
 
 # The same limits, on the input columns from which those of version 2 are filled.
 INPUT_LENGTHS = (
@@ -95,10 +96,7 @@ VERSION_2_RULES = (
     PHONE_OWNER,
     _refers("employee_post", "post_id", "posts"),
     _refers("employee_post", "employee_id", "employees"),
-    PHONE_LENGTH,
-    COMMENT_LENGTH,
-    POST_LENGTH,
-    AREA_LENGTH,
+    *VERSION_2_LENGTHS,
     *AREA_TEXT,
     *PUBLISHING_RULES,
 )

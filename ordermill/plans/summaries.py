@@ -1,27 +1,30 @@
 """Control figures that jobs return about the tables they stored."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import or_zero
 from ordermill.operators.joins import stack
 from ordermill.sources import Tables
 
 
-def row_counts(**versions: Tables) -> DataFrame:
-    """One row per `table_name`, with its size in each version; 0 where a version lacks it."""
-    counts = stack(
-        rows.agg(F.count("*").alias("rows")).select(
-            F.lit(table).alias("table_name"), F.lit(version).alias("version"), "rows"
-        )
-        for version, tables in versions.items()
+def row_counts(names: Iterable[str], **versions: Tables) -> DataFrame:
+    """One row per `table_name`, with its size in each version; 0 where a version lacks it.
+
+    One aggregate counts them all, so there is one shuffle however many tables there are.
+    """
+    names = list(names)
+    marks = [
+        rows.select(F.lit(names.index(table)).alias("table"), F.lit(number).alias("version"))
+        for number, tables in enumerate(versions.values())
         for table, rows in tables.items()
-    )
-    sizes = [
-        or_zero(F.sum(F.when(F.col("version") == version, F.col("rows")))).alias(version)
-        for version in versions
     ]
-    return counts.groupBy("table_name").agg(*sizes)
+    every_table = marks[0].sparkSession.range(0, len(names), numPartitions=1)
+    marks.append(every_table.select(F.col("id").alias("table"), F.lit(-1).alias("version")))
+    sizes = [F.count_if(F.col("version") == n).alias(name) for n, name in enumerate(versions)]
+    counts = stack(marks).groupBy("table").agg(*sizes)
+    return counts.select(F.lit(names)[F.col("table")].alias("table_name"), *versions)
 
 
 def column_profile(table: str, rows: DataFrame) -> DataFrame:

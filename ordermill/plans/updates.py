@@ -1,10 +1,11 @@
 """Bulk changes to products, orders and lines.
 
 Each change is a function from tables to the tables that replace them, plus side outputs that
-record what happened. The jobs publish these together in `target` and never touch the source.
+record what happened. The jobs publish these together in `target` and never touch the source. Given
+`rules`, they publish nothing and fail if the changed tables would break one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +16,12 @@ from ordermill.functions.money import Rounding, exact, whole_units
 from ordermill.functions.orders import has_state, is_delivered
 from ordermill.functions.text import begins_with
 from ordermill.operators.changes import delete_cascade, merge_log, update_where
+from ordermill.operators.constraints import Rule
+from ordermill.operators.guard import write_or_fail
 from ordermill.operators.joins import flag_matches, lookup, with_child_count
 from ordermill.operators.numbering import number_rows
-from ordermill.plans import model, rules
+from ordermill.plans import model
+from ordermill.plans.rules import LINE_ORDER
 from ordermill.sources import Source, Tables, Target, open_store, open_tables
 
 Change = Callable[[Tables], Tables]
@@ -54,7 +58,14 @@ def backfill(db: Tables, state: str = domain.FINISHED) -> Tables:
 
 def purge(db: Tables, state: str = domain.CANCELLED) -> Tables:
     """Delete the orders in one state together with their lines."""
-    return delete_cascade(db, "delivery_orders", has_state(state), [rules.LINE_ORDER])
+    return delete_cascade(db, "delivery_orders", has_state(state), [LINE_ORDER])
+
+
+def merge(db: Tables, log: DataFrame) -> Tables:
+    """Let each order's newest log entry insert, replace or delete it, the last with its lines."""
+    orders, deleted = merge_log(db["delivery_orders"], log, "order_id", "update_id", "is_deleted")
+    lines = lookup(db["order_details"], deleted, "order_id", "anti")
+    return {"delivery_orders": orders, "order_details": lines}
 
 
 def reprice_category(
@@ -65,32 +76,45 @@ def reprice_category(
     category: str = domain.DESSERT,
     factor: Decimal = domain.DESSERT_RISE,
     rounding: Rounding = "nearest",
+    rules: Sequence[Rule] = (),
 ) -> DataFrame:
     """Raise the prices of one category (desserts) to whole units and store the products.
 
-    If several category names start with the term, the job fails before it writes. Returns every
-    stored price and whether the update matched it.
+    If several category names start with the term, or a new price does not fit its column, the job
+    fails and publishes nothing. Returns every stored price and whether the update matched it.
     """
-    changed = reprice(open_tables(spark, source), category, factor, rounding)
-    store = open_store(spark, target).publish(changed)
+    db, store = open_tables(spark, source), open_store(spark, target)
+    staged = store.stage_all(reprice(db, category, factor, rounding))
+    write_or_fail(store, rules, "reprice", staged, db)
     prices = store["products"].select("product_id", "price")
     return flag_matches(prices, store["repriced_products"], "product_id", "updated")
 
 
 def backfill_order_state(
-    spark: SparkSession, source: Source, target: Target = None, *, state: str = domain.FINISHED
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    state: str = domain.FINISHED,
+    rules: Sequence[Rule] = (),
 ) -> DataFrame:
     """Mark every order that has a delivery time as finished, even a cancelled one, and store them.
 
     Returns every stored state and whether it was updated.
     """
-    store = open_store(spark, target).publish(backfill(open_tables(spark, source), state))
+    db, store = open_tables(spark, source), open_store(spark, target)
+    write_or_fail(store, rules, "backfill", store.stage_all(backfill(db, state)), db)
     states = store["delivery_orders"].select("order_id", "order_state")
     return flag_matches(states, store["backfilled_orders"], "order_id", "updated")
 
 
 def purge_cancelled_orders(
-    spark: SparkSession, source: Source, target: Target = None, *, state: str = domain.CANCELLED
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    state: str = domain.CANCELLED,
+    rules: Sequence[Rule] = (),
 ) -> DataFrame:
     """Delete the cancelled orders together with their lines, and store both tables.
 
@@ -98,8 +122,8 @@ def purge_cancelled_orders(
     in either stored table, whether it has an order and what its lines hold.
     """
     db, store = open_tables(spark, source), open_store(spark, target)
-    store.publish({"orphan_lines": rules.LINE_ORDER.violations(db)})
-    store.publish(purge(db, state))
+    orphans = store.stage_all({"orphan_lines": LINE_ORDER.violations(db)})
+    write_or_fail(store, rules, "purge", orphans | store.stage_all(purge(db, state)), db)
     lines = (
         store["order_details"]
         .groupBy("order_id")
@@ -134,7 +158,12 @@ def delete_unreferenced_products(
 
 
 def merge_order_updates(
-    spark: SparkSession, source: Source, target: Target = None, *, feed: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    feed: str | None = None,
+    rules: Sequence[Rule] = (),
 ) -> DataFrame:
     """Bring the orders up to date from their change log, and store them with the remaining lines.
 
@@ -142,11 +171,9 @@ def merge_order_updates(
     along. Merging the same log again changes nothing. The log is read from the source, or from the
     folder `feed`. Returns the orders with their line counts.
     """
-    db = open_tables(spark, source)
+    db, store = open_tables(spark, source), open_store(spark, target)
     log = open_tables(spark, feed or db)["order_updates"]
-    orders, deleted = merge_log(db["delivery_orders"], log, "order_id", "update_id", "is_deleted")
-    lines = lookup(db["order_details"], deleted, "order_id", "anti")
-    store = open_store(spark, target).publish({"delivery_orders": orders, "order_details": lines})
+    write_or_fail(store, rules, "merge", store.stage_all(merge(db, log)), db)
     return with_child_count(
         store["delivery_orders"], store["order_details"], "order_id", "line_count"
     )

@@ -4,22 +4,25 @@ A view made from a DataFrame keeps reading the files that it was planned on. The
 SQL over table names instead, so they follow every change that is published under those names.
 Each returns the same rows as the job of the same name with its default options.
 
-A view cannot sample for hot keys. Each sums the lines before they meet their orders, and keeps its
-other joins in the shape that Spark's adaptive skew join can split.
+A view cannot sample for hot keys. Each filters or sums the lines as early as it can, and keeps its
+joins in a shape that Spark's adaptive skew join can split.
 """
 
 from collections.abc import Iterable
+from functools import reduce
 from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill import domain
+from ordermill.errors import MissingTableError
 from ordermill.functions.dates import MONTH_NAME_WIDTH
+from ordermill.plans.migration import Migration
 from ordermill.plans.updates import Change, backfill, purge, reprice
-from ordermill.sources import Target, open_store
+from ordermill.sources import Source, StoredSource, Target, open_store, open_tables
 from ordermill.sources.catalog import Database
 from ordermill.sources.store import TableStore
-from ordermill.sources.tables import SourceFolder
 
 MONTHLY_SUMMARY_VIEW = Template(f"""
     WITH sums AS (
@@ -52,20 +55,19 @@ MONTHLY_SUMMARY_VIEW = Template(f"""
 """)
 
 LARGE_ORDERS_VIEW = Template(f"""
-    WITH units AS (
+    WITH season AS (
+        SELECT order_id FROM $delivery_orders
+        WHERE month(delivery_date) IN ({", ".join(map(str, domain.LATE_SUMMER))})
+    ), units AS (
         SELECT order_id, product_id, sum(quantity) AS units
-        FROM $order_details
+        FROM $order_details SEMI JOIN season USING (order_id)
         GROUP BY order_id, product_id
-    ), figures AS (
-        SELECT order_id, cast(sum(price * units) AS decimal(38, 2)) AS order_total,
-               count(*) AS distinct_products, sum(units) AS total_quantity_of_products
-        FROM units JOIN $products USING (product_id)
-        GROUP BY order_id
     )
-    SELECT order_total, distinct_products, total_quantity_of_products
-    FROM figures JOIN $delivery_orders USING (order_id)
-    WHERE order_total > {domain.LARGE_ORDER}
-      AND month(delivery_date) IN ({", ".join(map(str, domain.LATE_SUMMER))})
+    SELECT cast(sum(price * units) AS decimal(38, 2)) AS order_total,
+           count(*) AS distinct_products, sum(units) AS total_quantity_of_products
+    FROM units JOIN $products USING (product_id)
+    GROUP BY order_id
+    HAVING order_total > {domain.LARGE_ORDER}
 """)
 
 BIG_LINE_CUSTOMERS_VIEW = Template(f"""
@@ -96,8 +98,39 @@ def define_views(database: Database, views: Iterable[str] = tuple(VIEWS)) -> Non
         database.define_view(view, VIEWS[view].substitute(tables))
 
 
+def define_report_views(
+    spark: SparkSession, source: StoredSource, *, database: str | None = None
+) -> DataFrame:
+    """Define the three report views on a stored database of either version, and read them.
+
+    No table changes, and the views show every later change to that database. Returns the rows of
+    all three under their `view_name`, each with nulls in the columns of the other two.
+    """
+    store = open_store(spark, source)
+    tables = {table for view in VIEWS.values() for table in view.get_identifiers()}
+    if missing := sorted(tables - set(store)):
+        raise MissingTableError(f"{store.folder.path} has no stored table {', '.join(missing)}")
+    catalog = store.name_tables(tables, database)
+    define_views(catalog)
+    named = (catalog.table(view).select(F.lit(view).alias("view_name"), "*") for view in VIEWS)
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), named)
+
+
+def migrate_then_define_views(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    *,
+    database: str | None = None,
+    resume: bool = False,
+) -> DataFrame:
+    """Migrate, then run `define_report_views` on the result. With `resume`, reuse the migration."""
+    store = Migration(spark, source, target, resume).finish()
+    return define_report_views(spark, store.folder.path, database=database)
+
+
 def view_monthly_summary(
-    spark: SparkSession, source: str, target: Target = None, *, database: str | None = None
+    spark: SparkSession, source: StoredSource, target: Target = None, *, database: str | None = None
 ) -> DataFrame:
     """Define the monthly summary as a view, backfill the order states, and read the view."""
     store = open_store(spark, target)
@@ -105,7 +138,7 @@ def view_monthly_summary(
 
 
 def view_large_orders(
-    spark: SparkSession, source: str, target: Target = None, *, database: str | None = None
+    spark: SparkSession, source: StoredSource, target: Target = None, *, database: str | None = None
 ) -> DataFrame:
     """Define the large-order report as a view, reprice the desserts, and read the view."""
     store = open_store(spark, target)
@@ -113,7 +146,7 @@ def view_large_orders(
 
 
 def view_big_line_customers(
-    spark: SparkSession, source: str, target: Target = None, *, database: str | None = None
+    spark: SparkSession, source: StoredSource, target: Target = None, *, database: str | None = None
 ) -> DataFrame:
     """Define the big-line report as a view, purge the cancelled orders, and read the view."""
     store = open_store(spark, target)
@@ -121,12 +154,12 @@ def view_big_line_customers(
 
 
 def _read_after_change(
-    source: str, store: TableStore, database: str | None, view: str, change: Change
+    source: StoredSource, store: TableStore, database: str | None, view: str, change: Change
 ) -> DataFrame:
     """Define a view over named copies of the source tables, publish a change, and read the view."""
-    folder, tables = SourceFolder(store.spark, source), VIEWS[view].get_identifiers()
-    store.borrow(folder, tables)
+    db, tables = open_tables(store.spark, source), VIEWS[view].get_identifiers()
+    store.borrow(db, tables)
     catalog = store.name_tables(tables, database)
     define_views(catalog, [view])
-    store.publish(change(folder))
+    store.publish(change(db))
     return catalog.table(view)

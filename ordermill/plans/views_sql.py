@@ -1,7 +1,7 @@
 """What the views show after their tables changed, in DuckDB's SQL."""
 
 from ordermill.plans.customers_sql import BIG_LINE_CUSTOMERS
-from ordermill.plans.model_sql import BACKFILL, PURGE, REPRICING, over_changed_tables
+from ordermill.plans.model_sql import BACKFILL, MIGRATION, PURGE, REPRICING, over_changed_tables
 from ordermill.plans.sales_sql import LARGE_ORDERS, MONTHLY_SUMMARY
 
 VIEW_MONTHLY_SUMMARY = over_changed_tables(MONTHLY_SUMMARY, *BACKFILL)
@@ -9,3 +9,12 @@ VIEW_MONTHLY_SUMMARY = over_changed_tables(MONTHLY_SUMMARY, *BACKFILL)
 VIEW_LARGE_ORDERS = over_changed_tables(LARGE_ORDERS, *REPRICING)
 
 VIEW_BIG_LINE_CUSTOMERS = over_changed_tables(BIG_LINE_CUSTOMERS, *PURGE)
+
+MIGRATE_THEN_DEFINE_VIEWS = over_changed_tables(
+    f"""
+    SELECT 'monthly_summary' AS view_name, * FROM ({MONTHLY_SUMMARY})
+    UNION ALL BY NAME SELECT 'large_orders' AS view_name, * FROM ({LARGE_ORDERS})
+    UNION ALL BY NAME SELECT 'big_line_customers' AS view_name, * FROM ({BIG_LINE_CUSTOMERS})
+    """,
+    *MIGRATION,
+)
