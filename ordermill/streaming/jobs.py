@@ -1,120 +1,192 @@
 """The streaming jobs.
 
-Each reads tables in the `source` folder as streams, keeps its tables and its checkpoint in
-`target`, and returns what is stored when it stops. Started again on the same target, it takes up
-the files that arrived since. No result depends on the order of arrival or on the batching.
+Each reads arriving files as a stream, keeps its tables and its checkpoint in `target`, and returns
+what is stored when it stops. Started again on the same target, it takes up the files that arrived
+since. No result depends on the order of arrival or on the batching.
+
+`source` is a folder of tables or a stored database of either version. The streamed tables are its
+own, or those of the folder `feed`. A batch is joined with just its own rows of the fixed tables.
 """
 
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermill import domain
 from ordermill.functions.dates import hour_start
 from ordermill.functions.money import as_total, exact
 from ordermill.functions.orders import has_state, is_delivered, is_late
+from ordermill.functions.text import full_name
 from ordermill.operators.changes import delete_where
 from ordermill.operators.constraints import BROKEN_RULES, judge_rows
-from ordermill.operators.joins import narrowed_to, salted_join
-from ordermill.operators.skew import hot_keys, shuffle_tasks
+from ordermill.operators.joins import lookup, narrowed_to
+from ordermill.operators.ranking import latest_per_key
 from ordermill.plans import model, rules
 from ordermill.plans.sales import summarize_orders
-from ordermill.sources import Target, open_store
+from ordermill.sources import StoredSource, Tables, Target, open_store, open_tables
 from ordermill.sources.scratch import materialize
 from ordermill.sources.store import StoredTable
-from ordermill.sources.tables import SourceFolder
-from ordermill.streaming.runner import Pace, read_stream, run_stream
-from ordermill.streaming.sinks import append_rows, extended, upsert_aggregates, upsert_versions
+from ordermill.sources.tables import overlay
+from ordermill.streaming.runner import Pace, run_stream
+from ordermill.streaming.sinks import RunningSums, create_keyed, extended, with_rows
 
 CATCH_UP = Pace()
 
 LINE_PARENTS = (rules.LINE_ORDER, rules.LINE_PRODUCT)
 LINE_RULES = (*LINE_PARENTS, rules.QUANTITY_RANGE)
 
+_BIG_LINE = "order_id long, product_id long, quantity int, amount decimal(38,2)"
+ALERT_TABLES = {
+    "big_line_alerts": f"{_BIG_LINE}, full_name string",
+    "waiting_lines": _BIG_LINE,
+    "seen_orders": "order_id long, cust_id long",
+}
+
 
 def stream_order_totals(
-    spark: SparkSession, source: str, target: Target = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: StoredSource,
+    target: Target = None,
+    *,
+    feed: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep `order_totals` current while lines arrive. Only changed totals are written."""
-    db, store = SourceFolder(spark, source), open_store(spark, target)
-    sums = model.order_sums(db, read_stream(db, "order_details", pace))
-    totals = sums.withColumn("order_total", as_total("order_total"))
-    return upsert_aggregates(totals, store, "order_totals", ["order_id"], pace)
+    db, store = open_tables(spark, source), open_store(spark, target)
+    columns = "order_id long, line_count long, order_total decimal(38,2)"
+    totals = RunningSums(store, "order_totals", columns, ["order_id"])
+
+    def sink(batch: Tables, batch_id: int) -> dict[str, StoredTable]:
+        products = narrowed_to(db["products"], batch["order_details"], "product_id")
+        return totals.plus(model.order_sums({**batch, "products": products}), batch_id)
+
+    run_stream(totals.name, open_tables(spark, feed or db), ["order_details"], store, sink, pace)
+    return totals.rows()
 
 
 def stream_daily_summary(
-    spark: SparkSession, source: str, target: Target = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: StoredSource,
+    target: Target = None,
+    *,
+    feed: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep `daily_summary`, order counts and revenue after the late discount, current.
 
-    The lines are summed once per start, so that a batch only has to look its orders up.
+    The lines are summed once per start, into files sorted by order, of which a batch reads a few.
     """
-    db, store = SourceFolder(spark, source), open_store(spark, target)
-    totals = materialize(model.order_sums(db).drop("line_count"), "order-totals")
-    orders = read_stream(db, "delivery_orders", pace).join(totals, "order_id", "left")
-    days = summarize_orders(orders.groupBy(F.col("order_date").cast("date").alias("order_day")))
-    return upsert_aggregates(days, store, "daily_summary", ["order_day"], pace)
+    db, store = open_tables(spark, source), open_store(spark, target)
+    totals = materialize(model.order_sums(db).drop("line_count").sort("order_id"), "order-totals")
+    columns = """order_day date, total_orders long, finished_orders long, cancelled_orders long,
+        exact_revenue decimal(38,4)"""
+    days = RunningSums(
+        store, "daily_summary", columns, ["order_day"], revenue=as_total("exact_revenue")
+    )
+
+    def sink(batch: Tables, batch_id: int) -> dict[str, StoredTable]:
+        orders = batch["delivery_orders"]
+        totalled = orders.join(narrowed_to(totals, orders, "order_id"), "order_id", "left")
+        by_day = totalled.groupBy(F.col("order_date").cast("date").alias("order_day"))
+        return days.plus(summarize_orders(by_day), batch_id)
+
+    run_stream(days.name, open_tables(spark, feed or db), ["delivery_orders"], store, sink, pace)
+    return days.rows().drop("exact_revenue")
 
 
 def stream_late_deliveries(
-    spark: SparkSession, source: str, target: Target = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: StoredSource,
+    target: Target = None,
+    *,
+    feed: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep `hourly_deliveries` current, and return the hours and areas that missed a deadline."""
-    db, store = SourceFolder(spark, source), open_store(spark, target)
-    orders = read_stream(db, "delivery_orders", pace).dropna(subset="delivery_date")
-    hours = (
-        model.with_area(db, delete_where(orders, has_state(domain.CANCELLED)), "left")
-        .groupBy(hour_start("delivery_date").alias("hour_start"), "area")
-        .agg(
-            F.count("*").alias("due_orders"),
-            F.count_if(is_late()).alias("late_orders"),
-            F.count_if(~is_delivered()).alias("undelivered_orders"),
+    db, store = open_tables(spark, source), open_store(spark, target)
+    columns = """hour_start timestamp_ntz, area string, due_orders long, late_orders long,
+        undelivered_orders long"""
+    hours = RunningSums(store, "hourly_deliveries", columns, ["hour_start", "area"])
+
+    def sink(batch: Tables, batch_id: int) -> dict[str, StoredTable]:
+        due = batch["delivery_orders"].dropna(subset="delivery_date")
+        orders = delete_where(due, has_state(domain.CANCELLED))
+        locations = narrowed_to(db["locations"], orders, "location_id")
+        counts = (
+            model.with_area(overlay(db, {**batch, "locations": locations}), orders, "left")
+            .groupBy(hour_start("delivery_date").alias("hour_start"), "area")
+            .agg(
+                F.count("*").alias("due_orders"),
+                F.count_if(is_late()).alias("late_orders"),
+                F.count_if(~is_delivered()).alias("undelivered_orders"),
+            )
         )
-    )
-    stored = upsert_aggregates(hours, store, "hourly_deliveries", ["hour_start", "area"], pace)
-    return stored.where((F.col("late_orders") > 0) | (F.col("undelivered_orders") > 0))
+        return hours.plus(counts, batch_id)
+
+    run_stream(hours.name, open_tables(spark, feed or db), ["delivery_orders"], store, sink, pace)
+    return hours.rows().where((F.col("late_orders") > 0) | (F.col("undelivered_orders") > 0))
 
 
 def stream_order_updates(
-    spark: SparkSession, source: str, target: Target = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: StoredSource,
+    target: Target = None,
+    *,
+    feed: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep `latest_orders` current from a change log that arrives out of order and with repeats.
 
-    The greatest `update_id` wins, so the job needs no state beyond the table. A deleted order
-    keeps its row, or a delayed older version would bring it back.
+    The greatest `update_id` wins. A deleted order keeps its row, or a delayed older version would
+    bring it back.
     """
-    db, store = SourceFolder(spark, source), open_store(spark, target)
-    log = read_stream(db, "order_updates", pace)
-    latest = upsert_versions(log, store, "latest_orders", ["order_id"], "update_id", pace)
-    return latest.select(
+    arriving, store = open_tables(spark, feed or source), open_store(spark, target)
+    table, key, version = "latest_orders", ["order_id"], "update_id"
+    create_keyed(store, table, arriving["order_updates"].schema, key, version)
+
+    def sink(batch: Tables, batch_id: int) -> dict[str, StoredTable]:
+        latest = latest_per_key(batch["order_updates"], key, version)
+        return with_rows(store, table, latest, batch_id)
+
+    run_stream(table, arriving, ["order_updates"], store, sink, pace)
+    return store[table].select(
         "order_id", "update_id", "is_deleted", "emp_id", "exec_date", "order_state"
     )
 
 
 def stream_line_validation(
-    spark: SparkSession, source: str, target: Target = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: StoredSource,
+    target: Target = None,
+    *,
+    feed: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Sort arriving lines into `accepted_lines` and, with their verdict, `quarantined_lines`.
 
     A line has to name an existing order and product and a sensible quantity. Returns the number
     and quantity of the stored lines per verdict.
     """
-    db, store = SourceFolder(spark, source), open_store(spark, target)
-    lines = read_stream(db, "order_details", pace)
-    with_verdict = lines.withColumn("verdict", F.lit(""))
-    schemas = {"accepted_lines": lines.schema, "quarantined_lines": with_verdict.schema}
-
-    def sink(batch: DataFrame, batch_id: int) -> dict[str, StoredTable]:
+    db, store = open_tables(spark, source), open_store(spark, target)
+    arriving = open_tables(spark, feed or db)
+    accepted = arriving["order_details"]
+    quarantined = accepted.withColumn("verdict", F.lit(""))
+    schemas = {"accepted_lines": accepted.schema, "quarantined_lines": quarantined.schema}
+
+    def sink(batch: Tables, batch_id: int) -> dict[str, StoredTable]:
+        lines = batch["order_details"]
         parents = {
-            rule.parent: narrowed_to(db[rule.parent], batch, rule.column) for rule in LINE_PARENTS
+            rule.parent: narrowed_to(db[rule.parent], lines, rule.column) for rule in LINE_PARENTS
         }
-        judged = judge_rows(batch, LINE_RULES, parents).withColumnRenamed(BROKEN_RULES, "verdict")
-        sides = store.stage_split("judged_lines", judged, F.col("verdict") == "", batch.columns)
+        judged = judge_rows(lines, LINE_RULES, parents).withColumnRenamed(BROKEN_RULES, "verdict")
+        sides = store.stage_split("judged_lines", judged, F.col("verdict") == "", lines.columns)
         return {name: extended(store, name, side, batch_id) for name, side in zip(schemas, sides)}
 
     store.create(schemas)
-    run_stream("line_validation", lines, store, sink, pace, "append")
+    run_stream("line_validation", arriving, ["order_details"], store, sink, pace)
     return (
         store["accepted_lines"]
         .withColumn("verdict", F.lit("accepted"))
@@ -126,28 +198,44 @@ def stream_line_validation(
 
 def stream_big_line_alerts(
     spark: SparkSession,
-    source: str,
+    source: StoredSource,
     target: Target = None,
     *,
     threshold: Decimal = domain.BIG_LINE,
+    feed: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append a row to `big_line_alerts` as soon as a big line and its order have both arrived.
 
-    Either may come first, by any length of time, so the join remembers both sides. To keep that
-    small, lines are filtered before it, orders are cut to two ids, and names are added after it.
+    Either may come first, by any length of time. So `seen_orders` keeps two ids of every order, and
+    `waiting_lines` the big lines whose order is still to come, until it does.
     """
-    db, store = SourceFolder(spark, source), open_store(spark, target)
-    big_lines = (
-        model.priced(db, read_stream(db, "order_details", pace))
-        .where(F.col("amount") >= exact(threshold))
-        .select("order_id", "product_id", "quantity", as_total("amount").alias("amount"))
-    )
-    orders = read_stream(db, "delivery_orders", pace).select("order_id", "cust_id").dropna()
-    # The salt is part of the remembered key, so the first start settles it for all later ones.
-    if "salting" not in store.notes:
-        hot = hot_keys(db["order_details"], "order_id")
-        store.commit({}, salting={"hot": hot, "salts": shuffle_tasks(spark)})
-    matched = salted_join(big_lines, orders, "order_id", "inner", **store.notes["salting"])
-    alerts = model.with_customer(db, matched, "full_name")
-    return append_rows(alerts.drop("cust_id"), store, "big_line_alerts", pace)
+    db, store = open_tables(spark, source), open_store(spark, target)
+
+    def sink(batch: Tables, batch_id: int) -> dict[str, StoredTable]:
+        lines = batch["order_details"]
+        orders = batch["delivery_orders"].select("order_id", "cust_id")
+        products = narrowed_to(db["products"], lines, "product_id")
+        big = model.priced({**batch, "products": products}, lines)
+        big = big.where(F.col("amount") >= exact(threshold)).select(*store["waiting_lines"].columns)
+        candidates = materialize(store["waiting_lines"].unionByName(big), "big-lines")
+
+        known = orders.unionByName(narrowed_to(store["seen_orders"], lines, "order_id"))
+        joined = lookup(candidates, known.withColumn("found", F.lit(True)), "order_id", "left")
+        columns = [*candidates.columns, "cust_id"]
+        found, waiting = store.stage_split("waiting_lines", joined, F.col("found"), columns)
+
+        matched = store.read(found)
+        customers = narrowed_to(db["customers"], matched, "cust_id")
+        names = customers.select("cust_id", full_name().alias("full_name"))
+        named = lookup(matched, names, "cust_id")
+        return {
+            "waiting_lines": replace(store.stored["waiting_lines"], folders=waiting.folders),
+            **with_rows(store, "seen_orders", orders, batch_id),
+            **with_rows(store, "big_line_alerts", named.drop("cust_id"), batch_id),
+        }
+
+    store.create({name: StructType.fromDDL(columns) for name, columns in ALERT_TABLES.items()})
+    streamed = ["order_details", "delivery_orders"]
+    run_stream("big_line_alerts", open_tables(spark, feed or db), streamed, store, sink, pace)
+    return store["big_line_alerts"]

@@ -1,31 +1,20 @@
 """Reading tables as streams and applying each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.errors import ConfigurationError
-from ordermill.sources.store import StoredTable, TableStore
-from ordermill.sources.tables import SourceFolder, entry_name
+from ordermill.sources import Tables
+from ordermill.sources.files import Folder
+from ordermill.sources.footers import require_files_fit
+from ordermill.sources.store import StoredTable, TableStore, located, one_pattern
 
-STATE_STORE = "spark.sql.streaming.stateStore"
-
-# Rows count however late they come, so no watermark ever frees state. Unless the session picks a
-# state store itself, state therefore lives on disk rather than on the heap, a batch uploads only
-# what it changed, rows are not read just to be counted, and a join's sides share one store.
-STATE_SETTINGS = {
-    f"{STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
-
-# Stages a numbered micro-batch and returns the tables as they are to be published.
-Sink = Callable[[DataFrame, int], Mapping[str, StoredTable]]
+# Stages a numbered micro-batch, given by table, and returns the tables that are to be published.
+Sink = Callable[[Tables, int], Mapping[str, StoredTable]]
 
 
 @dataclass(frozen=True)
@@ -40,56 +29,62 @@ class Pace:
     interval: str | None = None
 
 
-def read_stream(source: SourceFolder, table: str, pace: Pace) -> DataFrame:
-    """A source table as a stream of arriving files, with its declared and checked schema."""
-    schema = source[table].schema
-    folder, entry = source.folder, entry_name(table)
-    # A stream has to watch a folder or a pattern, so a single file is named by a pattern.
-    path = folder.child(f"{{{entry}}}" if folder.is_file(entry) else entry)
-    # Without a long `maxFileAge`, Spark skips files whose time stamp is a week behind the newest.
-    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
-    return source.spark.readStream.schema(schema).options(**options).parquet(path)
-
-
 def run_stream(
-    name: str, rows: DataFrame, store: TableStore, sink: Sink, pace: Pace, output_mode: str
+    name: str, feed: Tables, tables: Sequence[str], store: TableStore, sink: Sink, pace: Pace
 ) -> None:
-    """Run a stream into a store, continuing from the checkpoint that the store holds.
+    """Stream tables of a folder or a stored database into a store, from the store's checkpoint on.
 
-    A batch's number is committed together with its tables. If a stop makes Spark deliver that
-    batch again, it is recognised and has no effect.
+    Each batch's files are checked against the declared schema before the sink sees their rows. Its
+    number is committed together with its tables, so if a stop makes Spark deliver that batch again,
+    it is recognised and has no effect.
+
+    Of a stored database, a start takes the rows that are published by then. Rows appended later are
+    for the next start; a table that was replaced is refused, as all its rows would count again.
     """
-    checkpoint, last_batch = f"_checkpoints/{name}", f"{name}.last_batch"
+    checkpoint, last_batch, read = f"_checkpoints/{name}", f"{name}.last_batch", f"{name}.folders"
     if last_batch in store.notes and not store.folder.exists(checkpoint):
         raise ConfigurationError(f"{store.folder.path} holds {name} but not its checkpoint")
+    inputs = {table: located(feed, table) for table in tables}
+    folders = sorted(folder for table in inputs.values() for folder in table.folders)
+    if gone := set(store.notes.get(read, ())) - set(folders):
+        raise ConfigurationError(f"{name} has read {min(gone)}, which its input no longer holds")
+    if not folders:
+        return
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.notes.get(last_batch, -1):
-            store.commit(sink(batch, batch_id), **{last_batch: batch_id})
-        else:
-            # Spark saves its own state only for a batch that was read to the end.
-            batch.write.format("noop").mode("append").save()
-
+        if batch_id <= store.notes.get(last_batch, -1):
+            return
+        batch.persist()
+        try:
+            files = batch.select("_table", "_file").distinct().collect()
+            arrived = {}
+            for table, stored in inputs.items():
+                own_files = [file for owner, file in files if owner == table]
+                require_files_fit(store.spark, table, own_files, stored.struct)
+                arrived[table] = batch.where(F.col("_table") == table).select(*stored.struct.names)
+            store.commit(sink(arrived, batch_id), **{last_batch: batch_id, read: folders})
+        finally:
+            batch.unpersist()
+
+    streams = [_read(store.spark, *named, pace) for named in inputs.items() if named[1].folders]
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), streams)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply).trigger(**trigger)
-    with _state_on_disk(store.spark):
-        query = writer.option("checkpointLocation", store.folder.child(checkpoint)).start()
+    writer = rows.writeStream.foreachBatch(apply).trigger(**trigger)
+    query = writer.option("checkpointLocation", store.folder.child(checkpoint)).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings for a moment. A stream keeps those that it starts with."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    if f"{STATE_STORE}.providerClass" not in unset:
-        unset = []
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _read(spark: SparkSession, table: str, stored: StoredTable, pace: Pace) -> DataFrame:
+    """A table's arriving rows under its declared schema, marked with their `_table` and `_file`."""
+    path = one_pattern(stored.folders)
+    parent, _, entry = path.rpartition("/")
+    # A stream has to watch a folder or a pattern, so a single file is named by a pattern.
+    if len(stored.folders) == 1 and Folder(spark, parent).is_file(entry):
+        path = f"{parent}/{{{entry}}}"
+    # Without a long `maxFileAge`, Spark skips files whose time stamp is a week behind the newest.
+    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
+    rows = spark.readStream.schema(stored.struct).options(**options).parquet(path)
+    return rows.withColumns({"_table": F.lit(table), "_file": F.col("_metadata.file_path")})

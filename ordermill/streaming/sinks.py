@@ -1,14 +1,19 @@
-"""Adding micro-batches to stored tables at a cost that follows the batch, not the table."""
+"""Adding micro-batches to stored tables at a cost that follows the batch, not the table.
 
-from collections.abc import Callable, Sequence
+Rows count however late they come, so no watermark could ever free state that Spark kept for them.
+The published tables are the only state instead, and a batch reads just the rows of its own keys.
+"""
+
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ordermill.operators.ranking import latest_per_key
+from ordermill.operators.joins import in_range_of
+from ordermill.sources.scratch import materialize
 from ordermill.sources.store import StoredTable, TableStore
-from ordermill.streaming.runner import Pace, run_stream
 
 BATCH_COLUMN = "batch_id"
 
@@ -16,36 +21,59 @@ BATCH_COLUMN = "batch_id"
 FOLD = 8
 
 
-def append_rows(rows: DataFrame, store: TableStore, table: str, pace: Pace) -> DataFrame:
-    """Run a stream, appending its rows to a table, and return that table."""
-    return _fill(rows, store, table, lambda batch, _: store.stage(table, batch), pace, "append")
-
-
-def upsert_aggregates(
-    groups: DataFrame, store: TableStore, table: str, key: Sequence[str], pace: Pace
-) -> DataFrame:
-    """Run a streaming aggregate, keeping a table with one row per group, and return that table.
+class RunningSums:
+    """A stored table with one row per `key`, to whose other columns each batch adds.
 
-    A batch writes only the groups that it changed, together with its number as `batch_id`.
+    `columns` declares the key and the sums, and `derived` columns are worked out from those. A
+    batch writes only the rows that it changes, together with its number as `batch_id`.
     """
 
-    def stage(batch: DataFrame, batch_id: int) -> StoredTable:
-        numbered = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        return replace(store.stage(table, numbered), key=list(key), version=BATCH_COLUMN)
-
-    return _fill(groups, store, table, stage, pace, "update").drop(BATCH_COLUMN)
-
-
-def upsert_versions(
-    rows: DataFrame, store: TableStore, table: str, key: Sequence[str], version: str, pace: Pace
-) -> DataFrame:
-    """Run a stream of row versions, keeping each key's newest in a table, and return that table."""
-
-    def stage(batch: DataFrame, batch_id: int) -> StoredTable:
-        latest = latest_per_key(batch, key, version)
-        return replace(store.stage(table, latest), key=list(key), version=version)
-
-    return _fill(rows, store, table, stage, pace, "append")
+    def __init__(
+        self, store: TableStore, name: str, columns: str, key: Sequence[str], **derived: Column
+    ):
+        self.store, self.name, self.key, self.derived = store, name, list(key), derived
+        self.declared = StructType.fromDDL(columns)
+        schema = self._completed(store.spark.createDataFrame([], self.declared), 0).schema
+        create_keyed(store, name, schema, key, BATCH_COLUMN)
+
+    def plus(self, sums: DataFrame, batch_id: int) -> dict[str, StoredTable]:
+        """The table as it is to be published after adding a batch's sums by key."""
+        if self.store.stored[self.name].folders:
+            sums = materialize(sums, self.name)
+            both = sums.unionByName(self._current(sums).select(*sums.columns))
+            totals = [F.sum(name).alias(name) for name in sums.columns if name not in self.key]
+            sums = both.groupBy(*self.key).agg(*totals)
+        return with_rows(self.store, self.name, self._completed(sums, batch_id), batch_id)
+
+    def rows(self) -> DataFrame:
+        """The published rows."""
+        return self.store[self.name].drop(BATCH_COLUMN)
+
+    def _current(self, sums: DataFrame) -> DataFrame:
+        """The stored rows of a batch's keys, null ones included. Spark filters before it merges."""
+        first = self.key[0]
+        near = self.store[self.name].where(in_range_of(sums, first) | F.isnull(first))
+        keys = sums.select(*[F.col(name).alias(f"_{name}") for name in self.key])
+        return near.join(keys, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.key], "semi")
+
+    def _completed(self, sums: DataFrame, batch_id: int) -> DataFrame:
+        typed = sums.select(*[F.col(field.name).cast(field.dataType) for field in self.declared])
+        return typed.withColumns(self.derived | {BATCH_COLUMN: F.lit(batch_id).cast("long")})
+
+
+def create_keyed(
+    store: TableStore, name: str, schema: StructType, key: Sequence[str], version: str
+) -> None:
+    """Publish an empty table that shows each key's newest row, unless the store has it."""
+    if name not in store:
+        store.commit({name: StoredTable(schema.jsonValue(), [], list(key), version)})
+
+
+def with_rows(
+    store: TableStore, name: str, rows: DataFrame, batch_id: int
+) -> dict[str, StoredTable]:
+    """A table, by its name, as it is to be published with a batch's rows added."""
+    return {name: extended(store, name, store.stage(name, rows), batch_id)}
 
 
 def extended(store: TableStore, name: str, added: StoredTable, batch_id: int) -> StoredTable:
@@ -63,19 +91,3 @@ def extended(store: TableStore, name: str, added: StoredTable, batch_id: int) ->
         return table
     recent = store.stage(name, store.read(replace(table, folders=table.folders[-newest:])))
     return replace(table, folders=table.folders[:-newest] + recent.folders)
-
-
-def _fill(
-    rows: DataFrame,
-    store: TableStore,
-    table: str,
-    stage: Callable[[DataFrame, int], StoredTable],
-    pace: Pace,
-    output_mode: str,
-) -> DataFrame:
-    def sink(batch: DataFrame, batch_id: int) -> dict[str, StoredTable]:
-        return {table: extended(store, table, stage(batch, batch_id), batch_id)}
-
-    store.create({table: rows.schema})
-    run_stream(table, rows, store, sink, pace, output_mode)
-    return store[table]

@@ -5,15 +5,28 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ordermill.errors import ConfigurationError
-from ordermill.sources import open_store
+from ordermill.sources import open_store, open_tables
 from ordermill.sources.store import TableStore
 from ordermill.streaming import jobs, jobs_sql, sinks
-from ordermill.streaming.runner import STATE_SETTINGS, Pace
+from ordermill.streaming.runner import Pace
 from tests.odd_tables import odd_rows
-from tests.support import bag, run_sql, write_table
+from tests.support import (
+    bag,
+    line,
+    order,
+    physical_plan,
+    product,
+    run_sql,
+    values,
+    write_source,
+    write_table,
+)
 
 STREAMED_TABLES = {
     jobs.stream_order_totals: ["order_details"],
@@ -82,10 +95,11 @@ def test_stops_around_a_commit_lose_and_repeat_nothing(spark, tmp_path, job):
 
     landing.deliver(3, modified=1_000_000_000)
     assert bag(job(session, landing.folder, target, pace=FILE_BY_FILE)) == landing.expected(job)
-    assert [session.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
 
 
-@pytest.mark.parametrize("job", [jobs.stream_order_updates, jobs.stream_line_validation])
+@pytest.mark.parametrize(
+    "job", [jobs.stream_order_updates, jobs.stream_line_validation, jobs.stream_order_totals]
+)
 def test_many_batches_are_folded_into_few_folders(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(sinks, "FOLD", 2)
     landing = Landing(tmp_path / "in", STREAMED_TABLES[job], files=6)
@@ -108,13 +122,81 @@ def test_lines_of_a_hot_order_wait_for_it_across_restarts(spark, tmp_path):
     for number in range(3):
         landing.deliver(number, tables=["order_details"])
     assert job(spark, landing.folder, target).isEmpty()
-    assert open_store(spark, target).notes["salting"]["hot"] == [2**32]
+    assert 2**32 in values(open_store(spark, target)["waiting_lines"], "order_id")
 
     resized = spark.newSession()
     resized.conf.set("spark.sql.shuffle.partitions", "1")
     for number in range(3):
         landing.deliver(number, tables=["delivery_orders"])
     assert bag(job(resized, landing.folder, target)) == landing.expected(job)
+    assert 2**32 not in values(open_store(spark, target)["waiting_lines"], "order_id")
+
+
+def test_an_order_that_turns_hot_after_the_first_start_is_spread(spread, tmp_path):
+    source = write_source(tmp_path, products=[product(1, "3000")], customers=[{"cust_id": 1}])
+    feed, target = tmp_path / "feed", tmp_path / "out"
+    write_table(feed / "delivery_orders.parquet/0", "delivery_orders", [order(7, cust_id=1)])
+    (feed / "order_details.parquet").mkdir()
+    assert jobs.stream_big_line_alerts(spread, source, target, feed=feed).isEmpty()
+
+    for number in range(8):
+        write_table(feed / f"order_details.parquet/{number}", "order_details", [line(7, 1)] * 500)
+    assert jobs.stream_big_line_alerts(spread, source, target, feed=feed).count() == 4000
+    assert len(list(target.glob("waiting_lines/*/kept=true/*.parquet"))) > 2
+
+
+def test_a_small_batch_shuffles_none_of_a_large_fixed_table(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    products = [product(number, "2") for number in range(20_000)]
+    source = write_source(tmp_path, products=products, order_details=[line(1, 70), line(1, 77)])
+    plans, stage = [], TableStore.stage
+
+    def recording(store, name, rows):
+        plans.append(physical_plan(rows))
+        return stage(store, name, rows)
+
+    monkeypatch.setattr(TableStore, "stage", recording)
+    assert bag(jobs.stream_order_totals(session, source)) == bag([(1, 2, 4)])
+    (plan,) = plans
+    assert "LessThanOrEqual(product_id,77)" in plan and "hashpartitioning(product_id" not in plan
+
+
+def test_a_catalog_name_shows_one_row_per_key(spark, tmp_path):
+    job, store = jobs.stream_order_totals, open_store(spark, tmp_path / "out")
+    landing = Landing(tmp_path / "in", STREAMED_TABLES[job], files=2)
+    job(spark, landing.folder, store)
+    database = store.name_tables(["order_totals"])
+    for number in range(2):
+        landing.deliver(number)
+        job(spark, landing.folder, store)
+        assert bag(database.table("order_totals").drop("batch_id")) == landing.expected(job)
+
+
+def test_a_file_that_lacks_a_column_stops_a_running_stream(spark, tmp_path):
+    landing = Landing(tmp_path / "in", ["order_details"], files=1)
+    opened = open_tables(spark, landing.folder)
+    assert opened["order_details"].isEmpty()
+    renamed = pa.table({"order_id": [1], "product_id": [1], "qty": [500]})
+    pq.write_table(renamed, landing.folder / "order_details.parquet" / "late.parquet")
+    with pytest.raises(StreamingQueryException, match="quantity is missing"):
+        jobs.stream_line_validation(spark, opened, tmp_path / "out")
+    assert open_store(spark, tmp_path / "out")["accepted_lines"].isEmpty()
+
+
+def test_a_stored_table_may_grow_but_not_be_replaced_under_a_stream(spark, tmp_path):
+    raw = write_source(tmp_path / "in", products=[product(1, "5")], order_details=[line(1, 1)])
+    tables = {name: open_tables(spark, raw)[name] for name in ("products", "order_details")}
+    lake, target = open_store(spark, tmp_path / "lake").publish(tables), tmp_path / "out"
+    assert bag(jobs.stream_order_totals(spark, tmp_path / "lake", target)) == bag([(1, 1, 5)])
+
+    more = lake.stage("order_details", tables["order_details"])
+    lake.commit({"order_details": lake.stored["order_details"].plus(more)})
+    assert bag(jobs.stream_order_totals(spark, tmp_path / "lake", target)) == bag([(1, 2, 10)])
+
+    lake.publish(tables)
+    with pytest.raises(ConfigurationError, match="no longer holds"):
+        jobs.stream_order_totals(spark, tmp_path / "lake", target)
 
 
 def test_a_watching_stream_takes_up_files_until_it_is_stopped(spark, tmp_path):
