@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame
 
 from ordermill import models, plans, recipes, streaming
 from ordermill.errors import OrdermillError
+from ordermill.operators.constraints import Rule
+from ordermill.plans.rules import PUBLISHING_RULES, VERSION_2_RULES
 from ordermill.session import build_session
 from ordermill.streaming.runner import Pace
 
 Job = Callable[..., DataFrame]
 
+RULE_SETS = {"version-1": PUBLISHING_RULES, "version-2": VERSION_2_RULES}
+
 
 def find_jobs() -> dict[str, Job]:
     """Every public function that takes a session and a source, by name."""
@@ -86,21 +90,27 @@ def _decimal(text: str) -> Decimal:
         raise argparse.ArgumentTypeError(f"{text!r} is not a number") from None
 
 
-_PARSERS = {int: int, str: str, str | None: str, Decimal: _decimal, date: date.fromisoformat}
+def _rule_set(name: str) -> Sequence[Rule]:
+    if name not in RULE_SETS:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(RULE_SETS)}")
+    return RULE_SETS[name]
+
+
+_PARSERS = {int: int, str: str, str | None: str, Decimal: _decimal, date | None: date.fromisoformat}
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    """Offer a parameter as an option. Structured ones, such as rule sets, are left to Python."""
+    """Offer a parameter as an option. Structured ones, such as price caps, are left to Python."""
     flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
     usual = {"default": parameter.default, "help": "default: %(default)s"}
-    if parameter.name == "today":
-        usual["default"] = date.today()
-
     if parameter.name == "target":
         command.add_argument(flag, required=True, help="folder in which the job keeps its tables")
     elif kind is Pace:
         command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
         command.add_argument("--interval", help="keep watching for files, e.g. '1 minute'")
+    elif kind == Sequence[Rule]:
+        usual["help"] = " or ".join(RULE_SETS)
+        command.add_argument(flag, type=_rule_set, **usual)
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **usual)
     elif get_origin(kind) is Literal:

@@ -1,11 +1,7 @@
 """The business's vocabulary: the values that the tables hold and the reports print."""
 
-from datetime import date
 from decimal import Decimal
 
-# The last day that the source tables cover; the default for "today" in library calls.
-SNAPSHOT_DATE = date(2024, 11, 20)
-
 # Order states.
 IN_PROGRESS = ("NEW", "PENDING", "ON_WAY")
 FINISHED = "END"

@@ -10,14 +10,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import midnight
+from ordermill.functions.dates import current_day, midnight
 from ordermill.functions.money import or_zero
 from ordermill.plans import model
 from ordermill.sources import Source, open_tables
 from ordermill.sources.scratch import materialize
 
-FORECAST_START = date(2024, 10, 21)
-
 # Periods are whole weeks, so that each holds every weekday equally often.
 LEVEL_DAYS = 28
 YEAR_DAYS = 364
@@ -28,13 +26,14 @@ PRIOR_ORDERS = 20
 
 
 def forecast_daily_orders(
-    spark: SparkSession, source: Source, *, start: date = FORECAST_START, days: int = 28
+    spark: SparkSession, source: Source, *, start: date | None = None, days: int = 28
 ) -> DataFrame:
     """Forecast each area's orders for the days from `start`, next to those actually placed.
 
-    Only earlier orders are learned from. Orders without a known area form one area.
+    It starts today by default. Only earlier orders are learned from, and those without a known
+    area form one area.
     """
-    db = open_tables(spark, source)
+    db, start = open_tables(spark, source), start or current_day(spark)
     orders = db["delivery_orders"].where(F.col("order_date") < midnight(start + timedelta(days)))
     daily = materialize(
         model.with_area(db, orders, "left")

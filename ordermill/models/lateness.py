@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import midnight
+from ordermill.functions.dates import current_day, midnight
 from ordermill.functions.money import or_zero
 from ordermill.functions.orders import is_late
 from ordermill.operators.joins import lookup
@@ -22,8 +22,6 @@ from ordermill.sources import Source, Tables, Target, open_store, open_tables
 from ordermill.sources.scratch import materialize
 from ordermill.sources.store import TableStore
 
-TRAINING_END = date(2024, 7, 1)
-
 # The stored tables: the weights, and the track records with the column that each is kept by.
 WEIGHTS = "lateness_weights"
 RECORDS = {"lateness_by_area": "area", "lateness_by_courier": "emp_id"}
@@ -46,24 +44,26 @@ REGULARIZATION = 1e-3
 
 
 def predict_late_delivery(
-    spark: SparkSession, source: Source, target: Target = None, *, cutoff: date = TRAINING_END
+    spark: SparkSession, source: Source, target: Target = None, *, cutoff: date | None = None
 ) -> DataFrame:
     """Learn from the deliveries ordered before `cutoff`, store the model and score later orders.
 
-    `is_late` is returned for comparison only and plays no part in `late_probability`.
+    The cutoff is today by default. `is_late` is returned for comparison only and plays no part in
+    `late_probability`.
     """
     db, store = open_tables(spark, source), open_store(spark, target)
+    cutoff = cutoff or current_day(spark)
     train_lateness_model(db, store, cutoff)
     return score_late_delivery(spark, db, store, since=cutoff)
 
 
 def score_late_delivery(
-    spark: SparkSession, source: Source, target: Target, *, since: date = TRAINING_END
+    spark: SparkSession, source: Source, target: Target, *, since: date | None = None
 ) -> DataFrame:
-    """Score the orders placed on or after `since` with the model that is stored in `target`."""
+    """Score the orders placed today, or from `since` on, with the model stored in `target`."""
     db, store = open_tables(spark, source), open_store(spark, target)
     weights = dict(store[WEIGHTS].collect())
-    orders = _described(db, F.col("order_date") >= midnight(since))
+    orders = _described(db, F.col("order_date") >= midnight(since or current_day(spark)))
     log_odds = sum((F.expr(term) * weights[term] for term in TERMS), F.lit(weights["intercept"]))
     return _with_track_records(db, orders, store, weights["late_share"]).select(
         "order_id", "is_late", (1 / (1 + F.exp(-log_odds))).alias("late_probability")

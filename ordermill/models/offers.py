@@ -6,21 +6,20 @@ propagation over the purchases, and each is offered what is most popular in thei
 steps are linear in the purchases; customers are never paired with each other or with all products.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import midnight
+from ordermill.functions.dates import current_day, midnight
 from ordermill.operators.joins import lookup
 from ordermill.operators.numbering import number_rows
 from ordermill.plans import model
 from ordermill.sources import Source, Tables, open_tables
 from ordermill.sources.scratch import materialize
 
-TRAINING_END = date(2024, 7, 1)
-
-PROPAGATION_PASSES = 3
+log = logging.getLogger(__name__)
 
 # A community's taste is pulled towards everyone's as if by this many average customers.
 PRIOR_CUSTOMERS = 5
@@ -33,18 +32,28 @@ RANKS_PER_ROW = 10_000
 
 
 def recommend_products(
-    spark: SparkSession, source: Source, *, cutoff: date = TRAINING_END, offers: int = 5
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoff: date | None = None,
+    offers: int = 5,
+    max_passes: int = 3,
 ) -> DataFrame:
     """The best products for each customer that others, but not they, bought before `cutoff`.
 
-    `score` is the smoothed share of the customer's community that bought the product.
+    The cutoff is today by default. `score` is the smoothed share of the customer's community that
+    bought the product. Communities are refined until no customer moves, or for `max_passes`; those
+    who still moved are then logged. Every customer has a community and gets offers either way.
     """
+    if max_passes < 1:
+        raise ValueError("max_passes has to be at least 1")
+    cutoff = cutoff or current_day(spark)
     purchases = materialize(_purchases(open_tables(spark, source), cutoff), "purchases")
     customers = purchases.select("cust_id").distinct().count()
     shares = purchases.groupBy("product_id").agg((F.count("*") / max(customers, 1)).alias("share"))
     shares = materialize(shares, "buyer-shares")
 
-    members = _communities(purchases, shares)
+    members = _communities(purchases, shares, max_passes)
     best_first = Window.partitionBy("cust_id").orderBy(F.desc("score"), "product_id")
     return (
         _candidates(members, _rankings(purchases, members, shares), offers)
@@ -66,7 +75,7 @@ def _purchases(db: Tables, cutoff: date) -> DataFrame:
     return bought.select("cust_id", "product_id").distinct()
 
 
-def _communities(purchases: DataFrame, shares: DataFrame) -> DataFrame:
+def _communities(purchases: DataFrame, shares: DataFrame, max_passes: int) -> DataFrame:
     """Each customer's `community` and number of `tried` products.
 
     Customers start in a community named after their rarest product. In each pass a product joins
@@ -75,8 +84,10 @@ def _communities(purchases: DataFrame, shares: DataFrame) -> DataFrame:
     """
     rarest = F.min_by("product_id", F.struct("share", "product_id")).alias("community")
     members = lookup(purchases, shares, "product_id").groupBy("cust_id").agg(rarest)
+    members = materialize(members, "communities")
     vote = F.ceil(-F.log("share") * F.col("agreement") * VOTE_PARTS).alias("vote")
-    for _ in range(PROPAGATION_PASSES):
+    for _ in range(max_passes):
+        before = members
         votes = (
             _buyers_by_community(purchases, members)
             .groupBy("product_id")
@@ -98,6 +109,10 @@ def _communities(purchases: DataFrame, shares: DataFrame) -> DataFrame:
             ),
             "communities",
         )
+        moved = members.join(before, ["cust_id", "community"], "anti").count()
+        if not moved:
+            return members
+    log.warning("%d customers still changed their community in pass %d", moved, max_passes)
     return members
 
 

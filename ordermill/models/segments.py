@@ -1,5 +1,6 @@
 """Customer segments by the mix of categories that they order."""
 
+import logging
 from functools import reduce
 from operator import add
 
@@ -14,6 +15,8 @@ from ordermill.plans import model
 from ordermill.sources import Source, Tables, open_tables
 from ordermill.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 CATEGORY_SHARES = {
     "pizza_share": domain.PIZZA_ID,
     "dessert_share": domain.DESSERT_ID,
@@ -25,15 +28,18 @@ SHARES = (*CATEGORY_SHARES, "other_share")
 MAX_STARTS = 20
 
 
-def segment_customers(spark: SparkSession, source: Source, *, segments: int = 5) -> DataFrame:
+def segment_customers(
+    spark: SparkSession, source: Source, *, segments: int = 5, max_passes: int = 50
+) -> DataFrame:
     """Each customer's shares of pizza, dessert, drink, roll and other lines, and their segment.
 
-    k-means runs over the different mixes, weighted by their customers, since many share one.
+    k-means runs over the different mixes, weighted by their customers, since many share one. It
+    stops when the centres rest, or with a logged warning after `max_passes`.
     Segments are numbered from the highest pizza share to the lowest.
     """
     customers = materialize(_category_shares(open_tables(spark, source)), "category-shares")
     mixes = materialize(customers.groupBy(*SHARES).agg(F.count("*").alias("customers")), "mixes")
-    centres = sorted(_fit_centres(mixes, segments), reverse=True)
+    centres = sorted(_fit_centres(mixes, segments, max_passes), reverse=True)
     return customers.withColumn("segment", _nearest(centres))
 
 
@@ -55,18 +61,20 @@ def _category_shares(db: Tables) -> DataFrame:
     )
 
 
-def _fit_centres(mixes: DataFrame, segments: int) -> list[list[float]]:
+def _fit_centres(mixes: DataFrame, segments: int, max_passes: int) -> list[list[float]]:
     """Centres that each have a mix nearest to them; with too few mixes, the mixes themselves."""
     few = mixes.select(*SHARES).take(segments + 1)
     if len(few) <= segments:
         return [list(mix) for mix in few]
 
     points = mixes.select(array_to_vector(F.array(*SHARES)).alias("features"), "customers")
-    kmeans = KMeans(k=segments, weightCol="customers", maxIter=50, tol=2e-3)
+    kmeans = KMeans(k=segments, weightCol="customers", maxIter=max_passes, tol=2e-3)
     # k-means can leave a centre without members. A start from random, different mixes rarely does.
     for seed in range(MAX_STARTS):
         fitted = kmeans.setSeed(seed).setInitMode("random" if seed else "k-means||").fit(points)
         if all(fitted.summary.clusterSizes):
+            if fitted.summary.numIter >= max_passes:
+                log.warning("k-means used all its %d passes and may not have settled", max_passes)
             return [centre.tolist() for centre in fitted.clusterCenters()]
     raise ConfigurationError(f"the customers' mixes are too alike for {segments} segments")
 

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill import domain
 from ordermill.functions.dates import period_label
 from ordermill.functions.money import TOTAL, as_total, or_zero
 from ordermill.functions.text import full_name
@@ -62,7 +61,7 @@ def run_selections(
     source: Source,
     target: Target = None,
     *,
-    today: date = domain.SNAPSHOT_DATE,
+    today: date | None = None,
 ) -> DataFrame:
     """Run the fourteen standard selections on the source tables and store each result.
 
@@ -75,7 +74,7 @@ def run_selections(
         "products_mentioning": menu.products_mentioning,
         "flagged_products_mentioning": menu.flagged_products_mentioning,
         "price_band_products": menu.price_band_products,
-        "price_headroom": partial(menu.price_headroom, target=store),
+        "price_headroom": lambda _, tables: menu.headroom(tables),
         "net_price_under_cap": menu.net_price_under_cap,
         "product_catalog": menu.product_catalog,
         "bulk_ordered_products": menu.bulk_ordered_products,
@@ -86,7 +85,9 @@ def run_selections(
         "team_orders": staff.team_orders,
         "copurchased_this_month": partial(baskets.copurchased_this_month, today=today),
     }
-    _publish_results(store, db, selections)
+    errors = {menu.PRICE_ERRORS: lambda _, tables: menu.price_errors(tables)}
+    _publish_results(store, db, selections | errors)
+    menu.log_price_errors(store)
 
     def sizes(name: str, rows: DataFrame) -> DataFrame:
         groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
@@ -104,7 +105,7 @@ def migrate_then_report(
     source: Source,
     target: Target = None,
     *,
-    today: date = domain.SNAPSHOT_DATE,
+    today: date | None = None,
     database: str | None = None,
     resume: bool = False,
 ) -> DataFrame:

@@ -14,10 +14,13 @@ from ordermill.functions.money import CENT, PRICE, exact, leading_unit, mean_amo
 from ordermill.functions.orders import is_flagged, is_hot_or_vegan
 from ordermill.functions.text import mentions
 from ordermill.plans import model
-from ordermill.sources import Source, Target, open_store, open_tables
+from ordermill.sources import Source, Tables, Target, open_store, open_tables
+from ordermill.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+PRICE_ERRORS = "price_errors"
+
 
 class Markups(NamedTuple):
     """The share of a price that is charged for a product's flags."""
@@ -105,18 +108,30 @@ def price_headroom(
     A price of zero or less has no first digit. Such products get nulls, are logged and are stored
     as `price_errors`, or fail the job with `fail_on_errors`.
     """
-    products = open_tables(spark, source)["products"]
-    price, unit, room = F.col("price"), F.col("unit"), F.col("raise_exact")
+    db, store = open_tables(spark, source), open_store(spark, target)
+    errors = store.stage(PRICE_ERRORS, price_errors(db))
+    if errors.rows and fail_on_errors:
+        raise IntegrityError(f"{errors.rows} products are priced at zero or less")
+    store.commit({PRICE_ERRORS: errors})
+    log_price_errors(store)
+    return headroom(db, true_percent)
+
+
+def price_errors(db: Tables) -> DataFrame:
+    """The products that are priced at zero or less."""
+    return db["products"].where(F.col("price") <= 0).select("product_id", "product_name", "price")
+
+
+def log_price_errors(store: TableStore) -> None:
+    """Point to the store's `price_errors` if there are any."""
+    if count := store.stored[PRICE_ERRORS].rows:
+        message = "%d products are priced at zero or less; see %s in %s"
+        log.error(message, count, PRICE_ERRORS, store.folder.path)
 
-    errors = products.where(price <= 0).select("product_id", "product_name", "price")
-    error_count = errors.count()
-    if error_count and fail_on_errors:
-        raise IntegrityError(f"{error_count} products are priced at zero or less")
-    store = open_store(spark, target).publish({"price_errors": errors})
-    if error_count:
-        message = "%d products are priced at zero or less; see price_errors in %s"
-        log.error(message, error_count, store.folder.path)
 
+def headroom(db: Tables, true_percent: bool = False) -> DataFrame:
+    """The rows that `price_headroom` returns."""
+    products, price, unit, room = db["products"], *map(F.col, ("price", "unit", "raise_exact"))
     # The narrow type leaves the quotient enough places to be rounded only once.
     scaled = (room * (F.lit(100) if true_percent else unit)).cast("decimal(22,4)")
     return (

@@ -1,8 +1,8 @@
 """Pieces of DuckDB SQL that several of the `*_sql` modules share."""
 
-from ordermill.domain import SNAPSHOT_DATE
+from ordermill.snapshot import LAST_DAY
 
-TODAY = f"DATE '{SNAPSHOT_DATE}'"
+TODAY = f"DATE '{LAST_DAY}'"
 
 FULL_NAME = "format('{} {} {}', name, last_name, patronymic)"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import domain
-from ordermill.functions.dates import age
+from ordermill.functions.dates import age, current_day
 from ordermill.functions.orders import is_delivered, is_on_time
 from ordermill.functions.text import begins_with, full_name, letter_count
 from ordermill.operators.hierarchy import subtree_totals, trace_to_top
@@ -79,7 +79,7 @@ def age_by_post(
     spark: SparkSession,
     source: Source,
     *,
-    today: date = domain.SNAPSHOT_DATE,
+    today: date | None = None,
     exact_age: bool = False,
 ) -> DataFrame:
     """The mean (rounded down), lowest and highest age for each post.
@@ -89,7 +89,8 @@ def age_by_post(
     are normalised on the way.
     """
     db = with_post_tables(open_tables(spark, source))
-    ages = db["employees"].select("emp_id", age("birthday", today, exact_age).alias("age"))
+    years = age("birthday", today or current_day(spark), exact_age)
+    ages = db["employees"].select("emp_id", years.alias("age"))
     return (
         held_posts(db)
         .join(ages, "emp_id")

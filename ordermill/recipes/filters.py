@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill import domain
 from ordermill.functions.orders import delivery_status, has_state, is_delivered, is_flagged, is_late
+from ordermill.plans.normalization import flat_employees
 from ordermill.sources import Source, open_tables
 
 
@@ -44,7 +45,7 @@ def orders_in_progress(
 def unformatted_phones(spark: SparkSession, source: Source) -> DataFrame:
     """The staff phones that have the country code but not the standard layout."""
     phone = F.col("phone")
-    employees = open_tables(spark, source)["employees"].select("emp_id", phone)
+    employees = flat_employees(open_tables(spark, source)).select("emp_id", phone)
     return employees.where(phone.like("+7%") & ~phone.like("+7 (___) ___-__-__"))
 
 

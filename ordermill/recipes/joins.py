@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import domain
-from ordermill.functions.money import as_total
+from ordermill.functions.money import above_mean, as_total
 from ordermill.functions.orders import has_state, is_flagged, is_late
 from ordermill.functions.text import full_name
 from ordermill.operators.joins import flag_matches, lookup, lookup_value, with_child_count
-from ordermill.plans import menu, model
-from ordermill.plans.normalization import held_posts, with_post_tables
+from ordermill.plans import model
+from ordermill.plans.normalization import flat_employees, held_posts, with_post_tables
 from ordermill.sources import Source, open_tables
 
 
@@ -25,7 +25,8 @@ def sales_ledger(spark: SparkSession, source: Source) -> DataFrame:
     db = open_tables(spark, source)
     orders = model.with_customer(db, model.with_area(db, db["delivery_orders"]), "customer")
     lines = lookup(db["order_details"], orders.select("order_id", "customer", "area"), "order_id")
-    return model.with_products(db, lines, model.categorized_products(db)).select(
+    products = db["products"].select("product_id", "product_name", "category_id")
+    return model.with_category(db, model.with_products(db, lines, products)).select(
         "order_id", "customer", "area", "category_name", "product_name", "quantity"
     )
 
@@ -62,13 +63,14 @@ def customer_order_counts(spark: SparkSession, source: Source) -> DataFrame:
 def dearer_than_average_pizza(spark: SparkSession, source: Source) -> DataFrame:
     """The products that cost more than the mean pizza, which a scalar subquery supplies."""
     db = open_tables(spark, source)
-    dearer = db["products"].where(F.col("price") > menu.avg_price(spark, db).scalar())
+    pizzas = model.products_of_categories(db, domain.PIZZA)
+    dearer = db["products"].where(above_mean("price", among=pizzas))
     return dearer.select("product_id", "product_name", "price")
 
 
 def escalation_phones(spark: SparkSession, source: Source) -> DataFrame:
     """The phone of each employee's manager. A manager id that two rows share fails the job."""
-    employees = open_tables(spark, source)["employees"]
+    employees = flat_employees(open_tables(spark, source))
     staff = employees.select("emp_id", "manager_id")
     return lookup_value(staff, "manager_id", employees, "emp_id", "phone", "manager_phone")
 

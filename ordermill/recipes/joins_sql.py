@@ -1,6 +1,5 @@
 """The results of `joins` in DuckDB's SQL."""
 
-from ordermill.plans.menu_sql import AVG_PRICE
 from ordermill.plans.model_sql import CATEGORIZED_PRODUCTS, FULL_NAME, PRICED_LINES
 
 ORDER_ADDRESSES = """
@@ -33,7 +32,10 @@ CUSTOMER_ORDER_COUNTS = f"""
 """
 
 DEARER_THAN_AVERAGE_PIZZA = f"""
-    SELECT product_id, product_name, price FROM products WHERE price > ({AVG_PRICE})
+    WITH pizzas AS (FROM {CATEGORIZED_PRODUCTS} WHERE contains(lower(category_name), 'пицца'))
+    SELECT product_id, product_name, price FROM products
+    WHERE price::DECIMAL(38, 2) * (SELECT count(price) FROM pizzas)
+          > (SELECT sum(price) FROM pizzas)
 """
 
 ESCALATION_PHONES = """

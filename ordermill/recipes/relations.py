@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill import domain
-from ordermill.functions.money import as_total, mean_amount
+from ordermill.functions.money import above_mean, as_total
 from ordermill.functions.orders import has_state
 from ordermill.operators.changes import rows_to_insert
 from ordermill.plans import model
-from ordermill.sources import Source, Target, open_store, open_tables
+from ordermill.plans.normalization import flat_employees
+from ordermill.sources import Source, StoredSource, Target, open_store, open_tables
 from ordermill.sources.schemas import VERSION_1
-from ordermill.sources.tables import SourceFolder
 
 CONTACT_COLUMNS = "contact_id bigint, emp_id bigint, cust_id bigint, last_name string, phone string"
 
@@ -39,7 +39,7 @@ def collect_contacts(spark: SparkSession, source: Source, target: Target = None)
     store.create({"contacts": StructType.fromDDL(CONTACT_COLUMNS)})
     contacts = store.stored["contacts"]
     for people in (
-        db["employees"].select("emp_id", "last_name", "phone"),
+        flat_employees(db).select("emp_id", "last_name", "phone"),
         db["customers"].select("cust_id", "last_name"),
     ):
         rows = rows_to_insert(store.read(contacts), people, serial="contact_id")
@@ -48,10 +48,10 @@ def collect_contacts(spark: SparkSession, source: Source, target: Target = None)
     return store["contacts"]
 
 
-def view_open_orders(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
+def view_open_orders(spark: SparkSession, source: StoredSource, target: Target = None) -> DataFrame:
     """Define and read a view of the orders that are neither delivered nor cancelled."""
     store = open_store(spark, target)
-    store.borrow(SourceFolder(spark, source), ["delivery_orders"])
+    store.borrow(open_tables(spark, source), ["delivery_orders"])
     database = store.name_tables(["delivery_orders"])
     database.define_view(
         "open_orders",
@@ -71,5 +71,5 @@ def order_frequency(spark: SparkSession, source: Source) -> DataFrame:
 def orders_above_average(spark: SparkSession, source: Source) -> DataFrame:
     """The orders worth more than the mean order: one intermediate result, used twice."""
     totals = model.order_sums(open_tables(spark, source)).dropna(subset="order_id")
-    dearer = totals.where(F.col("order_total") > totals.agg(mean_amount("order_total")).scalar())
+    dearer = totals.where(above_mean("order_total", among=totals))
     return dearer.select("order_id", as_total("order_total").alias("order_total"))

@@ -1,6 +1,6 @@
 """The results of `relations` in DuckDB's SQL."""
 
-from ordermill.plans.model_sql import ORDER_SUMS, rounded_mean
+from ordermill.plans.model_sql import ORDER_SUMS
 
 TABLE_ROWS = "FROM delivery_orders"
 
@@ -25,5 +25,5 @@ ORDER_FREQUENCY = """
 
 ORDERS_ABOVE_AVERAGE = f"""
     WITH totals AS (SELECT order_id, order_total FROM {ORDER_SUMS} WHERE order_id IS NOT NULL)
-    FROM totals WHERE order_total > (SELECT {rounded_mean("order_total")} FROM totals)
+    FROM totals QUALIFY order_total * count(order_total) OVER () > sum(order_total) OVER ()
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import domain
-from ordermill.functions.dates import midnight, month_name, year_and_month
+from ordermill.functions.dates import current_day, midnight, month_name, year_and_month
 from ordermill.functions.money import (
     PRICE,
     as_total,
@@ -18,6 +18,7 @@ from ordermill.functions.money import (
 from ordermill.functions.orders import is_delivered, is_on_time
 from ordermill.functions.text import full_name
 from ordermill.plans import model
+from ordermill.plans.normalization import flat_employees
 from ordermill.sources import Source, open_tables
 
 
@@ -28,7 +29,7 @@ def customer_names(spark: SparkSession, source: Source) -> DataFrame:
 
 def post_spellings(spark: SparkSession, source: Source) -> DataFrame:
     """Each post in lower case, with its holders and the number of ways in which it is spelt."""
-    posts = open_tables(spark, source)["employees"].groupBy(F.lower("post").alias("folded_post"))
+    posts = flat_employees(open_tables(spark, source)).groupBy(F.lower("post").alias("folded_post"))
     return posts.agg(F.count("*").alias("employees"), F.count_distinct("post").alias("spellings"))
 
 
@@ -110,13 +111,12 @@ def orders_by_month(spark: SparkSession, source: Source) -> DataFrame:
     return orders.groupBy(*year_and_month("order_date")).agg(F.count("*").alias("orders"))
 
 
-def overdue_orders(
-    spark: SparkSession, source: Source, *, today: date = domain.SNAPSHOT_DATE
-) -> DataFrame:
+def overdue_orders(spark: SparkSession, source: Source, *, today: date | None = None) -> DataFrame:
     """The orders still in progress whose deadline passed before today, and by how many days.
 
-    Today is an argument rather than the clock, so that a rerun gives the same rows.
+    Give `today` for a rerun that has to return the same rows; by default it is the clock's day.
     """
+    today = today or current_day(spark)
     waiting = F.col("order_state").isin(*domain.IN_PROGRESS) & ~is_delivered()
     days = F.datediff(F.lit(today), F.col("delivery_date").cast("date")).alias("days_overdue")
     orders = open_tables(spark, source)["delivery_orders"].where(waiting)

@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.models import demand, lateness, offers, segments
+from ordermill import snapshot
+from ordermill.models import lateness, offers, segments
+from ordermill.snapshot import FORECAST_START, TRAINING_END
 from ordermill.sources import open_tables
 from ordermill.sources.tables import overlay
 from tests.support import bag, line, order, person, product, run_sql, values, write_source
@@ -41,7 +43,7 @@ def check_offers(rows, earlier) -> None:
 
 
 def test_lateness_is_predicted_well_also_from_the_stored_model(spark, medium_source, tmp_path):
-    scored = lateness.predict_late_delivery(spark, medium_source, tmp_path)
+    scored = lateness.predict_late_delivery(spark, medium_source, tmp_path, cutoff=TRAINING_END)
     late, risk = map(np.array, zip(*scored.dropna().drop("order_id").collect()))
     assert (risk[late][:, None] > risk[~late]).mean() > 0.75
     assert ((risk - late) ** 2).mean() < 0.85 * late.var()
@@ -49,7 +51,7 @@ def test_lateness_is_predicted_well_also_from_the_stored_model(spark, medium_sou
     db = open_tables(spark, medium_source)
     undelivered = db["delivery_orders"].withColumn("exec_date", F.lit(None).cast("timestamp_ntz"))
     without_history = overlay(db, {"delivery_orders": undelivered})
-    again = lateness.score_late_delivery(spark, without_history, tmp_path)
+    again = lateness.score_late_delivery(spark, without_history, tmp_path, since=TRAINING_END)
     assert bag(again.drop("is_late")) == bag(scored.drop("is_late"))
 
 
@@ -58,7 +60,7 @@ def test_later_outcomes_change_no_probability(cluster, odd_source):
     known = F.when(F.col("order_date") < "2024-07-01", F.col("exec_date"))
     blinded = overlay(db, {"delivery_orders": db["delivery_orders"].withColumn("exec_date", known)})
     seen, unseen = (
-        dict(lateness.predict_late_delivery(cluster, tables).drop("is_late").collect())
+        dict(snapshot.predict_late_delivery(cluster, tables).drop("is_late").collect())
         for tables in (db, blinded)
     )
     due = "FROM delivery_orders WHERE order_date >= '2024-07-01' AND delivery_date IS NOT NULL"
@@ -71,7 +73,7 @@ def test_lateness_falls_back_to_the_overall_share_without_late_examples(spark, t
     history = [order(n, "2024-01-01", "2024-01-02", "2024-01-02") for n in range(8)]
     new_order = order(9, "2024-07-01", "2024-07-02")
     source = write_source(tmp_path, delivery_orders=[*history, new_order])
-    (row,) = lateness.predict_late_delivery(spark, source).collect()
+    (row,) = snapshot.predict_late_delivery(spark, source).collect()
     assert tuple(row) == (9, None, pytest.approx(0.1))
 
 
@@ -84,13 +86,13 @@ def test_a_slow_couriers_new_orders_are_judged_riskier(spark, tmp_path):
     history = [delivered(number, courier) for courier in (1, 2) for number in range(200)]
     new = [order(courier, "2024-07-01", "2024-07-02", emp_id=courier) for courier in (1, 2, 3)]
     source = write_source(tmp_path, delivery_orders=history + new)
-    risk = dict(lateness.predict_late_delivery(spark, source).drop("is_late").collect())
+    risk = dict(snapshot.predict_late_delivery(spark, source).drop("is_late").collect())
     assert risk == pytest.approx({1: 0.9, 2: 0.1, 3: 0.5}, abs=0.05)
 
 
 def test_offers_hit_more_often_than_best_sellers(spark, medium_source):
     earlier, later = purchases(medium_source)
-    rows = offers.recommend_products(spark, medium_source).collect()
+    rows = snapshot.recommend_products(spark, medium_source).collect()
     check_offers(rows, earlier)
 
     buyers = Counter(item for tried in earlier.values() for item in tried)
@@ -113,11 +115,12 @@ def test_someone_who_tried_nearly_everything_gets_what_is_left(spark, tmp_path,
         + [order(9, "2024-07-01", cust_id=5)],
         order_details=[line(n, item) for n, own in bought.items() for item in own] + [line(9, 30)],
     )
-    check_offers(offers.recommend_products(spark, source).collect(), purchases(source)[0])
+    check_offers(snapshot.recommend_products(spark, source).collect(), purchases(source)[0])
 
 
 def test_offers_on_odd_tables(cluster, odd_source):
-    check_offers(offers.recommend_products(cluster, odd_source).collect(), purchases(odd_source)[0])
+    offered = snapshot.recommend_products(cluster, odd_source).collect()
+    check_offers(offered, purchases(odd_source)[0])
 
 
 @pytest.mark.parametrize("source", ["medium_source", "odd_source"])
@@ -126,25 +129,25 @@ def test_the_forecast_covers_every_area_and_ignores_later_orders(request, spark,
     placed = """SELECT area, order_date::DATE FROM delivery_orders LEFT JOIN locations
                 USING (location_id) WHERE order_date IS NOT NULL"""
     orders = run_sql(folder, placed)[1]
-    history = Counter(area for area, day in orders if day < demand.FORECAST_START)
-    forecast = demand.forecast_daily_orders(spark, folder)
+    history = Counter(area for area, day in orders if day < FORECAST_START)
+    forecast = snapshot.forecast_daily_orders(spark, folder)
     rows, actual = forecast.collect(), Counter(orders)
     assert Counter(area for area, _ in {row[:2] for row in rows}) == dict.fromkeys(history, 28)
     assert all(row.actual_orders == actual[row[:2]] and row.forecast_orders >= 0 for row in rows)
 
     db = open_tables(spark, folder)
-    past = db["delivery_orders"].where(F.col("order_date") < str(demand.FORECAST_START))
-    blind = demand.forecast_daily_orders(spark, overlay(db, {"delivery_orders": past}))
+    past = db["delivery_orders"].where(F.col("order_date") < str(FORECAST_START))
+    blind = snapshot.forecast_daily_orders(spark, overlay(db, {"delivery_orders": past}))
     assert bag(blind.drop("actual_orders")) == bag(forecast.drop("actual_orders"))
 
     if source == "medium_source":
-        days = (demand.FORECAST_START - min(day for _, day in orders)).days
+        days = (FORECAST_START - min(day for _, day in orders)).days
         flat = sum((row.actual_orders - history[row.area] / days) ** 2 for row in rows)
         assert sum((row.actual_orders - row.forecast_orders) ** 2 for row in rows) < 0.95 * flat
 
 
 def test_a_steady_weekly_pattern_is_carried_forward(spark, tmp_path):
-    days = [demand.FORECAST_START + timedelta(offset) for offset in range(-140, 28)]
+    days = [FORECAST_START + timedelta(offset) for offset in range(-140, 28)]
     placed = [
         (day, location)
         for day in days
@@ -155,7 +158,7 @@ def test_a_steady_weekly_pattern_is_carried_forward(spark, tmp_path):
         locations=[{"location_id": 1, "area": "Центр"}],
         delivery_orders=[order(n, str(day), location_id=to) for n, (day, to) in enumerate(placed)],
     )
-    rows = demand.forecast_daily_orders(spark, source).collect()
+    rows = snapshot.forecast_daily_orders(spark, source).collect()
     assert len(rows) == 56
     assert all(row.forecast_orders == pytest.approx(row.actual_orders, rel=0.06) for row in rows)
 
@@ -196,11 +199,17 @@ def test_few_and_similar_mixes_still_fill_the_segments(spark, tmp_path, mixes):
 @pytest.mark.parametrize(
     "job",
     [
-        lateness.predict_late_delivery,
-        offers.recommend_products,
-        demand.forecast_daily_orders,
+        snapshot.predict_late_delivery,
+        snapshot.recommend_products,
+        snapshot.forecast_daily_orders,
         segments.segment_customers,
     ],
 )
 def test_no_orders_give_no_rows(spark, empty_source, job):
     assert job(spark, empty_source).isEmpty()
+
+
+def test_running_out_of_passes_is_reported(spark, small_source, caplog):
+    segments.segment_customers(spark, small_source, max_passes=1)
+    offers.recommend_products(spark, small_source, max_passes=1)
+    assert "used all its 1 passes" in caplog.text and "still changed their community" in caplog.text

@@ -18,6 +18,7 @@ from ordermill.plans import (
     updates,
     views,
 )
+from ordermill.snapshot import LAST_DAY
 from ordermill.sources import open_store, open_tables
 from ordermill.sources.schemas import VERSION_1
 from tests.support import CATEGORIES, bag, line, order, person, product, values, write_source
@@ -61,7 +62,7 @@ def test_views_follow_changes_that_later_jobs_make_in_place(spark, small_source,
 
 
 def test_rerun_selections_replace_their_results(spark, small_source, target):
-    batch.run_selections(spark, small_source, target)
+    batch.run_selections(spark, small_source, target, today=LAST_DAY)
     assert not open_tables(spark, target)["copurchased_this_month"].isEmpty()
     names = values(batch.run_selections(spark, small_source, target, today=date.min), "job_name")
     assert open_tables(spark, target)["copurchased_this_month"].isEmpty()
@@ -152,7 +153,37 @@ def test_appending_continues_the_ids_and_explains_rejections(spark, tmp_path, ta
     assert bag(second.where("NOT appended").drop("appended")) == bag(first.drop("appended"))
     assert values(second, "phone_id") == [1, 2, 3, 4, 5]
     reasons = values(open_tables(spark, target)["rejected_phones"], "broken_rules")
-    assert reasons == ["details_max_length", "fk_emp_id,phone_max_length"]
+    assert reasons == ["details_length"] * 2 + ["fk_emp_id,phone_length"] * 2
+
+
+def test_a_feed_with_an_id_is_appended_once(spark, tmp_path, target):
+    waiting = [{"emp_id": 1, "phone": "2"}, {"emp_id": 9}]
+    source = write_source(tmp_path / "in", employees=[person(emp_id=1)], new_phones=waiting)
+    for feed_id, phones in (("monday", 2), ("monday", 2), ("tuesday", 3)):
+        stored = normalization.append_phone_numbers(spark, source, target, feed_id=feed_id)
+        assert stored.count() == phones
+        assert open_tables(spark, target)["rejected_phones"].count() == phones - 1
+
+
+def test_failed_selections_publish_no_price_errors(spark, tmp_path, target):
+    leaders = [person("Иван Баранов", emp_id=1), person("Пётр Баранов", emp_id=2)]
+    source = write_source(tmp_path / "in", employees=leaders, products=[product(1, "0")])
+    with pytest.raises(AmbiguousMatchError):
+        batch.run_selections(spark, source, target)
+    assert list(open_store(spark, target)) == []
+
+
+@pytest.mark.parametrize("session", ["spark", "lenient"])
+def test_a_price_that_would_not_fit_fails_the_repricing(request, tmp_path, target, session):
+    def repriced(price):
+        products = [product(1, price, 2), product(2, "9999999999.99")]
+        source = write_source(tmp_path / price, categories=CATEGORIES, products=products)
+        return updates.reprice_category(request.getfixturevalue(session), source, target)
+
+    with pytest.raises(Exception, match="does not fit price decimal"):
+        repriced("-9523809523.34")
+    assert not (target / "_releases").exists()
+    assert values(repriced("9523809523.33").where("updated"), "price") == [9999999999]
 
 
 def test_publishing_splits_each_table_and_the_kept_part_passes_again(spark, odd_source, target):

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ordermill import cli
+from ordermill.plans.rules import VERSION_2_RULES
 from ordermill.sources import open_tables
 from tests.support import CATEGORIES, product, values, write_source
 
@@ -24,7 +25,10 @@ def test_options_are_typed_as_the_job_declares_them(parser):
     given = parser.parse_args("large_orders in --months 1 2 --threshold 9.5".split())
     assert (given.months, given.threshold) == ([1, 2], Decimal("9.5"))
     given = parser.parse_args("copurchased_this_month in --no-include-anchors".split())
-    assert (given.include_anchors, given.today) == (False, date.today())
+    assert (given.include_anchors, given.today) == (False, None)
+    assert parser.parse_args("age_by_post in --today 2024-02-29".split()).today == date(2024, 2, 29)
+    given = parser.parse_args("merge_order_updates in --target out --rules version-2".split())
+    assert given.rules == VERSION_2_RULES
 
 
 @pytest.mark.parametrize(
