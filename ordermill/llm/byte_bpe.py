@@ -20,7 +20,7 @@ from ordermill.llm.arrays import (
     ranges,
     text_bytes,
 )
-from ordermill.llm.corpus import over_texts, with_fields
+from ordermill.llm.corpus import over_texts, per_worker, with_fields
 from ordermill.llm.tokenizing import BatchEncoder
 
 # The stretches of text that are encoded separately: contractions, letters, digits, signs, blanks.
@@ -93,14 +93,14 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Offsets count code points, and ends are exclusive. Tokens that share the bytes of one character
     each cover all of it. A null or empty text gives empty lists. No special token is ever produced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
+    encoder = per_worker(docs.sparkSession, lambda: BatchEncoder(vocabulary.definition))
+    sizes = np.diff(vocabulary.bounds).astype(np.int32)
 
-    def start_task():
-        encoder, sizes = BatchEncoder(shared.value["definition"]), np.diff(shared.value["bounds"])
-        return lambda texts: _with_offsets(texts, *encoder.encode(texts), sizes)
+    def encode(texts: pa.Array) -> pa.Array:
+        return _with_offsets(texts, *encoder().encode(texts), sizes)
 
     returns = "ids array<int>, starts array<int>, ends array<int>"
-    return with_fields(docs, over_texts("text", start_task, returns))
+    return with_fields(docs, over_texts("text", encode, returns))
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -1,14 +1,18 @@
 """What the operators share on the Spark side: document keys, staging and Arrow columns."""
 
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import portions
 from ordermill.sources.scratch import scratch_path
 
+Tool = TypeVar("Tool")
+
 # The columns that identify a document and put documents in order.
 KEY = ["_id", "_content"]
 KEY_SCHEMA = "_id long, _content long"
@@ -73,25 +77,54 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def over_texts(
-    text: Column | str, start_task: Callable[[], Callable[[pa.Array], pa.Array]], returns: str
-) -> Column:
-    """A column computed from Arrow arrays of non-null texts, a few megabytes at a time.
-
-    `start_task` runs once in each task and returns the function to apply, which may so hold a
-    model or a cache.
-    """
+def over_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+    """A column computed from Arrow arrays of non-null texts, a few megabytes at a time."""
 
     @F.arrow_udf(returns)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = None
         for texts in batches:
-            compute = compute or start_task()
             for portion in portions(texts):
                 yield compute(texts[portion])
 
     return computed(or_empty(text))
 
 
+def per_worker(spark: SparkSession, build: Callable[[], Tool]) -> Callable[[], Tool]:
+    """A function that gives a task its Python worker's copy of a model of bounded size.
+
+    A worker keeps a broadcast value for as long as its tasks use it. With the model kept inside
+    that value, what it has cached in one task serves the next.
+    """
+    shared = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+
+    def built() -> Tool:
+        if "tool" not in shared.value:
+            shared.value["tool"] = cloudpickle.loads(shared.value["build"])()
+        return shared.value["tool"]
+
+    return built
+
+
+def map_portions(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], pa.RecordBatch],
+    returns: str,
+    measure: str = "text",
+) -> DataFrame:
+    """Rows computed from non-empty runs of rows that hold a few megabytes of one column."""
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion in portions(batch[measure]):
+                yield compute(batch[portion])
+
+    return rows.mapInArrow(computed, returns)
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once per row. Named inside a lambda, it would be computed for every item."""
+    return F.transform(F.array(value), lambda known: use(known))[0]
+
+
 def _row_names(rows: DataFrame) -> list[str]:
     return rows.schema["_row"].dataType.names

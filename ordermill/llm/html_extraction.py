@@ -60,7 +60,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     def extract(html: pa.Array) -> pa.Array:
         return pa.array([main_text(page, rules) for page in html.to_pylist()], pa.string())
 
-    with_text = pages.withColumn("text", over_texts("html", lambda: extract, "string"))
+    with_text = pages.withColumn("text", over_texts("html", extract, "string"))
     return with_text.withColumn("n_chars", F.char_length("text").cast("long"))
 
 

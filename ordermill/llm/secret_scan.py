@@ -86,7 +86,7 @@ def scan_secrets(
         found = [scan_text(text, rules, max_growth * len(text) + spare_bytes) for text in raw]
         return pa.array(found, result_type)
 
-    return with_fields(docs, over_texts("text", lambda: scan, _RESULT))
+    return with_fields(docs, over_texts("text", scan, _RESULT))
 
 
 def scan_text(text: bytes, rules: Sequence[Rule], budget: int) -> tuple[list[tuple], bool]:

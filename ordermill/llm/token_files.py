@@ -22,10 +22,11 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ordermill.llm import stream_vbyte
 from ordermill.llm.arrays import as_binaries, as_lists, bounds_of, portions, text_bytes
-from ordermill.llm.corpus import over_texts, stage
+from ordermill.llm.corpus import over_texts, per_worker, stage
 from ordermill.llm.tokenizing import BatchEncoder
 from ordermill.sources.files import Folder
 
@@ -53,7 +54,7 @@ def write_token_files(
     spark = docs.sparkSession
     root = Folder(spark, folder).path
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    id_limit = max(end_id, *BatchEncoder(definition).tokenizer.get_vocab().values()) + 1
+    id_limit = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
     id_type = np.min_scalar_type(id_limit).newbyteorder("<")
 
     tokenized = stage(_tokenized(docs, definition, end_id, id_type), "tokens")
@@ -94,22 +95,17 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _tokenized(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    encoder = per_worker(docs.sparkSession, lambda: BatchEncoder(definition))
 
-    def start_task():
-        encoder = BatchEncoder(shared.value)
-
-        def closed_ids(texts: pa.Array) -> pa.Array:
-            ids, bounds = encoder.encode(texts)
-            closed = np.insert(ids.astype(id_type), bounds[1:], end_id)
-            return as_binaries(closed, (bounds + np.arange(len(bounds))) * id_type.itemsize)
-
-        return closed_ids
+    def closed_ids(texts: pa.Array) -> pa.Array:
+        ids, bounds = encoder().encode(texts)
+        closed = np.insert(ids.astype(id_type), bounds[1:], end_id)
+        return as_binaries(closed, (bounds + np.arange(len(bounds))) * id_type.itemsize)
 
     return docs.select(
         F.col("doc_id").cast("long"),
         F.monotonically_increasing_id().alias("tie"),
-        over_texts("text", start_task, "binary").alias("ids"),
+        over_texts("text", closed_ids, "binary").alias("ids"),
     )
 
 

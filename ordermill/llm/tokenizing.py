@@ -1,7 +1,10 @@
 """Running a tokenizer of the `tokenizers` library over Arrow arrays."""
 
 import os
+from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +15,19 @@ from ordermill.llm.arrays import as_binaries, bounds_of, ranges, text_bytes
 from ordermill.llm.words import BLANKS, Lexicon
 
 PIECES_PER_CALL = 256
+CACHED_BYTES = 12 << 20
 
 _BYTES = np.arange(256)
 _IS_BLANK = np.isin(_BYTES, list(BLANKS))
 _IS_VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F)
+_IS_LETTER = np.isin(_BYTES, list(ascii_letters.encode()))
+_IS_SIGN = np.isin(_BYTES, [ord(sign) for sign in punctuation if sign not in "'_"])
 # In UTF-8, white space beyond ASCII starts with 0xC2, 0xE1, 0xE2 or 0xE3.
 _STARTS_VISIBLE = _IS_VISIBLE | ((_BYTES > 0xC2) & ~np.isin(_BYTES, [0xE1, 0xE2, 0xE3]))
+# For two bytes in a row, whether the first one ends a word.
+_ENDS_WORD = np.outer(_IS_VISIBLE, _IS_BLANK) | np.outer(_IS_LETTER, _IS_SIGN)
 
-_PROBE = "It's one of the  12 34 tests.\n\nÜber a,\r\n\tb ?\n  c\u00a0 d 日本 \n"
+_PROBE = "It's one of the  12 34 e-mails, i.e. f(x).\n\nÜber a,\r\n\tb ?\n  c\u00a0 d 日本 \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,9 +41,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class BatchEncoder:
     """Gives the ids that the tokenizer gives whole texts, but encodes each different word once.
 
-    Texts are cut where white space meets a word. A tokenizer that is seen to form tokens across
-    such a place gets its texts uncut. The strings of special tokens are ordinary text, so that a
-    document cannot forge one.
+    Texts are cut where a word meets white space or punctuation. A tokenizer that is seen to form
+    tokens across such a place gets its texts uncut. The strings of special tokens are ordinary
+    text, so that a document cannot forge one.
     """
 
     def __init__(self, definition: str):
@@ -43,7 +51,8 @@ class BatchEncoder:
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.pieces = Lexicon()
+        self.tokenizer.post_processor = None
+        self.pieces = Lexicon(CACHED_BYTES)
         self.ids, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
         self.cuts_words = True
         whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -53,8 +62,10 @@ class BatchEncoder:
         """The ids of non-null texts end to end, and the bounds between the texts."""
         data, text_bounds = text_bytes(texts)
         cuts = self._cuts(data, text_bounds)
-        numbers, known = self.pieces.number(as_binaries(data, cuts))
-        self._encode_pieces_from(known)
+        numbers, known, new = self.pieces.number(as_binaries(data, cuts))
+        new_ids, new_bounds = self._encode_pieces(new)
+        self.ids = np.concatenate([self.ids[: self.bounds[known]], new_ids])
+        self.bounds = np.concatenate([self.bounds[:known], self.bounds[known] + new_bounds])
         starts = self.bounds[numbers]
         lengths = self.bounds[numbers + 1] - starts
         bounds = bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
@@ -63,17 +74,33 @@ class BatchEncoder:
     def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
         if self.cuts_words:
-            is_cut[1:-1] = _IS_VISIBLE[data[:-1]] & _IS_BLANK[data[1:]]
-            is_cut[:-2] |= (data[:-1] == ord(" ")) & _STARTS_VISIBLE[data[1:]]
+            is_cut[1:-1] = _ENDS_WORD.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+            is_cut |= _before_spaced_word(data)
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_pieces_from(self, known: int) -> None:
-        ids, lengths = [self.ids[: self.bounds[known]]], [np.diff(self.bounds[: known + 1])]
-        new = self.pieces.words[known:].cast(pa.string()).to_numpy(zero_copy_only=False)
-        for first in range(0, len(new), PIECES_PER_CALL):
-            pieces = new[first : first + PIECES_PER_CALL].tolist()
-            encoding = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(pieces)))
-        self.ids, self.bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The library is slow to start on a string, so pieces go in strung together where they can.
+
+        A space and a word begin a token whatever precedes them. Offsets tell the pieces apart.
+        """
+        data, bounds = text_bytes(pieces)
+        text, places = data.tobytes().decode(), bounds_of((data & 0xC0) != 0x80)[bounds]
+        can_follow = _before_spaced_word(data)[bounds] & self.cuts_words
+        can_follow[:-1] &= np.diff(bounds) > 1
+        can_follow[::PIECES_PER_CALL] = False
+        strings, ids, offsets, counts = places[~can_follow], [], [], []
+        for first, last in pairwise(strings.tolist()):
+            encoding = self.tokenizer.encode(text[first:last], add_special_tokens=False)
+            ids += encoding.ids
+            offsets += map(itemgetter(0), encoding.offsets)
+            counts.append(len(encoding))
+        starts = np.repeat(strings[:-1], counts) + np.array(offsets, np.int64)
+        return np.array(ids, np.int32), np.searchsorted(starts, places)
+
+
+def _before_spaced_word(data: np.ndarray) -> np.ndarray:
+    """For each place up to the end, whether a space and then a visible character follow it."""
+    found = np.zeros(len(data) + 1, bool)
+    found[:-2] = (data[:-1] == ord(" ")) & _STARTS_VISIBLE.take(data[1:])
+    return found

@@ -1,6 +1,9 @@
 """Finding, hashing and numbering the words of many texts at once."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +16,7 @@ BLANKS = b" \t\n\v\f\r"
 _NOT_BLANK = np.array([byte not in BLANKS for byte in range(256)])
 _NOT_PUNCTUATION = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _WIDE_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN]"
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -91,22 +94,33 @@ class Words:
         return as_binaries(data, bounds)
 
 
+class Numbering(NamedTuple):
+    """Each word's number. The first `known` numbers mean what they did; `new` words follow them."""
+
+    numbers: np.ndarray
+    known: int
+    new: pa.Array
+
+
 class Lexicon:
     """Numbers words as they first appear, so that work on a word is done once and then looked up.
 
-    Beyond `capacity` bytes it forgets its newer half, which holds the rarer words.
+    Beyond `capacity` bytes of words it forgets its newer half, which holds the rarer ones.
     """
 
-    def __init__(self, capacity: int = 8 << 20):
-        self.capacity = capacity
-        self.words = pa.array([], pa.binary())
-
-    def number(self, words: pa.Array) -> tuple[np.ndarray, int]:
-        """Each word's number, and how many of the numbers given before still hold."""
-        bounds = text_bytes(self.words)[1]
-        if bounds[-1] > self.capacity:
-            self.words = self.words[: np.searchsorted(bounds, self.capacity // 2, "right") - 1]
-        known = len(self.words)
-        encoded = pa.concat_arrays([self.words, words]).dictionary_encode()
-        self.words = encoded.dictionary
-        return encoded.indices.to_numpy()[known:], known
+    def __init__(self, capacity: float = 8 << 20):
+        self.capacity, self.size = capacity, 0
+        self.numbers: defaultdict[bytes, int] = defaultdict()
+
+    def number(self, words: pa.Array) -> Numbering:
+        """Number an array of binary words."""
+        while self.size > self.capacity:
+            forgotten = (self.numbers.popitem() for _ in range((len(self.numbers) + 1) // 2))
+            self.size -= sum(len(word) for word, _ in forgotten)
+        known, encoded = len(self.numbers), words.dictionary_encode()
+        self.numbers.default_factory = count(known).__next__
+        different = encoded.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.numbers.__getitem__, different), np.int32, len(different))
+        new = encoded.dictionary.filter(numbers >= known)
+        self.size += new.total_values_length
+        return Numbering(numbers[encoded.indices.to_numpy()], known, new)
