@@ -12,7 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.corpus import KEY, keyed, or_empty, stage, unpacked
+from ordermill.llm.corpus import KEY, keyed, let, or_empty, stage, unpacked
 
 # Empty lines stay with the line before them.
 _LINE_BREAK = r"\n(?=[^\r\n])"
@@ -62,7 +62,7 @@ def remove_repeated_chunks(
     rows = marked.where(F.size("open") == 0).unionByName(decided)
 
     removed = F.col("open")
-    remaining = _let(
+    remaining = let(
         lines, lambda known: F.transform(F.array_except(numbers, removed), _lines_of_chunk(known))
     )
     shortened = F.array_join(F.flatten(remaining), "\n")
@@ -100,7 +100,7 @@ def _chunk_edges(lines: Column, min_lines: int, rolling_lines: int) -> Column:
         return F.filter(F.sequence(F.lit(0), count), is_edge)
 
     line_hashes = F.transform(lines, lambda line: F.xxhash64(_without_line_ends(line)))
-    return _let(_let(line_hashes, rolled), edges)
+    return let(let(line_hashes, rolled), edges)
 
 
 def _chunks(rows: DataFrame, lines: Column, numbers: Column) -> DataFrame:
@@ -115,7 +115,7 @@ def _chunks(rows: DataFrame, lines: Column, numbers: Column) -> DataFrame:
 
         return F.transform(numbers, describe)
 
-    return rows.select(*KEY, F.inline(_let(lines, described)))
+    return rows.select(*KEY, F.inline(let(lines, described)))
 
 
 def _lines_of_chunk(lines: Column) -> Callable[[Column], Column]:
@@ -144,8 +144,3 @@ def _without_line_ends(text: Column) -> Column:
 
 def _rotated(value: Column) -> Column:
     return F.shiftleft(value, 1).bitwiseOR(F.shiftrightunsigned(value, 63))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute a value once per row. Named inside a lambda, it would be computed for every item."""
-    return F.transform(F.array(value), lambda known: use(known))[0]

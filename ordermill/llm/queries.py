@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.byte_bpe import Vocabulary, decode_ids, encode_texts, little_endian
 from ordermill.llm.corpus import read_table
+from ordermill.llm.decontamination import flag_contamination
 from ordermill.llm.exact_dedup import mark_exact_copies, normalized
 from ordermill.llm.html_extraction import extract_main_text
+from ordermill.llm.jaccard_join import link_near_duplicates
 from ordermill.llm.line_dedup import remove_repeated_chunks
+from ordermill.llm.passage_dedup import remove_repeated_passages
 from ordermill.llm.secret_scan import RULES, scan_secrets
 from ordermill.llm.token_files import read_token_files, write_token_files
 from ordermill.llm.tokenizing import tokenizer_file
+from ordermill.llm.toxicity import score_toxicity, train_toxicity
 from ordermill.sources.scratch import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -64,6 +68,23 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark."""
+    benchmark = read_table(spark, folder, "benchmark")
+    return flag_contamination(_texts(spark, folder), benchmark).drop("text")
+
+
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of 50 words that stand earlier in the corpus."""
+    return remove_repeated_passages(_texts(spark, folder))
+
+
+def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, which share 90% of their three-word shingles."""
+    linked = link_near_duplicates(_texts(spark, folder), shingle_words=3, threshold=0.9)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays in its place, and the digest of its text."""
     docs = _texts(spark, folder).withColumn("text_sha256", F.sha2(normalized("text"), 256))
@@ -76,6 +97,15 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a model that has not seen the labels of the `held_out` fifth."""
+    docs, labels = _texts(spark, folder), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_toxicity(docs, labels.where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of lines that stand earlier in the corpus."""
     return remove_repeated_chunks(_texts(spark, folder))
