@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize, tidying
 
 HEADED = "headed"
 BROKEN = "broken"
@@ -62,27 +62,26 @@ def _walk(nodes: DataFrame, key: str, parent: str, measures: Sequence[str]) -> D
     one of this length. If the lowest key of the stretch ahead, `loop`, then also stays the same
     for all nodes, every stretch contains the lowest key of the loop and none that is lower.
     """
-    state = materialize(
-        nodes.select(
-            *[F.col(key).alias(name) for name in ("node", "last", "lowest")],
-            F.col(parent).alias("ahead"),
-            F.when(F.col(parent).isNull(), HEADED).alias("status"),
-            F.lit(0).cast("long").alias("depth"),
-            F.lit(None).cast(nodes.schema[key].dataType).alias("loop"),
-            *[F.col(name).alias(f"{kind}_{name}") for name in measures for kind in ("own", "sum")],
-        ),
-        "hierarchy",
+    start = nodes.select(
+        *[F.col(key).alias(name) for name in ("node", "last", "lowest")],
+        F.col(parent).alias("ahead"),
+        F.when(F.col(parent).isNull(), HEADED).alias("status"),
+        F.lit(0).cast("long").alias("depth"),
+        F.lit(None).cast(nodes.schema[key].dataType).alias("loop"),
+        *[F.col(name).alias(f"{kind}_{name}") for name in measures for kind in ("own", "sum")],
     )
-    stride = 1
-    while True:
-        jumped = _jump(state, stride)
-        if measures:
-            jumped = _add_far_descendants(jumped, state, measures)
-        state = materialize(jumped, "hierarchy")
-        moved, unfinished = state.agg(F.count_if("moved"), F.count("ahead")).first()
-        if not moved or not unfinished:
-            return state
-        stride *= 2
+    with tidying() as keep_only:
+        state, stride = materialize(start, "hierarchy"), 1
+        while True:
+            jumped = _jump(state, stride)
+            if measures:
+                jumped = _add_far_descendants(jumped, state, measures)
+            state = materialize(jumped, "hierarchy")
+            keep_only(state)
+            moved, unfinished = state.agg(F.count_if("moved"), F.count("ahead")).first()
+            if not moved or not unfinished:
+                return state
+            stride *= 2
 
 
 def _jump(state: DataFrame, stride: int) -> DataFrame:

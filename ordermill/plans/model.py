@@ -42,12 +42,12 @@ def with_category(db: Tables, rows: DataFrame, how: JoinType = "inner") -> DataF
 def lines_of(db: Tables, orders: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Of all or some lines, those of some orders.
 
-    Done last, this leaves the lines partitioned for an aggregate by order. Where the orders are
-    few, Spark also sends a filter of their ids ahead to the scan.
+    Done last, this leaves the lines partitioned for an aggregate by order; a semi-join would not,
+    as Spark moves it ahead. Where the orders are few, Spark sends a filter of them to the scan.
     """
     stored = db["order_details"]
     lines = stored if lines is None else lines
-    return lookup(lines, orders.select("order_id"), "order_id", "semi", skew_from=stored)
+    return lookup(lines, orders.select("order_id"), "order_id", skew_from=stored)
 
 
 def lines_around(db: Tables, orders: DataFrame) -> DataFrame:

@@ -56,8 +56,15 @@ def split_areas(db: Tables, id_type: str | None = None) -> Tables:
 
 
 def with_post_tables(db: Tables) -> Tables:
-    """The tables, with posts and their links derived on the way if they are still in version 1."""
-    return db if "employee_post" in db else overlay(db, split_posts(db))
+    """The tables, with posts and their links derived on the way if they are still in version 1.
+
+    Those are not numbered: a post's text stands in for its id, and the employee's for a link's.
+    """
+    if "employee_post" in db:
+        return db
+    posts = db["employees"].select("post").distinct().select("post", "post").toDF("post_id", "post")
+    links = db["employees"].select("emp_id", "post", "emp_id").toDF("id", "post_id", "employee_id")
+    return overlay(db, {"posts": posts, "employee_post": links})
 
 
 def held_posts(db: Tables) -> DataFrame:

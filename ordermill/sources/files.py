@@ -71,5 +71,9 @@ class Folder:
         self._fs.delete(draft, False)
         return False
 
+    def delete(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._fs.delete(self._path_class(self.path), True)
+
     def _entry(self, name: str):
         return self._path_class(self.child(name))

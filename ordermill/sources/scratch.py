@@ -1,12 +1,18 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.errors import ConfigurationError
-from ordermill.sources.files import unique_name
+from ordermill.sources.files import Folder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_tracking: ContextVar[tuple[dict[str, DataFrame], ...]] = ContextVar("tracking", default=())
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -27,12 +33,34 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ordermill-{run}/{purpose}-{unique_name()}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute the rows once and continue from a written copy.
 
     This cuts the lineage, and gives Spark the true size when it picks later join strategies.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, compression=compression)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    for made in _tracking.get():
+        made[path] = copy
+    return copy
+
+
+@contextmanager
+def tidying() -> Iterator[Callable[..., None]]:
+    """Gives a function that deletes the copies made in this block, but for those it is given.
+
+    Only folders that `materialize` has itself created inside the block are ever deleted.
+    """
+    made: dict[str, DataFrame] = {}
+
+    def keep_only(*needed: DataFrame) -> None:
+        for path in [path for path, copy in made.items() if copy not in needed]:
+            Folder(made.pop(path).sparkSession, path).delete()
+
+    token = _tracking.set((*_tracking.get(), made))
+    try:
+        yield keep_only
+    finally:
+        _tracking.reset(token)

@@ -1,12 +1,14 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
+from datetime import date
 from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill import snapshot
+from ordermill.functions.dates import midnight
 from ordermill.operators.skew import hot_keys
 from ordermill.plans import (
     baskets,
@@ -131,7 +133,7 @@ def test_products_are_not_broadcast_with_text_of_unknown_size(spark, small_sourc
     db = open_tables(spark, small_source)
     long_names = spark.range(10**7).select(F.col("id").alias("category_id"), F.hex("id").alias("x"))
     named = db["products"].join(long_names, "category_id")
-    joined = model.with_products(db, db["order_details"], named)
+    joined = model.with_products(db, db["order_details"].dropna(), named)
     assert "ResolvedHint" not in joined._jdf.queryExecution().analyzed().toString()
 
 
@@ -148,6 +150,8 @@ def test_spark_can_split_the_hot_product_in_every_view(spark, small_source):
         F.xxhash64("id").alias("order_id"), F.lit(1).alias("product_id"), F.lit(1).alias("quantity")
     )
     tables["order_details"] = db["order_details"].unionByName(hot_lines)
+    due = hot_lines.select("order_id", midnight(date(2024, 8, 1)).alias("delivery_date"))
+    tables["delivery_orders"] = db["delivery_orders"].unionByName(due, allowMissingColumns=True)
     database = open_store(session, None).publish(tables).name_tables(tables)
     views.define_views(database)
     for name in views.VIEWS:

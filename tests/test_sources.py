@@ -14,7 +14,8 @@ from ordermill.errors import (
     SchemaError,
 )
 from ordermill.sources import open_tables
-from ordermill.sources.scratch import materialize, shared_folder
+from ordermill.sources.files import Folder
+from ordermill.sources.scratch import materialize, shared_folder, tidying
 from ordermill.sources.store import TableStore
 from tests.support import CATEGORIES, bag, line, values, write_source, write_table
 
@@ -162,6 +163,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark) in file for file in files)
 
 
+def test_only_unneeded_copies_from_inside_a_block_are_deleted(spark):
+    earlier = materialize(spark.range(1), "t")
+    with tidying() as keep_only:
+        unneeded = materialize(earlier, "t")
+        needed = materialize(unneeded, "t")
+        keep_only(needed)
+    files = [rows.inputFiles()[0] for rows in (earlier, unneeded, needed)]
+    assert list(map(Folder(spark, shared_folder(spark)).exists, files)) == [True, False, True]
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     assert shared_folder(session_like("yarn", "hdfs:///shared/")) == "hdfs:///shared"
     assert shared_folder(session_like("local[2]", None)) == "file:/warehouse"
