@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import stage
 from ordermill.operators.joins import lookup
+from ordermill.sources.scratch import tidying
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,17 +17,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     ends = (F.greatest(a, b).alias("node"), F.least(a, b).alias("lower"))
-    edges = stage(edges.where(F.col(a) != F.col(b)).select(*ends).distinct(), "edges")
-    while True:
-        parents = stage(edges.groupBy("node").agg(F.min("lower").alias("parent")), "parents")
-        grandparents = parents.toDF("parent", "grandparent")
-        jumped = lookup(parents, grandparents, "parent", "left").select(
-            "node",
-            F.coalesce("grandparent", "parent").alias("lower"),
-            F.col("grandparent").isNotNull().alias("moved"),
-        )
-        others = lookup(edges, parents, "node").where(F.col("lower") != F.col("parent"))
-        handed = others.select("lower", "parent", F.lit(True)).distinct()
-        edges = stage(jumped.union(handed), "edges")
-        if not edges.where("moved").count():
-            return edges.select("node", F.col("lower").alias("root"))
+    with tidying() as keep_only:
+        edges = stage(edges.where(F.col(a) != F.col(b)).select(*ends).distinct(), "edges")
+        while True:
+            edges = _flattened(edges)
+            keep_only(edges)
+            if not edges.where("moved").count():
+                return edges.select("node", F.col("lower").alias("root"))
+
+
+def _flattened(edges: DataFrame) -> DataFrame:
+    """The edges from each `node` to a `lower` one after one pass, and whether each has `moved`."""
+    parents = stage(edges.groupBy("node").agg(F.min("lower").alias("parent")), "parents")
+    jumped = lookup(parents, parents.toDF("parent", "grandparent"), "parent", "left").select(
+        "node",
+        F.coalesce("grandparent", "parent").alias("lower"),
+        F.col("grandparent").isNotNull().alias("moved"),
+    )
+    others = lookup(edges, parents, "node").where(F.col("lower") != F.col("parent"))
+    return stage(jumped.union(others.select("lower", "parent", F.lit(True)).distinct()), "edges")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import portions
-from ordermill.sources.scratch import scratch_path
+from ordermill.sources.scratch import materialize
 
 Tool = TypeVar("Tool")
 
@@ -66,15 +66,14 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     The copy outlives any executor, so the shuffle files behind it are released at once instead of
     piling up until the end of the job.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    before = spark.conf.get(_RELEASE_SHUFFLES, "false")
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    settings = rows.sparkSession.conf
+    was_off = settings.get(_RELEASE_SHUFFLES, "false") == "false"
+    settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        return materialize(rows, purpose, "zstd")
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        if was_off:
+            settings.set(_RELEASE_SHUFFLES, "false")
 
 
 def over_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ordermill.llm import queries, queries_sql
+from ordermill.llm.__main__ import main
 from ordermill.llm.corpus import read_table, stage
 from ordermill.llm.tokenizing import tokenizer_file
 from tests.llm.support import by_id, prose, table, with_clashes
@@ -52,7 +53,8 @@ def test_only_secrets_in_plain_sight_enter_the_counts_and_the_digest(spark, tmp_
     text = f"é token={'0123abcd' * 3} secret%3Dabcdef"
     table(spark, [text, None]).write.parquet(f"{tmp_path}/documents.parquet")
     plain = "assign:8:32,hex:8:32"
-    assert bag(queries.secret_scan(spark, str(tmp_path))) == bag(
+    main(["secret_scan", str(tmp_path), f"{tmp_path}/result"])
+    assert bag(spark.read.parquet(f"{tmp_path}/result")) == bag(
         [
             (0, 1, 0, 1, sha256(plain.encode()).hexdigest(), f"{plain},assign:42:48", True),
             (1, 0, 0, 0, sha256().hexdigest(), "", True),
