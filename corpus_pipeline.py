@@ -22,6 +22,7 @@ from ordermill.llm.queries import BYTE_RANKS
 from ordermill.llm.tokenizing import tokenizer_file
 from ordermill.llm.toxicity import score_toxicity, train_toxicity
 from ordermill.session import build_session
+from ordermill.sources.scratch import tidying
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,10 +78,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written and read again."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet and read again, and the working tables behind it are deleted.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+    with tidying() as keep_only:
+        for name, apply in STAGES:
+            docs = stage(apply(spark, docs, sf_dir), name)
+            keep_only(docs)
     return docs
 
 
