@@ -125,7 +125,7 @@ def test_the_large_order_view_filters_before_it_sums(cluster, small_source):
 def test_needless_sorts_sums_and_scans_are_avoided(cluster, small_source):
     assert "SortAggregate" not in physical_plan(baskets.addon_spend(cluster, small_source))
     doubles = physical_plan(duplicates.find_double_orders(cluster, small_source))
-    assert doubles.rindex("HashAggregate") < doubles.index("LeftSemi")
+    assert doubles.rindex("HashAggregate") < doubles.rindex("Join [order_id")
     assert physical_plan(estimates.approx_best_sellers(cluster, small_source)).count("Scan") == 1
 
 
