@@ -48,16 +48,13 @@ def keyed_texts(rows: DataFrame, *columns: str) -> DataFrame:
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns in `_row` and the results, each of which replaces a column of its name."""
-    columns = {name.lower(): F.col("_row")[name].alias(name) for name in _row_names(rows)}
-    columns |= {name: value.alias(name) for name, value in results.items()}
-    return rows.select(*columns.values())
+    computed = F.struct(*[value.alias(name) for name, value in results.items()])
+    return _side_by_side(rows.select("_row", computed.alias("_result")))
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """The rows with one more column for each field of a struct, which is computed once."""
-    both = rows.select(F.struct("*").alias("_row"), result.alias("_result"))
-    names = both.schema["_result"].dataType.names
-    return unpacked(both, **{name: F.col("_result")[name] for name in names})
+    return _side_by_side(rows.select(F.struct("*").alias("_row"), result.alias("_result")))
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -125,5 +122,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda known: use(known))[0]
 
 
-def _row_names(rows: DataFrame) -> list[str]:
-    return rows.schema["_row"].dataType.names
+def _side_by_side(structs: DataFrame) -> DataFrame:
+    """The fields of all struct columns. Of namesakes, the last takes the first one's place."""
+    columns = {
+        name.lower(): structs[struct.name][name].alias(name)
+        for struct in structs.schema
+        for name in struct.dataType.names
+    }
+    return structs.select(*columns.values())
