@@ -137,7 +137,7 @@ def migrate_schema(
 
     columns = [",".join(store.stored[table].struct.names) for table in VERSION_2]
     updated = [store.size(UPDATED_ROWS[t]) if t in UPDATED_ROWS else 0 for t in VERSION_2]
-    return row_counts(VERSION_2, rows_before=migration.source).select(
+    return row_counts(*VERSION_2, rows_before=migration.source).select(
         "table_name",
         per_table(columns).alias("column_names"),
         "rows_before",

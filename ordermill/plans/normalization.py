@@ -62,9 +62,10 @@ def with_post_tables(db: Tables) -> Tables:
     """
     if "employee_post" in db:
         return db
-    posts = db["employees"].select("post").distinct().select("post", "post").toDF("post_id", "post")
-    links = db["employees"].select("emp_id", "post", "emp_id").toDF("id", "post_id", "employee_id")
-    return overlay(db, {"posts": posts, "employee_post": links})
+    staff = db["employees"]
+    posts = staff.select("post").distinct().withColumn("post_id", F.col("post"))
+    links = staff.select("emp_id", "post", "emp_id").toDF("id", "post_id", "employee_id")
+    return overlay(db, {"employees": staff.drop("post"), "posts": posts, "employee_post": links})
 
 
 def held_posts(db: Tables) -> DataFrame:

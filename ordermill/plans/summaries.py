@@ -1,6 +1,6 @@
 """Control figures that jobs return about the tables they stored."""
 
-from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +9,12 @@ from ordermill.operators.joins import stack
 from ordermill.sources import Tables
 
 
-def row_counts(names: Iterable[str], **versions: Tables) -> DataFrame:
+def row_counts(*more_names: str, **versions: Tables) -> DataFrame:
     """One row per `table_name`, with its size in each version; 0 where a version lacks it.
 
-    One aggregate counts them all, so there is one shuffle however many tables there are.
+    `more_names` get a row even if no version has them. One aggregate counts all tables at once.
     """
-    names = list(names)
+    names = list(dict.fromkeys(chain(*versions.values(), more_names)))
     marks = [
         rows.select(F.lit(names.index(table)).alias("table"), F.lit(number).alias("version"))
         for number, tables in enumerate(versions.values())

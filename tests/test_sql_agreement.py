@@ -66,5 +66,7 @@ def test_job_agrees_with_its_sql(request, outcomes, name, scenario):
 
 
 def test_only_estimates_and_models_have_no_sql():
-    modules = {job.__module__ for name, job in find_jobs().items() if name not in JOBS}
+    # These two take a migrated database, and are compared through the jobs that migrate first.
+    compared = {*JOBS, "define_report_views", "validate_database"}
+    modules = {job.__module__ for name, job in find_jobs().items() if name not in compared}
     assert all(".models." in module or module.endswith(".estimates") for module in modules)
