@@ -32,6 +32,11 @@ def or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def readable(text: Column | str = "text") -> Column:
+    """The text as Python can take it: never null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """The `KEY` of each document, and all its columns in the struct `_row`, safe from clashes."""
     return docs.select(
@@ -43,7 +48,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def keyed_texts(rows: DataFrame, *columns: str) -> DataFrame:
     """Of `keyed` rows, only the key, the non-null `text` and the given columns."""
-    return rows.select(*KEY, or_empty("_row.text").alias("text"), *columns)
+    return rows.select(*KEY, readable("_row.text").alias("text"), *columns)
 
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
@@ -82,7 +87,7 @@ def over_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], retu
             for portion in portions(texts):
                 yield compute(texts[portion])
 
-    return computed(or_empty(text))
+    return computed(readable(text))
 
 
 def per_worker(spark: SparkSession, build: Callable[[], Tool]) -> Callable[[], Tool]:

@@ -62,6 +62,7 @@ class Furniture:
     """An element that is marked as a menu, advert or the like, and what it holds."""
 
     tag: str
+    is_header: bool
     chars: int = 0
     holds_title: bool = False
     holds_main: bool = False
@@ -177,7 +178,8 @@ def _element(tag: str, attributes: str, parent: _Element) -> _Element:
     is_furniture = tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
     is_unseen = tag in UNSEEN_TAGS or "hidden" in given or (is_furniture and not is_block)
     is_unseen |= "style" in given and bool(_INVISIBLE.search(given["style"]))
-    furniture = Furniture(tag) if is_furniture else parent.furniture
+    is_header = tag == "header" or FURNITURE_WORDS & words == {"header"}
+    furniture = Furniture(tag, is_header) if is_furniture else parent.furniture
     zone = Zone.UNMARKED
     if tag == "article":
         zone = Zone.ARTICLE

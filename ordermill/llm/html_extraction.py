@@ -131,8 +131,12 @@ def _is_furniture(block: Block, page_chars: int, rules: BlockRules) -> bool:
     element = block.furniture
     if element is None or _wraps_page(element, page_chars, rules):
         return False
-    is_article_title = block.zone is Zone.ARTICLE and block.tag == "h1" and element.tag == "header"
-    return not is_article_title
+    return not (element.is_header and _is_title(block))
+
+
+def _is_title(block: Block) -> bool:
+    """Whether a block heads the content. Outside it, a top heading may be the site's name."""
+    return block.tag == "h1" and block.zone >= Zone.MAIN
 
 
 def _wraps_page(element: Furniture, page_chars: int, rules: BlockRules) -> bool:
@@ -147,8 +151,8 @@ def _marked_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
     zone = max((block.zone for block in blocks), default=Zone.UNMARKED)
     if zone is Zone.UNMARKED:
         return []
-    inside = [block for block in blocks if block.zone is zone]
-    if any(block.tag == "h1" for block in inside) and len(inside) > 1:
+    inside = [block for block in blocks if block.zone is zone or _is_title(block)]
+    if any(block.tag == "h1" and block.zone is zone for block in inside) and len(inside) > 1:
         return inside
     prose = (b for b in blocks if b.zone is not zone and classify(b, rules) is Label.GOOD)
     return inside if sum(len(b.text) for b in inside) >= sum(len(b.text) for b in prose) else []

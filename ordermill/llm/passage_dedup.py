@@ -16,7 +16,7 @@ from ordermill.llm.arrays import (
     portions,
     ranges,
 )
-from ordermill.llm.corpus import KEY, keyed, keyed_texts, map_portions, or_empty, stage, unpacked
+from ordermill.llm.corpus import KEY, keyed, keyed_texts, map_portions, readable, stage, unpacked
 from ordermill.llm.suffix_array import Minimisers, Sampling
 
 _SPANS = "array<struct<start long, end long>>"
@@ -53,7 +53,7 @@ def remove_repeated_passages(
 
     compared = suspects.join(_first_windows(suspects, sampling), KEY, "left")
     shortened = unpacked(
-        compared.withColumn("cut", cut(or_empty("_row.text"), "open", "firsts")),
+        compared.withColumn("cut", cut(readable("_row.text"), "open", "firsts")),
         text=F.when(F.col("_row.text").isNotNull(), F.col("cut.text")),
         removed_spans=F.col("cut.spans"),
         removed_words=F.col("cut.removed"),

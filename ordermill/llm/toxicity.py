@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.corpus import or_empty, over_texts, per_worker, stage
+from ordermill.llm.corpus import over_texts, per_worker, readable, stage
 from ordermill.llm.toxicity_model import Scorer, Settings, ToxicityModel, fit
 
 # Toxic texts are rare, so they may take up this share of the sample.
@@ -25,7 +25,7 @@ def train_toxicity(
     `max_sample_chars` and chosen by their hash. Null labels and labels of unknown documents are
     ignored. Equal texts count once, and as toxic if at least half of their labels say so.
     """
-    texts = docs.select("doc_id", or_empty().alias("text"), F.xxhash64(or_empty()).alias("hash"))
+    texts = docs.select("doc_id", readable().alias("text"), F.xxhash64(readable()).alias("hash"))
     verdicts = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("share"))
     labelled = stage(
         texts.select("doc_id", "hash", F.char_length("text").alias("chars"))

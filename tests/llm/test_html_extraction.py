@@ -31,6 +31,7 @@ LAYOUTS = {
     "hidden": f"""<title>{NOTICE}</title><style>p {{}}</style><script>x = "</p><p>{NOTICE}"</script>
         <!-- <p>{NOTICE} --><P HIDDEN>{NOTICE}</P>{BODY}<p style="display: none">{NOTICE}</p>
         <form><p>{NOTICE}</p></form><svg><text>{NOTICE}</text></svg>""",
+    "title apart": "<main><div class=page-header>" + BODY.replace("</h1>", "</h1></div><article>"),
     "cut off": f"<table><tr><td>{LINKS}<td><a name=top><b>{BODY}<a href='/unfinished",
 }
 

@@ -52,3 +52,9 @@ def test_every_row_and_foreign_column_comes_back(spark, operators, result):
     assert all(row[name] == f"my {name}" for row in rows for name in CLASHING)
     assert all(row[result] != "stale" and row.__fields__.count(result) == 1 for row in rows)
     assert len({repr(row) for row in rows}) == len(set(ROWS)), "repeated rows get equal results"
+
+
+def test_bytes_that_are_not_utf_8_are_read_as_replacement_characters(spark, operators):
+    # The text is corrupted on purpose.
+    docs = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
+    assert operators["ids"](docs).select("decoded_text").first()[0] == "a\ufffdb"
