@@ -8,7 +8,6 @@ since. No result depends on the order of arrival or on the batching.
 own, or those of the folder `feed`. A batch is joined with just its own rows of the fixed tables.
 """
 
-from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -222,15 +221,14 @@ def stream_big_line_alerts(
 
         known = orders.unionByName(narrowed_to(store["seen_orders"], lines, "order_id"))
         joined = lookup(candidates, known.withColumn("found", F.lit(True)), "order_id", "left")
-        columns = [*candidates.columns, "cust_id"]
-        found, waiting = store.stage_split("waiting_lines", joined, F.col("found"), columns)
+        joined = materialize(joined, "joined-lines")
 
-        matched = store.read(found)
+        matched, waiting = joined.where("found"), joined.where(F.isnull("found"))
         customers = narrowed_to(db["customers"], matched, "cust_id")
         names = customers.select("cust_id", full_name().alias("full_name"))
         named = lookup(matched, names, "cust_id")
         return {
-            "waiting_lines": replace(store.stored["waiting_lines"], folders=waiting.folders),
+            "waiting_lines": store.stage("waiting_lines", waiting.select(*candidates.columns)),
             **with_rows(store, "seen_orders", orders, batch_id),
             **with_rows(store, "big_line_alerts", named.drop("cust_id"), batch_id),
         }

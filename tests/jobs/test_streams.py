@@ -12,12 +12,14 @@ from pyspark.errors import StreamingQueryException
 
 from ordermill.errors import ConfigurationError
 from ordermill.sources import open_store, open_tables
+from ordermill.sources.scratch import materialize
 from ordermill.sources.store import TableStore
 from ordermill.streaming import jobs, jobs_sql, sinks
 from ordermill.streaming.runner import Pace
 from tests.odd_tables import odd_rows
 from tests.support import (
     bag,
+    largest_task_share,
     line,
     order,
     physical_plan,
@@ -132,7 +134,7 @@ def test_lines_of_a_hot_order_wait_for_it_across_restarts(spark, tmp_path):
     assert 2**32 not in values(open_store(spark, target)["waiting_lines"], "order_id")
 
 
-def test_an_order_that_turns_hot_after_the_first_start_is_spread(spread, tmp_path):
+def test_an_order_that_turns_hot_after_the_first_start_is_spread(spread, tmp_path, monkeypatch):
     source = write_source(tmp_path, products=[product(1, "3000")], customers=[{"cust_id": 1}])
     feed, target = tmp_path / "feed", tmp_path / "out"
     write_table(feed / "delivery_orders.parquet/0", "delivery_orders", [order(7, cust_id=1)])
@@ -141,8 +143,15 @@ def test_an_order_that_turns_hot_after_the_first_start_is_spread(spread, tmp_pat
 
     for number in range(8):
         write_table(feed / f"order_details.parquet/{number}", "order_details", [line(7, 1)] * 500)
+    shares = {}
+
+    def measuring(rows, purpose):
+        shares[purpose] = largest_task_share(rows)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(jobs, "materialize", measuring)
     assert jobs.stream_big_line_alerts(spread, source, target, feed=feed).count() == 4000
-    assert len(list(target.glob("waiting_lines/*/kept=true/*.parquet"))) > 2
+    assert shares["joined-lines"] < 0.5
 
 
 def test_a_small_batch_shuffles_none_of_a_large_fixed_table(spark, tmp_path, monkeypatch):
