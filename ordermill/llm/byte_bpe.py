@@ -87,19 +87,28 @@ class Vocabulary:
         return cls(tokenizer.to_str(), *text_bytes(pa.array(in_order)))
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """Add the `ids` of each whole text, and the `starts` and `ends` of their tokens in it.
 
     Offsets count code points, and ends are exclusive. Tokens that share the bytes of one character
     each cover all of it. A null or empty text gives empty lists. No special token is ever produced.
+
+    `round_trip` also adds the ids as `id_bytes`, unsigned 32-bit and little-endian, and decodes
+    them to `decoded_bytes` as `decode_ids` would, but without a second Python worker in each task.
     """
     encoder = per_worker(docs.sparkSession, lambda: BatchEncoder(vocabulary.definition))
-    sizes = np.diff(vocabulary.bounds).astype(np.int32)
+    tokens = (vocabulary.data, vocabulary.bounds)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return _with_offsets(texts, *encoder().encode(texts), sizes)
+        ids, bounds = encoder().encode(texts)
+        fields = _with_offsets(texts, ids, bounds, np.diff(tokens[1]))
+        if round_trip:
+            fields["id_bytes"] = as_binaries(ids.astype("<u4"), 4 * bounds)
+            fields["decoded_bytes"] = _spell(fields["ids"], *tokens)
+        return as_structs(**fields)
 
     returns = "ids array<int>, starts array<int>, ends array<int>"
+    returns += ", id_bytes binary, decoded_bytes binary" if round_trip else ""
     return with_fields(docs, over_texts("text", encode, returns))
 
 
@@ -135,7 +144,7 @@ def little_endian(ids: Column | str) -> Column:
 
 def _with_offsets(
     texts: pa.Array, ids: np.ndarray, bounds: np.ndarray, token_sizes: np.ndarray
-) -> pa.Array:
+) -> dict[str, pa.Array]:
     """Tokens cover the bytes without gaps, so their sizes say where each one lies."""
     data, text_bounds = text_bytes(texts)
     characters_before = np.zeros(len(data) + 1, np.int32)
@@ -144,11 +153,11 @@ def _with_offsets(
     if not np.array_equal(edges[bounds], text_bounds):
         raise ValueError("the tokenizer drops or adds bytes, so its ids cannot be decoded")
     origin = np.repeat(characters_before[text_bounds[:-1]], np.diff(bounds))
-    return as_structs(
-        ids=as_lists(ids, bounds),
-        starts=as_lists(characters_before[edges[:-1] + 1] - 1 - origin, bounds),
-        ends=as_lists(characters_before[edges[1:]] - origin, bounds),
-    )
+    return {
+        "ids": as_lists(ids, bounds),
+        "starts": as_lists(characters_before[edges[:-1] + 1] - 1 - origin, bounds),
+        "ends": as_lists(characters_before[edges[1:]] - origin, bounds),
+    }
 
 
 def _spell(lists: pa.Array, data: np.ndarray, token_bounds: np.ndarray) -> pa.Array:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.byte_bpe import Vocabulary, decode_ids, encode_texts, little_endian
+from ordermill.llm.byte_bpe import Vocabulary, encode_texts, little_endian
 from ordermill.llm.corpus import read_table
 from ordermill.llm.decontamination import flag_contamination
 from ordermill.llm.exact_dedup import mark_exact_copies, normalized
@@ -40,10 +40,10 @@ def token_files(
 def byte_bpe(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     vocabulary = Vocabulary.from_ranks(tokenizer_file(BYTE_RANKS, tokenizers))
-    return decode_ids(encode_texts(_texts(spark, folder), vocabulary), vocabulary).select(
+    return encode_texts(_texts(spark, folder), vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian("ids"), 256).alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
     )
 
