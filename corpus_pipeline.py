@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
+from ordermill.llm.byte_bpe import Vocabulary, encode_texts
 from ordermill.llm.corpus import or_empty, read_table, stage, unpacked
 from ordermill.llm.decontamination import flag_contamination
 from ordermill.llm.jaccard_join import drop_near_duplicates
@@ -59,8 +59,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token `ids`, their number, and whether they decode to its text again."""
     vocabulary = Vocabulary.from_ranks(tokenizer_file(BYTE_RANKS))
-    encoded = encode_texts(docs.select("doc_id", "text"), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
+    return encode_texts(docs.select("doc_id", "text"), vocabulary, round_trip=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
