@@ -113,7 +113,10 @@ EXPECTED = {
             ("total", None, None, 2, D("10455.04")),
         ],
     ),
-    "copurchased_without_anchors": ("bigint string string bigint", [(2, "product 2", "Напитки", 1)]),
+    "copurchased_without_anchors": (
+        "bigint string string bigint",
+        [(2, "product 2", "Напитки", 1)],
+    ),
     "courier_scorecard": (
         f"bigint int int bigint bigint bigint bigint double {MONEY}",
         [(2, 2024, 7, 1, 0, 1, 0, 90.0, 945), (2, 2024, 9, 1, 1, 0, 0, None, 0)],
