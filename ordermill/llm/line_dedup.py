@@ -38,7 +38,8 @@ def remove_repeated_chunks(
     numbers = F.sequence(F.lit(0), F.size("edges") - 2)
     is_small = (F.col("n_lines") < min_lines) | (F.char_length("chunk") < min_chars)
 
-    # A chunk whose hash is unique cannot repeat, and a small one may.
+    # A chunk with a unique hash stays, and the others are `open`. Small chunks stay too, so their
+    # place goes into their hash.
     outlines = _chunks(chunked, lines, numbers).select(
         *KEY, "number", F.xxhash64("chunk", F.when(is_small, _place())).alias("hash")
     )
