@@ -158,7 +158,11 @@ def fit(
 
 
 def _initial_weights(settings: Settings, random: np.random.Generator) -> gru.Weights:
-    """Random weights, but for one unit in each direction that starts out passing evidence on."""
+    """Random weights, but for one unit in each direction that starts out passing evidence on.
+
+    Attention and output start out trusting that unit, and a window without evidence finds less than
+    it costs. So from the first step the worst stretch lies where there is something to learn.
+    """
     units = settings.units
     weights = gru.initial_weights(2 * settings.embedding_size + CHANNELS, units, random)
     weights["input"][:, 2 * units, -CHANNELS:] = 1 / CHANNELS
