@@ -44,8 +44,8 @@ class Settings:
     embedding_rows: int = 1 << 14
     steps: int = 150
     docs_per_step: int = 32
-    rate: float = 0.015
-    embedding_rate: float = 0.0003
+    rate: float = 0.008
+    embedding_rate: float = 0.0001
     seed: int = 0
 
 
