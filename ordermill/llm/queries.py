@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.byte_bpe import Vocabulary, encode_texts, little_endian
+from ordermill.llm.byte_bpe import Vocabulary, encode_texts
 from ordermill.llm.corpus import read_table
 from ordermill.llm.decontamination import flag_contamination
 from ordermill.llm.exact_dedup import mark_exact_copies, normalized
@@ -29,11 +29,11 @@ def token_files(
     target = target or scratch_path(spark, "token-files")
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizers)
     write_token_files(_texts(spark, folder), target, tokenizer, END_ID)
-    return read_token_files(spark, target).select(
+    return read_token_files(spark, target, as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.crc32(little_endian("ids")).alias("ids_crc32"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

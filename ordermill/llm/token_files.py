@@ -42,14 +42,15 @@ BLOCK_BYTES = 1 << 20
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_tokens: int = 1 << 23
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_tokens: int | None = None
 ) -> None:
     """Encode every whole text, close it with `end_id`, and write all ids to a new folder.
 
     A null or empty text is stored as the end id alone. Every row is stored, repeated ones too; rows
     that share a `doc_id` lie side by side, and rows without one come last. Texts are tokenized
-    once, and only their ids are shuffled, into shards of about `shard_tokens`. The folder has to be
-    one that both Spark and PyArrow can reach from every executor.
+    once, and only their ids are shuffled, into shards of about `shard_tokens`; by default a shard
+    is about as large as one of the session's input splits. The folder has to be one that both Spark
+    and PyArrow can reach from every executor.
     """
     spark = docs.sparkSession
     root = Folder(spark, folder).path
@@ -64,9 +65,11 @@ def write_token_files(
     spark.createDataFrame(pa.table(ranks), _RANKS).coalesce(1).write.parquet(f"{root}/ranks")
 
     rank_of = np.argsort(by_rank).astype(np.uint32)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    shard_count = int(counts.sum()) // (shard_tokens or split_bytes // id_type.itemsize) + 1
     order = [F.asc_nulls_last("doc_id"), "tie"]
     shards = (
-        tokenized.repartitionByRange(int(counts.sum()) // shard_tokens + 1, *order)
+        tokenized.repartitionByRange(shard_count, *order)
         .sortWithinPartitions(*order)
         .mapInArrow(lambda batches: _write_shard(batches, root, rank_of, id_type), _SHARDS)
     )
@@ -75,10 +78,11 @@ def write_token_files(
     shards.withColumn("start", start).write.parquet(f"{root}/index")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
     """Each stored document's `doc_id`, its `ids`, and as `start` the number of ids before them.
 
-    A block that is cut short or does not match its checksum fails the job.
+    The ids are a list or, `as_bytes`, unsigned 32-bit little-endian integers end to end. A block
+    that is cut short or does not match its checksum fails the job.
     """
     root = Folder(spark, folder).path
     ranks = spark.read.schema(_RANKS).parquet(f"{root}/ranks").toArrow().sort_by("rank")
@@ -88,10 +92,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.to_pylist():
-                yield from _read_shard(root, shard, by_rank)
+                yield from _read_shard(root, shard, by_rank, as_bytes)
 
     one_file_each = index.repartitionByRange(max(1, index.count()), "shard")
-    return one_file_each.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    ids_type = "binary" if as_bytes else "array<int>"
+    return one_file_each.mapInArrow(read, f"doc_id long, start long, ids {ids_type}")
 
 
 def _tokenized(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype) -> DataFrame:
@@ -157,7 +162,9 @@ def _write_shard(
     yield pa.RecordBatch.from_pylist([described])
 
 
-def _read_shard(root: str, shard: dict, by_rank: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _read_shard(
+    root: str, shard: dict, by_rank: np.ndarray, as_bytes: bool
+) -> Iterator[pa.RecordBatch]:
     files, path = _file_system(root)
     start, end = shard["start"], shard["start"] + shard["n_tokens"]
     with files.open_input_stream(f"{path}/{shard['file']}") as file:
@@ -170,12 +177,13 @@ def _read_shard(root: str, shard: dict, by_rank: np.ndarray) -> Iterator[pa.Reco
             documents = np.frombuffer(body, _DOCUMENT, n_docs)
             coded = np.frombuffer(body, np.uint8, offset=documents.nbytes)
             control, data = np.split(coded, [stream_vbyte.control_size(n_tokens)])
+            ids = by_rank[stream_vbyte.decode(control, data, n_tokens)]
             bounds = bounds_of(documents["n_tokens"])
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(documents["doc_id"].copy(), mask=~documents["has_id"]),
                     "start": start + bounds[:-1],
-                    "ids": as_lists(by_rank[stream_vbyte.decode(control, data, n_tokens)], bounds),
+                    "ids": as_binaries(ids, 4 * bounds) if as_bytes else as_lists(ids, bounds),
                 }
             )
             start += n_tokens
