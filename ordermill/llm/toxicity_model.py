@@ -10,7 +10,6 @@ amount, and a document is as toxic as its worst stretch of windows. So doubtful
 they gather, and a toxic passage is not diluted by any length of clean text around it.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,6 +23,7 @@ from ordermill.llm.words import Lexicon, Words, gram_hashes
 GRAM_LENGTHS = (3, 4, 5, 6, 8)
 # Evidence has a channel for whole words and one for each length of n-gram.
 CHANNELS = 1 + len(GRAM_LENGTHS)
+WORDS, TRIGRAMS = 0, 1
 # A telling feature is taken to stand in toxic texts this often, and to be this unlikely, in logs.
 TELLING_PRECISION = 0.9
 TELLING_LOG_ODDS = -5.0
@@ -31,6 +31,7 @@ TELLING_LOG_ODDS = -5.0
 UNEXPLAINED = 0.02
 FOLDS = 10
 WINDOWS_PER_PASS = 512
+PORTION_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -49,27 +50,24 @@ class Settings:
     seed: int = 0
 
 
-class Spellings:
-    """The hashes of some words, each given with a closing space, and of their character n-grams."""
+def _features(words: pa.Array, channel: int) -> tuple[np.ndarray, np.ndarray]:
+    """For words that end in a space, the hashes of one channel's features, and each word's count.
 
-    def __init__(self, words: pa.Array):
-        self.count = len(words)
-        self.word_hashes = gram_hashes(Words(words).hashes(), [0])
-        framed = " " + text_bytes(words)[0].tobytes().decode()
-        self._characters = np.frombuffer(framed.encode("utf-32-le"), "<u4").astype(np.uint64)
-        self._spaces = np.flatnonzero(self._characters == ord(" "))
-
-    def grams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all n-grams, the spaces around a word included, and each word's count."""
-        counts = np.maximum(np.diff(self._spaces) + 2 - length, 0)
-        hashes = gram_hashes(self._characters, range(length))
-        return hashes[ranges(self._spaces[:-1], counts)], counts
-
-    def channels(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each channel of evidence, the hashes of its features and the word of each."""
-        yield self.word_hashes, np.arange(self.count)
-        for hashes, counts in map(self.grams, GRAM_LENGTHS):
-            yield hashes, row_numbers(counts)
+    Character n-grams take in the spaces around their word.
+    """
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for portion in portions(words, PORTION_BYTES):
+        if channel == WORDS:
+            hashes.append(gram_hashes(Words(words[portion]).hashes(), [0]))
+            counts.append(np.ones(len(hashes[-1]), np.int64))
+            continue
+        length = GRAM_LENGTHS[channel - 1]
+        framed = " " + text_bytes(words[portion])[0].tobytes().decode()
+        characters = np.frombuffer(framed.encode("utf-32-le"), "<u4")
+        spaces = np.flatnonzero(characters == ord(" "))
+        counts.append(np.maximum(np.diff(spaces) + 2 - length, 0))
+        hashes.append(gram_hashes(characters, range(length))[ranges(spaces[:-1], counts[-1])])
+    return np.concatenate(hashes), np.concatenate(counts)
 
 
 class Evidence(NamedTuple):
@@ -78,15 +76,15 @@ class Evidence(NamedTuple):
     hashes: np.ndarray
     strengths: np.ndarray
 
-    def strongest(self, features: np.ndarray, words: np.ndarray, word_count: int) -> np.ndarray:
-        """For each word, the greatest strength among its features."""
+    def strongest(self, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For words with so many features each, the greatest strength among those."""
         occupied = np.zeros(1 << 20, bool)
         occupied[self.hashes >> 44] = True
         likely = np.flatnonzero(occupied[(features >> 44).view(np.int64)])
         places = np.searchsorted(self.hashes, features[likely]).clip(max=len(self.hashes) - 1)
         strengths = self.strengths[places] * (self.hashes[places] == features[likely])
-        greatest = np.zeros(word_count, np.float32)
-        np.maximum.at(greatest, words[likely], strengths)
+        greatest = np.zeros(len(counts), np.float32)
+        np.maximum.at(greatest, _owners(likely, counts), strengths)
         return greatest
 
 
@@ -116,12 +114,9 @@ class Scorer:
         return gru.sigmoid(windows.worst_stretches(self.model.weights, logits).logits)
 
     def _inputs(self, words: pa.Array) -> np.ndarray:
-        spellings = Spellings(words)
-        evidence = [
-            known.strongest(*channel, len(words))
-            for known, channel in zip(self.model.evidence, spellings.channels())
-        ]
-        rows = _EmbeddingRows(spellings, self.model.settings)
+        channels = enumerate(self.model.evidence)
+        evidence = [known.strongest(*_features(words, channel)) for channel, known in channels]
+        rows = _EmbeddingRows(words, self.model.settings)
         return np.column_stack([rows.embed(self.model.weights, np.arange(len(words))), *evidence])
 
 
@@ -221,9 +216,9 @@ class _Windows:
 class _EmbeddingRows:
     """Where words find their embeddings: a row of their own, and one per character trigram."""
 
-    def __init__(self, spellings: Spellings, settings: Settings):
-        trigrams, self.counts = spellings.grams(3)
-        self.own = (spellings.word_hashes % settings.embedding_rows).astype(np.int32)
+    def __init__(self, words: pa.Array, settings: Settings):
+        trigrams, self.counts = _features(words, TRIGRAMS)
+        self.own = (_features(words, WORDS)[0] % settings.embedding_rows).astype(np.int32)
         self.trigrams = (trigrams % settings.embedding_rows).astype(np.int32)
         self.starts = bounds_of(self.counts)
 
@@ -251,50 +246,31 @@ class _Examples:
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray, settings: Settings):
         self.settings = settings
-        lexicon, vocabulary, by_sketch = Lexicon(np.inf), [pa.array([], pa.binary())], {}
-        for portion in portions(texts):
-            words = Words.plain(texts[portion])
-            numbering = lexicon.number(words.spelled())
-            vocabulary.append(numbering.new)
-            numbers = np.split(numbering.numbers, words.bounds[1:-1])
-            grams = np.split(gram_hashes(words.hashes(), range(3)), words.bounds[1:-1])
-            # Near copies would pass their own rare words off as evidence. Most share their least
-            # trigram, and so are taken once.
-            for own, hashes, label in zip(numbers, grams, toxic[portion]):
-                if len(own):
-                    by_sketch.setdefault((hashes[: max(1, len(own) - 2)].min(), label), own)
-        self.numbers = np.concatenate([np.zeros(0, np.int32), *by_sketch.values()])
-        self.counts = np.array([len(own) for own in by_sketch.values()], np.int64)
-        self.toxic = np.array([label for _, label in by_sketch], bool)
+        vocabulary, self.numbers, self.counts, self.toxic = _numbered(texts, toxic)
         self.bounds = bounds_of(self.counts)
-        spellings = Spellings(pa.concat_arrays(vocabulary))
-        self.rows = _EmbeddingRows(spellings, settings)
-        self.evidence, self.unbiased = self._weigh(spellings)
+        self.evidence, self.unbiased = self._weigh(vocabulary)
+        self.rows = _EmbeddingRows(vocabulary, settings)
 
-    def _weigh(self, spellings: Spellings) -> tuple[list[Evidence], np.ndarray]:
+    def _weigh(self, vocabulary: pa.Array) -> tuple[list[Evidence], np.ndarray]:
         """The evidence of all examples; and for each word of each, that of the other folds.
 
         Evidence that included a text's own label would look far surer than it is for a new text.
         """
-        folds = np.argsort(np.argsort(self.toxic, kind="stable")) % FOLDS
-        holders = np.zeros((FOLDS, 2, spellings.count), np.float32)
+        folds = (np.argsort(np.argsort(self.toxic, kind="stable")) % FOLDS).astype(np.int8)
+        holders = np.zeros((FOLDS, 2, len(vocabulary)), np.min_scalar_type(len(folds)))
         for text, own in enumerate(np.split(self.numbers, self.bounds[1:])[:-1]):
             holders[folds[text], int(self.toxic[text]), own] += 1
-        all_holders, word_folds = holders.sum(axis=0), np.repeat(folds, self.counts)
+        all_holders, word_folds = holders.sum(axis=0, dtype=float), np.repeat(folds, self.counts)
 
         evidence, unbiased = [], np.zeros((len(self.numbers), CHANNELS), np.float16)
-        for channel, (features, words) in enumerate(spellings.channels()):
-            # Most features stand in clean texts far too often to be evidence for any fold.
-            codes = pa.array(features).dictionary_encode().indices.to_numpy()
-            clean, toxic = (np.bincount(codes, counts[words]) for counts in all_holders)
-            is_hopeful = ((toxic > 1) & (2 * toxic > clean))[codes]
-            hashes, codes = np.unique(features[is_hopeful], return_inverse=True)
-            words = words[is_hopeful]
+        for channel in range(CHANNELS):
+            features, words = _hopeful(*_features(vocabulary, channel), all_holders)
+            hashes, codes = np.unique(features, return_inverse=True)
             strengths = _strengths(codes, words, all_holders)
             evidence.append(Evidence(hashes[strengths > 0], strengths[strengths > 0]))
             for fold in range(FOLDS):
                 strengths = _strengths(codes, words, all_holders - holders[fold])
-                greatest = np.zeros(spellings.count, np.float32)
+                greatest = np.zeros(len(vocabulary), np.float32)
                 np.maximum.at(greatest, words, strengths[codes])
                 unbiased[word_folds == fold, channel] = greatest[self.numbers[word_folds == fold]]
         return evidence, unbiased
@@ -310,17 +286,67 @@ class _Examples:
         believed = gru.sigmoid(worst.logits)
         explained = believed / (believed + UNEXPLAINED * (1 - believed))
         errors = ((believed - self.toxic[batch] * explained) / len(batch)).astype(np.float32)
-        chosen = ranges(worst.firsts, worst.counts)
-        run = windows.run(weights, inputs, chosen)
-        by_logits = np.repeat(errors, worst.counts) * gru.sigmoid(run.logits)
-        gradients, by_inputs = run.gradients(by_logits)
-        gradients["prior"] = errors.sum(keepdims=True)
-        gradients["window_cost"] = -np.sign(weights["window_cost"]) * float(errors @ worst.counts)
-        by_embeddings = by_inputs[:, :, :-CHANNELS].reshape(-1, inputs.shape[1] - CHANNELS)
-        by_words = _sums_by(codes[windows.places[:, chosen]].ravel(), by_embeddings, len(words))
+        gradients = {
+            "prior": errors.sum(keepdims=True),
+            "window_cost": -np.sign(weights["window_cost"]) * float(errors @ worst.counts),
+        }
+        chosen, by_words = ranges(worst.firsts, worst.counts), 0
+        for some in np.array_split(chosen, len(chosen) // WINDOWS_PER_PASS + 1):
+            run = windows.run(weights, inputs, some)
+            shares, by_inputs = run.gradients(errors[windows.texts[some]] * gru.sigmoid(run.logits))
+            gradients |= {name: gradients.get(name, 0) + share for name, share in shares.items()}
+            by_embeddings = by_inputs.reshape(-1, inputs.shape[1])[:, :-CHANNELS]
+            by_words += _sums_by(codes[windows.places[:, some]].ravel(), by_embeddings, len(words))
         return gradients | self.rows.gradients(weights, words, by_words)
 
 
+def _numbered(
+    texts: pa.Array, toxic: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The different words; the texts as numbers of those, end to end; their lengths and labels.
+
+    Near copies would pass their own rare words off as evidence. Most share their least word
+    trigram, and so are taken once. Texts without words are left out.
+    """
+    lexicon, vocabulary, by_sketch = Lexicon(np.inf), [pa.array([], pa.binary())], {}
+    for portion in portions(texts, PORTION_BYTES):
+        words = Words.plain(texts[portion])
+        numbering = lexicon.number(words.spelled())
+        vocabulary.append(numbering.new)
+        numbers = np.split(numbering.numbers, words.bounds[1:-1])
+        grams = np.split(gram_hashes(words.hashes(), range(3)), words.bounds[1:-1])
+        for own, hashes, label in zip(numbers, grams, toxic[portion]):
+            if len(own):
+                by_sketch.setdefault((hashes[: max(1, len(own) - 2)].min(), label), own)
+    return (
+        pa.concat_arrays(vocabulary),
+        np.concatenate([np.zeros(0, np.int32), *by_sketch.values()]),
+        np.array([len(own) for own in by_sketch.values()], np.int64),
+        np.array([label for _, label in by_sketch], bool),
+    )
+
+
+def _hopeful(
+    features: np.ndarray, counts: np.ndarray, holders: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The few features that could be evidence for any fold, each with its word.
+
+    They are sought in one range of hashes at a time, which keeps the sorting small.
+    """
+    found, parts = [], features.astype(np.uint8) >> 4
+    for part in range(16):
+        places = np.flatnonzero(parts == part)
+        codes, words = np.unique(features[places], return_inverse=True)[1], _owners(places, counts)
+        clean, toxic = (np.bincount(codes, texts[words]) for texts in holders)
+        found.append(places[((toxic > 1) & (2 * toxic > clean))[codes]])
+    places = np.concatenate(found)
+    return features[places], _owners(places, counts)
+
+
+def _owners(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.searchsorted(np.cumsum(counts), places, "right")
+
+
 def _sums_by(groups: np.ndarray, rows: np.ndarray, group_count: int) -> np.ndarray:
     sums = [np.bincount(groups, column, group_count) for column in rows.T]
     return np.column_stack(sums).astype(np.float32)
