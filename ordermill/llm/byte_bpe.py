@@ -26,7 +26,9 @@ from ordermill.llm.tokenizing import BatchEncoder
 # The stretches of text that are encoded separately: contractions, letters, digits, signs, blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-IDS_PER_PORTION = 1 << 19
+# Ids or bytes of text that are worked on at once, and the bytes of words whose ids are remembered.
+PORTION = 1 << 19
+CACHED_BYTES = 3 << 20
 
 
 def _byte_characters() -> list[str]:
@@ -96,7 +98,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = Fal
     `round_trip` also adds the ids as `id_bytes`, unsigned 32-bit and little-endian, and decodes
     them to `decoded_bytes` as `decode_ids` would, but without a second Python worker in each task.
     """
-    encoder = per_worker(docs.sparkSession, lambda: BatchEncoder(vocabulary.definition))
+    definition = vocabulary.definition
+    encoder = per_worker(docs.sparkSession, lambda: BatchEncoder(definition, CACHED_BYTES))
     tokens = (vocabulary.data, vocabulary.bounds)
 
     def encode(texts: pa.Array) -> pa.Array:
@@ -109,7 +112,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = Fal
 
     returns = "ids array<int>, starts array<int>, ends array<int>"
     returns += ", id_bytes binary, decoded_bytes binary" if round_trip else ""
-    return with_fields(docs, over_texts("text", encode, returns))
+    return with_fields(docs, over_texts("text", encode, returns, PORTION))
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -123,7 +126,7 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        parts = portions(lists, IDS_PER_PORTION)
+        parts = portions(lists, PORTION)
         return pa.concat_arrays([_spell(lists[part], *shared.value) for part in parts])
 
     with_bytes = rows.withColumn("decoded_bytes", decoded("ids"))

@@ -1,5 +1,7 @@
 """What the operators share on the Spark side: document keys, staging and Arrow columns."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
@@ -8,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import portions
+from ordermill.llm.arrays import PORTION_SIZE, portions
 from ordermill.sources.scratch import materialize
 
 Tool = TypeVar("Tool")
@@ -78,14 +80,21 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
             settings.set(_RELEASE_SHUFFLES, "false")
 
 
-def over_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """A column computed from Arrow arrays of non-null texts, a few megabytes at a time."""
+def over_texts(
+    text: Column | str,
+    compute: Callable[[pa.Array], pa.Array],
+    returns: str,
+    portion_bytes: int = PORTION_SIZE,
+) -> Column:
+    """A column computed from Arrow arrays of non-null texts, about `portion_bytes` at a time."""
 
     @F.arrow_udf(returns)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for portion in portions(texts):
+            for portion in portions(texts, portion_bytes):
                 yield compute(texts[portion])
+            del texts
+        _return_memory()
 
     return computed(readable(text))
 
@@ -118,6 +127,8 @@ def map_portions(
         for batch in batches:
             for portion in portions(batch[measure]):
                 yield compute(batch[portion])
+            del batch
+        _return_memory()
 
     return rows.mapInArrow(computed, returns)
 
@@ -127,6 +138,13 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda known: use(known))[0]
 
 
+def _return_memory() -> None:
+    """Hand a task's freed memory back, since its worker idles on beside the executor's heap."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _side_by_side(structs: DataFrame) -> DataFrame:
     """The fields of all struct columns. Of namesakes, the last takes the first one's place."""
     columns = {

@@ -15,7 +15,6 @@ from ordermill.llm.arrays import as_binaries, bounds_of, ranges, text_bytes
 from ordermill.llm.words import BLANKS, Lexicon
 
 PIECES_PER_CALL = 256
-CACHED_BYTES = 12 << 20
 
 _BYTES = np.arange(256)
 _IS_BLANK = np.isin(_BYTES, list(BLANKS))
@@ -46,13 +45,13 @@ class BatchEncoder:
     text, so that a document cannot forge one.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_bytes: int = 12 << 20):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.post_processor = None
-        self.pieces = Lexicon(CACHED_BYTES)
+        self.pieces = Lexicon(cached_bytes)
         self.ids, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
         self.cuts_words = True
         whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids

@@ -10,6 +10,8 @@ from ordermill.llm.toxicity_model import Scorer, Settings, ToxicityModel, fit
 
 # Toxic texts are rare, so they may take up this share of the sample.
 TOXIC_SHARE = 1 / 3
+# Bytes of text that are scored at once.
+PORTION = 1 << 19
 
 
 def train_toxicity(
@@ -50,7 +52,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     and wordless texts score 0.
     """
     scorer = per_worker(docs.sparkSession, lambda: Scorer(model))
-    score = over_texts("text", lambda texts: pa.array(scorer().scores(texts)), "double")
+    score = over_texts("text", lambda texts: pa.array(scorer().scores(texts)), "double", PORTION)
     scored = docs.withColumn("score", score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -108,7 +108,7 @@ class Lexicon:
     Beyond `capacity` bytes of words it forgets its newer half, which holds the rarer ones.
     """
 
-    def __init__(self, capacity: float = 8 << 20):
+    def __init__(self, capacity: float = 3 << 20):
         self.capacity, self.size = capacity, 0
         self.numbers: defaultdict[bytes, int] = defaultdict()
 
