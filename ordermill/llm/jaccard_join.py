@@ -4,7 +4,8 @@
 2. A set that holds more shingles of its own than a partner could lack is settled as unlinked.
 3. The other sets are ordered from rare shingles to common ones. Similar sets then share a shingle
    within a short prefix, and go to that shingle's group.
-4. A group is cut into bounded blocks, and each two blocks are joined through a prefix tree.
+4. A group is cut into bounded blocks, and each two blocks are joined through a prefix tree. Where
+   near copies crowd a group, those that provably form a clique only meet the sets outside it.
 5. The trees report link counts and spanning edges, never all pairs, and these give the components.
 
 Shingles are compared by 57-bit hashes and whole sets by 128-bit ones.
@@ -30,6 +31,7 @@ from ordermill.llm.arrays import (
     row_numbers,
     run_starts,
 )
+from ordermill.llm.cliques import find_cliques
 from ordermill.llm.components import connected_components
 from ordermill.llm.corpus import (
     KEY,
@@ -66,7 +68,8 @@ def link_near_duplicates(
     to, and `is_first` marks that document. Null and wordless texts have an empty set and no links.
     Repeated rows are linked with each other.
 
-    No link is lost: a group of `n` different sets costs `n / block_sets` copies of each.
+    No link is lost. Near copies within half the allowed distance of their common core cost one
+    comparison each; `n` other sets in a group cost `n / block_sets` copies of each of its sets.
     """
     rows = keyed(docs)
     joined = rows.join(_decisions(rows, shingle_words, threshold, block_sets), KEY)
@@ -113,12 +116,7 @@ def _decisions(rows: DataFrame, shingle_words: int, threshold: float, block_sets
     )
     sets = texts.join(linkable.select("first.*", "node"), KEY).dropDuplicates(KEY)
     sets = stage(sets.select("node", shingles.alias("shingles")), "sets")
-    tiles = _tiles(_ordered_sets(sets, linkable, ratio), block_sets)
-    join_tile = _tile_join(ratio)
-    links = tiles.groupBy("group", "low", "high").applyInArrow(
-        join_tile, "node long, root long, links long"
-    )
-    per_set = _per_set(nodes, stage(links, "links"))
+    per_set = _per_set(nodes, _links(_ordered_sets(sets, linkable, ratio), ratio, block_sets))
     return (
         lookup(outlines, per_set, "set_id", "left")
         .select(
@@ -188,25 +186,80 @@ def _ordered_sets(sets: DataFrame, nodes: DataFrame, ratio: Fraction) -> DataFra
     return stage(ordered, "ordered-sets")
 
 
-def _tiles(ordered: DataFrame, block_sets: int) -> DataFrame:
-    """A row for each set in each pair of blocks, `low` and `high`, that its own `block` is in."""
-    members = ordered.withColumn("group", F.explode("groups"))
-    places = F.sum(F.greatest(F.lit(1), F.col("size") / SHINGLES_PER_PLACE))
+def _links(ordered: DataFrame, ratio: Fraction, block_sets: int) -> DataFrame:
+    """Parts of each `node`'s count of `links`, each with a `root` that these links lead to."""
+    cliques = find_cliques(_crowds(ordered, block_sets), ratio)
+    sets = ordered.join(cliques.select("node", "root"), "node", "left")
+    # A set outside the cliques is a clique of its own.
+    tiles = _tiles(sets.withColumn("clique", F.coalesce("root", "node")), block_sets)
+    links = tiles.groupBy("group", "low", "high").applyInArrow(
+        _tile_join(ratio), "node long, root long, links long"
+    )
+    return stage(links.unionByName(cliques), "links")
+
+
+def _places() -> Column:
+    """The room that a set takes up in a block."""
+    return F.greatest(F.lit(1), F.col("size") / SHINGLES_PER_PLACE)
+
+
+def _crowds(ordered: DataFrame, block_sets: int) -> DataFrame:
+    """The sets in groups of more than one block, each with the fullest of these as its `crowd`."""
+    members = ordered.select("node", "size", F.explode("groups").alias("group"))
+    groups = members.groupBy("group").agg(F.sum(_places()).alias("places"))
+    crowded = stage(groups.where(F.col("places") > block_sets), "crowded-groups")
+    fullest = F.max(F.struct("places", "group"))["group"].alias("crowd")
+    crowds = lookup(members, crowded, "group").groupBy("node").agg(fullest)
+    return stage(ordered.drop("groups").join(crowds, "node"), "crowds")
+
+
+def _block_counts(members: DataFrame, block_sets: int) -> DataFrame:
+    """For each group with pairs to decide, its largest clique as `core` and its numbers of blocks.
+
+    The core fills the `inner` blocks, and all other sets fill the `outer` ones.
+    """
+
+    def blocks(places: Column) -> Column:
+        return F.ceil(places / block_sets).cast("int")
+
+    clique = F.when(F.col("root").isNotNull(), F.struct("places", "root"))
+    core_places = F.coalesce("largest.places", F.lit(0))
     groups = (
-        members.groupBy("group")
-        .agg(F.count("*").alias("sets"), F.ceil(places / block_sets).cast("int").alias("blocks"))
-        .where(F.col("sets") > 1)
+        members.groupBy("group", "root")
+        .agg(F.count("*").alias("sets"), F.sum(_places()).alias("places"))
+        .groupBy("group")
+        .agg(*(F.sum(c).alias(c) for c in ("sets", "places")), F.max(clique).alias("largest"))
+        .where((F.col("sets") > 1) & (F.col("places") > core_places))
+        .select(
+            "group",
+            F.col("largest.root").alias("core"),
+            blocks(core_places).alias("inner"),
+            blocks(F.col("places") - core_places).alias("outer"),
+        )
     )
+    return stage(groups, "groups")
+
+
+def _tiles(sets: DataFrame, block_sets: int) -> DataFrame:
+    """A row for each set in each pair of blocks, `low` and `high`, that its own `block` is in.
+
+    Outer blocks are numbered first and meet all blocks. Inner ones need not meet each other.
+    """
+    members = sets.withColumn("group", F.explode("groups"))
+    inner, outer, code = F.col("inner"), F.col("outer"), F.hash("node")
+    is_inner = F.col("clique") == F.col("core")
+    block = F.when(is_inner, outer + F.pmod(code, inner)).otherwise(F.pmod(code, outer))
+    partners = F.when(is_inner, outer).otherwise(outer + inner)
     return (
-        lookup(members, stage(groups, "groups"), "group")
-        .withColumn("block", F.pmod(F.hash("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        lookup(members, _block_counts(members, block_sets), "group", spread_by="node")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
             "group",
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
             F.filter("groups", lambda group: group < F.col("group")).alias("earlier_groups"),
-            *("block", "node", "size", "copies", "shingles"),
+            *("block", "node", "clique", "size", "copies", "shingles"),
         )
     )
 
@@ -233,9 +286,10 @@ def _tile_join(ratio: Fraction) -> Callable[[pa.Table], pa.Table]:
 
 
 def _pairs_to_decide(tile: pa.Table) -> np.ndarray:
-    """Each pair is decided once: in the first group that both are in, and there in one tile."""
+    """Each pair is decided once: by its clique, or in one tile of the first group both are in."""
     blocks, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
-    due = np.outer(blocks == low, blocks == high)
+    cliques = tile["clique"].to_numpy()
+    due = np.outer(blocks == low, blocks == high) & np.not_equal.outer(cliques, cliques)
     if low == high:
         due = np.triu(due, 1)
     met_before = defaultdict(list)
