@@ -9,6 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ordermill.llm import jaccard_join
+from ordermill.llm.cliques import find_cliques
 from ordermill.llm.components import connected_components
 from ordermill.llm.jaccard_join import drop_near_duplicates, link_near_duplicates
 from ordermill.llm.prefix_tree import Block, similar_sets
@@ -90,6 +92,34 @@ def test_one_row_of_each_group_stays(spark):
     assert bag(kept) == bag(docs[2:])
 
 
+def test_a_clique_reaches_exactly_half_the_allowed_distance_from_its_centre(spark):
+    core = list(range(20))
+    sets = [(n, 7, 20, n, core) for n in (1, 2, 3)]
+    sets += [(4, 7, 18, 1, core[2:]), (5, 7, 17, 1, core[:17]), (0, 7, 23, 1, core)]
+    sets += [(8, 9, 1, 1, [30]), (9, 9, 1, 1, [31])]
+    schema = "node long, crowd long, size long, copies long, shingles array<long>"
+    cliques = find_cliques(spark.createDataFrame(sets, schema).coalesce(1), Fraction(4, 5))
+    assert bag(cliques) == bag([(1, 1, 6), (2, 1, 5), (3, 1, 4), (4, 1, 6)])
+
+
+def test_a_crowd_of_near_copies_only_meets_its_outliers(spark, monkeypatch):
+    random = Random(2)
+    base = words(random, 200)
+    texts = [" ".join([*base, f"copy{n}"]) for n in range(160)]
+    texts += [*texts[:3], *(" ".join(base + words(random, extra)) for extra in (30, 47, 49))]
+    tiles, tile_rows = jaccard_join._tiles, []
+
+    def counted_tiles(sets, block_sets):
+        rows = tiles(sets, block_sets)
+        tile_rows.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    linked = link_near_duplicates(table(spark, texts), 5, 0.8, block_sets=8)
+    assert bag(linked.drop("text")) == bag(all_pairs(texts, 5, 0.8))
+    assert sum(tile_rows) < 2 * len(texts)
+
+
 def test_a_long_path_becomes_one_component(spark):
     path = Random(1).sample(range(200), 200)
     edges = spark.createDataFrame([*pairwise(path), (500, 501), (600, 600)], "a long, b long")
