@@ -44,6 +44,8 @@ _DECOMPRESSORS = {
     0x42: ("bzip2", bz2.BZ2Decompressor),
     0xFD: ("xz", lambda: lzma.LZMADecompressor(memlimit=1 << 27)),
 }
+# A decompressor copies whatever input it does not use, so it gets only so many bytes at a time.
+_PIECE_BYTES = 1024
 
 
 def unwrap(data: bytes, limit: int) -> Iterator[Decoded]:
@@ -130,13 +132,22 @@ def _decompressed(data: bytes, limit: int) -> Iterator[Decoded]:
     position = 0
     while found := _COMPRESSED.search(data, position):
         encoding, start_stream = _DECOMPRESSORS[found[0][0]]
-        stream, position = start_stream(), found.end()
+        stream, source = start_stream(), memoryview(data)[found.start() :]
+        inflated, used, is_damaged = _inflated(stream, source, limit, _PIECE_BYTES)
+        span = (found.start(), found.start() + used)
+        if inflated and not is_damaged:
+            yield Decoded(encoding, inflated, lambda a, b, span=span: span)
+        position = span[1] if stream.eof else found.end()
+
+
+def _inflated(stream, source: memoryview, limit: int, piece_bytes: int) -> tuple[bytes, int, bool]:
+    """What a decompressor makes of the source, how much of it that used, and whether it failed."""
+    inflated, used = bytearray(), 0
+    while used < len(source) and len(inflated) < limit and not stream.eof:
+        piece = source[used : used + piece_bytes]
         try:
-            inflated = stream.decompress(memoryview(data)[found.start() :], limit)
+            inflated += stream.decompress(piece, limit - len(inflated))
         except (zlib.error, lzma.LZMAError, OSError):
-            continue
-        span = (found.start(), len(data) - len(stream.unused_data))
-        if inflated:
-            yield Decoded(encoding, inflated, lambda a, b, span=span: span)
-        if stream.eof:
-            position = span[1]
+            return bytes(inflated), used, True
+        used += len(piece) - len(stream.unused_data)
+    return bytes(inflated), used, False

@@ -5,8 +5,10 @@ import bz2
 import gzip
 import lzma
 import re
+import tracemalloc
 import zlib
 from itertools import product
+from random import Random
 from urllib.parse import quote_from_bytes
 
 import pytest
@@ -14,7 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ordermill.llm import secret_scan
-from ordermill.llm.secret_layers import Decoded
+from ordermill.llm.secret_layers import Decoded, unwrap
 from ordermill.llm.secret_scan import RULES, scan_secrets, scan_text
 from tests.llm.support import by_id, table
 
@@ -94,6 +96,25 @@ def test_there_is_no_limit_on_depth():
     assert [encodings for *_, encodings in secrets(data.decode())] == [["base64"] * 20]
 
 
+@pytest.mark.parametrize("module", [gzip, zlib, bz2, lzma])
+def test_a_long_stream_is_inflated_whole_and_maps_to_its_own_bytes(module):
+    content = Random(1).randbytes(20_000) + b" " * 300_000
+    stream = module.compress(content)
+    layers = unwrap(b"head " + stream + b" tail" * 500, 1 << 20)
+    assert [layer.locate(0, 1) for layer in layers if layer.data == content] == [
+        (5, 5 + len(stream))
+    ]
+
+
+def test_a_false_stream_header_does_not_copy_the_text_behind_it():
+    formulas = b"so we get x^2 + 1 here. " * 20 + b" " * 2_000_000
+    tracemalloc.start()
+    layers = list(unwrap(formulas, 1 << 30))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert not layers and peak < len(formulas) / 4
+
+
 def test_a_cycle_of_layers_ends(monkeypatch):
     def mirrored(data: bytes, limit: int):
         yield Decoded("mirror", data[::-1], lambda start, end: (len(data) - end, len(data) - start))
