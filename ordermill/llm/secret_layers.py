@@ -128,14 +128,22 @@ def _from_base64(data: bytes) -> Iterator[Decoded]:
 
 
 def _decompressed(data: bytes, limit: int) -> Iterator[Decoded]:
-    """A span of inflated bytes has no place of its own: it maps to the whole compressed stream."""
+    """A span of inflated bytes has no place of its own: it maps to the whole compressed stream.
+
+    A damaged stream is read again byte by byte, which saves what it holds before the damage. Not so
+    for zlib, whose header of two bytes also occurs by chance.
+    """
     position = 0
     while found := _COMPRESSED.search(data, position):
         encoding, start_stream = _DECOMPRESSORS[found[0][0]]
         stream, source = start_stream(), memoryview(data)[found.start() :]
         inflated, used, is_damaged = _inflated(stream, source, limit, _PIECE_BYTES)
+        if is_damaged and encoding == "zlib":
+            inflated = b""
+        elif is_damaged:
+            inflated, used, _ = _inflated(start_stream(), source, limit, 1)
         span = (found.start(), found.start() + used)
-        if inflated and not is_damaged:
+        if inflated:
             yield Decoded(encoding, inflated, lambda a, b, span=span: span)
         position = span[1] if stream.eof else found.end()
 

@@ -106,6 +106,15 @@ def test_a_long_stream_is_inflated_whole_and_maps_to_its_own_bytes(module):
     ]
 
 
+@pytest.mark.parametrize(("module", "encoding"), [(gzip, "gzip"), (bz2, "bzip2"), (lzma, "xz")])
+def test_a_damaged_stream_still_gives_up_its_secret(module, encoding):
+    stream = bytearray(module.compress(f"key {ACCESS_KEY}{' ' * 200}".encode()))
+    # The damage to the stream's trailer is made up for the test.
+    stream[-3] ^= 1
+    found = secrets(base64.b64encode(stream).decode())
+    assert ("access", ["base64", encoding]) in [(kind, layers) for kind, *_, layers in found]
+
+
 def test_a_false_stream_header_does_not_copy_the_text_behind_it():
     formulas = b"so we get x^2 + 1 here. " * 20 + b" " * 2_000_000
     tracemalloc.start()
