@@ -15,12 +15,16 @@ from ordermill.llm.secret_layers import Decoded, Span, unwrap
 
 
 class Rule(NamedTuple):
-    """A kind of secret: a group of a pattern over bytes, if it has at least `min_length` bytes."""
+    """A kind of secret: a group of a pattern over bytes, if it has at least `min_length` bytes.
+
+    The reported span is that group or, with `whole_match`, all that the pattern matched.
+    """
 
     kind: str
     pattern: re.Pattern
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # A value given to a telling name, a cloud access key id, and a long hexadecimal string.
@@ -123,7 +127,7 @@ def _matches(data: bytes, rules: Sequence[Rule]) -> Iterator[tuple[int, Span]]:
         for match in rule.pattern.finditer(data):
             start, end = match.span(rule.group)
             if end - start >= rule.min_length:
-                yield number, (start, end)
+                yield number, match.span() if rule.whole_match else (start, end)
 
 
 def _code_points(text: bytes, offsets: set[int]) -> dict[int, int]:

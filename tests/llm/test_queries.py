@@ -52,16 +52,31 @@ def test_only_secrets_in_plain_sight_enter_the_counts_and_the_digest(spark, tmp_
     # Both credentials are made up.
     text = f"é token={'0123abcd' * 3} secret%3Dabcdef"
     table(spark, [text, None]).write.parquet(f"{tmp_path}/documents.parquet")
-    plain = "assign:8:32,hex:8:32"
+    plain = "assign:2:32,hex:8:32"
     main(["secret_scan", str(tmp_path), f"{tmp_path}/result"])
     assert bag(spark.read.parquet(f"{tmp_path}/result")) == bag(
         [
-            (0, 1, 0, 1, sha256(plain.encode()).hexdigest(), f"{plain},assign:42:48", True),
+            (0, 1, 0, 1, sha256(plain.encode()).hexdigest(), f"{plain},assign:33:48", True),
             (1, 0, 0, 0, sha256().hexdigest(), "", True),
         ]
     )
 
 
+def test_an_assignment_is_reported_from_its_name_but_measured_by_its_value(spark, tmp_path):
+    # All credentials are made up.
+    spans = {
+        "😀 API_KEY' : 'abcdef'": "assign:2:20",
+        "password = abcde": "",
+        f"{'ab' * 12}apikey=abcdef": "hex:0:25,assign:24:37",
+        f"AKIA{'X' * 11}TOKEN=abcdef": "access:0:20,assign:15:27",
+    }
+    table(spark, list(spans)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_scan(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256")
+    assert bag(found) == bag(
+        (n, own, sha256(own.encode()).hexdigest()) for n, own in enumerate(spans.values())
+    )
+
+
 def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
     random = Random(1)
     clean, item = [prose(random, 60) for _ in range(60)], prose(random, 20)
