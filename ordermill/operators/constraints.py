@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.errors import IntegrityError
 from ordermill.operators.joins import flag_matches, lookup, stack
+from ordermill.operators.skew import fits_broadcast, portioned
 from ordermill.sources import Tables
 
 # The column in which `judge_rows` lists what a row breaks: rule names joined by commas.
@@ -131,7 +132,10 @@ class ForeignKey:
         """Each value that has no parent, with its `row_count`. Rows are counted before the join."""
         referring = db[self.table].where(F.col(self.column).isNotNull())
         counts = referring.groupBy(self.column).agg(F.count("*").alias("row_count"))
-        return counts.join(self.parent_keys(db), self.column, "anti")
+        keys = self.parent_keys(db)
+        if not fits_broadcast(keys):
+            keys = portioned(keys, self.column, like=db[self.parent])
+        return counts.join(keys, self.column, "anti")
 
 
 Rule = RowRule | PrimaryKey | ForeignKey

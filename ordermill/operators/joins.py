@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.errors import AmbiguousMatchError
-from ordermill.operators.skew import fits_broadcast, hot_keys, is_null_hot, shuffle_tasks
+from ordermill.operators.skew import fits_broadcast, hot_keys, is_null_hot, portioned, shuffle_tasks
 
 JoinType = Literal["inner", "left", "semi", "anti"]
 
@@ -30,18 +30,24 @@ def lookup(
     the broadcast threshold and a key is hot. Hot keys are sampled from `rows`; where those are
     costly to compute, name a table with the same keys in `skew_from`. If the rows have a column
     that hardly repeats, name it in `spread_by`, and later filters reach the scans even then.
+
+    The number of tasks grows with the sampled table, so that each has a bounded share to sort.
     """
     if fits_broadcast(parents) or fits_broadcast(rows):
         return rows.join(parents, key, how)
     sampled = rows if skew_from is None else skew_from
-    hot = hot_keys(sampled, key)
-    if hot or (how in ("left", "anti") and is_null_hot(sampled, key)):
-        return _salted_join(rows, parents, key, how, hot, spread_by)
-    return rows.join(parents, key, how)
+    if hot_keys(sampled, key) or (how in ("left", "anti") and is_null_hot(sampled, key)):
+        return _salted_join(rows, parents, key, how, sampled, spread_by)
+    return rows.join(portioned(parents, key, like=sampled), key, how)
 
 
 def _salted_join(
-    rows: DataFrame, parents: DataFrame, key: str, how: JoinType, hot: list, spread_by: str | None
+    rows: DataFrame,
+    parents: DataFrame,
+    key: str,
+    how: JoinType,
+    sampled: DataFrame,
+    spread_by: str | None,
 ) -> DataFrame:
     """Join with the rows of each hot key split over all tasks, and its parent copied to each.
 
@@ -49,13 +55,15 @@ def _salted_join(
     the number of the input partition. That parts even identical rows, and unlike a random number it
     is the same when a lost task runs again; but Spark moves no filter past it.
     """
+    hot = hot_keys(sampled, key)
     is_hot, salts = F.col(key).isin(hot), SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
     spread = F.hash(spread_by) if spread_by else F.spark_partition_id()
     row_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(spread, F.lit(salts))).otherwise(0)
     parent_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    copies = parents.withColumn("_salt", F.explode(parent_salts))
     return (
         rows.withColumn("_salt", row_salt)
-        .join(parents.withColumn("_salt", F.explode(parent_salts)), [key, "_salt"], how)
+        .join(portioned(copies, key, "_salt", like=sampled), [key, "_salt"], how)
         .drop("_salt")
     )
 

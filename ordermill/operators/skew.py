@@ -1,9 +1,10 @@
-"""Finding the keys that would overload one task.
+"""Finding the keys and the table sizes that would overload one task.
 
 Samples only decide how work is divided. Every row still takes part in the job, and no result
 depends on what a sample holds.
 """
 
+from math import ceil
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 SAMPLE_SEED = 7
 SAMPLED_ROWS_PER_TASK = 200
 MAX_HOT_KEYS = 1000
+ROWS_PER_TASK = 500_000
 
 _counted: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _sampled: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
@@ -29,11 +31,32 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def sample_of(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
-    """A uniform sample of about `size` rows, and the number of rows to expect in it."""
+def row_count(rows: DataFrame) -> int:
+    """The number of rows. A DataFrame is counted once, however many joins ask."""
     if rows not in _counted:
         _counted[rows] = rows.count()
-    total = _counted[rows]
+    return _counted[rows]
+
+
+def portioned(rows: DataFrame, *keys: str, like: DataFrame) -> DataFrame:
+    """The rows dealt by key to one task for every `ROWS_PER_TASK` rows of the table `like`.
+
+    Spark merges shuffle tasks by their compressed size, which gives one task millions of narrow
+    rows to sort or hash. It leaves a stated number of tasks alone, and deals the other side of a
+    join out to match. A table that Spark's one task per core divides finely enough is left to it.
+    """
+    if fits_broadcast(like):
+        return rows
+    spark, tasks = rows.sparkSession, ceil(row_count(like) / ROWS_PER_TASK)
+    if tasks <= min(spark.sparkContext.defaultParallelism, shuffle_tasks(spark)):
+        return rows
+    # After an aggregate by the same keys, Spark would drop a request for just its own number.
+    return rows.repartition(tasks + (tasks == shuffle_tasks(spark)), *keys)
+
+
+def sample_of(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """A uniform sample of about `size` rows, and the number of rows to expect in it."""
+    total = row_count(rows)
     if total <= size:
         return rows, total
     return rows.sample(size / total, SAMPLE_SEED), size
