@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import skew
 from ordermill.operators.constraints import offending_rows
-from ordermill.plans import rules
-from ordermill.sources import open_tables
+from ordermill.plans import integrity, rules
+from ordermill.sources import open_store, open_tables
 from tests.support import (
     CATEGORIES,
     largest_task_share,
@@ -45,6 +45,12 @@ def shop(tmp_path_factory):
     )
 
 
+def largest_file_share(stored) -> float:
+    """The share of a stored table that its busiest task wrote."""
+    sizes = [row["count"] for row in stored.groupBy("_metadata.file_path").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def test_a_write_is_checked_in_portions(merging, shop):
     db = open_tables(merging, shop)
     remaining = db["delivery_orders"].where(F.col("order_id") % 2 == 0)
@@ -52,3 +58,10 @@ def test_a_write_is_checked_in_portions(merging, shop):
     orphans = offending_rows(after, [rules.LINE_ORDER])["order_details"]
     assert orphans.count() == ORDERS
     assert largest_task_share(orphans) < 0.2
+
+
+def test_lines_are_published_in_portions(merging, shop, tmp_path):
+    store = open_store(merging, tmp_path)
+    integrity.publish_valid_rows(merging, shop, store)
+    assert store["order_details"].count() == 2 * ORDERS
+    assert largest_file_share(store["order_details"]) < 0.6
