@@ -78,7 +78,8 @@ def split_join(rows: DataFrame, parents: DataFrame, key: str, how: JoinType) ->
     is_hot = F.col(key).isin(hot_keys(rows, key)) | F.col(key).isNull()
     hot_parents = F.broadcast(parents.where(is_hot & F.col(key).isNotNull()))
     in_place = rows.where(is_hot).join(hot_parents, key, how)
-    return in_place.unionByName(rows.where(~is_hot).join(parents, key, how))
+    shuffled = rows.where(~is_hot).join(portioned(parents, key, like=rows), key, how)
+    return in_place.unionByName(shuffled)
 
 
 def narrowed_to(parents: DataFrame, rows: DataFrame, key: str) -> DataFrame:

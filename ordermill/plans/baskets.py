@@ -168,16 +168,14 @@ def _products_on(db: Tables, lines: DataFrame) -> DataFrame:
 
 def _addon_orders(db: Tables, anchor: str, addon: str, *more: Column) -> DataFrame:
     """`anchor_lines` and add-on `spend` of each order with a hot anchor, in one pass."""
-    products = model.categorized_products(db, "left").select(
-        "product_id",
-        "price",
-        text_order(F.col("product_id")).alias("text_order"),
-        (mentions("category_name", anchor) & is_flagged("hot")).alias("is_anchor"),
-        mentions("category_name", addon).alias("is_addon"),
-    )
+    facts = {
+        "price": F.col("price"),
+        "text_order": text_order(F.col("product_id")),
+        "is_anchor": is_flagged("hot") & mentions("category_name", anchor),
+        "is_addon": mentions("category_name", addon),
+    }
     return (
-        model.with_products(db, db["order_details"], products)
-        .dropna(subset="order_id")
+        model.lines_by_order(db, facts)
         .groupBy("order_id")
         .agg(
             F.count_if("is_anchor").alias("anchor_lines"),

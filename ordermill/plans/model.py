@@ -7,7 +7,7 @@ from pyspark.sql.types import BooleanType, NumericType
 from ordermill.functions.money import line_amount, sum_of_lines
 from ordermill.functions.text import full_name, mentions
 from ordermill.operators.joins import JoinType, in_range_of, lookup, single_value, split_join
-from ordermill.operators.skew import fits_broadcast
+from ordermill.operators.skew import fits_broadcast, hot_keys, portioned
 from ordermill.sources import Tables
 
 
@@ -84,6 +84,21 @@ def priced(db: Tables, lines: DataFrame, *columns: str, how: JoinType = "inner")
     return with_products(db, lines, products, how).withColumn("amount", line_amount())
 
 
+def lines_by_order(db: Tables, facts: dict[str, Column]) -> DataFrame:
+    """The lines with an order id and a known product, with facts about it and its category.
+
+    They are dealt out for an aggregate by order. Summing them first would save little after a join
+    by product, and would keep a wide entry for nearly every line beside that join's sorted rows.
+    Only a hot order needs it.
+    """
+    stored = db["order_details"]
+    products = categorized_products(db, "left").withColumns(facts).select("product_id", *facts)
+    lines = with_products(db, stored, products).dropna(subset="order_id")
+    if fits_broadcast(stored) or hot_keys(stored, "order_id"):
+        return lines
+    return portioned(lines, "order_id", like=stored)
+
+
 def order_sums(db: Tables, lines: DataFrame | None = None, how: JoinType = "inner") -> DataFrame:
     """`line_count` and `order_total` per `order_id`, by default from all lines.
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import skew
 from ordermill.operators.constraints import offending_rows
-from ordermill.plans import integrity, rules
+from ordermill.plans import baskets, integrity, rules
 from ordermill.sources import open_store, open_tables
 from tests.support import (
     CATEGORIES,
+    bag,
     largest_task_share,
     line,
     order,
@@ -65,3 +66,9 @@ def test_lines_are_published_in_portions(merging, shop, tmp_path):
     integrity.publish_valid_rows(merging, shop, store)
     assert store["order_details"].count() == 2 * ORDERS
     assert largest_file_share(store["order_details"]) < 0.6
+
+
+def test_drinks_are_summed_in_portions(merging, shop):
+    costs = baskets.addon_spend(merging, shop)
+    assert bag(costs) == {(100,): ORDERS}
+    assert largest_task_share(costs) < 0.2
