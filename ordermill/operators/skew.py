@@ -14,6 +14,8 @@ SAMPLE_SEED = 7
 SAMPLED_ROWS_PER_TASK = 200
 MAX_HOT_KEYS = 1000
 ROWS_PER_TASK = 500_000
+# The most that Spark allows by default.
+MAX_BUCKETS = 100_000
 
 _counted: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _sampled: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
@@ -38,6 +40,12 @@ def row_count(rows: DataFrame) -> int:
     return _counted[rows]
 
 
+def bucket_count(rows: DataFrame) -> int:
+    """Enough buckets to keep every core busy and each bucket at about `ROWS_PER_TASK` at most."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(cores, ceil(row_count(rows) / ROWS_PER_TASK)), MAX_BUCKETS)
+
+
 def portioned(rows: DataFrame, *keys: str, like: DataFrame) -> DataFrame:
     """The rows dealt by key to one task for every `ROWS_PER_TASK` rows of the table `like`.
 

@@ -18,6 +18,7 @@ from ordermill.plans.views import define_views
 from ordermill.session import concurrently
 from ordermill.sources import Source, Tables, Target, open_store, open_tables
 from ordermill.sources.schemas import VERSION_1, VERSION_2
+from ordermill.sources.scratch import tidying
 from ordermill.sources.store import TableStore
 from ordermill.sources.tables import conforming
 
@@ -130,7 +131,10 @@ def migrate_then_report(
         "addon_spend": baskets.addon_spend,
         "copurchased_in_season": baskets.copurchased_in_season,
     }
-    _publish_results(store, conforming(store, VERSION_2), reports)
+    with tidying() as keep_only:
+        db = model.sharing_lines(conforming(store, VERSION_2))
+        _publish_results(store, deliveries.sharing_deliveries(db), reports)
+        keep_only()
     define_views(store.name_tables(VERSION_2, database))
 
     def controls(name: str) -> DataFrame:

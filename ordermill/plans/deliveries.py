@@ -10,27 +10,32 @@ from ordermill.functions.dates import seconds_between, year_and_month
 from ordermill.functions.money import as_total, exact, or_zero
 from ordermill.functions.orders import delivery_status, has_state, is_delivered, is_late, is_on_time
 from ordermill.functions.text import full_name
-from ordermill.operators.joins import JoinType
 from ordermill.operators.ranking import top_with_ties
 from ordermill.plans import model
 from ordermill.sources import Source, Tables, open_tables
+from ordermill.sources.scratch import materialize
+from ordermill.sources.tables import overlay
+
+# A working table that both delivery reports may share.
+_DELIVERIES = "_deliveries"
 
 
 def delivery_report(spark: SparkSession, source: Source) -> DataFrame:
     """Courier, customer, total and punctuality of every order with lines and a known customer."""
-    db = open_tables(spark, source)
-    return _delivery_report(db, db["delivery_orders"], courier_join="left")
+    return _deliveries(open_tables(spark, source)).drop("assigned")
 
 
 def delivery_report_assigned(
     spark: SparkSession, source: Source, *, delivered_only: bool = False
 ) -> DataFrame:
     """The delivery report for the orders that have a courier, delivered or not by default."""
-    db = open_tables(spark, source)
-    orders = db["delivery_orders"]
-    if delivered_only:
-        orders = orders.where(is_delivered())
-    return _delivery_report(db, orders, courier_join="inner")
+    assigned = _deliveries(open_tables(spark, source)).where("assigned").drop("assigned")
+    return assigned.where(is_delivered()) if delivered_only else assigned
+
+
+def sharing_deliveries(db: Tables) -> Tables:
+    """The tables for both delivery reports, with the joins behind them done once."""
+    return overlay(db, {_DELIVERIES: materialize(_deliveries(db), "deliveries", "zstd")})
 
 
 def top_on_time_courier(spark: SparkSession, source: Source) -> DataFrame:
@@ -82,17 +87,21 @@ def _courier_names(db: Tables) -> DataFrame:
     return db["employees"].select("emp_id", full_name().alias("courier_name"))
 
 
-def _delivery_report(db: Tables, orders: DataFrame, courier_join: JoinType) -> DataFrame:
-    totalled = orders.join(model.order_sums(db, how="left"), "order_id")
+def _deliveries(db: Tables) -> DataFrame:
+    """The rows of the delivery report. `assigned` is true for those with a known courier."""
+    if _DELIVERIES in db:
+        return db[_DELIVERIES]
+    totalled = db["delivery_orders"].join(model.order_sums(db, how="left"), "order_id")
     # A courier whose name is incomplete is shown as null, not as unassigned.
     couriers = _courier_names(db).withColumn("assigned", F.lit(True))
     employee = F.when(F.col("assigned"), F.col("courier_name")).otherwise(domain.UNASSIGNED)
     named = model.with_customer(db, totalled, "customer")
-    return model.with_courier(db, named, couriers, courier_join).select(
+    return model.with_courier(db, named, couriers, "left").select(
         "order_id",
         employee.alias("employee"),
         "customer",
         as_total("order_total").alias("total"),
         "exec_date",
         delivery_status().alias("delivery_status"),
+        "assigned",
     )

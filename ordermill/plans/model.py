@@ -7,8 +7,29 @@ from pyspark.sql.types import BooleanType, NumericType
 from ordermill.functions.money import line_amount, sum_of_lines
 from ordermill.functions.text import full_name, mentions
 from ordermill.operators.joins import JoinType, in_range_of, lookup, single_value, split_join
-from ordermill.operators.skew import fits_broadcast, hot_keys, portioned
+from ordermill.operators.skew import bucket_count, fits_broadcast, hot_keys, is_null_hot, portioned
 from ordermill.sources import Tables
+from ordermill.sources.scratch import materialize_by
+from ordermill.sources.tables import overlay
+
+# A working table that jobs may share: every line, with these columns of its product.
+_JOINED_LINES = "_joined_lines"
+_JOINED_COLUMNS = ("price", "category_id", "hot")
+
+
+def sharing_lines(db: Tables) -> Tables:
+    """The tables for several reports, with the lines joined to their products once for all.
+
+    The joined lines are stored in buckets by order, so no report shuffles them again. A hot order
+    would overload its bucket; then each report is left to spread it in its own way.
+    """
+    lines = db["order_details"]
+    if fits_broadcast(lines) or hot_keys(lines, "order_id") or is_null_hot(lines, "order_id"):
+        return db
+    products = db["products"].select("product_id", *_JOINED_COLUMNS, F.lit(True).alias("is_known"))
+    joined = with_products(db, lines, products, "left")
+    stored = materialize_by(joined, "joined-lines", bucket_count(lines), "order_id")
+    return overlay(db, {_JOINED_LINES: stored, "order_details": stored.select(*lines.columns)})
 
 
 def in_one_category(db: Tables, matches: Column, description: str) -> Column:
@@ -80,6 +101,10 @@ def lines_of_known_products(db: Tables) -> DataFrame:
 
 def priced(db: Tables, lines: DataFrame, *columns: str, how: JoinType = "inner") -> DataFrame:
     """Lines with their `amount`, their product's `price` and other columns of it."""
+    is_shared = _JOINED_LINES in db and lines is db["order_details"]
+    if is_shared and how in ("inner", "left") and set(columns) <= set(_JOINED_COLUMNS):
+        joined = db[_JOINED_LINES].where(F.lit(how == "left") | F.col("is_known"))
+        return joined.select(*lines.columns, "price", *columns, line_amount().alias("amount"))
     products = db["products"].select("product_id", "price", *columns)
     return with_products(db, lines, products, how).withColumn("amount", line_amount())
 
@@ -92,6 +117,10 @@ def lines_by_order(db: Tables, facts: dict[str, Column]) -> DataFrame:
     Only a hot order needs it.
     """
     stored = db["order_details"]
+    if _JOINED_LINES in db:
+        known = db[_JOINED_LINES].where("is_known").dropna(subset="order_id")
+        named = lookup(known, db["categories"], "category_id", "left")
+        return named.withColumns(facts).select(*stored.columns, *facts)
     products = categorized_products(db, "left").withColumns(facts).select("product_id", *facts)
     lines = with_products(db, stored, products).dropna(subset="order_id")
     if fits_broadcast(stored) or hot_keys(stored, "order_id"):

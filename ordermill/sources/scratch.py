@@ -41,17 +41,30 @@ def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
     rows.write.parquet(path, compression=compression)
-    copy = spark.read.schema(rows.schema).parquet(path)
-    for made in _tracking.get():
-        made[path] = copy
-    return copy
+    return _tracked(spark.read.schema(rows.schema).parquet(path), path)
+
+
+def materialize_by(rows: DataFrame, purpose: str, buckets: int, *keys: str) -> DataFrame:
+    """As `materialize`, but joins and aggregates by the keys never shuffle the copy.
+
+    Spark learns of buckets only from its catalog. The copy has a name there until it is opened;
+    being an external table, it keeps its files when that name is dropped.
+    """
+    spark, name = rows.sparkSession, f"ordermill_{unique_name()}"
+    path = scratch_path(spark, purpose)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, format="parquet", path=path, compression="zstd")
+    try:
+        return _tracked(spark.table(name), path)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 @contextmanager
 def tidying() -> Iterator[Callable[..., None]]:
     """Gives a function that deletes the copies made in this block, but for those it is given.
 
-    Only folders that `materialize` has itself created inside the block are ever deleted.
+    Only folders that this module has itself created inside the block are ever deleted.
     """
     made: dict[str, DataFrame] = {}
 
@@ -64,3 +77,9 @@ def tidying() -> Iterator[Callable[..., None]]:
         yield keep_only
     finally:
         _tracking.reset(token)
+
+
+def _tracked(copy: DataFrame, path: str) -> DataFrame:
+    for made in _tracking.get():
+        made[path] = copy
+    return copy
