@@ -98,7 +98,8 @@ def addon_spend(
     otherwise counts the drinks once per hot-pizza line. `addon_spend_exact` gives the real spend.
     """
     ends_in_addon = F.max_by("is_addon", "text_order")
-    orders = _addon_orders(open_tables(spark, source), anchor, addon, ends_in_addon.alias("counts"))
+    lines = _addon_lines(open_tables(spark, source), anchor, addon)
+    orders = _addon_orders(lines, ends_in_addon.alias("counts"))
     cost = F.when(F.col("counts"), F.col("spend") * F.col("anchor_lines")).otherwise(0)
     return orders.select(as_total(cost).alias("drinks_cost"))
 
@@ -111,7 +112,8 @@ def addon_spend_exact(
     addon: str = domain.DRINK_STEM,
 ) -> DataFrame:
     """What each order with a hot pizza really spent on drinks."""
-    orders = _addon_orders(open_tables(spark, source), anchor, addon)
+    lines = _addon_lines(open_tables(spark, source), anchor, addon)
+    orders = _addon_orders(lines.where(F.col("is_anchor") | F.col("is_addon")))
     return orders.select("order_id", as_total(or_zero("spend")).alias("drinks_cost"))
 
 
@@ -166,17 +168,21 @@ def _products_on(db: Tables, lines: DataFrame) -> DataFrame:
     return model.categorized_products(db).join(lines.select("product_id").distinct(), "product_id")
 
 
-def _addon_orders(db: Tables, anchor: str, addon: str, *more: Column) -> DataFrame:
-    """`anchor_lines` and add-on `spend` of each order with a hot anchor, in one pass."""
+def _addon_lines(db: Tables, anchor: str, addon: str) -> DataFrame:
+    """Priced lines that say whether their product is a hot anchor or an add-on."""
     facts = {
         "price": F.col("price"),
         "text_order": text_order(F.col("product_id")),
         "is_anchor": is_flagged("hot") & mentions("category_name", anchor),
         "is_addon": mentions("category_name", addon),
     }
+    return model.lines_by_order(db, facts)
+
+
+def _addon_orders(lines: DataFrame, *more: Column) -> DataFrame:
+    """`anchor_lines` and add-on `spend` of each order with a hot anchor, in one pass."""
     return (
-        model.lines_by_order(db, facts)
-        .groupBy("order_id")
+        lines.groupBy("order_id")
         .agg(
             F.count_if("is_anchor").alias("anchor_lines"),
             sum_of_lines(F.when(F.col("is_addon"), F.col("price"))).alias("spend"),

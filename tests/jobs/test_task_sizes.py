@@ -72,3 +72,9 @@ def test_drinks_are_summed_in_portions(merging, shop):
     costs = baskets.addon_spend(merging, shop)
     assert bag(costs) == {(100,): ORDERS}
     assert largest_task_share(costs) < 0.2
+
+
+def test_the_exact_spend_is_summed_in_portions(merging, shop):
+    costs = baskets.addon_spend_exact(merging, shop)
+    assert bag(costs) == bag((n, 100) for n in range(ORDERS))
+    assert largest_task_share(costs) < 0.2
