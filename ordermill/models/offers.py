@@ -7,13 +7,14 @@ steps are linear in the purchases; customers are never paired with each other or
 """
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import current_day, midnight
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, repeated_lookup
 from ordermill.operators.numbering import number_rows
 from ordermill.plans import model
 from ordermill.sources import Source, Tables, open_tables
@@ -30,6 +31,12 @@ VOTE_PARTS = 1_000_000
 # The most entries of a ranking that one row expands to.
 RANKS_PER_ROW = 10_000
 
+# The entries at the head of a ranking that are kept in one row. Few customers need more.
+SHORTLIST = 100
+
+# Joins the purchases to a table that has one row per customer, or per product.
+Joiner = Callable[[DataFrame], DataFrame]
+
 
 def recommend_products(
     spark: SparkSession,
@@ -53,13 +60,17 @@ def recommend_products(
     shares = purchases.groupBy("product_id").agg((F.count("*") / max(customers, 1)).alias("share"))
     shares = materialize(shares, "buyer-shares")
 
-    members = _communities(purchases, shares, max_passes)
+    by_customer = repeated_lookup(purchases, "cust_id", spread_by="product_id")
+    by_product = repeated_lookup(purchases, "product_id", spread_by="cust_id")
+    members = _communities(by_customer, by_product, shares, max_passes)
+    rankings = _rankings(purchases, _buyers_by_community(by_customer, members), shares)
+
+    sizes = materialize(members.groupBy("community").agg(F.count("*").alias("size")), "sizes")
+    is_short = F.col("tried") + offers <= SHORTLIST
     best_first = Window.partitionBy("cust_id").orderBy(F.desc("score"), "product_id")
     return (
-        _candidates(members, _rankings(purchases, members, shares), offers)
-        .groupBy("cust_id", "product_id")
-        .agg(F.max("score").alias("score"))
-        .join(purchases, ["cust_id", "product_id"], "anti")
+        _shortlisted(by_customer, members.where(is_short), sizes, rankings, offers)
+        .unionByName(_candidates(by_customer, members.where(~is_short), sizes, rankings, offers))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= offers)
         .select("cust_id", "place", "product_id", "score")
@@ -75,7 +86,9 @@ def _purchases(db: Tables, cutoff: date) -> DataFrame:
     return bought.select("cust_id", "product_id").distinct()
 
 
-def _communities(purchases: DataFrame, shares: DataFrame, max_passes: int) -> DataFrame:
+def _communities(
+    by_customer: Joiner, by_product: Joiner, shares: DataFrame, max_passes: int
+) -> DataFrame:
     """Each customer's `community` and number of `tried` products.
 
     Customers start in a community named after their rarest product. In each pass a product joins
@@ -83,13 +96,13 @@ def _communities(purchases: DataFrame, shares: DataFrame, max_passes: int) -> Da
     product's vote grows with its rarity and with the share of its buyers who agree.
     """
     rarest = F.min_by("product_id", F.struct("share", "product_id")).alias("community")
-    members = lookup(purchases, shares, "product_id").groupBy("cust_id").agg(rarest)
+    members = by_product(shares).groupBy("cust_id").agg(rarest)
     members = materialize(members, "communities")
     vote = F.ceil(-F.log("share") * F.col("agreement") * VOTE_PARTS).alias("vote")
     for _ in range(max_passes):
         before = members
         votes = (
-            _buyers_by_community(purchases, members)
+            _buyers_by_community(by_customer, members)
             .groupBy("product_id")
             .agg(
                 F.max_by("community", F.struct("buyers", "community")).alias("community"),
@@ -99,7 +112,7 @@ def _communities(purchases: DataFrame, shares: DataFrame, max_passes: int) -> Da
             .select("product_id", "community", vote)
         )
         members = materialize(
-            lookup(purchases, votes, "product_id")
+            by_product(votes)
             .groupBy("cust_id", "community")
             .agg(F.sum("vote").alias("votes"), F.count("*").alias("products"))
             .groupBy("cust_id")
@@ -116,26 +129,67 @@ def _communities(purchases: DataFrame, shares: DataFrame, max_passes: int) -> Da
     return members
 
 
-def _buyers_by_community(purchases: DataFrame, members: DataFrame) -> DataFrame:
-    joined = lookup(purchases, members.select("cust_id", "community"), "cust_id")
+def _buyers_by_community(by_customer: Joiner, members: DataFrame) -> DataFrame:
+    joined = by_customer(members.select("cust_id", "community"))
     return joined.groupBy("community", "product_id").agg(F.count("*").alias("buyers"))
 
 
-def _rankings(purchases: DataFrame, members: DataFrame, shares: DataFrame) -> DataFrame:
+def _rankings(purchases: DataFrame, bought: DataFrame, shares: DataFrame) -> DataFrame:
     """Each community's products from best to worst, under consecutive `rank` numbers.
 
     The null community ranks all products by the weight that they have where nobody bought them.
     """
     weight = F.coalesce("buyers", F.lit(0)) + PRIOR_CUSTOMERS * F.col("share")
-    bought = _buyers_by_community(purchases, members)
     entries = lookup(bought, shares, "product_id", skew_from=purchases)
     entries = entries.unionByName(shares, allowMissingColumns=True)
     entries = entries.select("community", "product_id", (-weight).alias("cost"))
     return number_rows(entries, "rank", ["community", "cost", "product_id"])
 
 
-def _candidates(members: DataFrame, rankings: DataFrame, offers: int) -> DataFrame:
-    """Scored products that are certain to include each customer's best untried ones.
+def _shortlisted(
+    by_customer: Joiner, members: DataFrame, sizes: DataFrame, rankings: DataFrame, offers: int
+) -> DataFrame:
+    """The `_candidates` of customers who need only the heads of the rankings.
+
+    What such a customer tried fits one row, so their candidates are sifted without a shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy("community").orderBy("rank"))
+    entries = F.sort_array(F.collect_list(F.struct("rank", "product_id", "cost")))
+    columns = [F.col("entries")[name].alias(name) for name in ("product_id", "cost")]
+    heads = materialize(
+        rankings.withColumn("place", place)
+        .where(F.col("place") <= SHORTLIST)
+        .groupBy("community")
+        .agg(entries.alias("entries"))
+        .select("community", F.struct(*columns).alias("own")),
+        "shortlists",
+    )
+    overall = heads.where(F.isnull("community")).select("own").scalar()
+    baskets = (
+        by_customer(members.select("cust_id", "community"))
+        .groupBy("cust_id", "community")
+        .agg(F.collect_list("product_id").alias("bought"))
+    )
+
+    def stretch(head: Column) -> Column:
+        return F.slice(head["product_id"], 1, F.size("bought") + max(offers, 0))
+
+    def cost(head: Column) -> Column:
+        position = F.array_position(head["product_id"], F.col("product_id"))
+        return F.get(head["cost"], position.cast("int") - 1)
+
+    untried = F.array_except(F.concat(stretch(F.col("own")), stretch(overall)), "bought")
+    return (
+        lookup(baskets, heads.join(sizes, "community"), "community", skew_from=members)
+        .withColumn("product_id", F.explode(untried))
+        .select("cust_id", "product_id", _score(F.least(cost(F.col("own")), cost(overall))))
+    )
+
+
+def _candidates(
+    by_customer: Joiner, members: DataFrame, sizes: DataFrame, rankings: DataFrame, offers: int
+) -> DataFrame:
+    """Scored untried products that are certain to include each customer's best ones.
 
     Someone who tried n products finds these among the first n + `offers` of a ranking. That
     stretch is cut into pieces before it is listed, as the guest account has tried nearly all.
@@ -143,14 +197,10 @@ def _candidates(members: DataFrame, rankings: DataFrame, offers: int) -> DataFra
     spans = rankings.groupBy("community").agg(
         F.min("rank").alias("first"), F.max("rank").alias("last")
     )
-    span = F.struct("first", "last")
+    spans, span = materialize(spans, "spans"), F.struct("first", "last")
     overall = spans.where(F.isnull("community")).select(span).scalar()
-    communities = (
-        members.groupBy("community")
-        .agg(F.count("*").alias("size"))
-        .join(spans, "community")
-        .select("community", "size", F.inline(F.array(span, overall)))
-    )
+    both_spans = F.inline(F.array(span, overall))
+    communities = sizes.join(spans, "community").select("community", "size", both_spans)
     end = F.least("last", F.col("first") + F.col("tried") + offers - 1)
     pieces = (
         lookup(members, communities, "community")
@@ -160,6 +210,14 @@ def _candidates(members: DataFrame, rankings: DataFrame, offers: int) -> DataFra
     )
     ranks = F.sequence("start", F.least("end", F.col("start") + RANKS_PER_ROW - 1))
     wanted = pieces.select("cust_id", "size", F.explode(ranks).alias("rank"))
-    score = -F.col("cost") / (F.col("size") + PRIOR_CUSTOMERS)
-    found = lookup(wanted, rankings.drop("community"), "rank")
-    return found.select("cust_id", "product_id", score.alias("score"))
+    return (
+        lookup(wanted, rankings.drop("community"), "rank")
+        .select("cust_id", "product_id", _score(F.col("cost")))
+        .groupBy("cust_id", "product_id")
+        .agg(F.max("score").alias("score"))
+        .join(by_customer(members.select("cust_id")), ["cust_id", "product_id"], "anti")
+    )
+
+
+def _score(cost: Column) -> Column:
+    return (-cost / (F.col("size") + PRIOR_CUSTOMERS)).alias("score")

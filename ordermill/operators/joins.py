@@ -1,13 +1,21 @@
 """Joins that stay balanced when a few keys hold much of a table."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.errors import AmbiguousMatchError
-from ordermill.operators.skew import fits_broadcast, hot_keys, is_null_hot, portioned, shuffle_tasks
+from ordermill.operators.skew import (
+    bucket_count,
+    fits_broadcast,
+    hot_keys,
+    is_null_hot,
+    portioned,
+    shuffle_tasks,
+)
+from ordermill.sources.scratch import materialize_by
 
 JoinType = Literal["inner", "left", "semi", "anti"]
 
@@ -55,17 +63,34 @@ def _salted_join(
     the number of the input partition. That parts even identical rows, and unlike a random number it
     is the same when a lost task runs again; but Spark moves no filter past it.
     """
-    hot = hot_keys(sampled, key)
-    is_hot, salts = F.col(key).isin(hot), SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
+    hot, salts = hot_keys(sampled, key), SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
+    copies = portioned(_copied(parents, key, hot, salts), key, "_salt", like=sampled)
+    return _salted(rows, key, hot, salts, spread_by).join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def _salted(rows: DataFrame, key: str, hot: list, salts: int, spread_by: str | None) -> DataFrame:
+    is_split = F.col(key).isin(hot) | F.col(key).isNull()
     spread = F.hash(spread_by) if spread_by else F.spark_partition_id()
-    row_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(spread, F.lit(salts))).otherwise(0)
-    parent_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    copies = parents.withColumn("_salt", F.explode(parent_salts))
-    return (
-        rows.withColumn("_salt", row_salt)
-        .join(portioned(copies, key, "_salt", like=sampled), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    return rows.withColumn("_salt", F.when(is_split, F.pmod(spread, F.lit(salts))).otherwise(0))
+
+
+def _copied(parents: DataFrame, key: str, hot: list, salts: int) -> DataFrame:
+    last_salt = F.when(F.col(key).isin(hot), salts - 1).otherwise(0)
+    return parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+
+
+def repeated_lookup(rows: DataFrame, key: str, spread_by: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that does an inner `lookup` of the same stored rows in changing parents.
+
+    Large rows are salted and written in buckets once, after which only the parents are shuffled.
+    """
+    if fits_broadcast(rows):
+        return lambda parents: lookup(rows, parents, key)
+    hot, buckets = hot_keys(rows, key), bucket_count(rows)
+    salts, keys = SALTS_PER_TASK * buckets, [key, "_salt"]
+    salted = _salted(rows.where(F.col(key).isNotNull()), key, hot, salts, spread_by)
+    stored = materialize_by(salted, "buckets", buckets, *keys)
+    return lambda parents: stored.join(_copied(parents, key, hot, salts), keys).drop("_salt")
 
 
 def split_join(rows: DataFrame, parents: DataFrame, key: str, how: JoinType) -> DataFrame:

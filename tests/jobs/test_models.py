@@ -118,6 +118,15 @@ def test_someone_who_tried_nearly_everything_gets_what_is_left(spark, tmp_path,
     check_offers(snapshot.recommend_products(spark, source).collect(), purchases(source)[0])
 
 
+def test_shortlists_give_the_offers_of_whole_rankings(cluster, small_source, monkeypatch):
+    def offered(shortlist: int):
+        monkeypatch.setattr(offers, "SHORTLIST", shortlist)
+        return bag(offers.recommend_products(cluster, small_source, max_passes=1))
+
+    monkeypatch.setattr(offers, "RANKS_PER_ROW", 4)
+    assert offered(20) == offered(0) != bag([])
+
+
 def test_offers_on_odd_tables(cluster, odd_source):
     offered = snapshot.recommend_products(cluster, odd_source).collect()
     check_offers(offered, purchases(odd_source)[0])

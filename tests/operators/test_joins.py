@@ -10,6 +10,7 @@ from ordermill.operators.joins import (
     lookup,
     lookup_value,
     narrowed_to,
+    repeated_lookup,
     single_value,
     split_join,
     with_child_count,
@@ -48,6 +49,14 @@ def test_a_hot_key_is_spread(spread, hot):
     assert largest_task_share(split_join(rows, table, "key", "left")) < 0.15
 
 
+def test_a_repeated_lookup_shuffles_only_the_parents(spread):
+    rows = skewed(spread).withColumn("id", F.monotonically_increasing_id())
+    joined = repeated_lookup(rows, "key", spread_by="id")(parents(spread))
+    assert physical_plan(joined).count("Exchange") == 1
+    assert bag(joined) == bag(rows.join(parents(spread), "key"))
+    assert largest_task_share(joined) < 0.3
+
+
 def test_a_small_side_is_broadcast_without_salt(spark):
     plan = physical_plan(lookup(skewed(spark), parents(spark), "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
