@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import skew
 from ordermill.operators.constraints import offending_rows
-from ordermill.plans import baskets, integrity, rules
+from ordermill.plans import baskets, deliveries, integrity, rules
 from ordermill.sources import open_store, open_tables
 from tests.support import (
     CATEGORIES,
@@ -46,6 +46,12 @@ def shop(tmp_path_factory):
     )
 
 
+def with_names_at_hand(session, folder: str):
+    """Tables whose people are broadcast, so that a report ends with the join by order."""
+    db = open_tables(session, folder)
+    return {**db} | {table: F.broadcast(db[table]) for table in ("customers", "employees")}
+
+
 def largest_file_share(stored) -> float:
     """The share of a stored table that its busiest task wrote."""
     sizes = [row["count"] for row in stored.groupBy("_metadata.file_path").count().collect()]
@@ -78,3 +84,9 @@ def test_the_exact_spend_is_summed_in_portions(merging, shop):
     costs = baskets.addon_spend_exact(merging, shop)
     assert bag(costs) == bag((n, 100) for n in range(ORDERS))
     assert largest_task_share(costs) < 0.2
+
+
+def test_assigned_orders_meet_their_totals_in_portions(merging, shop):
+    report = deliveries.delivery_report_assigned(merging, with_names_at_hand(merging, shop))
+    assert bag(report.select("order_id", "total")) == bag((n, 200) for n in range(0, ORDERS, 2))
+    assert largest_task_share(report) < 0.3
