@@ -1,11 +1,14 @@
 """A task's share of the rows stays small when Spark would merge a shuffle into few tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators import skew
 from ordermill.operators.constraints import offending_rows
 from ordermill.plans import baskets, deliveries, integrity, rules
+from ordermill.recipes import joins
 from ordermill.sources import open_store, open_tables
 from tests.support import (
     CATEGORIES,
@@ -14,6 +17,7 @@ from tests.support import (
     line,
     order,
     person,
+    physical_plan,
     product,
     write_source,
 )
@@ -90,3 +94,13 @@ def test_assigned_orders_meet_their_totals_in_portions(merging, shop):
     report = deliveries.delivery_report_assigned(merging, with_names_at_hand(merging, shop))
     assert bag(report.select("order_id", "total")) == bag((n, 200) for n in range(0, ORDERS, 2))
     assert largest_task_share(report) < 0.3
+
+
+@pytest.mark.parametrize("configured", [2, 12], ids=["fewer tasks", "as many tasks"])
+def test_baskets_are_searched_in_portions(merging, shop, configured):
+    merging.conf.set("spark.sql.shuffle.partitions", configured)
+    units = joins.bought_with_product(merging, shop)
+    assert bag(units) == bag((2 + n, 1) for n in range(ORDERS))
+    final_plan = physical_plan(units).partition("Initial Plan")[0]
+    sorted_unmerged = r"Sort \[order_id.*\n.*ShuffleQueryStage.*\n.*\(order_id#\d+L, 1[23]\)"
+    assert len(re.findall(sorted_unmerged, final_plan)) == 2
