@@ -104,3 +104,9 @@ def test_baskets_are_searched_in_portions(merging, shop, configured):
     final_plan = physical_plan(units).partition("Initial Plan")[0]
     sorted_unmerged = r"Sort \[order_id.*\n.*ShuffleQueryStage.*\n.*\(order_id#\d+L, 1[23]\)"
     assert len(re.findall(sorted_unmerged, final_plan)) == 2
+
+
+def test_all_orders_meet_their_totals_in_portions(merging, shop):
+    report = deliveries.delivery_report(merging, with_names_at_hand(merging, shop))
+    assert bag(report.select("order_id", "total")) == bag((n, 200) for n in range(ORDERS))
+    assert largest_task_share(report) < 0.3
