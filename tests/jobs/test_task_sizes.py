@@ -10,6 +10,7 @@ from ordermill.operators.constraints import offending_rows
 from ordermill.plans import baskets, deliveries, integrity, rules
 from ordermill.recipes import joins
 from ordermill.sources import open_store, open_tables
+from ordermill.streaming import jobs
 from tests.support import (
     CATEGORIES,
     bag,
@@ -110,3 +111,10 @@ def test_all_orders_meet_their_totals_in_portions(merging, shop):
     report = deliveries.delivery_report(merging, with_names_at_hand(merging, shop))
     assert bag(report.select("order_id", "total")) == bag((n, 200) for n in range(ORDERS))
     assert largest_task_share(report) < 0.3
+
+
+def test_a_large_batch_of_lines_is_validated_in_portions(merging, shop, tmp_path):
+    store = open_store(merging, tmp_path)
+    jobs.stream_line_validation(merging, shop, store)
+    assert store["accepted_lines"].count() == 2 * ORDERS
+    assert largest_file_share(store["accepted_lines"]) < 0.6
