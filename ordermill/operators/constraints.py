@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.errors import IntegrityError
 from ordermill.operators.joins import flag_matches, lookup, stack
-from ordermill.operators.skew import fits_broadcast, portioned
+from ordermill.operators.skew import fits_broadcast, largest, per_key, portioned
 from ordermill.sources import Tables
 
 # The column in which `judge_rows` lists what a row breaks: rule names joined by commas.
@@ -130,12 +130,13 @@ class ForeignKey:
 
     def offending_keys(self, db: Tables) -> DataFrame:
         """Each value that has no parent, with its `row_count`. Rows are counted before the join."""
-        referring = db[self.table].where(F.col(self.column).isNotNull())
-        counts = referring.groupBy(self.column).agg(F.count("*").alias("row_count"))
-        keys = self.parent_keys(db)
-        if not fits_broadcast(keys):
-            keys = portioned(keys, self.column, like=db[self.parent])
-        return counts.join(keys, self.column, "anti")
+        rows, keys, column = db[self.table], self.parent_keys(db), self.column
+        referring, count = rows.where(F.col(column).isNotNull()), F.count("*").alias("row_count")
+        if fits_broadcast(keys):
+            return referring.groupBy(column).agg(count).join(keys, column, "anti")
+        larger = largest(rows, db[self.parent])
+        counts = portioned(per_key(referring, column, count, like=rows), column, like=larger)
+        return counts.join(portioned(keys, column, like=larger), column, "anti")
 
 
 Rule = RowRule | PrimaryKey | ForeignKey

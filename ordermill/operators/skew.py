@@ -7,7 +7,7 @@ depends on what a sample holds.
 from math import ceil
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_SEED = 7
@@ -62,6 +62,30 @@ def portioned(rows: DataFrame, *keys: str, like: DataFrame) -> DataFrame:
     return rows.repartition(tasks + (tasks == shuffle_tasks(spark)), *keys)
 
 
+def largest(*tables: DataFrame) -> DataFrame:
+    """The table with the most rows. Those that fit a broadcast are not worth counting."""
+    return max(tables, key=lambda rows: 0 if fits_broadcast(rows) else row_count(rows))
+
+
+def per_key(rows: DataFrame, key: str, *figures: Column, like: DataFrame) -> DataFrame:
+    """One row per key, null included, with the aggregates `figures` over its rows.
+
+    Spark aggregates before it shuffles, so a task keeps an entry for every key in its share of the
+    files, and a share can hold tens of millions. Here the rows are first `portioned` like a table
+    with the same keys. Only those of its few hot keys are still aggregated where they lie.
+    """
+
+    def grouped(part: DataFrame) -> DataFrame:
+        return part.groupBy(key).agg(*figures) if figures else part.select(key).distinct()
+
+    dealt = portioned(rows, key, like=like)
+    if dealt is rows or not _hot_values(like, key):
+        return grouped(dealt)
+    is_hot = F.col(key).isin(hot_keys(like, key)) | F.col(key).isNull()
+    others = portioned(rows.where(~is_hot), key, like=like)
+    return grouped(rows.where(is_hot)).unionByName(grouped(others))
+
+
 def sample_of(rows: DataFrame, size: int) -> tuple[DataFrame, int]:
     """A uniform sample of about `size` rows, and the number of rows to expect in it."""
     total = row_count(rows)

@@ -14,6 +14,7 @@ from ordermill.streaming import jobs
 from tests.support import (
     CATEGORIES,
     bag,
+    first_grouping_tasks,
     largest_task_share,
     line,
     order,
@@ -79,6 +80,29 @@ def test_lines_are_published_in_portions(merging, shop, tmp_path):
     assert largest_file_share(store["order_details"]) < 0.6
 
 
+def test_references_are_counted_in_portions(merging, shop):
+    db = open_tables(merging, shop)
+    remaining = db["delivery_orders"].where(F.col("order_id") % 2 == 0)
+    after = {"order_details": db["order_details"], "delivery_orders": remaining}
+    missing = rules.LINE_ORDER.offending_keys(after)
+    assert first_grouping_tasks(missing, "order_id") == 12
+    assert physical_plan(missing).count("Exchange") == 2
+    assert bag(missing) == bag((n, 2) for n in range(1, ORDERS, 2))
+
+
+@pytest.mark.parametrize("configured", [2, 12], ids=["fewer tasks", "as many tasks"])
+@pytest.mark.parametrize("hot", [7, None])
+def test_a_hot_key_is_aggregated_where_it_lies(merging, hot, configured):
+    merging.conf.set("spark.sql.shuffle.partitions", configured)
+    key = F.when(F.col("id") % 2 == 0, hot).otherwise(F.nullif(F.col("id") % 500, F.lit(1)))
+    rows = merging.range(2400).withColumn("key", key)
+    sums, plain = skew.per_key(rows, "key", F.sum("id"), like=rows), rows.groupBy("key").sum("id")
+    assert "Union" in physical_plan(sums) and first_grouping_tasks(sums, "key") >= 12
+    assert bag(sums) == bag(plain)
+    keys = merging.range(400).toDF("key")
+    assert bag(sums.join(keys, "key", "full")) == bag(plain.join(keys, "key", "full"))
+
+
 def test_drinks_are_summed_in_portions(merging, shop):
     costs = baskets.addon_spend(merging, shop)
     assert bag(costs) == {(100,): ORDERS}

@@ -1,5 +1,6 @@
 """Building small tables and comparing unordered results."""
 
+import re
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -84,3 +85,10 @@ def largest_task_share(rows: DataFrame) -> float:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def first_grouping_tasks(rows: DataFrame, key: str) -> int:
+    """The tasks that the rows are dealt to for their first aggregate by a key; 0 if they are not."""
+    below = physical_plan(rows).rpartition(f"HashAggregate(keys=[{key}#")[2].splitlines()[1]
+    dealt = re.search(rf"Exchange hashpartitioning\({key}#\w+, (\d+)\), REPARTITION_BY_NUM", below)
+    return int(dealt[1]) if dealt else 0
