@@ -13,7 +13,7 @@ from ordermill.operators.skew import (
     hot_keys,
     is_null_hot,
     portioned,
-    shuffle_tasks,
+    task_count,
 )
 from ordermill.sources.scratch import materialize_by
 
@@ -63,7 +63,7 @@ def _salted_join(
     the number of the input partition. That parts even identical rows, and unlike a random number it
     is the same when a lost task runs again; but Spark moves no filter past it.
     """
-    hot, salts = hot_keys(sampled, key), SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
+    hot, salts = hot_keys(sampled, key), SALTS_PER_TASK * task_count(sampled)
     copies = portioned(_copied(parents, key, hot, salts), key, "_salt", like=sampled)
     return _salted(rows, key, hot, salts, spread_by).join(copies, [key, "_salt"], how).drop("_salt")
 

@@ -40,6 +40,11 @@ def row_count(rows: DataFrame) -> int:
     return _counted[rows]
 
 
+def task_count(rows: DataFrame) -> int:
+    """The tasks that a shuffle of the rows feeds: Spark's number, or more if they are portioned."""
+    return max(shuffle_tasks(rows.sparkSession), ceil(row_count(rows) / ROWS_PER_TASK))
+
+
 def bucket_count(rows: DataFrame) -> int:
     """Enough buckets to keep every core busy and each bucket at about `ROWS_PER_TASK` at most."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -116,8 +121,8 @@ def _hot_values(rows: DataFrame, key: str) -> list:
 
 
 def _sample_hot_keys(rows: DataFrame, key: str) -> list:
-    tasks = shuffle_tasks(rows.sparkSession)
-    sample, size = sample_of(rows.select(key), tasks * SAMPLED_ROWS_PER_TASK)
+    tasks = task_count(rows)
+    sample, size = sample_of(rows, tasks * SAMPLED_ROWS_PER_TASK)
     counts = sample.groupBy(key).agg(F.count("*").alias("_rows"))
     hot = counts.where(F.col("_rows") > max(1, size / tasks / 2))
     return [row[key] for row in hot.orderBy(F.desc("_rows"), key).take(MAX_HOT_KEYS)]

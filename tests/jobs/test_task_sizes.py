@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import skew
 from ordermill.operators.constraints import offending_rows
+from ordermill.operators.joins import lookup
 from ordermill.plans import baskets, deliveries, integrity, rules
 from ordermill.recipes import joins
 from ordermill.sources import open_store, open_tables
@@ -142,3 +143,24 @@ def test_a_large_batch_of_lines_is_validated_in_portions(merging, shop, tmp_path
     jobs.stream_line_validation(merging, shop, store)
     assert store["accepted_lines"].count() == 2 * ORDERS
     assert largest_file_share(store["accepted_lines"]) < 0.6
+
+
+def test_popular_products_do_not_overfill_the_portions_of_a_batch(merging, tmp_path):
+    """A fifth of the lines is under half of one of Spark's two tasks, but four whole portions."""
+    numbers = range(4000)
+    source = write_source(
+        tmp_path / "in",
+        products=[product(n) for n in numbers],
+        delivery_orders=[order(n) for n in numbers],
+        order_details=[line(n, n if n % 5 else 0) for n in numbers],
+    )
+    store = open_store(merging, tmp_path / "out")
+    assert bag(jobs.stream_line_validation(merging, source, store)) == {("accepted", 4000, 4000): 1}
+    assert largest_file_share(store["accepted_lines"]) < 0.12
+
+
+def test_a_hot_key_is_spread_over_all_portions(merging):
+    rows = merging.range(8000).withColumn("key", F.col("id") % 1)
+    joined = lookup(rows, merging.range(5).toDF("key"), "key", spread_by="id")
+    assert bag(joined) == bag((0, n) for n in range(8000))
+    assert largest_task_share(joined) < 0.1
