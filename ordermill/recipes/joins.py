@@ -8,6 +8,7 @@ from ordermill.functions.money import above_mean, as_total
 from ordermill.functions.orders import has_state, is_flagged, is_late
 from ordermill.functions.text import full_name
 from ordermill.operators.joins import flag_matches, lookup, lookup_value, with_child_count
+from ordermill.operators.skew import per_key
 from ordermill.plans import model
 from ordermill.plans.normalization import flat_employees, held_posts, with_post_tables
 from ordermill.sources import Source, open_tables
@@ -93,6 +94,7 @@ def customers_served_late(spark: SparkSession, source: Source) -> DataFrame:
 def bought_with_product(spark: SparkSession, source: Source, *, product_id: int = 1) -> DataFrame:
     """The units of each other product in the orders that hold one product."""
     db = open_tables(spark, source)
-    orders = db["order_details"].where(F.col("product_id") == product_id).select("order_id")
-    others = model.lines_of(db, orders.distinct()).where(F.col("product_id") != product_id)
+    holding = db["order_details"].where(F.col("product_id") == product_id).select("order_id")
+    orders = per_key(holding, "order_id", like=holding)
+    others = model.lines_of(db, orders).where(F.col("product_id") != product_id)
     return others.groupBy("product_id").agg(F.sum("quantity").alias("units"))

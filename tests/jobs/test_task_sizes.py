@@ -132,6 +132,13 @@ def test_baskets_are_searched_in_portions(merging, shop, configured):
     assert len(re.findall(sorted_unmerged, final_plan)) == 2
 
 
+def test_the_orders_that_hold_a_product_are_listed_in_portions(merging, tmp_path):
+    lines = [line(n, item) for n in (None, *range(ORDERS)) for item in (1, 1, 2)]
+    units = joins.bought_with_product(merging, write_source(tmp_path, order_details=lines))
+    assert first_grouping_tasks(units, "order_id") == 13
+    assert bag(units) == bag([(2, ORDERS)])
+
+
 def test_all_orders_meet_their_totals_in_portions(merging, shop):
     report = deliveries.delivery_report(merging, with_names_at_hand(merging, shop))
     assert bag(report.select("order_id", "total")) == bag((n, 200) for n in range(ORDERS))
