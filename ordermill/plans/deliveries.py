@@ -11,7 +11,7 @@ from ordermill.functions.money import as_total, exact, or_zero
 from ordermill.functions.orders import delivery_status, has_state, is_delivered, is_late, is_on_time
 from ordermill.functions.text import full_name
 from ordermill.operators.ranking import top_with_ties
-from ordermill.operators.skew import portioned
+from ordermill.operators.skew import largest, portioned
 from ordermill.plans import model
 from ordermill.sources import Source, Tables, open_tables
 from ordermill.sources.scratch import materialize
@@ -93,7 +93,8 @@ def _deliveries(db: Tables) -> DataFrame:
     if _DELIVERIES in db:
         return db[_DELIVERIES]
     orders, sums = db["delivery_orders"], model.order_sums(db, how="left")
-    totalled = orders.join(portioned(sums, "order_id", like=orders), "order_id")
+    larger = largest(db["order_details"], orders)
+    totalled = orders.join(portioned(sums, "order_id", like=larger), "order_id")
     # A courier whose name is incomplete is shown as null, not as unassigned.
     couriers = _courier_names(db).withColumn("assigned", F.lit(True))
     employee = F.when(F.col("assigned"), F.col("courier_name")).otherwise(domain.UNASSIGNED)

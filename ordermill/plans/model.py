@@ -7,7 +7,14 @@ from pyspark.sql.types import BooleanType, NumericType
 from ordermill.functions.money import line_amount, sum_of_lines
 from ordermill.functions.text import full_name, mentions
 from ordermill.operators.joins import JoinType, in_range_of, lookup, single_value, split_join
-from ordermill.operators.skew import bucket_count, fits_broadcast, hot_keys, is_null_hot, portioned
+from ordermill.operators.skew import (
+    bucket_count,
+    fits_broadcast,
+    hot_keys,
+    is_null_hot,
+    per_key,
+    portioned,
+)
 from ordermill.sources import Tables
 from ordermill.sources.scratch import materialize_by
 from ordermill.sources.tables import overlay
@@ -134,12 +141,14 @@ def order_sums(db: Tables, lines: DataFrame | None = None, how: JoinType = "inne
     Joining orders to these sums instead of their lines keeps the join one to one. With a left
     join, lines of unknown products are counted too.
     """
-    lines = db["order_details"] if lines is None else lines
-    return (
-        priced(db, lines, how=how)
-        .groupBy("order_id")
-        .agg(F.count("*").alias("line_count"), sum_of_lines().alias("order_total"))
-    )
+    stored = db["order_details"]
+    lines = stored if lines is None else lines
+    amounts = priced(db, lines, how=how)
+    figures = F.count("*").alias("line_count"), sum_of_lines().alias("order_total")
+    if _JOINED_LINES in db and lines is stored:
+        # Shared lines already lie in buckets by order, each the size of a portion.
+        return amounts.groupBy("order_id").agg(*figures)
+    return per_key(amounts, "order_id", *figures, like=stored)
 
 
 def named_locations(db: Tables) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.operators import skew
 from ordermill.operators.constraints import offending_rows
 from ordermill.operators.joins import lookup
-from ordermill.plans import baskets, deliveries, integrity, rules
+from ordermill.plans import baskets, deliveries, integrity, rules, sales
 from ordermill.recipes import joins
 from ordermill.sources import open_store, open_tables
 from ordermill.streaming import jobs
@@ -145,6 +145,14 @@ def test_all_orders_meet_their_totals_in_portions(merging, shop):
     assert largest_task_share(report) < 0.3
 
 
+@pytest.mark.parametrize("job", [deliveries.delivery_report, sales.order_totals])
+def test_lines_are_dealt_out_before_they_are_summed_by_order(merging, shop, job):
+    report = job(merging, shop)
+    assert first_grouping_tasks(report, "order_id") == 12
+    assert physical_plan(report).count("hashpartitioning(order_id") <= 2
+    assert report.count() == ORDERS
+
+
 def test_a_large_batch_of_lines_is_validated_in_portions(merging, shop, tmp_path):
     store = open_store(merging, tmp_path)
     jobs.stream_line_validation(merging, shop, store)

@@ -88,7 +88,7 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def first_grouping_tasks(rows: DataFrame, key: str) -> int:
-    """The tasks that the rows are dealt to for their first aggregate by a key; 0 if they are not."""
+    """The tasks that rows are dealt to for their first aggregate by a key; 0 if they are not."""
     below = physical_plan(rows).rpartition(f"HashAggregate(keys=[{key}#")[2].splitlines()[1]
     dealt = re.search(rf"Exchange hashpartitioning\({key}#\w+, (\d+)\), REPARTITION_BY_NUM", below)
     return int(dealt[1]) if dealt else 0
