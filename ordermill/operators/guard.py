@@ -1,9 +1,19 @@
 """Writes that go ahead only if they leave every rule intact."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from ordermill.errors import IntegrityError
-from ordermill.operators.constraints import Rule, concerning, offending_rows
+from ordermill.operators.constraints import (
+    ForeignKey,
+    RowRule,
+    Rule,
+    by_table,
+    concerning,
+    offending_rows,
+)
+from ordermill.operators.skew import largest, note_statistics, portioned
 from ordermill.sources import Tables
 from ordermill.sources.store import StoredTable, TableStore
 from ordermill.sources.tables import overlay
@@ -17,6 +27,9 @@ def try_write(
     name: str,
     staged: Mapping[str, StoredTable],
     others: Tables | None = None,
+    *,
+    was_valid: bool = False,
+    shrunk: Container[str] = (),
     **notes,
 ) -> int:
     """Publish staged tables together, unless rows would break a rule. Returns how many would.
@@ -24,16 +37,31 @@ def try_write(
     The check reads the staged files, so it judges exactly what readers would get. It covers the
     rules that those tables could break, and takes other tables from the store or from `others`.
     A refused write leaves the store's release as it is and puts its bad rows into `refusals`.
+
+    With `was_valid`, the caller vouches that the store holds all the tables and that they meet the
+    rules so far. The same bad rows are then found without judging again what the write leaves
+    alone. `shrunk` names the staged tables from which it only deletes rows.
     """
     changed = {table: store.read(stored) for table, stored in staged.items()}
+    for table, rows in changed.items():
+        note_statistics(rows, staged[table].rows, store[table] if table in shrunk else None)
     after = overlay(store if others is None else others, changed)
-    offenders = offending_rows(after, concerning(rules, staged))
+    rules, suspects = concerning(rules, staged), after
+    if was_valid:
+        rules = [r for r in rules if not (r.table in shrunk and _has_same_parent(r, staged))]
+        suspects = {
+            table: _suspects(table, own, store, staged, after)
+            for table, own in by_table(rules).items()
+        }
+    offenders = offending_rows(after, rules, suspects)
     report = store.stage_all({f"{name}_{table}": rows for table, rows in offenders.items()})
     bad_rows = sum(table.rows for table in report.values())
     if bad_rows:
         refusals(store).commit(report)
     else:
         store.commit(staged, **notes)
+        for table, rows in changed.items():
+            note_statistics(store[table], staged[table].rows, rows)
     return bad_rows
 
 
@@ -54,3 +82,32 @@ def write_or_fail(
 def refusals(store: TableStore) -> TableStore:
     """The tables `<write>_<table>`: the rows, with `broken_rules`, that had a write refused."""
     return TableStore(store.spark, store.folder.path, log=REFUSAL_LOG)
+
+
+def _suspects(
+    table: str,
+    rules: Sequence[Rule],
+    store: TableStore,
+    staged: Mapping[str, StoredTable],
+    after: Tables,
+) -> DataFrame:
+    """The rows of a table that a write to a valid store can have made break these rules."""
+    rows = after[table]
+    if table not in staged:
+        # Only its references are concerned, and they hold unless a parent has lost a key.
+        return rows if any(_loses_keys(rule, store, after) for rule in rules) else rows.limit(0)
+    added = staged[table].appended_to(store.stored[table]) if table in store else None
+    old_rows_pass = all(isinstance(r, RowRule) or _has_same_parent(r, staged) for r in rules)
+    return store.read(added) if added and old_rows_pass else rows
+
+
+def _has_same_parent(rule: Rule, staged: Container[str]) -> bool:
+    """Whether the rule is a reference to a table that the write leaves as it is."""
+    return isinstance(rule, ForeignKey) and rule.parent not in staged
+
+
+def _loses_keys(reference: ForeignKey, before: Tables, after: Tables) -> bool:
+    """Whether a key that rows could refer to is gone from the parent."""
+    larger = largest(before[reference.parent], after[reference.parent])
+    remaining = portioned(reference.parent_keys(after), reference.column, like=larger)
+    return not reference.parent_keys(before).join(remaining, reference.column, "anti").isEmpty()

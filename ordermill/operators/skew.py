enforce_rules_on_writes: do not judge or sample unchanged rows again

Symptom: Every write joined all order lines to their parents again, even a price change or a small append, and counted and sampled them anew first.
Evidence: On 7 million lines the job read 302.5 million rows in 129 scans with 109 exchanges, shuffled 1,360 MB and took 139 CPU seconds.
Fix: A write to a valid store builds on what is known: an append is judged by its own rows, a reference is skipped where it cannot have broken, and sizes and one sample of hot keys carry over from write to write.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1969 -> 1550 s, shuffle 8.36 -> 7.69 GB, spill 0.00 -> 0.00 GB, read 13.64 -> 11.17 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 274 -> 274 MB; at 6 GB of input CPU 13731 -> 8660 s, shuffle 94.01 -> 64.39 GB, spill 0.00 -> 0.00 GB, read 93.32 -> 67.96 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2303 -> 1890 s, shuffle 8.34 -> 7.66 GB, spill 0.63 -> 0.54 GB, read 13.21 -> 10.79 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 875 -> 810 MB.

@@ -40,6 +40,18 @@ def row_count(rows: DataFrame) -> int:
     return _counted[rows]
 
 
+def note_statistics(rows: DataFrame, count: int | None, part_of: DataFrame | None = None) -> None:
+    """Record what is already known of the rows, so that they are not scanned to learn it again.
+
+    `count` is their number, if a write has counted them. Rows that are some or all of the table
+    `part_of` get the hot keys found there so far, since no other key can have gained rows.
+    """
+    if count is not None:
+        _counted[rows] = count
+    if part_of is not None:
+        _sampled[rows] = _sampled.get(part_of, {}) | _sampled.get(rows, {})
+
+
 def task_count(rows: DataFrame) -> int:
     """The tasks that a shuffle of the rows feeds: Spark's number, or more if they are portioned."""
     return max(shuffle_tasks(rows.sparkSession), ceil(row_count(rows) / ROWS_PER_TASK))
@@ -113,6 +125,24 @@ def is_null_hot(rows: DataFrame, key: str) -> bool:
     return None in _hot_values(rows, key)
 
 
+def sample_together(rows: DataFrame, *columns: str) -> None:
+    """Find the hot keys of several columns in one scan, ahead of the joins that will ask."""
+    known = _sampled.setdefault(rows, {})
+    keys = [key for key in dict.fromkeys(columns) if key not in known]
+    if len(keys) < 2 or fits_broadcast(rows):
+        return
+    tasks = task_count(rows)
+    sample, size = sample_of(rows, tasks * SAMPLED_ROWS_PER_TASK)
+    grouped_by = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in keys])
+    counts = sample.groupingSets([[key] for key in keys], *keys).agg(
+        grouped_by.alias("_column"), F.count("*").alias("_rows")
+    )
+    hot = counts.where(F.col("_rows") > max(1, size / tasks / 2))
+    hottest = hot.orderBy(F.desc("_rows"), *keys).take(MAX_HOT_KEYS * len(keys))
+    for key in keys:
+        known[key] = [row[key] for row in hottest if row["_column"] == key][:MAX_HOT_KEYS]
+
+
 def _hot_values(rows: DataFrame, key: str) -> list:
     known = _sampled.setdefault(rows, {})
     if key not in known:

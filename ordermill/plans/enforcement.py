@@ -1,5 +1,7 @@
 """Keeping a stored database valid through a series of later writes."""
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,23 +32,24 @@ def enforce_rules_on_writes(
     publish_valid_rows(spark, db, store)
     outcomes = []
 
-    def attempt(name: str, staged: dict[str, StoredTable]) -> int:
-        bad_rows = try_write(store, PUBLISHING_RULES, name, staged)
+    def attempt(name: str, staged: dict[str, StoredTable], shrunk: Container[str] = ()) -> int:
+        # The published tables have passed these rules, and so has every write applied since.
+        bad_rows = try_write(store, PUBLISHING_RULES, name, staged, was_valid=True, shrunk=shrunk)
         outcomes.append(_outcome(store, name, bad_rows))
         return bad_rows
 
     attempt("reprice", store.stage_all(reprice(store)))
     log = db["order_updates"]
-    if attempt("merge", store.stage_all(merge(store, log))):
+    if attempt("merge", store.stage_all(merge(store, log)), shrunk=["order_details"]):
         bad_orders = refusals(store)["merge_delivery_orders"].select("order_id")
         log = lookup(log, bad_orders, "order_id", "anti")
-    attempt("merge_rest", store.stage_all(merge(store, log)))
+    attempt("merge_rest", store.stage_all(merge(store, log)), shrunk=["order_details"])
 
     quarantined = store.stage("order_details", store["order_details_quarantine"].drop(BROKEN_RULES))
     attempt("append", {"order_details": store.stored["order_details"].plus(quarantined)})
     remaining = delete_where(store["products"], F.col("category_id") == withdrawn)
-    attempt("withdraw", store.stage_all({"products": remaining}))
-    attempt("purge", store.stage_all(purge(store)))
+    attempt("withdraw", store.stage_all({"products": remaining}), shrunk=["products"])
+    attempt("purge", store.stage_all(purge(store)), shrunk=["delivery_orders", "order_details"])
     return stack(outcomes)
 
 

@@ -18,6 +18,7 @@ from ordermill.operators.constraints import (
 )
 from ordermill.operators.hierarchy import BROKEN, trace_to_top
 from ordermill.operators.joins import stack
+from ordermill.operators.skew import note_statistics
 from ordermill.plans.migration import Migration
 from ordermill.plans.rules import (
     AREA_TEXT,
@@ -193,11 +194,15 @@ def publish_valid_rows(spark: SparkSession, source: Source, target: Target = Non
     staged["order_details"] = split("order_details", kept)
     kept["order_details"] = store.read(staged["order_details"][0])
 
+    for table, (valid, _) in staged.items():
+        note_statistics(kept[table], valid.rows, db[table])
     require_valid(kept, PUBLISHING_RULES)
     store.commit(
         {table: valid for table, (valid, _) in staged.items()}
         | {f"{table}_quarantine": invalid for table, (_, invalid) in staged.items()}
     )
+    for table, rows in kept.items():
+        note_statistics(store[table], store.size(table), rows)
     quarantined = {table: store[f"{table}_quarantine"] for table in staged}
     return row_counts(kept_rows=kept, quarantined_rows=quarantined)
 

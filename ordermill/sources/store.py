@@ -51,6 +51,14 @@ class StoredTable:
         """This table with further rows appended."""
         return replace(self, folders=self.folders + more.folders, rows=None)
 
+    def appended_to(self, earlier: "StoredTable") -> "StoredTable | None":
+        """The rows that this table adds to an earlier one; None if it changes anything else."""
+        kept = len(earlier.folders)
+        unchanged = self.schema == earlier.schema and self.folders[:kept] == earlier.folders
+        if self.key or earlier.key or not unchanged:
+            return None
+        return StoredTable(self.schema, self.folders[kept:])
+
 
 class TableStore(Tables):
     """The published tables under one folder, as of the release that was newest on opening.
@@ -116,15 +124,18 @@ class TableStore(Tables):
         self, name: str, rows: DataFrame, keep: Column, kept_columns: Sequence[str]
     ) -> tuple[StoredTable, StoredTable]:
         """Stage the rows that `keep` holds for and the remaining rows, computing them once."""
-        marked = rows.withColumn("kept", keep.eqNullSafe(True))
-        (folder,) = self.stage(name, marked, partition_by=["kept"]).folders
+        marked, written = rows.withColumn("kept", keep.eqNullSafe(True)), Observation()
+        counted = marked.observe(written, F.count_if("kept").alias("kept"))
+        both = self.stage(name, counted, partition_by=["kept"])
+        (folder,), kept = both.folders, written.get["kept"]
 
-        def side(schema: StructType, part: str) -> StoredTable:
-            return StoredTable(schema.jsonValue(), [part] if self.folder.exists(part) else [])
+        def side(schema: StructType, part: str, size: int) -> StoredTable:
+            folders = [part] if self.folder.exists(part) else []
+            return StoredTable(schema.jsonValue(), folders, rows=size)
 
         return (
-            side(rows.select(*kept_columns).schema, f"{folder}/kept=true"),
-            side(rows.schema, f"{folder}/kept=false"),
+            side(rows.select(*kept_columns).schema, f"{folder}/kept=true", kept),
+            side(rows.schema, f"{folder}/kept=false", both.rows - kept),
         )
 
     def commit(self, staged: Mapping[str, StoredTable], **notes) -> None:
