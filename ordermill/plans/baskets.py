@@ -37,10 +37,10 @@ def copurchased_this_month(
     There is one row per product, so namesakes repeat. Several matching categories are an error.
     """
     db = open_tables(spark, source)
-    is_anchor = model.in_category_mentioning(db, category) & is_hot_or_vegan()
+    wanted = model.in_category_mentioning(db, category)
     this_month = in_month_of(F.col("order_date"), today or current_day(spark))
     orders = db["delivery_orders"].where(this_month)
-    lines = _lines_beside(db, is_anchor, model.lines_around(db, orders), orders, include_anchors)
+    lines = _lines_beside(db, wanted, model.lines_around(db, orders), orders, include_anchors)
     return _products_on(db, lines).select("product_name", "category_name")
 
 
@@ -58,9 +58,9 @@ def copurchased_in_season(
     Products that share their name and their category's name are merged.
     """
     db = open_tables(spark, source)
-    is_anchor = mentions("category_name", category) & is_hot_or_vegan()
+    wanted = mentions("category_name", category)
     orders = db["delivery_orders"].where(in_months(date_column, months))
-    lines = _lines_beside(db, is_anchor, db["order_details"], orders, include_anchors)
+    lines = _lines_beside(db, wanted, db["order_details"], orders, include_anchors)
     return _products_on(db, lines).select("category_name", "product_name").distinct()
 
 
@@ -73,10 +73,10 @@ def copurchased_without_anchors(
 ) -> DataFrame:
     """In how many of a season's orders each other product went with a hot or vegan pizza."""
     db = open_tables(spark, source)
-    is_anchor = mentions("category_name", category) & is_hot_or_vegan()
+    wanted = mentions("category_name", category)
     orders = db["delivery_orders"].where(in_months("order_date", months))
     counts = (
-        _lines_beside(db, is_anchor, db["order_details"], orders, anchors_too=False)
+        _lines_beside(db, wanted, db["order_details"], orders, anchors_too=False)
         .distinct()
         .groupBy("product_id")
         .agg(F.count("*").alias("order_count"))
@@ -151,15 +151,15 @@ def frequent_baskets(
 
 
 def _lines_beside(
-    db: Tables, is_anchor: Column, lines: DataFrame, orders: DataFrame, anchors_too: bool
+    db: Tables, in_category: Column, lines: DataFrame, orders: DataFrame, anchors_too: bool
 ) -> DataFrame:
     """Order and product of the lines of those orders that hold an anchor.
 
-    Anchors are marked first, so that one shuffle by order serves both the join and the test.
+    Anchors are the hot or vegan products of the categories that pass the test. They are marked
+    first, so that one shuffle by order serves both the join and the search for them.
     """
-    anchors = model.categorized_products(db).where(is_anchor)
-    marks = anchors.select("product_id", F.lit(True).alias("is_anchor"))
-    marked = model.lines_of(db, orders, model.with_products(db, lines, marks, "left"))
+    lines = model.with_mark(db, lines, "is_anchor", in_category, is_hot_or_vegan())
+    marked = model.lines_of(db, orders, lines)
     beside = groups_holding(marked, "order_id", F.col("is_anchor"), db["order_details"])
     return beside.where(F.lit(anchors_too) | F.isnull("is_anchor")).select("order_id", "product_id")
 

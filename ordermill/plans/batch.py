@@ -114,7 +114,8 @@ def migrate_then_report(
 
     With `resume`, the target's migration is reused. Returns each report's size and control total.
     """
-    store = Migration(spark, source, target, resume).finish()
+    migration = Migration(spark, source, target, resume)
+    store = migration.finish()
     reports = {
         "avg_price": menu.avg_price,
         "avg_price_by_category": menu.avg_price_by_category,
@@ -132,7 +133,9 @@ def migrate_then_report(
         "copurchased_in_season": baskets.copurchased_in_season,
     }
     with tidying() as keep_only:
-        db = model.sharing_lines(conforming(store, VERSION_2))
+        db = model.sharing_lines(migration.with_statistics(conforming(store, VERSION_2)))
+        db = sales.sharing_large_orders(model.sharing_sums(db))
+        model.sample_orders(db, "customers", "employees")
         _publish_results(store, deliveries.sharing_deliveries(db), reports)
         keep_only()
     define_views(store.name_tables(VERSION_2, database))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from ordermill.errors import ConfigurationError, IntegrityError
 from ordermill.operators.compare import differences
-from ordermill.operators.constraints import count_violations
+from ordermill.operators.constraints import by_table, count_violations, sample_references
 from ordermill.operators.joins import stack, with_child_count
+from ordermill.operators.skew import note_statistics
 from ordermill.plans import model, rules
 from ordermill.plans.normalization import flat_employees, split_areas, split_phones, split_posts
 from ordermill.plans.summaries import row_counts
@@ -63,6 +64,7 @@ class Migration:
         self.source = conforming(open_tables(spark, source), VERSION_1)
         self.store = open_store(spark, target)
         self.progress = TableStore(spark, self.store.folder.path, log="_migration")
+        self._checked: Tables = {}
 
         origin = None if isinstance(source, Mapping) else Folder(spark, source).path
         if not (resume and self.progress.notes):
@@ -97,9 +99,19 @@ class Migration:
         self.store.commit(self.progress.stored, migration=self.run_id)
         return self.store
 
+    def with_statistics(self, db: Tables) -> Tables:
+        """The published tables `db` as they are, spared the counts and samples of this run."""
+        for table, rows in db.items():
+            note_statistics(rows, self.store.stored[table].rows, self._checked.get(table))
+        return db
+
     def _broken_rules(self) -> list[str]:
         if not self.is_done(RULE_REPORT):
-            counts = count_violations(conforming(self.progress, VERSION_2), rules.VERSION_2_RULES)
+            self._checked = db = conforming(self.progress, VERSION_2)
+            for table, own in by_table(rules.VERSION_2_RULES).items():
+                note_statistics(db[table], self.progress.stored[table].rows)
+                sample_references(db[table], own, db)
+            counts = count_violations(db, rules.VERSION_2_RULES)
             report = counts.withColumn("accepted", F.col("violations") == 0).coalesce(1)
             self._record(RULE_REPORT, {RULE_REPORT: report})
         refused = self.progress[RULE_REPORT].where(~F.col("accepted")).collect()

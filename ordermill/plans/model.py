@@ -12,8 +12,11 @@ from ordermill.operators.skew import (
     fits_broadcast,
     hot_keys,
     is_null_hot,
+    note_statistics,
     per_key,
     portioned,
+    row_count,
+    sample_together,
 )
 from ordermill.sources import Tables
 from ordermill.sources.scratch import materialize_by
@@ -21,7 +24,9 @@ from ordermill.sources.tables import overlay
 
 # A working table that jobs may share: every line, with these columns of its product.
 _JOINED_LINES = "_joined_lines"
-_JOINED_COLUMNS = ("price", "category_id", "hot")
+_JOINED_COLUMNS = ("price", "category_id", "hot", "vegan")
+# Another: the sums of each order's lines, and how many of those have a known product.
+_ORDER_SUMS = "_order_sums"
 
 
 def sharing_lines(db: Tables) -> Tables:
@@ -33,10 +38,29 @@ def sharing_lines(db: Tables) -> Tables:
     lines = db["order_details"]
     if fits_broadcast(lines) or hot_keys(lines, "order_id") or is_null_hot(lines, "order_id"):
         return db
-    products = db["products"].select("product_id", *_JOINED_COLUMNS, F.lit(True).alias("is_known"))
-    joined = with_products(db, lines, products, "left")
-    stored = materialize_by(joined, "joined-lines", bucket_count(lines), "order_id")
-    return overlay(db, {_JOINED_LINES: stored, "order_details": stored.select(*lines.columns)})
+    stored = materialize_by(_joined_lines(db), "joined-lines", bucket_count(lines), "order_id")
+    bucketed = stored.select(*lines.columns)
+    note_statistics(bucketed, row_count(lines), lines)
+    return overlay(db, {_JOINED_LINES: stored, "order_details": bucketed})
+
+
+def sharing_sums(db: Tables) -> Tables:
+    """The tables for several reports, with the lines summed by order once for all.
+
+    The sums are stored in buckets by order too. A hot order is only one row among them.
+    """
+    lines = db["order_details"]
+    if fits_broadcast(lines):
+        return db
+    sums = _summed(db, lines, _joined_lines(db), F.count("is_known").alias("known_lines"))
+    stored = materialize_by(sums, "order-sums", bucket_count(lines), "order_id")
+    return overlay(db, {_ORDER_SUMS: stored})
+
+
+def sample_orders(db: Tables, *parents: str) -> None:
+    """Find the orders' hot keys for their joins to several tables in one scan."""
+    keys = [db[parent].columns[0] for parent in parents if not fits_broadcast(db[parent])]
+    sample_together(db["delivery_orders"], *keys)
 
 
 def in_one_category(db: Tables, matches: Column, description: str) -> Column:
@@ -116,6 +140,19 @@ def priced(db: Tables, lines: DataFrame, *columns: str, how: JoinType = "inner")
     return with_products(db, lines, products, how).withColumn("amount", line_amount())
 
 
+def with_mark(
+    db: Tables, lines: DataFrame, name: str, in_category: Column, flagged: Column
+) -> DataFrame:
+    """Lines with a mark: true if their product's category and flags pass two tests, else null."""
+    mark = F.lit(True).alias(name)
+    if _JOINED_LINES in db and lines is db["order_details"] and fits_broadcast(db["categories"]):
+        wanted = db["categories"].where(in_category).select("category_id", mark)
+        joined = lookup(db[_JOINED_LINES], wanted, "category_id", "left")
+        return joined.select(*lines.columns, F.when(flagged, F.col(name)).alias(name))
+    marks = categorized_products(db).where(in_category & flagged).select("product_id", mark)
+    return with_products(db, lines, marks, "left")
+
+
 def lines_by_order(db: Tables, facts: dict[str, Column]) -> DataFrame:
     """The lines with an order id and a known product, with facts about it and its category.
 
@@ -143,12 +180,11 @@ def order_sums(db: Tables, lines: DataFrame | None = None, how: JoinType = "inne
     """
     stored = db["order_details"]
     lines = stored if lines is None else lines
-    amounts = priced(db, lines, how=how)
-    figures = F.count("*").alias("line_count"), sum_of_lines().alias("order_total")
-    if _JOINED_LINES in db and lines is stored:
-        # Shared lines already lie in buckets by order, each the size of a portion.
-        return amounts.groupBy("order_id").agg(*figures)
-    return per_key(amounts, "order_id", *figures, like=stored)
+    if _ORDER_SUMS in db and lines is stored and how in ("inner", "left"):
+        count = F.col("line_count" if how == "left" else "known_lines")
+        sums = db[_ORDER_SUMS].where(count > 0)
+        return sums.select("order_id", count.alias("line_count"), "order_total")
+    return _summed(db, lines, priced(db, lines, how=how))
 
 
 def named_locations(db: Tables) -> DataFrame:
@@ -186,6 +222,24 @@ def with_courier(
     return _join_orders(db, orders, staff, "emp_id", how)
 
 
+def _joined_lines(db: Tables) -> DataFrame:
+    """Every line with the shared columns of its product. `is_known` is null without one."""
+    if _JOINED_LINES in db:
+        return db[_JOINED_LINES]
+    products = db["products"].select("product_id", *_JOINED_COLUMNS, F.lit(True).alias("is_known"))
+    return with_products(db, db["order_details"], products, "left")
+
+
+def _summed(db: Tables, lines: DataFrame, amounts: DataFrame, *more: Column) -> DataFrame:
+    """The sums by order of `amounts`, which are the `lines` with their prices."""
+    stored = db["order_details"]
+    figures = F.count("*").alias("line_count"), sum_of_lines().alias("order_total"), *more
+    if _JOINED_LINES in db and lines is stored:
+        # Shared lines already lie in buckets by order, each the size of a portion.
+        return amounts.groupBy("order_id").agg(*figures)
+    return per_key(amounts, "order_id", *figures, like=stored)
+
+
 def _join_orders(
     db: Tables, orders: DataFrame, parents: DataFrame, key: str, how: JoinType
 ) -> DataFrame:

@@ -20,6 +20,8 @@ from ordermill.operators.ranking import top_places, top_with_ties
 from ordermill.plans import model
 from ordermill.plans.updates import price_rise
 from ordermill.sources import Source, Tables, open_tables
+from ordermill.sources.scratch import materialize
+from ordermill.sources.tables import overlay
 
 
 def order_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -168,6 +170,13 @@ def large_orders_placed(
     return _large_orders(open_tables(spark, source), months, threshold, "order_date")
 
 
+def sharing_large_orders(db: Tables) -> Tables:
+    """The tables for both standard large-order reports, with those orders found once."""
+    options = domain.LATE_SUMMER, domain.LARGE_ORDER, "delivery_date"
+    found = materialize(_large_orders(db, *options), "large-orders")
+    return overlay(db, {_large_orders_name(*options): found})
+
+
 def top_products_by_category(spark: SparkSession, source: Source, *, places: int = 3) -> DataFrame:
     """The best-earning products of each category and year, over finished orders, with ties."""
     db = open_tables(spark, source)
@@ -274,11 +283,18 @@ def _by_month(orders: DataFrame, figures: dict[str, Column], by_year: bool) -> D
     return totals.select(year, month_name("month").alias("month_name"), *figures)
 
 
+def _large_orders_name(months: Sequence[int], threshold: Decimal, time: str) -> str:
+    """The name of a working table that reports with these options may share."""
+    return f"_orders_over_{threshold}_by_{time}_in_{sorted(months)}"
+
+
 def _large_orders(db: Tables, months: Sequence[int], threshold: Decimal, time: str) -> DataFrame:
     """All figures of a season's large orders. Spark skips those that the caller leaves unused.
 
     The join with the orders comes last, so that its one shuffle by order serves all aggregates.
     """
+    if (shared := _large_orders_name(months, threshold, time)) in db:
+        return db[shared]
     orders = db["delivery_orders"].where(in_months(time, months))
     return (
         model.lines_of(db, orders, model.priced(db, db["order_details"], "category_id"))

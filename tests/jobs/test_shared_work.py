@@ -1,12 +1,49 @@
 """Reports that share their joins give the same rows as alone, and do not repeat those joins."""
 
+from decimal import Decimal
+from pathlib import Path
+
 import pytest
 
 from ordermill import snapshot
+from ordermill.operators import skew
 from ordermill.plans import baskets, batch_sql, customers, deliveries, model, sales
 from ordermill.sources import open_tables
 from ordermill.sources.store import TableStore
-from tests.support import bag, line, physical_plan, run_sql, write_source
+from tests.support import bag, line, physical_plan, product, run_sql, write_source
+
+
+@pytest.fixture
+def staged_plans(monkeypatch):
+    """The plan of each table that is written to a store."""
+    plans, stage = {}, TableStore.stage
+
+    def recording(store, name, rows, *more):
+        plans[name] = physical_plan(rows)
+        return stage(store, name, rows, *more)
+
+    monkeypatch.setattr(TableStore, "stage", recording)
+    return plans
+
+
+@pytest.fixture
+def sampled_columns(monkeypatch):
+    """The columns of the tables that are sampled for hot keys, once per scan."""
+    columns, sample_of = [], skew.sample_of
+
+    def recording(rows, size):
+        columns.extend(rows.columns)
+        return sample_of(rows, size)
+
+    monkeypatch.setattr(skew, "sample_of", recording)
+    return columns
+
+
+def broadcasting_categories(spark, source: str):
+    """A session whose broadcast threshold is just enough for the source's categories."""
+    session, size = spark.newSession(), Path(source, "categories.parquet").stat().st_size
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", size + 500)
+    return session
 
 
 def test_the_stored_reports_join_lines_and_names_once(cluster, small_source, monkeypatch):
@@ -45,3 +82,54 @@ def test_shared_lines_change_no_report(cluster, odd_source, monkeypatch):
 def test_a_hot_order_is_not_put_into_one_bucket(cluster, tmp_path, hot):
     db = open_tables(cluster, write_source(tmp_path, order_details=[line(hot, 1)] * 100))
     assert model.sharing_lines(db) is db
+
+
+def test_the_stored_reports_sum_and_sample_the_lines_once(
+    spark, small_source, staged_plans, sampled_columns
+):
+    session = broadcasting_categories(spark, small_source)
+    controls = snapshot.migrate_then_report(session, small_source)
+    assert bag(controls) == bag(run_sql(small_source, batch_sql.MIGRATE_THEN_REPORT)[1])
+    reading_lines = {name for name, plan in staged_plans.items() if "joined-lines" in plan}
+    assert reading_lines == {"big_line_customers", "addon_spend", "copurchased_in_season"}
+    assert staged_plans["copurchased_in_season"].count("joined-lines") == 1
+    assert sampled_columns.count("quantity") == 2, "before and after the migration"
+    assert sampled_columns.count("order_state") == 1
+
+
+@pytest.mark.parametrize("source", ["odd_source", "empty_source"])
+def test_shared_results_change_no_report(spark, source, request, monkeypatch):
+    db = open_tables(spark, request.getfixturevalue(source))
+    monkeypatch.setattr(model, "fits_broadcast", lambda rows: rows is not db["order_details"])
+    monkeypatch.setattr(model, "hot_keys", lambda *_: [])
+    monkeypatch.setattr(model, "is_null_hot", lambda *_: False)
+    shared = sales.sharing_large_orders(model.sharing_lines(db))
+    for report, options in (
+        (baskets.copurchased_in_season, {}),
+        (baskets.copurchased_without_anchors, {}),
+        (sales.large_orders, {}),
+        (sales.large_orders, {"threshold": Decimal(1)}),
+        (sales.large_orders_by_category, {}),
+        (sales.large_orders_placed, {}),
+    ):
+        alone = report(spark, db, **options)
+        assert bag(report(spark, shared, **options)) == bag(alone), report.__name__
+
+
+@pytest.mark.parametrize("bucketed", [True, False])
+def test_shared_sums_keep_null_repeated_and_unknown_ids(cluster, tmp_path, monkeypatch, bucketed):
+    monkeypatch.setattr(model, "hot_keys", lambda *_: [] if bucketed else [1])
+    monkeypatch.setattr(model, "is_null_hot", lambda *_: False)
+    lines = [line(1, 1), line(1, 1), line(1, 9), line(2, None), line(3, 2), line(None, 3)]
+    products = [product(1), product(2, None), product(3), product(3)]
+    db = open_tables(cluster, write_source(tmp_path, products=products, order_details=lines))
+    shared = model.sharing_sums(model.sharing_lines(db))
+    either = [(3, 1, None), (None, 2, 200)]
+    assert bag(model.order_sums(shared)) == bag([(1, 2, 200), *either])
+    assert bag(model.order_sums(shared, how="left")) == bag([(1, 3, 200), (2, 1, None), *either])
+    assert "Aggregate" not in physical_plan(model.order_sums(shared))
+
+
+def test_no_lines_give_no_shared_sums(cluster, empty_source):
+    shared = model.sharing_sums(model.sharing_lines(open_tables(cluster, empty_source)))
+    assert model.order_sums(shared, how="left").count() == 0
