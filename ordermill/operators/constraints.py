@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from ordermill.errors import IntegrityError
 from ordermill.operators.joins import flag_matches, lookup, stack
-from ordermill.operators.skew import fits_broadcast, largest, per_key, portioned, sample_together
+from ordermill.operators.skew import (
+    fits_broadcast,
+    hot_keys,
+    largest,
+    per_key,
+    portioned,
+    sample_together,
+)
 from ordermill.sources import Tables
 
 # The column in which `judge_rows` lists what a row breaks: rule names joined by commas.
@@ -135,9 +142,23 @@ class ForeignKey:
         if fits_broadcast(keys):
             return referring.groupBy(column).agg(count).join(keys, column, "anti")
         larger = largest(rows, db[self.parent])
-        counts = portioned(per_key(referring, column, count, like=rows), column, like=larger)
+        if harmless := self._harmless_hot_keys(db):
+            others = referring.where(~F.col(column).isin(harmless))
+            counts = portioned(others, column, like=larger).groupBy(column).agg(count)
+        else:
+            counts = portioned(per_key(referring, column, count, like=rows), column, like=larger)
         return counts.join(portioned(keys, column, like=larger), column, "anti")
 
+    def _harmless_hot_keys(self, db: Tables) -> list:
+        """The hot keys that `per_key` would count in a scan of their own, if all have a parent."""
+        rows, column = db[self.table], self.column
+        is_portioned = portioned(rows, column, like=rows) is not rows
+        hot = hot_keys(rows, column) if is_portioned else []
+        if not hot:
+            return []
+        found = self.parent_keys(db).where(F.col(column).isin(hot)).distinct().collect()
+        return hot if {key for (key,) in found} == set(hot) else []
+
 
 Rule = RowRule | PrimaryKey | ForeignKey
 

@@ -159,8 +159,10 @@ def export_order_facts(
     A missing reference gives nulls and never drops the order. With `resume`, the target's
     migration is reused. Returns the rows as stored.
     """
-    store = Migration(spark, source, target, resume).finish()
-    db = as_version_1(store)
+    migration = Migration(spark, source, target, resume)
+    store = migration.finish()
+    db = migration.with_statistics(as_version_1(store))
+    model.sample_orders(db, "locations", "customers", "employees")
     couriers = db["employees"].select("emp_id", full_name().alias("employee"), "post", "phone")
 
     orders = db["delivery_orders"].join(model.order_sums(db, how="left"), "order_id", "left")

@@ -7,7 +7,7 @@ import pytest
 
 from ordermill import snapshot
 from ordermill.operators import skew
-from ordermill.plans import baskets, batch_sql, customers, deliveries, model, sales
+from ordermill.plans import baskets, batch, batch_sql, customers, deliveries, model, sales
 from ordermill.sources import open_tables
 from ordermill.sources.store import TableStore
 from tests.support import bag, line, physical_plan, product, run_sql, write_source
@@ -133,3 +133,12 @@ def test_shared_sums_keep_null_repeated_and_unknown_ids(cluster, tmp_path, monke
 def test_no_lines_give_no_shared_sums(cluster, empty_source):
     shared = model.sharing_sums(model.sharing_lines(open_tables(cluster, empty_source)))
     assert model.order_sums(shared, how="left").count() == 0
+
+
+@pytest.mark.parametrize("source", ["small_source", "odd_source"])
+def test_the_export_samples_each_table_once(cluster, source, request, sampled_columns):
+    folder = request.getfixturevalue(source)
+    facts = batch.export_order_facts(cluster, folder)
+    assert bag(facts) == bag(run_sql(folder, batch_sql.EXPORT_ORDER_FACTS)[1])
+    assert sampled_columns.count("quantity") == 2, "before and after the migration"
+    assert sampled_columns.count("order_state") == 1

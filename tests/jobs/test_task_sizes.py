@@ -91,6 +91,17 @@ def test_references_are_counted_in_portions(merging, shop):
     assert bag(missing) == bag((n, 2) for n in range(1, ORDERS, 2))
 
 
+@pytest.mark.parametrize("known, scans", [([1, 2], 1), ([1, 1, None], 2), ([], 2)])
+def test_hot_references_are_counted_only_if_one_dangles(merging, tmp_path, known, scans):
+    sold = {1: 400, 2: 400, None: 400, 3: 2}
+    lines = [line(1, item) for item, copies in sold.items() for _ in range(copies)]
+    source = write_source(tmp_path, products=[product(n) for n in known], order_details=lines)
+    missing = rules.LINE_PRODUCT.offending_keys(open_tables(merging, source))
+    assert physical_plan(missing).count("order_details.parquet") == scans
+    assert first_grouping_tasks(missing, "product_id") == 7
+    assert bag(missing) == bag((item, sold[item]) for item in (1, 2, 3) if item not in known)
+
+
 @pytest.mark.parametrize("configured", [2, 12], ids=["fewer tasks", "as many tasks"])
 @pytest.mark.parametrize("hot", [7, None])
 def test_a_hot_key_is_aggregated_where_it_lies(merging, hot, configured):
